@@ -8,6 +8,7 @@ Values beyond the range of the decimal type fall back to floating point instead
 """
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from gridmart.functions.text import ColumnOrName, column
 
 # Six digits short of Spark's widest decimal, so that sums and small multiples keep every place.
 EXACT_TYPE = "decimal(32,16)"
+_TOTAL_TYPE = "decimal(37,16)"
 SMALLEST_EXACT, LARGEST_EXACT = 1e-7, 9e15
 LARGEST_QUOTIENT = 1e18
 
@@ -32,10 +34,19 @@ def exactly(formula: Callable[..., Column], *values: ColumnOrName) -> Column:
 
 
 def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the sum of the non-null values, whatever their order; null without any."""
+    """Aggregate: the sum of the non-null values, whatever their order; null without any.
+
+    Casting a double to a decimal goes through its text, which is slow. Most values are a whole number
+    of millionths, so those are added as such, and only the others are cast.
+    """
     value = column(value)
-    in_range = F.max(F.abs(value)).between(SMALLEST_EXACT, LARGEST_EXACT)
-    return F.coalesce(F.when(in_range, F.try_sum(value.try_cast(EXACT_TYPE))).cast("double"), F.sum(value))
+    millionths = F.rint(value * 1e6)
+    is_plain = (F.abs(value) < 1e9) & (millionths / 1e6 == value)
+    plain = F.sum(F.when(is_plain, millionths.cast("bigint").cast("decimal(16,0)"))) * Decimal("0.000001")
+    others = F.try_sum(F.when(~is_plain, value).try_cast(EXACT_TYPE))
+    total = F.zeroifnull(plain).try_cast(_TOTAL_TYPE) + F.zeroifnull(others).try_cast(_TOTAL_TYPE)
+    in_range = F.sum(F.abs(value)).between(SMALLEST_EXACT, LARGEST_EXACT)
+    return F.when(in_range, total.cast("double")).otherwise(F.sum(value))
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, factor: int = 1) -> Column:

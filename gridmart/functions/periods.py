@@ -34,7 +34,7 @@ def text_array(values: Iterable[str]) -> Column:
 
 def as_month(text: ColumnOrName) -> Column:
     """`YYYY-MM` for text that is exactly `YYYY-MM` or `YYYY-M`, else null."""
-    padded = F.concat(F.substring(text, 1, 5), F.lpad(F.substring(text, 6, 2), 2, "0"))
+    padded = F.when(F.octet_length(text) == 7, column(text)).otherwise(F.overlay(text, F.lit("0"), 6, 0))
     return F.when(matches(text, SERVICE_MONTH), padded)
 
 

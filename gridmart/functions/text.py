@@ -28,8 +28,10 @@ def as_number(text: ColumnOrName) -> Column:
 
     A bare cast is too generous: it also reads `NaN`, `inf`, `1d` and `0x1p3`.
     """
-    value = column(text).try_cast("double")
-    return F.when(matches(text, DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
+    text = column(text)
+    value = text.try_cast("double")
+    # Whatever a number can start with sorts before the colon, which spares words the pattern.
+    return F.when((text < ":") & matches(text, DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def is_missing(text: ColumnOrName) -> Column:

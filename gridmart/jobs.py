@@ -5,6 +5,7 @@ from gridmart.plans.ingest.indicator_files import (
     rejected_indicator_lines,
     stage_indicator_files,
 )
+from gridmart.plans.ingest.landing import land_indicator_files, land_service_export, land_service_pages, land_workbooks
 from gridmart.plans.ingest.pages import (
     audit_paged_requests,
     extract_generation_pages,
@@ -19,7 +20,7 @@ from gridmart.plans.ingest.workbooks import (
 )
 from gridmart.plans.load.admission import check_load_constraints
 from gridmart.plans.load.daily import daily_warehouse_run
-from gridmart.plans.load.database import database_round_trip
+from gridmart.plans.load.database import database_round_trip, publish_warehouse
 from gridmart.plans.load.dimensions import upsert_country_dimension, upsert_sector_dimension
 from gridmart.plans.load.facts import load_warehouse, replace_generation_periods, resume_interrupted_load
 from gridmart.plans.load.views import refresh_generation_view, refresh_retail_view
@@ -44,6 +45,7 @@ from gridmart.plans.quality.staged import (
     iqr_outliers_by_country,
     missing_by_column,
     missing_by_country,
+    staged_extents,
     staged_sparsity,
     staging_preview,
 )
@@ -62,6 +64,7 @@ from gridmart.plans.studies.energy_mix import (
     monthly_energy_mix,
     quarterly_energy_mix,
     yearly_energy_mix,
+    yearly_mean_shares,
 )
 from gridmart.plans.studies.inflation import (
     controlled_price_regression,
@@ -80,17 +83,30 @@ from gridmart.plans.studies.production import (
     price_production_high_income,
     production_trend_lines,
     quarterly_correlation_verdict,
+    quarterly_price_trend,
+)
+from gridmart.plans.studies.shocks import (
+    anomaly_periods,
+    anomaly_window_test,
+    impute_indicator_means,
+    simultaneous_anomalies,
+    usable_indicators,
+    zscore_heatmap,
 )
-from gridmart.plans.studies.shocks import anomaly_periods, anomaly_window_test, simultaneous_anomalies, zscore_heatmap
 from gridmart.plans.studies.study import hypothesis_study
-from gridmart.plans.transform.dimensions import build_time_dimension
+from gridmart.plans.transform.dimensions import build_country_dimension, build_fuel_dimension, build_time_dimension
 from gridmart.plans.transform.electricity import (
     clean_generation_all_producers,
     clean_generation_records,
     clean_retail_records,
     retail_revenue_crosscheck,
 )
-from gridmart.plans.transform.facts import build_fact_generation, build_fact_macro, build_fact_retail
+from gridmart.plans.transform.facts import (
+    align_indicators_on_cpi,
+    build_fact_generation,
+    build_fact_macro,
+    build_fact_retail,
+)
 from gridmart.plans.transform.indicators import (
     clean_indicator_records,
     combine_indicators,
@@ -98,7 +114,7 @@ from gridmart.plans.transform.indicators import (
     expand_year_records,
     fill_indicator_gaps,
 )
-from gridmart.plans.transform.zones import build_clean_zone, transform_star_schema
+from gridmart.plans.transform.zones import build_clean_zone, set_aside_records, transform_star_schema
 from gridmart.streaming.facts import stream_generation_facts, stream_macro_facts, stream_retail_view
 from gridmart.streaming.pages import stream_page_ingest
 
@@ -107,6 +123,10 @@ SUBJECTS = {
         stage_indicator_files,
         rejected_indicator_lines,
         indicator_file_manifest,
+        land_indicator_files,
+        land_workbooks,
+        land_service_pages,
+        land_service_export,
         fetch_service_pages,
         audit_paged_requests,
         extract_retail_pages,
@@ -118,6 +138,8 @@ SUBJECTS = {
     ),
     "transform": (
         build_time_dimension,
+        build_fuel_dimension,
+        build_country_dimension,
         clean_retail_records,
         retail_revenue_crosscheck,
         clean_generation_records,
@@ -125,11 +147,13 @@ SUBJECTS = {
         build_fact_retail,
         build_fact_generation,
         build_fact_macro,
+        align_indicators_on_cpi,
         clean_indicator_records,
         combine_indicators,
         expand_gdp_to_month_grid,
         expand_year_records,
         fill_indicator_gaps,
+        set_aside_records,
         transform_star_schema,
         build_clean_zone,
     ),
@@ -137,6 +161,7 @@ SUBJECTS = {
         check_load_constraints,
         daily_warehouse_run,
         database_round_trip,
+        publish_warehouse,
         upsert_sector_dimension,
         upsert_country_dimension,
         load_warehouse,
@@ -153,6 +178,7 @@ SUBJECTS = {
         data_quality_report,
         staging_preview,
         staged_sparsity,
+        staged_extents,
         missing_by_column,
         missing_by_country,
         fuel_imbalance,
@@ -191,6 +217,7 @@ SUBJECTS = {
     "studies": (
         quarterly_energy_mix,
         yearly_energy_mix,
+        yearly_mean_shares,
         monthly_energy_mix,
         mix_shift_test,
         price_cpi_comovement,
@@ -206,7 +233,10 @@ SUBJECTS = {
         price_production_best_lag,
         production_trend_lines,
         quarterly_correlation_verdict,
+        quarterly_price_trend,
         monthly_percent_changes,
+        usable_indicators,
+        impute_indicator_means,
         simultaneous_anomalies,
         zscore_heatmap,
         anomaly_window_test,

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.text import ColumnOrName, column
 
+_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp", "timestamp_ntz"}
+
 
 def sort_key(order: Sequence[ColumnOrName]) -> Column:
     """One comparable value for an ordering. A single number stays one and allows hash aggregation."""
@@ -19,8 +21,13 @@ def sort_key(order: Sequence[ColumnOrName]) -> Column:
 
 def _keep(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], pick: Callable) -> DataFrame:
     rank = sort_key(order)
-    picked = [pick(name, rank).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(*picked).select(*df.columns)
+    payload = {name: data_type for name, data_type in df.dtypes if name not in keys}
+    if len(order) == 1 and set(payload.values()) <= _FIXED_WIDTH:
+        # Column by column these fit a hash aggregate, which a struct of them does not.
+        picked = df.groupBy(*keys).agg(*(pick(name, rank).alias(name) for name in payload))
+    else:
+        picked = df.groupBy(*keys).agg(pick(F.struct(*payload), rank).alias("_row")).select(*keys, "_row.*")
+    return picked.select(*df.columns)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

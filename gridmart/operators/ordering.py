@@ -32,30 +32,40 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, start:
 
 
 def split_into_ranges(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """`df`, computed once and cut along `by` and `order` into the ranges that `running_totals` takes."""
+    """`df`, computed once and cut along `by` and `order` into ranges, numbered in the column `_range`."""
     return materialize(df.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
 
 
-def running_totals(ranged: DataFrame, by: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
-    """Add `<amount>_before`, the sum over the group's earlier rows, and `<amount>_total`.
+def with_carried_totals(ranged: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Tell the rows of a group that crosses a cut what its other ranges hold.
 
-    `ranged` comes from `split_into_ranges`. `order` is unique in a group; amounts are not null.
+    Adds `_earlier_<amount>`, `_through_<amount>` and `_whole_<amount>`: the group's sum before the
+    row's range, up to that range's end, and in all. They are null for a group within one range.
     """
-    group = Window.partitionBy(*by)
-    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a group that crosses a cut needs other ranges' sums: at most two rows for each range.
+    ranges = Window.partitionBy(*by).orderBy("_range")
+    frames = {
+        "earlier": ranges.rowsBetween(Window.unboundedPreceding, -1),
+        "through": ranges.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "whole": ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    sums = (F.sum(amount).over(frame).alias(f"_{name}_{amount}") for name, frame in frames.items() for amount in amounts)
     carried = (
         ranged.groupBy(*by, "_range")
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
-            *by,
-            "_range",
-            F.count("*").over(group).alias("_pieces"),
-            *(F.sum(amount).over(earlier_ranges).alias(f"_earlier_{amount}") for amount in amounts),
-            *(F.sum(amount).over(group).alias(f"_whole_{amount}") for amount in amounts),
-        )
+        .select(*by, "_range", F.count("*").over(frames["whole"]).alias("_pieces"), *sums)
         .where(F.col("_pieces") > 1)
+        .drop("_pieces")
     )
+    # At most two groups cross the cuts of a range, so the number of partitions bounds this table.
+    return join_groups(ranged, F.broadcast(carried), [*by, "_range"], "left")
+
+
+def running_totals(carried: DataFrame, by: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+    """Add `<amount>_before`, the sum over the group's earlier rows, and `<amount>_total`.
+
+    `carried` comes from `with_carried_totals`; whole ranges that are of no interest may have been
+    filtered out of it. `order` is unique within a group, and amounts are not null.
+    """
     piece = Window.partitionBy(*by, "_range").orderBy(order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -64,5 +74,4 @@ def running_totals(ranged: DataFrame, by: Sequence[str], order: str, amounts: Se
         before = F.zeroifnull(f"_earlier_{amount}") + F.sum(amount).over(so_far) - F.col(amount)
         total = F.coalesce(f"_whole_{amount}", F.sum(amount).over(whole_piece))
         totals += [before.alias(f"{amount}_before"), total.alias(f"{amount}_total")]
-    joined = join_groups(ranged, F.broadcast(carried), [*by, "_range"], "left")
-    return joined.select(*(name for name in ranged.columns if name != "_range"), *totals)
+    return carried.select(*(name for name in carried.columns if not name.startswith("_")), *totals)

@@ -68,6 +68,19 @@ def trend_line(df: DataFrame, by: Sequence[str], x: str, y: str, points: int = 1
     )
 
 
+def _explained(series: Series, x: str, y: str) -> Column:
+    """Window: how far the series' own line lies above the mean of y, at this row's x."""
+    whole = series.whole
+    slope = F.try_divide(F.covar_pop(x, y).over(whole), F.var_pop(x).over(whole))
+    return slope * (F.col(x) - F.avg(x).over(whole))
+
+
+def fitted_values(df: DataFrame, series: Series, x: str, y: str, name: str) -> DataFrame:
+    """The complete pairs, each with its series' line at its own x as `name`; null where x is constant."""
+    pairs = df.where(F.isnotnull(x) & F.isnotnull(y))
+    return pairs.withColumn(name, F.avg(y).over(series.whole) + _explained(series, x, y))
+
+
 def _coefficient_columns(name: str) -> list[Column]:
     estimate, error = F.col(name), F.col(f"{name}_se")
     t, margin = F.try_divide(estimate, error), F.col("t_critical") * error
@@ -133,9 +146,7 @@ def residual_diagnostics(df: DataFrame, series: Series, x: str, y: str) -> DataF
 
     The omnibus test is defined from eight pairs on, so shorter series give no row.
     """
-    whole = series.whole
-    slope = F.try_divide(F.covar_pop(x, y).over(whole), F.var_pop(x).over(whole))
-    residual = F.col(y) - F.avg(y).over(whole) - slope * (F.col(x) - F.avg(x).over(whole))
+    residual = F.col(y) - F.avg(y).over(series.whole) - _explained(series, x, y)
     moments = (
         df.where(F.isnotnull(x) & F.isnotnull(y))
         .withColumn("residual", residual)

@@ -43,6 +43,10 @@ class Series:
         so_far = self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.last(value, ignorenulls=True).over(so_far)
 
+    def mean_filled(self, value: ColumnOrName) -> Column:
+        """The value, or the series' mean where it is null."""
+        return F.coalesce(value, F.avg(value).over(self.whole))
+
     def last_known_before(self, value: ColumnOrName) -> Column:
         """The latest non-null value before this row."""
         earlier = self.ordered.rowsBetween(Window.unboundedPreceding, -1)

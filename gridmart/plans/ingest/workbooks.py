@@ -1,6 +1,7 @@
 """Staging indicator workbooks in both of their layouts, and converting them to CSV."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,8 @@ def extract_country_row_workbooks(
     return _stage(figures, rows, COUNTRY_ROWS, out_dir)
 
 
-def _wide_line(label: Column, field) -> Column:
+def _wide_line(label: Column, field: Callable[[Column], Column]) -> Column:
+    """A CSV line of the label and one field for each of the file's kept columns."""
     return csv_line(F.array_prepend(F.transform("columns", field), label)).alias("line")
 
 

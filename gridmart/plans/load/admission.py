@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from gridmart.model import CODE_LENGTH, PERIOD_LENGTH
 from gridmart.operators.constraints import TableSpec, count_violations
 from gridmart.operators.reshape import stack_frames
-from gridmart.plans.transform.electricity import from_utilities
+from gridmart.plans.transform.electricity import raw_batches
 from gridmart.runtime import materialize, output_folder
-from gridmart.schema import FACT_GENERATION, FACT_RETAIL, GENERATION_RECORDS, RETAIL_RECORDS
+from gridmart.schema import GENERATION_RECORDS, RETAIL_RECORDS
 from gridmart.sources.csv_zone import write_csv
 from gridmart.sources.tables import read_table
 
@@ -46,10 +46,6 @@ def check_load_constraints(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Only a batch that breaks none is written, to `<out_dir>/admitted`.
     """
-    retail = read_table(spark, data_dir, RETAIL_RECORDS)
-    generation = read_table(spark, data_dir, GENERATION_RECORDS).where(from_utilities())
-    batches = {
-        FACT_RETAIL.name: retail.withColumnsRenamed({"stateid": "area", "sectorid": "member"}),
-        FACT_GENERATION.name: generation.withColumnsRenamed({"location": "area", "fueltypeid": "member"}),
-    }
+    raw = raw_batches(read_table(spark, data_dir, RETAIL_RECORDS), read_table(spark, data_dir, GENERATION_RECORDS))
+    batches = {fact.name: batch for fact, batch in raw.items()}
     return admit(batches, f"{output_folder(spark, out_dir)}/admitted")

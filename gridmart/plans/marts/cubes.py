@@ -1,6 +1,7 @@
 """The macro, retail and generation cubes. Their facts have different grains and are never merged."""
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +76,14 @@ def macro_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.query([*TIME, *GEOGRAPHY], list(mart.measures), totals=["time", "geography"])
 
 
-def retail_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean price and total sales at every level of time, per sector and across the sectors."""
+def retail_cube(spark: SparkSession, data_dir: str, count_total_sector: bool = False) -> DataFrame:
+    """Mean price and total sales at every level of time, per sector and across the sectors.
+
+    With `count_total_sector`, ALL enters the cross-sector cells like any sector, which doubles sales.
+    """
     mart = retail_mart(spark, data_dir)
+    if count_total_sector:
+        mart = replace(mart, total_members={})
     return mart.query([*TIME, "sector_id"], list(mart.measures), totals=["time", "sector"])
 
 

@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.periods import as_month, label_month, text_array
 from gridmart.functions.text import as_number
 from gridmart.model import INDICATORS
+from gridmart.operators.columns import keep_parsed
 from gridmart.operators.profiling import first_records, mean_imbalance, missing_cells, sparsity, total_imbalance
 from gridmart.operators.quartiles import FENCE_FACTOR, approximate_outliers, outliers
 from gridmart.operators.reshape import melt, stack_frames
@@ -26,17 +27,33 @@ class _Datasets:
     columns: list[str]
     measures: list[str]
     headline: tuple[str, str, str]
+    month: Column
 
 
 def _staged_datasets(spark: SparkSession, data_dir: str) -> list[_Datasets]:
     """Generation, retail, and the indicator records, in which each indicator is a dataset of its own."""
-    generation = read_table(spark, data_dir, GENERATION_RECORDS).withColumn("dataset", F.lit("generation"))
-    retail = read_table(spark, data_dir, RETAIL_RECORDS).withColumn("dataset", F.lit("retail"))
-    indicators = read_table(spark, data_dir, INDICATOR_RECORDS).withColumnRenamed("indicator", "dataset")
     return [
-        _Datasets(generation, source_columns(GENERATION_RECORDS), ["generation"], ("period", "location", "generation")),
-        _Datasets(retail, source_columns(RETAIL_RECORDS), ["sales", "price", "revenue"], ("period", "stateid", "price")),
-        _Datasets(indicators, ["period_raw", "country", "value"], ["value"], ("period_raw", "country", "value")),
+        _Datasets(
+            rows=read_table(spark, data_dir, GENERATION_RECORDS).withColumn("dataset", F.lit("generation")),
+            columns=source_columns(GENERATION_RECORDS),
+            measures=["generation"],
+            headline=("period", "location", "generation"),
+            month=as_month("period"),
+        ),
+        _Datasets(
+            rows=read_table(spark, data_dir, RETAIL_RECORDS).withColumn("dataset", F.lit("retail")),
+            columns=source_columns(RETAIL_RECORDS),
+            measures=["sales", "price", "revenue"],
+            headline=("period", "stateid", "price"),
+            month=as_month("period"),
+        ),
+        _Datasets(
+            rows=read_table(spark, data_dir, INDICATOR_RECORDS).withColumnRenamed("indicator", "dataset"),
+            columns=["period_raw", "country", "value"],
+            measures=["value"],
+            headline=("period_raw", "country", "value"),
+            month=label_month("period_raw"),
+        ),
     ]
 
 
@@ -65,6 +82,24 @@ def staged_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_frames(sparsity(table.rows, ["dataset"], table.columns) for table in _staged_datasets(spark, data_dir))
 
 
+def staged_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest and largest number of every staged measure, and the months that those numbers span."""
+    extents = []
+    for table in _staged_datasets(spark, data_dir):
+        dated = table.rows.withColumn("month", table.month)
+        cells = keep_parsed(melt(dated, ["dataset", "month"], table.measures), "value", as_number("value"))
+        extents.append(cells.groupBy("dataset", "measure", "month").agg(*_extent("value", "value", F.count("*"))))
+    return stack_frames(extents).groupBy("dataset", "measure").agg(
+        *_extent("min_value", "max_value", F.sum("n")),
+        F.min("month").alias("first_period"),
+        F.max("month").alias("last_period"),
+    )
+
+
+def _extent(low: str, high: str, count: Column) -> list[Column]:
+    return [count.alias("n"), F.min(low).alias("min_value"), F.max(high).alias("max_value")]
+
+
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing cells of every staged column that has any."""
     tables = _staged_datasets(spark, data_dir)

@@ -50,28 +50,39 @@ def yearly_energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly.withColumn("renewable_pct", renewable_pct).drop("total")
 
 
-def monthly_energy_mix(spark: SparkSession, data_dir: str, volatility_months: int = VOLATILITY_MONTHS) -> DataFrame:
-    """Each economy's monthly renewable and fossil shares, beside its inflation and that one's rolling deviation."""
-    mix = read_table(spark, data_dir, FACT_GENERATION).groupBy(*ECONOMY, "period").agg(
+def _monthly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, FACT_GENERATION).groupBy(*ECONOMY, "period").agg(
         _generated().alias("total_generation"),
         percent(_generated(F.col("is_renewable")), _generated()).alias("renewable_share"),
         percent(_generated(F.col("fuel_category") == "Fossil"), _generated()).alias("fossil_share"),
     )
+
+
+def _mean_share(share: Column) -> Column:
+    """Aggregate: the mean to 2 places. Noise goes first, so that a true half rounds away from zero."""
+    return F.round(F.round(F.avg(share), TRUSTED_PLACES), 2)
+
+
+def yearly_mean_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly means of each economy's monthly renewable and fossil shares, on which H3 measures the shift."""
+    means = (_mean_share(F.col(share)).alias(share) for share in ("renewable_share", "fossil_share"))
+    return _monthly_shares(spark, data_dir).groupBy(*ECONOMY, year_of().alias("year")).agg(*means)
+
+
+def monthly_energy_mix(spark: SparkSession, data_dir: str, volatility_months: int = VOLATILITY_MONTHS) -> DataFrame:
+    """Each economy's monthly renewable and fossil shares, beside its inflation and that one's rolling deviation."""
     volatility = monthly_series().rolling_deviation("cpi_pct_yoy", volatility_months)
     inflation = (
         sector_rows(spark, data_dir, TOTAL_SECTOR)
         .where(F.isnotnull("cpi_pct_yoy"))
         .select(*ECONOMY, "period", "cpi_pct_yoy", volatility.alias("cpi_volatility"))
     )
-    return mix.join(inflation, [*ECONOMY, "period"], "left")
+    return _monthly_shares(spark, data_dir).join(inflation, [*ECONOMY, "period"], "left")
 
 
 def _endpoint_change(share: str) -> Column:
     """Aggregate: the last year's mean share minus the first year's, each first rounded to 2 places."""
-    first, last = (
-        F.round(F.round(F.avg(F.when(year_of() == F.col(year), F.col(share))), TRUSTED_PLACES), 2)
-        for year in ("first_year", "last_year")
-    )
+    first, last = (_mean_share(F.when(year_of() == F.col(year), F.col(share))) for year in ("first_year", "last_year"))
     return F.round(last - first, 2)
 
 

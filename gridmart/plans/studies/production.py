@@ -9,8 +9,9 @@ from gridmart.functions.periods import Calendar
 from gridmart.functions.significance import direction, significance_mark
 from gridmart.model import CALENDAR, HOME_ECONOMY, INDUSTRIAL_SECTOR, MACRO_MEASURES
 from gridmart.operators.correlation import best_lag, pearson_and_spearman_test
-from gridmart.operators.regression import fit_line, trend_line
+from gridmart.operators.regression import fit_line, fitted_values, trend_line
 from gridmart.operators.reshape import rows_of
+from gridmart.operators.series import Series
 from gridmart.plans.reports.prices import quarterly_production_vs_sales
 from gridmart.plans.studies.panels import (
     ECONOMY,
@@ -97,6 +98,13 @@ def quarterly_correlation_verdict(spark: SparkSession, data_dir: str, calendar:
     return lines.select(*ECONOMY, "n", "r", "slope", verdict.alias("verdict"))
 
 
+def quarterly_price_trend(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+    """Each economy's quarters of production and industrial price, with the price that its trend line gives."""
+    x, y = "avg_industrial_prod", "avg_price_cents_kwh"
+    quarterly = quarterly_production_vs_sales(spark, data_dir, calendar).select(*ECONOMY, "year", "quarter_label", x, y)
+    return fitted_values(quarterly, Series(ECONOMY, "year"), x, y, "fitted_price")
+
+
 def monthly_percent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percent change from one observation to the next in every indicator series, stepping over gaps.
 

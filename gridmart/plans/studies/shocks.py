@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.periods import Calendar
 from gridmart.model import CALENDAR, TOTAL_SECTOR
 from gridmart.operators.anomalies import ANOMALY_LIMIT, exceeds, flag_simultaneous, standardize
+from gridmart.operators.profiling import per_column
 from gridmart.operators.reshape import rows_of, spread
 from gridmart.plans.studies.panels import ECONOMY, NOT_SUPPORTED, PARTIAL, SUPPORTED, monthly_series, sector_rows
 from gridmart.schema import FACT_RETAIL
@@ -34,6 +35,25 @@ def _scored_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*ECONOMY, "period", *SCORES.values())
 
 
+def usable_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain per economy which watched indicators get scores: they need over ten values, not all equal."""
+    figures = {"value_count": F.count, "varies": lambda name: F.coalesce(F.min(name) < F.max(name), F.lit(False))}
+    counted = per_column(sector_rows(spark, data_dir, TOTAL_SECTOR), ECONOMY, list(SCORES), figures)
+    is_usable = (F.col("value_count") >= _LEAST_VALUES) & F.col("varies")
+    return counted.withColumnRenamed("column_name", "measure").withColumn("is_usable", is_usable)
+
+
+def impute_indicator_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched indicators per economy and month as they are scored: gaps hold the economy's mean."""
+    series = monthly_series()
+    return sector_rows(spark, data_dir, TOTAL_SECTOR).select(
+        *ECONOMY,
+        "period",
+        sum(F.isnull(measure).cast("int") for measure in SCORES).alias("gap_count"),
+        *(series.mean_filled(measure).alias(measure) for measure in SCORES),
+    )
+
+
 def simultaneous_anomalies(spark: SparkSession, data_dir: str, limit: float = ANOMALY_LIMIT) -> DataFrame:
     """Standardize price, inflation, production and unemployment per economy; flag months extreme in several."""
     return flag_simultaneous(_scored_months(spark, data_dir), list(SCORES.values()), limit)

@@ -7,8 +7,19 @@ from gridmart.functions.periods import Calendar, calendar_parts, first_day, mont
 from gridmart.model import CALENDAR, SECTORS, UNKNOWN
 from gridmart.operators.constraints import TableSpec
 from gridmart.operators.ordering import number_rows
+from gridmart.plans.transform.electricity import core_fuels
 from gridmart.runtime import literal_rows
-from gridmart.schema import DIM_COUNTRY, DIM_FUEL_TYPE, DIM_SECTOR, DIM_TIME, FACT_RETAIL
+from gridmart.schema import (
+    DIM_COUNTRY,
+    DIM_FUEL_TYPE,
+    DIM_SECTOR,
+    DIM_TIME,
+    ECONOMIES,
+    FACT_GENERATION,
+    FACT_MACRO,
+    FACT_RETAIL,
+    FUEL_CODES,
+)
 from gridmart.sources.tables import read_table
 
 
@@ -43,7 +54,7 @@ def dimension_members(
     return {
         DIM_TIME: DIM_TIME.conform(labelled_months(spark, calendar)),
         DIM_SECTOR: sector_members(spark),
-        DIM_FUEL_TYPE: fuel_codes.where("is_core").drop("is_core"),
+        DIM_FUEL_TYPE: core_fuels(fuel_codes),
         DIM_COUNTRY: country_members(economies),
     }
 
@@ -53,9 +64,24 @@ def with_ids(spec: TableSpec, members: DataFrame) -> DataFrame:
     return number_rows(members, spec.key, spec.surrogate) if spec.surrogate else members
 
 
+def _with_fact_rows(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    counted = dimension.join(facts.groupBy(key).count(), key, "left")
+    return counted.select(*dimension.columns, F.zeroifnull("count").alias("fact_rows"))
+
+
 def build_time_dimension(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """The month dimension with its labels, and how many retail fact rows each month has."""
     facts = read_table(spark, data_dir, FACT_RETAIL).where(calendar.contains())
-    months = labelled_months(spark, calendar)
-    counted = months.join(facts.groupBy("period").count(), "period", "left")
-    return counted.select(*months.columns, F.zeroifnull("count").alias("fact_rows"))
+    return _with_fact_rows(labelled_months(spark, calendar), facts, "period")
+
+
+def build_fuel_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core fuels, numbered by code, and how many generation fact rows each one has."""
+    fuels = with_ids(DIM_FUEL_TYPE, core_fuels(read_table(spark, data_dir, FUEL_CODES)))
+    return _with_fact_rows(fuels, read_table(spark, data_dir, FACT_GENERATION), "fuel_type_id")
+
+
+def build_country_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed economies, numbered by code, and how many macro fact rows each one has."""
+    countries = with_ids(DIM_COUNTRY, country_members(read_table(spark, data_dir, ECONOMIES)))
+    return _with_fact_rows(countries, read_table(spark, data_dir, FACT_MACRO), "country_code")

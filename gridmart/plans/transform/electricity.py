@@ -12,8 +12,18 @@ from pyspark.sql import functions as F
 from gridmart.functions.periods import as_month, calendar_parts, first_day
 from gridmart.functions.text import as_number
 from gridmart.model import OTHER_FUEL, RETAIL_FIELDS, RETAIL_MEASURES, UTILITY_PRODUCERS
+from gridmart.operators.columns import keep_parsed
+from gridmart.operators.constraints import TableSpec
 from gridmart.operators.dedup import collapse_copies
-from gridmart.schema import ECONOMIES, FUEL_ATTRIBUTES, FUEL_CODES, GENERATION_RECORDS, RETAIL_RECORDS
+from gridmart.schema import (
+    ECONOMIES,
+    FACT_GENERATION,
+    FACT_RETAIL,
+    FUEL_ATTRIBUTES,
+    FUEL_CODES,
+    GENERATION_RECORDS,
+    RETAIL_RECORDS,
+)
 from gridmart.sources.tables import read_table
 
 
@@ -24,7 +34,22 @@ def retail_figures() -> list[Column]:
 
 def from_utilities() -> Column:
     """Whether a staged generation record is one of electric utilities, however its sector is spelt."""
-    return as_number("sectorid") == UTILITY_PRODUCERS
+    sector, usual = F.col("sectorid"), str(UTILITY_PRODUCERS)
+    return (sector == usual) | (sector.contains(usual) & (as_number(sector) == UTILITY_PRODUCERS))
+
+
+def raw_batches(retail: DataFrame, generation: DataFrame) -> dict[TableSpec, DataFrame]:
+    """The staged records meant for each fact, uncleaned, with their key as `period`, `area` and `member`."""
+    of_utilities = generation.where(from_utilities())
+    return {
+        FACT_RETAIL: retail.withColumnsRenamed({"stateid": "area", "sectorid": "member"}),
+        FACT_GENERATION: of_utilities.withColumnsRenamed({"location": "area", "fueltypeid": "member"}),
+    }
+
+
+def of_valid_months(records: DataFrame) -> DataFrame:
+    """The records whose `period` is a month, with it written as `YYYY-MM`."""
+    return keep_parsed(records, "period", as_month("period"))
 
 
 def only_listed(df: DataFrame, economies: DataFrame, code: str = "country_code") -> DataFrame:
@@ -32,9 +57,13 @@ def only_listed(df: DataFrame, economies: DataFrame, code: str = "country_code")
     return df.join(economies.select(F.col("country_code").alias(code)), code, "left_semi").select(*df.columns)
 
 
-def classify_fuels(df: DataFrame, fuel_codes: DataFrame, core_only: bool = True) -> DataFrame:
+def core_fuels(fuel_codes: DataFrame) -> DataFrame:
+    """The fuels that the scheduled load knows."""
+    return fuel_codes.where("is_core").drop("is_core")
+
+
+def classify_fuels(df: DataFrame, known: DataFrame) -> DataFrame:
     """Add name, category and renewable flag by `fuel_type_id`. Unknown fuels are Other, not renewable."""
-    known = fuel_codes.where("is_core") if core_only else fuel_codes
     unknown = {"fuel_name": OTHER_FUEL, "fuel_category": OTHER_FUEL, "is_renewable": False}
     return df.join(known.select("fuel_type_id", *FUEL_ATTRIBUTES), "fuel_type_id", "left").fillna(unknown)
 
@@ -57,9 +86,9 @@ def retail_with_figures(records: DataFrame, sectors: Sequence[str] | None = None
 
 def clean_retail_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the retail records of listed economies and valid months, and collapse exact copies."""
-    typed = read_table(spark, data_dir, RETAIL_RECORDS).select(
+    typed = of_valid_months(read_table(spark, data_dir, RETAIL_RECORDS)).select(
         "record_id",
-        as_month("period").alias("period"),
+        "period",
         F.col("stateid").alias("state_id"),
         F.col("sectorid").alias("sector_id"),
         "sector_name",
@@ -69,7 +98,7 @@ def clean_retail_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "price_units",
         "revenue_units",
     )
-    distinct = collapse_copies(typed.where(F.isnotnull("period")), "record_id")
+    distinct = collapse_copies(typed, "record_id")
     return only_listed(distinct, read_table(spark, data_dir, ECONOMIES), "state_id").select(
         "record_id",
         "period",
@@ -89,39 +118,31 @@ def retail_revenue_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return only_listed(rows, read_table(spark, data_dir, ECONOMIES), "state_id").withColumn("revenue_estimate", estimate)
 
 
-def _typed_generation(records: DataFrame, *further: Column | str) -> DataFrame:
-    return records.select(
-        "record_id",
-        as_month("period").alias("period"),
-        F.col("location").alias("location_id"),
-        F.col("fueltypeid").alias("fuel_type_id"),
-        "fuel_type_description",
-        as_number("generation").alias("net_generation_mwh"),
-        *further,
+def _classified_copies(typed: DataFrame, fuels: DataFrame, *codes: str) -> DataFrame:
+    """Collapse copies among typed generation records, then add calendar parts and fuel attributes."""
+    names = {"location": "location_id", "fueltypeid": "fuel_type_id", "sectorid": "sector_id"}
+    distinct = collapse_copies(typed.drop("extracted_at").withColumnsRenamed(names), "record_id")
+    figure = F.col("generation").alias("net_generation_mwh")
+    return classify_fuels(distinct, fuels).select(
+        "record_id", "period", *calendar_parts(), *codes, *FUEL_ATTRIBUTES, figure
     )
 
 
 def clean_generation_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the utilities' generation records of valid months, collapse exact copies and classify core fuels."""
-    records = read_table(spark, data_dir, GENERATION_RECORDS).where(from_utilities())
-    typed = _typed_generation(records, "state_description", "sector_description", "generation_units")
-    distinct = collapse_copies(typed.where(F.isnotnull("period")), "record_id")
-    return classify_fuels(distinct, read_table(spark, data_dir, FUEL_CODES)).select(
-        "record_id", "period", *calendar_parts(), "location_id", "fuel_type_id", *FUEL_ATTRIBUTES, "net_generation_mwh"
-    )
+    records = of_valid_months(read_table(spark, data_dir, GENERATION_RECORDS).where(from_utilities()))
+    typed = records.withColumn("generation", as_number("generation")).drop("sectorid")
+    fuels = core_fuels(read_table(spark, data_dir, FUEL_CODES))
+    return _classified_copies(typed, fuels, "location_id", "fuel_type_id")
 
 
 def clean_generation_all_producers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysts' generation rows: every producer sector, figures of at least 0, the full fuel list."""
-    typed = _typed_generation(read_table(spark, data_dir, GENERATION_RECORDS), F.col("sectorid").alias("sector_id"))
-    distinct = collapse_copies(typed.where(F.col("net_generation_mwh") >= 0), "record_id")
-    return classify_fuels(distinct, read_table(spark, data_dir, FUEL_CODES), core_only=False).select(
-        "record_id",
-        "period",
-        *calendar_parts(),
-        "location_id",
-        "sector_id",
-        "fuel_type_id",
-        *FUEL_ATTRIBUTES,
-        "net_generation_mwh",
+    records = keep_parsed(read_table(spark, data_dir, GENERATION_RECORDS), "generation", as_number("generation"))
+    typed = (
+        records.where(F.col("generation") >= 0)
+        .withColumn("period", as_month("period"))
+        .drop("state_description", "sector_description", "generation_units")
     )
+    fuels = read_table(spark, data_dir, FUEL_CODES)
+    return _classified_copies(typed, fuels, "location_id", "sector_id", "fuel_type_id")

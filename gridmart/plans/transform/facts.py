@@ -9,12 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.functions.periods import Calendar, as_month, calendar_parts, year_of
+from gridmart.functions.periods import Calendar, calendar_parts, year_of
 from gridmart.functions.text import as_number, fits
 from gridmart.model import CALENDAR, CODE_LENGTH, INDICATORS, MACRO_MEASURES
 from gridmart.operators.dedup import keep_first, sort_key
 from gridmart.operators.series import Series
-from gridmart.plans.transform.electricity import classify_fuels, from_utilities, only_listed, retail_figures
+from gridmart.plans.transform.electricity import (
+    classify_fuels,
+    core_fuels,
+    from_utilities,
+    of_valid_months,
+    only_listed,
+    retail_figures,
+)
 from gridmart.plans.transform.indicators import dated_figures
 from gridmart.schema import (
     ECONOMIES,
@@ -34,10 +41,8 @@ _GDP = INDICATORS["gdp"]
 
 
 def _keyed(records: DataFrame, area: str, member: str, member_name: str, *rest: Column | str) -> DataFrame:
-    keyed = records.where(F.isnotnull(area) & fits(member, CODE_LENGTH)).select(
-        as_month("period").alias("period"), F.col(member).alias(member_name), F.col(area).alias("country_code"), *rest
-    )
-    return keyed.where(F.isnotnull("period"))
+    keyed = of_valid_months(records.where(F.isnotnull(area) & fits(member, CODE_LENGTH)))
+    return keyed.select("period", F.col(member).alias(member_name), F.col(area).alias("country_code"), *rest)
 
 
 def keyed_retail(records: DataFrame, *carried: str) -> DataFrame:
@@ -56,8 +61,8 @@ def with_time_keys(df: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     return df.withColumns({"time_id": calendar.time_id(), "year": year_of()})
 
 
-def macro_months(figures: DataFrame, economies: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
-    """The five indicators of each listed economy in each month that has an inflation record.
+def macro_months(figures: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
+    """The five indicators of each country name in each month that has an inflation record.
 
     Yearly GDP is carried forward in two ways: over all months in its own column, and in
     `gdp_on_cpi_months` only from months that have an inflation record themselves.
@@ -78,14 +83,30 @@ def macro_months(figures: DataFrame, economies: DataFrame, order: Sequence[str]
             }
         )
         .where("has_cpi")
-        .join(economies.select("country_name", "country_code"), "country_name")
         .drop("has_cpi")
     )
 
 
-def macro_fact(months: DataFrame) -> DataFrame:
-    """The macro fact from `macro_months`."""
-    return FACT_MACRO.conform(months.select("*", *calendar_parts()))
+def _along_cpi(months: DataFrame) -> DataFrame:
+    return months.drop(_GDP).withColumnRenamed("gdp_on_cpi_months", _GDP)
+
+
+def macro_fact(months: DataFrame, economies: DataFrame) -> DataFrame:
+    """The macro fact: the `macro_months` of the listed economies."""
+    return FACT_MACRO.conform(months.join(economies, "country_name").select("*", *calendar_parts()))
+
+
+def listed_with_macro(rows: DataFrame, months: DataFrame, economies: DataFrame) -> DataFrame:
+    """The rows of listed economies, each with its economy's macro figures for its period, or nulls.
+
+    `months` has one row per country name and calendar month. Folded into a map per economy, it lets
+    one join do the work of two, and the much larger `rows` are shuffled once less.
+    """
+    by_period = F.map_from_entries(F.collect_list(F.struct("period", F.struct(*MACRO_MEASURES))))
+    folded = months.groupBy("country_name").agg(by_period.alias("_months"))
+    listed = economies.join(folded, "country_name", "left").select("country_code", "_months")
+    joined = rows.join(listed, "country_code").withColumn("_macro", F.try_element_at("_months", F.col("period")))
+    return joined.select(*rows.columns, "_macro.*")
 
 
 def retail_fact(
@@ -96,9 +117,8 @@ def retail_fact(
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """The retail fact from staged records and `macro_months`, whose figures repeat on each sector's row."""
-    first = only_listed(keep_first(keyed_retail(records, *order), FACT_RETAIL.key, order), economies)
-    macro = months.withColumn(_GDP, F.col("gdp_on_cpi_months")).select("country_code", "period", *MACRO_MEASURES)
-    return FACT_RETAIL.conform(with_time_keys(first.join(macro, ["country_code", "period"], "left"), calendar))
+    first = keep_first(keyed_retail(records, *order), FACT_RETAIL.key, order)
+    return FACT_RETAIL.conform(with_time_keys(listed_with_macro(first, _along_cpi(months), economies), calendar))
 
 
 def generation_fact(
@@ -110,12 +130,11 @@ def generation_fact(
 ) -> DataFrame:
     """The generation fact from staged records. A key's figure is one record's, never a sum."""
     first = only_listed(keep_first(keyed_generation(records, *order), FACT_GENERATION.key, order), economies)
-    return FACT_GENERATION.conform(with_time_keys(classify_fuels(first, fuel_codes), calendar))
+    return FACT_GENERATION.conform(with_time_keys(classify_fuels(first, core_fuels(fuel_codes)), calendar))
 
 
 def _staged_macro_months(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
-    figures = dated_figures(read_table(spark, data_dir, INDICATOR_RECORDS), calendar)
-    return macro_months(figures, read_table(spark, data_dir, ECONOMIES))
+    return macro_months(dated_figures(read_table(spark, data_dir, INDICATOR_RECORDS), calendar))
 
 
 def build_fact_retail(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -132,4 +151,15 @@ def build_fact_generation(spark: SparkSession, data_dir: str, calendar: Calendar
 
 def build_fact_macro(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """One row per month with an inflation record and listed economy, with yearly GDP carried forward."""
-    return macro_fact(_staged_macro_months(spark, data_dir, calendar))
+    return macro_fact(_staged_macro_months(spark, data_dir, calendar), read_table(spark, data_dir, ECONOMIES))
+
+
+def align_indicators_on_cpi(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+    """The indicators side by side as the retail fact gets them, and whether the macro fact's GDP differs.
+
+    It does where an economy has no inflation record in January: the retail fact misses that year's GDP.
+    """
+    months = _staged_macro_months(spark, data_dir, calendar)
+    compared = months.withColumn("gdp_differs", ~F.col(_GDP).eqNullSafe(F.col("gdp_on_cpi_months")))
+    listed = _along_cpi(compared).join(read_table(spark, data_dir, ECONOMIES), "country_name")
+    return listed.select("country_code", "period", *MACRO_MEASURES, "gdp_differs")

@@ -1,6 +1,6 @@
 """Cleaning staged indicator records, and aligning yearly with monthly figures."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmart.functions.periods import (
@@ -15,6 +15,7 @@ from gridmart.functions.periods import (
 )
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR, INDICATORS, MACRO_MEASURES
+from gridmart.operators.columns import keep_parsed
 from gridmart.operators.dedup import keep_first, keep_last
 from gridmart.operators.reshape import onto_month_grid, years_to_months
 from gridmart.operators.series import Series
@@ -27,24 +28,32 @@ _CPI, _GDP = INDICATORS["cpi"], INDICATORS["gdp"]
 
 def dated_figures(records: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """The records whose label falls in the calendar, with `period`, `country_name` and a numeric `value`."""
-    typed = records.withColumns({"period": label_month("period_raw"), "value": as_number("value")})
-    named = typed.withColumnRenamed("country", "country_name").drop("period_raw")
-    return named.where(calendar.contains() & F.isnotnull("country_name"))
+    dated = keep_parsed(records.where(F.isnotnull("country")), "period", label_month("period_raw"))
+    typed = dated.where(calendar.contains()).withColumn("value", as_number("value"))
+    return typed.withColumnRenamed("country", "country_name").drop("period_raw")
 
 
-def _with_numbers_in(df: DataFrame, calendar: Calendar) -> DataFrame:
-    """The records that have a number and a `period` in one of the calendar's years."""
-    typed = df.select("record_id", "indicator", "country", "period", as_number("value").alias("value"))
-    return typed.where(F.isnotnull("value") & year_of().isin(calendar.years))
+def _valid_figures(records: DataFrame, period: Column, calendar: Calendar) -> DataFrame:
+    """The records that have a number, and a `period` in one of the calendar's years."""
+    dated = keep_parsed(records, "period", period).where(year_of().isin(calendar.years))
+    return keep_parsed(dated, "value", as_number("value")).select("record_id", "indicator", "country", "period", "value")
 
 
-def clean_indicator_records(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Keep the first valid figure per indicator, country and period. A plain year stays a period of its own."""
+def clean_indicator_records(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, expand_years: bool = False
+) -> DataFrame:
+    """Keep the first valid figure per indicator, country and period.
+
+    A plain year stays a period of its own, or with `expand_years` counts for each of its months.
+    """
     period = F.coalesce(label_month("period_raw", _MONTH_LABELS), plain_year("period_raw"))
-    valid = _with_numbers_in(read_table(spark, data_dir, INDICATOR_RECORDS).withColumn("period", period), calendar)
+    valid = _valid_figures(read_table(spark, data_dir, INDICATOR_RECORDS), period, calendar)
+    is_month = F.col("period").contains("-")
+    if expand_years:
+        valid = valid.where(is_month).unionByName(years_to_months(valid.where(~is_month), "period"))
     keys = ["indicator", "country", "period"]
-    month = F.when(F.col("period").contains("-"), F.col("period"))
-    return keep_first(valid, keys, ["record_id"]).select(*keys, *calendar_parts(month), "value")
+    parts = calendar_parts(F.when(is_month, F.col("period")))
+    return keep_first(valid, keys, ["record_id"]).select(*keys, *parts, "value")
 
 
 def combine_indicators(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -55,13 +64,13 @@ def combine_indicators(spark: SparkSession, data_dir: str, calendar: Calendar =
     """
     is_gdp = F.col("indicator") == "gdp"
     period = F.when(is_gdp, label_month("period_raw", [YEAR_LABEL])).otherwise(label_month("period_raw", _MONTH_LABELS))
-    records = read_table(spark, data_dir, INDICATOR_RECORDS).where(F.isnotnull("country")).withColumn("period", period)
+    records = read_table(spark, data_dir, INDICATOR_RECORDS).where(F.isnotnull("country"))
     figures = []
     for indicator, measure in INDICATORS.items():
         pick = F.max_by if measure == _GDP else F.min_by
         figures.append(pick("value", F.when(F.col("indicator") == indicator, F.col("record_id"))).alias(measure))
     return (
-        _with_numbers_in(records, calendar)
+        _valid_figures(records, period, calendar)
         .groupBy("country", "period")
         .agg(*figures)
         .select("country", "period", *calendar_parts(), *MACRO_MEASURES)
@@ -73,7 +82,7 @@ def combine_indicators(spark: SparkSession, data_dir: str, calendar: Calendar =
 def expand_gdp_to_month_grid(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Give every country with GDP a row per calendar month, holding the last revision for that month's year."""
     records = read_table(spark, data_dir, INDICATOR_RECORDS).where((F.col("indicator") == "gdp") & F.isnotnull("country"))
-    yearly = _with_numbers_in(records.withColumn("period", label_month("period_raw", [YEAR_LABEL])), calendar).select(
+    yearly = _valid_figures(records, label_month("period_raw", [YEAR_LABEL]), calendar).select(
         "record_id", "country", F.substring("period", 1, 4).alias("year"), F.col("value").alias(_GDP)
     )
     monthly = years_to_months(keep_last(yearly, ["country", "year"], ["record_id"]).repartition("country"), "year")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.periods import Calendar, as_month
@@ -16,8 +16,15 @@ from gridmart.operators.ordering import number_rows
 from gridmart.operators.profiling import per_column
 from gridmart.operators.reshape import stack_frames
 from gridmart.plans.transform.dimensions import dimension_members, labelled_months, with_ids
-from gridmart.plans.transform.electricity import clean_generation_all_producers, from_utilities, retail_with_figures
-from gridmart.plans.transform.facts import RECORD_ORDER, generation_fact, macro_fact, macro_months, retail_fact
+from gridmart.plans.transform.electricity import clean_generation_all_producers, raw_batches, retail_with_figures
+from gridmart.plans.transform.facts import (
+    RECORD_ORDER,
+    generation_fact,
+    listed_with_macro,
+    macro_fact,
+    macro_months,
+    retail_fact,
+)
 from gridmart.plans.transform.indicators import combine_indicators, dated_figures
 from gridmart.runtime import literal_rows, materialize, output_folder, run_together
 from gridmart.schema import (
@@ -67,24 +74,33 @@ def star_schema(staged: Staged, calendar: Calendar = CALENDAR) -> dict[TableSpec
 
     Two facts need the monthly macro figures, so those are computed here, once.
     """
-    months = materialize(macro_months(staged.figures, staged.economies, staged.figure_order))
+    months = materialize(macro_months(staged.figures, staged.figure_order))
     order = staged.record_order
     return {
         **dimension_members(staged.economies, staged.fuel_codes, calendar),
         FACT_RETAIL: retail_fact(staged.retail, months, staged.economies, order, calendar),
         FACT_GENERATION: generation_fact(staged.generation, staged.economies, staged.fuel_codes, order, calendar),
-        FACT_MACRO: macro_fact(months),
+        FACT_MACRO: macro_fact(months, staged.economies),
     }
 
 
-def _unfit_keys(records: DataFrame, area: str, member: str) -> DataFrame:
-    """The records whose key no fact can hold, with the first `reason` found."""
+def _unfit_records(staged: Staged) -> dict[str, DataFrame]:
+    """Per source, the records whose key no fact can hold, with that key and the first `reason` found."""
     reason = (
         F.when(as_month("period").isNull(), "bad_period")
-        .when(F.isnull(area), "no_area")
-        .when(~fits(member, CODE_LENGTH), "bad_member")
+        .when(F.isnull("area"), "no_area")
+        .when(~fits("member", CODE_LENGTH), "bad_member")
+    )
+    sources = raw_batches(staged.retail, staged.generation)
+    return {fact.name: records.withColumn("reason", reason).where(F.isnotnull("reason")) for fact, records in sources.items()}
+
+
+def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the staged records that the transform sets aside because their fact cannot hold their key."""
+    return stack_frames(
+        records.select(F.lit(name).alias("table_name"), "record_id", "period", "area", "member", "reason").distinct()
+        for name, records in _unfit_records(Staged.from_records(spark, data_dir)).items()
     )
-    return records.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
 def write_star_schema(staged: Staged, clean: str, calendar: Calendar = CALENDAR) -> dict[TableSpec, DataFrame]:
@@ -99,15 +115,11 @@ def write_star_schema(staged: Staged, clean: str, calendar: Calendar = CALENDAR)
 
     def set_aside(name: str, records: DataFrame) -> None:
         if count := write_csv(records, f"{clean}/set_aside/{name}"):
-            log.warning("%d %s records have a key that no fact can hold; see %s/set_aside", count, name, clean)
+            log.warning("%d records have a key that %s cannot hold; see %s/set_aside", count, name, clean)
 
     tables = star_schema(staged, calendar)
-    unfit = {
-        "retail": _unfit_keys(staged.retail, "stateid", "sectorid"),
-        "generation": _unfit_keys(staged.generation.where(from_utilities()), "location", "fueltypeid"),
-    }
-    writes = {spec.name: partial(write_table, spec, df) for spec, df in tables.items()}
-    run_together(spark, writes | {name: partial(set_aside, name, df) for name, df in unfit.items()})
+    writes = {spec: partial(write_table, spec, df) for spec, df in tables.items()}
+    run_together(spark, writes | {name: partial(set_aside, name, df) for name, df in _unfit_records(staged).items()})
     return {spec: read_csv(spark, f"{clean}/{spec.name}", spec.ddl) for spec in tables}
 
 
@@ -119,7 +131,7 @@ def transform_star_schema(
     written = write_star_schema(Staged.from_records(spark, data_dir, calendar), clean, calendar)
 
     def profile(spec: TableSpec) -> DataFrame:
-        def empty_cells(name: str):
+        def empty_cells(name: str) -> Column:
             return F.count_if(F.isnull(F.nullif(name, F.lit("")) if spec.columns[name] == "string" else name))
 
         counts = per_column(written[spec], [], list(spec.columns), {"null_count": empty_cells})
@@ -131,13 +143,9 @@ def transform_star_schema(
 def _numbered_retail_fact(
     records: DataFrame, indicators: DataFrame, economies: DataFrame, calendar: Calendar
 ) -> DataFrame:
-    names = economies.select("country_code", F.col("country_name").alias("country"))
-    rows = (
-        retail_with_figures(records, list(SECTORS))
-        .withColumnRenamed("state_id", "country_code")
-        .join(names, "country_code")
-        .join(indicators.select("country", "period", *MACRO_MEASURES), ["country", "period"], "left")
-        .select("record_id", "period", calendar.time_id().alias("time_id"), "country_code", "sector_id", *MEASURES)
+    revisions = retail_with_figures(records, list(SECTORS)).withColumnRenamed("state_id", "country_code")
+    rows = listed_with_macro(revisions, indicators.withColumnRenamed("country", "country_name"), economies).select(
+        "record_id", "period", calendar.time_id().alias("time_id"), "country_code", "sector_id", *MEASURES
     )
     return number_rows(rows, ["record_id"], "fact_id")
 

@@ -1,5 +1,6 @@
 """What every job needs from its session: shared scratch space, lineage cuts, parallel actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -11,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Key = TypeVar("Key")
@@ -25,7 +28,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # The jobs plan many short queries; these settings cut the fixed cost of each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -54,7 +61,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """`out_dir`, or a new folder in the shared space when the caller names none."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/gridmart-{uuid.uuid4().hex}"
+    if not out_dir:
+        out_dir = f"{shared_folder(spark)}/gridmart-{uuid.uuid4().hex}"
+        log.info("no output folder was named; writing to %s", out_dir)
+    return out_dir.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -41,3 +41,9 @@ def hand_over(df: DataFrame, folder: str, split_by: Sequence[str] = ()) -> DataF
     write_csv(df, folder, split_by)
     ddl = ", ".join(f"`{name}` {data_type}" for name, data_type in df.dtypes)
     return read_csv(df.sparkSession, folder, ddl).select(*df.columns)
+
+
+def read_foreign_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """Header CSV files that another tool wrote. Files whose headers differ fail, rather than mix up columns."""
+    options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "inferSchema": infer_types}
+    return spark.read.options(**options).csv(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.text import as_number
 from gridmart.operators.dedup import keep_last
-from gridmart.operators.ordering import running_totals, split_into_ranges
+from gridmart.operators.ordering import running_totals, split_into_ranges, with_carried_totals
 
 
 @dataclass(frozen=True, eq=False)
@@ -118,8 +118,9 @@ def audit_requests(pages: DataFrame) -> DataFrame:
     (`http_error`), unreadable (`bad_body`) or without records (`empty_page`), or with which the
     records reach that page's total (`complete`).
     """
-    ranged = split_into_ranges(_summarize_pages(pages), ["request_id"], "page_offset")
-    walked = running_totals(ranged, ["request_id"], "page_offset", ["pages", "records"])
+    request, amounts = ["request_id"], ["pages", "records"]
+    ranged = split_into_ranges(_summarize_pages(pages), request, "page_offset")
+    walked = running_totals(with_carried_totals(ranged, request, amounts), request, "page_offset", amounts)
 
     expected_offset = F.col("pages_before") * F.col("page_length")
     outcome = (
@@ -174,4 +175,5 @@ def read_whole_requests(pages: DataFrame, audit: DataFrame, route: Route) -> Dat
     )
     place = ["request_id", "page_offset"]
     newest = keep_last(pages.select(*place, "page_id", "body"), place, ["page_id"])
+    # The bodies are already sorted by place, and size estimates do not see how `wanted` was expanded.
     return flatten_records(newest.join(wanted.hint("merge"), place, "left_semi"), route, "request_id")

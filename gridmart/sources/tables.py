@@ -5,9 +5,11 @@ which lets every report run on it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmart.operators.constraints import TableSpec
 from gridmart.schema import STORED_AS
+from gridmart.sources import storage
 from gridmart.sources.warehouse import Warehouse
 
 
@@ -40,3 +42,15 @@ def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_
     reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch)
     # By default a file that lands with a modification time a week behind the newest would be ignored.
     return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{_file_name(spec)}}}")
+
+
+def append_table(df: DataFrame, data_dir: str, spec: TableSpec) -> None:
+    """Add rows to an input table, as new files in its folder."""
+    spec.conform(df).write.mode("append").parquet(f"{data_dir}/{_file_name(spec)}")
+
+
+def next_id(spark: SparkSession, data_dir: str, spec: TableSpec, *id_columns: str) -> int:
+    """The lowest positive number above every id that an input table holds in these columns."""
+    if not storage.exists(spark, f"{data_dir}/{_file_name(spec)}"):
+        return 1
+    return read_table(spark, data_dir, spec).agg(F.greatest(*map(F.max, id_columns), F.lit(0))).first()[0] + 1

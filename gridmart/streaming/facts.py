@@ -12,7 +12,7 @@ from gridmart.model import CALENDAR, MACRO_MEASURES, RETAIL_MEASURES
 from gridmart.operators.constraints import TableSpec
 from gridmart.operators.dedup import keep_last
 from gridmart.plans.load.views import retail_totals, summarize_generation
-from gridmart.plans.transform.electricity import classify_fuels, only_listed
+from gridmart.plans.transform.electricity import classify_fuels, core_fuels, only_listed
 from gridmart.plans.transform.facts import keyed_generation, keyed_retail, macro_fact, macro_months, with_time_keys
 from gridmart.plans.transform.indicators import dated_figures
 from gridmart.runtime import materialize
@@ -91,7 +91,8 @@ def stream_generation_facts(
     def update(records: DataFrame, draft: Draft) -> None:
         winners = _newest(keyed_generation(records, *_ORIGIN), NEWEST_GENERATION)
         listed = only_listed(winners, read_table(spark, data_dir, ECONOMIES))
-        arrivals = materialize(with_time_keys(classify_fuels(listed, read_table(spark, data_dir, FUEL_CODES)), calendar))
+        classified = classify_fuels(listed, core_fuels(read_table(spark, data_dir, FUEL_CODES)))
+        arrivals = materialize(with_time_keys(classified, calendar))
         periods = _months_of(arrivals)
         _absorb(draft, NEWEST_GENERATION, arrivals, periods)
         summary = summarize_generation(draft.read(NEWEST_GENERATION, periods), calendar)
@@ -140,7 +141,7 @@ def stream_macro_facts(
         affected = [period for period in known if period in brings_gdp or (revised and period > min(revised))]
         carried_in = draft.read(NEWEST_INDICATORS, set(known) - set(affected)).where(is_gdp)
         figures = draft.read(NEWEST_INDICATORS, affected).unionByName(carried_in)
-        draft.replace_periods(FACT_MACRO, macro_fact(macro_months(figures, read_table(spark, data_dir, ECONOMIES))))
+        draft.replace_periods(FACT_MACRO, macro_fact(macro_months(figures), read_table(spark, data_dir, ECONOMIES)))
 
     fact = catch_up(spark, data_dir, INDICATOR_RECORDS, update, out_dir, files_per_batch).read(FACT_MACRO)
     return fact.select(*FACT_MACRO.key, *MACRO_MEASURES)
