@@ -1,18 +1,21 @@
 """Helpers that the tests share: input folders, DuckDB, and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridmart import schema
 from gridmart.crosscheck import duckdb_sql
 from gridmart.operators.constraints import TableSpec
+from gridmart.runtime import SHARED_FOLDER_SETTING, build_session
 
 INPUT_TABLES = {
     schema.STORED_AS.get(spec, spec.name): spec
@@ -96,3 +99,42 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_rows(result, expected.fetchall())
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
+def local_session(shared_folder: Path) -> SparkSession:
+    """A small session. It uses `shared_folder` only if the installation names no shared folder itself."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    spark = build_session("local[*]", settings)
+    spark.sparkContext.setLogLevel("OFF")
+    if not spark.conf.get(SHARED_FOLDER_SETTING, None):
+        spark.conf.set(SHARED_FOLDER_SETTING, str(shared_folder))
+    return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change some of the session's settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
