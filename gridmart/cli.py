@@ -15,7 +15,7 @@ from gridmart.runtime import build_session
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gridmart", description="Run the jobs of the electricity and economy warehouse.")
+    parser = argparse.ArgumentParser(prog="gridmart", description="The jobs of the electricity and economy warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     describe = commands.add_parser("describe", help="show what a job does and which options it takes")

@@ -1,7 +1,7 @@
 """A second statement, in DuckDB's SQL, of what each job returns. The tests compare the two.
 
-The `.sql` files lie in `sql` folders beside the jobs and are named for what they compute. A file's
-first line may be `-- uses: a, b`, which puts those files in front of it as named subqueries. The
+The `.sql` files lie in `sql` folders beside the jobs and are named for what they compute. A file
+may open with `-- uses: a, b`, which puts those files in front of it as named subqueries. The
 shorthand `${name: first; second}` stands for one of the expressions below.
 """
 
@@ -50,10 +50,10 @@ def sql_files() -> dict[str, Path]:
 
 def _with_its_uses(name: str) -> dict[str, str]:
     text = sql_files()[name].read_text(encoding="utf-8")
-    uses = _USES.match(text)
     parts = {}
-    for used in uses[1].split(", ") if uses else ():
-        parts |= _with_its_uses(used)
+    for line in _USES.findall(text):
+        for used in line.split(", "):
+            parts |= _with_its_uses(used)
     return parts | {name: text}
 
 

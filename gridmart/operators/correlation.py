@@ -13,13 +13,18 @@ from gridmart.operators.series import Series
 
 # Correlations that agree to this many places differ only by floating-point noise.
 TRUSTED_PLACES = 12
-PERFECT = 1 - 1e-14
+_NOISE = 1e-14
 
 
 def normalized(co_moment: Column, x_moment: Column, y_moment: Column) -> Column:
-    """Pearson's r from second moments: exactly 1 or -1 if it is perfect, null if a moment is 0."""
+    """Pearson's r from second moments, null if one is 0. Within noise of -1, 0 or 1 it is exactly that."""
     r = F.try_divide(co_moment, F.sqrt(x_moment) * F.sqrt(y_moment))
-    return F.when(F.abs(r) > PERFECT, F.signum(r)).otherwise(r)
+    return F.when(F.abs(r) > 1 - _NOISE, F.signum(r)).when(F.abs(r) < _NOISE, 0.0).otherwise(r)
+
+
+def denoised(r: ColumnOrName) -> Column:
+    """A correlation fit to compare with a threshold, on which short series with ties can land exactly."""
+    return F.round(r, TRUSTED_PLACES)
 
 
 def pearson(x: ColumnOrName, y: ColumnOrName, least_range: float = 0.0, over: WindowSpec | None = None) -> Column:
@@ -118,7 +123,7 @@ def best_lag(
     per_lag = shifted.groupBy(*series.by, "lag").agg(
         F.regr_count("_y", "_x").alias("n"), pearson("_x", "_y").alias("r")
     )
-    strength = F.round(F.abs("r"), TRUSTED_PLACES)
+    strength = F.abs(denoised("r"))
     merit = F.when((F.col("n") >= least_matches) & (strength > 0), F.struct(strength, -F.col("lag")))
     best = per_lag.groupBy(*series.by).agg(F.max_by(F.struct("lag", "n", "r"), merit).alias("best"))
     return best.select(

@@ -48,7 +48,9 @@ def with_carried_totals(ranged: DataFrame, by: Sequence[str], amounts: Sequence[
         "through": ranges.rowsBetween(Window.unboundedPreceding, Window.currentRow),
         "whole": ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
-    sums = (F.sum(amount).over(frame).alias(f"_{name}_{amount}") for name, frame in frames.items() for amount in amounts)
+    sums = (
+        F.sum(amount).over(frame).alias(f"_{name}_{amount}") for name, frame in frames.items() for amount in amounts
+    )
     carried = (
         ranged.groupBy(*by, "_range")
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))

@@ -50,7 +50,9 @@ def land_indicator_files(spark: SparkSession, data_dir: str, paths: Mapping[str,
     return files.select("file_id", "indicator", "file_name")
 
 
-def land_workbooks(spark: SparkSession, data_dir: str, paths: Mapping[str, str], layout: str = PERIOD_ROWS) -> DataFrame:
+def land_workbooks(
+    spark: SparkSession, data_dir: str, paths: Mapping[str, str], layout: str = PERIOD_ROWS
+) -> DataFrame:
     """Land `.xlsx` workbooks of one layout. `paths` maps each indicator to its file, folder or file pattern."""
     _require_known("the layout", {layout}, {PERIOD_ROWS, COUNTRY_ROWS})
     files = _numbered_files(spark, data_dir, WORKBOOK_FILES, paths)

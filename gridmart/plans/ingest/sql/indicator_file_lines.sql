@@ -1,6 +1,7 @@
 WITH split AS (
     SELECT file_id, indicator,
-           [line FOR line IN string_split_regex(regexp_replace(content, '^' || chr(65279), ''), '\r?\n') IF line <> ''] AS lines
+           [line FOR line IN string_split_regex(regexp_replace(content, '^' || chr(65279), ''), '\r?\n')
+            IF line <> ''] AS lines
     FROM indicator_files
 ),
 lines AS (

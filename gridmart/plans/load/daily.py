@@ -17,7 +17,11 @@ from gridmart.sources.pages import GENERATION, RETAIL
 from gridmart.sources.tables import read_table
 
 # The measure whose sum serves as each fact's control total.
-_CONTROL_MEASURES = {FACT_RETAIL: "revenue_million_usd", FACT_GENERATION: "net_generation_mwh", FACT_MACRO: "cpi_pct_yoy"}
+_CONTROL_MEASURES = {
+    FACT_RETAIL: "revenue_million_usd",
+    FACT_GENERATION: "net_generation_mwh",
+    FACT_MACRO: "cpi_pct_yoy",
+}
 
 
 def _control_totals(load: Load) -> DataFrame:

@@ -34,8 +34,8 @@ def warehouse_in(spark: SparkSession, out_dir: str | None) -> Warehouse:
 def adopt_stored_tables(warehouse: Warehouse, data_dir: str, specs: Iterable[TableSpec] = tuple(STORED_AS)) -> None:
     """Start the tables that the warehouse lacks as copies of the stored tables in `data_dir`."""
     spark, draft = warehouse.spark, warehouse.begin()
-    copies = {spec: partial(draft.overwrite, spec, read_table(spark, data_dir, spec)) for spec in specs if not draft.has(spec)}
-    if copies:
+    if absent := [spec for spec in specs if not draft.has(spec)]:
+        copies = {spec: partial(draft.overwrite, spec, read_table(spark, data_dir, spec)) for spec in absent}
         run_together(spark, copies)
         draft.publish()
 

@@ -20,7 +20,8 @@ FROM (
     SELECT name AS table_name,
            (SELECT count(*) FROM stored s WHERE s.table_name = name) AS rows_before,
            (SELECT count(*) FROM batch b WHERE b.table_name = name) AS batch_rows,
-           (SELECT count(*) FROM stored s SEMI JOIN batch USING (table_name, unit) WHERE s.table_name = name) AS rows_replaced
+           (SELECT count(*) FROM stored s SEMI JOIN batch USING (table_name, unit)
+            WHERE s.table_name = name) AS rows_replaced
     FROM unnest([
         'dim_time', 'dim_sector', 'dim_fuel_type', 'dim_country', 'fact_retail', 'fact_generation', 'fact_macro'
     ]) AS names(name)

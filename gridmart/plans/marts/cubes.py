@@ -50,7 +50,11 @@ def retail_mart(spark: SparkSession, data_dir: str) -> Cube:
     return Cube(
         facts=_dated(spark, data_dir, FACT_RETAIL),
         hierarchies={"time": TIME, "sector": ("sector_id",), "geography": GEOGRAPHY},
-        measures={"row_count": row_count(), "avg_price": mean("price_cents_kwh"), "total_sales": total("retail_sales_mwh")},
+        measures={
+            "row_count": row_count(),
+            "avg_price": mean("price_cents_kwh"),
+            "total_sales": total("retail_sales_mwh"),
+        },
         lookup=regions(spark, data_dir),
         grain=FACT_RETAIL.key,
         total_members={"sector_id": TOTAL_SECTOR},

@@ -42,7 +42,8 @@ def cpi_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpi_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yearly inflation per region, over its economies' months and not over their means."""
-    yearly = _per_economy_and_year(spark, data_dir, F.sum("cpi_pct_yoy").alias("sum"), F.count("cpi_pct_yoy").alias("n"))
+    cpi = F.col("cpi_pct_yoy")
+    yearly = _per_economy_and_year(spark, data_dir, F.sum(cpi).alias("sum"), F.count(cpi).alias("n"))
     return regions(spark, data_dir).attach(yearly).groupBy("region", "year").agg(
         F.count("*").alias("economy_count"), F.try_divide(F.sum("sum"), F.sum("n")).alias("avg_cpi")
     )
@@ -58,18 +59,20 @@ def gdp_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_production_matrix(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Mean industrial production in billions, with a row per economy and a column per calendar quarter."""
     quarters = {f"{year}Q{quarter}": f"y{year}_q{quarter}" for year, quarter in calendar.quarters}
-    facts = read_table(spark, data_dir, FACT_MACRO).withColumn("quarter", year_quarter())
-    return spread(facts, ["country_code"], "quarter", quarters, "industrial_prod_usd", lambda cell: F.avg(cell) / BILLION)
+    facts = read_table(spark, data_dir, FACT_MACRO).withColumns(
+        {"quarter": year_quarter(), "billions": F.col("industrial_prod_usd") / BILLION}
+    )
+    return spread(facts, ["country_code"], "quarter", quarters, "billions", F.avg)
 
 
 def peak_price_quarters(spark: SparkSession, data_dir: str, peaks: int = 2) -> DataFrame:
     """Each economy's quarterly industrial price, in quarters that the macro fact covers, with the dearest marked."""
-    label = year_quarter(separator="-").alias("quarter_label")
-    retail = read_table(spark, data_dir, FACT_RETAIL)
+    label, price = year_quarter(separator="-").alias("quarter_label"), F.col("price_cents_kwh")
     quarterly = (
-        retail.where((F.col("sector_id") == INDUSTRIAL_SECTOR) & F.isnotnull("price_cents_kwh"))
+        read_table(spark, data_dir, FACT_RETAIL)
+        .where((F.col("sector_id") == INDUSTRIAL_SECTOR) & price.isNotNull())
         .groupBy("country_code", label)
-        .agg(F.avg("price_cents_kwh").alias("avg_price"), rounded_mean("price_cents_kwh", _PEAK_PLACES).alias("compared"))
+        .agg(F.avg(price).alias("avg_price"), rounded_mean(price, _PEAK_PLACES).alias("compared"))
     )
     covered = read_table(spark, data_dir, FACT_MACRO).select("period").distinct().select(label)
     is_peak = Series(["country_code"], "quarter_label").is_among_highest("compared", peaks)

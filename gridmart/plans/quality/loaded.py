@@ -31,14 +31,12 @@ def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely a load filled inflation per economy and the price per sector."""
     fact = read_table(spark, data_dir, FACT_RETAIL)
+    totals = fact.where(F.col("sector_id") == TOTAL_SECTOR)
     checks = {
-        "cpi_by_country": (fact.where(F.col("sector_id") == TOTAL_SECTOR), "country_code", "cpi_pct_yoy"),
-        "price_by_sector": (fact, "sector_id", "price_cents_kwh"),
+        "cpi_by_country": coverage(totals.withColumnRenamed("country_code", "member"), ["member"], "cpi_pct_yoy"),
+        "price_by_sector": coverage(fact.withColumnRenamed("sector_id", "member"), ["member"], "price_cents_kwh"),
     }
-    return stack_frames(
-        coverage(rows.withColumnRenamed(member, "member"), ["member"], measure).select(F.lit(name).alias("check_name"), "*")
-        for name, (rows, member, measure) in checks.items()
-    )
+    return stack_frames(check.select(F.lit(name).alias("check_name"), "*") for name, check in checks.items())
 
 
 def member_counts(spark: SparkSession, data_dir: str) -> DataFrame:

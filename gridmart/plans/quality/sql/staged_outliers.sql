@@ -14,10 +14,12 @@ WITH numbers AS (
 fences AS (
     SELECT scope, dataset, member, n,
            (sorted[(n - 1) // 4 + 1] * (4 - (n - 1) % 4) + sorted[(n + 2) // 4 + 1] * ((n - 1) % 4)) // 4 AS low,
-           (sorted[3 * (n - 1) // 4 + 1] * (4 - 3 * (n - 1) % 4) + sorted[3 * n // 4 + 1] * (3 * (n - 1) % 4)) // 4 AS high,
+           (sorted[3 * (n - 1) // 4 + 1] * (4 - 3 * (n - 1) % 4)
+            + sorted[3 * n // 4 + 1] * (3 * (n - 1) % 4)) // 4 AS high,
            low - 3 * (high - low) // 2 AS lowest,
            high + 3 * (high - low) // 2 AS highest
-    FROM (SELECT scope, dataset, member, count(*) AS n, list(eighths ORDER BY eighths) AS sorted FROM numbers GROUP BY ALL)
+    FROM (SELECT scope, dataset, member, count(*) AS n, list(eighths ORDER BY eighths) AS sorted
+          FROM numbers GROUP BY ALL)
 )
 SELECT scope, dataset, member, n, low / 8e12 AS q1, high / 8e12 AS q3,
        lowest / 8e12 AS lower_fence, highest / 8e12 AS upper_fence,

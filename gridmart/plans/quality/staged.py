@@ -69,12 +69,13 @@ def _fuel_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_preview(spark: SparkSession, data_dir: str, records: int = 3) -> DataFrame:
     """Show the size of every staged dataset and the first records that landed in it."""
+    shown = ("record_id", "period", "area", "value")
     headlines = stack_frames(
-        table.rows.select("dataset", "record_id", *table.headline).toDF("dataset", "record_id", "period", "area", "value")
+        table.rows.select("dataset", "record_id", *table.headline).toDF("dataset", *shown)
         for table in _staged_datasets(spark, data_dir)
     )
     first = first_records(headlines, ["dataset"], "record_id", records)
-    return first.select("dataset", "position", "row_count", "record_id", "period", "area", "value")
+    return first.select("dataset", "position", "row_count", *shown)
 
 
 def staged_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def quarterly_price_by_sector(spark: SparkSession, data_dir: str, calendar: Cale
 
 def yoy_price_change(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """How each economy's mean price per consumer sector changed from the calendar year just before."""
-    yearly = calendar_facts(spark, data_dir, CONSUMER_SECTORS, calendar).groupBy("country_code", "sector_id", "year").agg(
+    facts = calendar_facts(spark, data_dir, CONSUMER_SECTORS, calendar)
+    yearly = facts.groupBy("country_code", "sector_id", "year").agg(
         exact_sum("price_cents_kwh").alias("sum"), F.count("price_cents_kwh").cast("smallint").alias("n")
     )
     series = Series(["country_code", "sector_id"], "year")

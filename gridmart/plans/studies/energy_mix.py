@@ -118,4 +118,5 @@ def mix_shift_test(spark: SparkSession, data_dir: str, volatility_months: int =
     r, rose = F.col("r_renewable_volatility"), F.col("renewable_change") > 0
     calming = (r < 0) & (F.col("p") < SIGNIFICANCE_LEVEL)
     verdict = F.when(rose & calming, SUPPORTED).when(rose, PARTIAL).otherwise(NOT_SUPPORTED)
-    return tests.select(*ECONOMY, "n", r, correlation_p_value(r, "n").alias("p"), *findings).withColumn("verdict", verdict)
+    p = correlation_p_value(r, "n").alias("p")
+    return tests.select(*ECONOMY, "n", r, p, *findings).withColumn("verdict", verdict)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.periods import Calendar
 from gridmart.functions.significance import SIGNIFICANCE_LEVEL, direction, significance_mark
 from gridmart.model import CALENDAR, HOME_ECONOMY, INDUSTRIAL_SECTOR, MEASURES, TOTAL_SECTOR
-from gridmart.operators.correlation import correlation_matrix, pearson_test, rolling_correlation
+from gridmart.operators.correlation import correlation_matrix, denoised, pearson_test, rolling_correlation
 from gridmart.operators.regression import fit_line, fixed_effects, regression_summary, residual_diagnostics
 from gridmart.operators.series import peak_period
 from gridmart.plans.reports.prices import monthly_fx_vs_price
@@ -36,7 +36,7 @@ def _own_price_and_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.join(read_table(spark, data_dir, FACT_MACRO).select(*FACT_MACRO.key, _CPI), list(FACT_MACRO.key))
 
 
-def _judge_comovement(tally: Tally) -> Column:
+def _comovement_verdict(tally: Tally) -> Column:
     rising = tally.positive(Fraction(5, 8))
     return (
         F.when(rising & tally.significant(Fraction(1, 2)), SUPPORTED)
@@ -53,7 +53,7 @@ def price_cpi_comovement(spark: SparkSession, data_dir: str, home: str = HOME_EC
     """
     tests = pearson_test(beside_home_price(spark, data_dir, TOTAL_SECTOR, _CPI, home), ECONOMY, "price", _CPI)
     labelled = tests.withColumns({"direction": direction("r"), "significance": significance_mark("p")})
-    return with_verdict(labelled, _judge_comovement)
+    return with_verdict(labelled, _comovement_verdict)
 
 
 def rolling_price_cpi_correlation(
@@ -100,9 +100,10 @@ def measure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_price_verdict(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Regress each economy's price on its exchange rate and judge the link. A pegged rate allows no test."""
-    lines = fit_line(monthly_fx_vs_price(spark, data_dir, calendar), ECONOMY, "avg_exchange_rate", "avg_price_cents_kwh")
-    r = F.col("r")
+    """Regress each economy's price on its exchange rate and rate the link. A pegged rate allows no test."""
+    monthly = monthly_fx_vs_price(spark, data_dir, calendar)
+    lines = fit_line(monthly, ECONOMY, "avg_exchange_rate", "avg_price_cents_kwh")
+    r = denoised("r")
     verdict = (
         F.when(r.isNull(), "no test")
         .when(r > _STRONG, "strong")

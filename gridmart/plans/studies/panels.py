@@ -64,7 +64,7 @@ class Tally:
         return F.count_if(finding) * share.denominator >= F.count("*") * share.numerator
 
 
-def with_verdict(results: DataFrame, judge: Callable[[Tally], Column], tally: Tally = Tally()) -> DataFrame:
-    """Add the one `verdict` that `judge` reaches over all economies' results, which are computed once."""
+def with_verdict(results: DataFrame, rule: Callable[[Tally], Column], tally: Tally = Tally()) -> DataFrame:
+    """Add the one `verdict` that `rule` reaches over all economies' results, which are computed once."""
     results = materialize(results)
-    return results.withColumn("verdict", results.agg(judge(tally)).scalar())
+    return results.withColumn("verdict", results.agg(rule(tally)).scalar())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.periods import Calendar
 from gridmart.functions.significance import direction, significance_mark
 from gridmart.model import CALENDAR, HOME_ECONOMY, INDUSTRIAL_SECTOR, MACRO_MEASURES
-from gridmart.operators.correlation import best_lag, pearson_and_spearman_test
+from gridmart.operators.correlation import best_lag, denoised, pearson_and_spearman_test
 from gridmart.operators.regression import fit_line, fitted_values, trend_line
 from gridmart.operators.reshape import rows_of
 from gridmart.operators.series import Series
@@ -36,12 +36,12 @@ def _pairs(spark: SparkSession, data_dir: str, home: str) -> DataFrame:
     return beside_home_price(spark, data_dir, INDUSTRIAL_SECTOR, _PRODUCTION, home)
 
 
-def _judge_high_income(tally: Tally) -> Column:
+def _high_income_verdict(tally: Tally) -> Column:
     most = Fraction(3, 5)
     return F.when(tally.negative(most) & tally.significant(most), SUPPORTED).otherwise("not fully supported")
 
 
-def _judge_all(tally: Tally) -> Column:
+def _all_economies_verdict(tally: Tally) -> Column:
     most, some = Fraction(5, 8), Fraction(3, 8)
     supported = tally.negative(most) & tally.significant(some)
     return F.when(supported, SUPPORTED).when(tally.negative(some), PARTIAL).otherwise(NOT_SUPPORTED)
@@ -58,7 +58,7 @@ def price_production_high_income(
     pairs = _pairs(spark, data_dir, home).join(group, ECONOMY, "left_semi")
     tests = pearson_and_spearman_test(pairs, monthly_series(), "price", _PRODUCTION, _LEAST_PAIRS)
     marked = tests.withColumn("significance", significance_mark("pearson_p"))
-    return with_verdict(marked, _judge_high_income, Tally("pearson_r", "pearson_p"))
+    return with_verdict(marked, _high_income_verdict, Tally("pearson_r", "pearson_p"))
 
 
 def price_production_all(spark: SparkSession, data_dir: str, home: str = HOME_ECONOMY) -> DataFrame:
@@ -69,7 +69,7 @@ def price_production_all(spark: SparkSession, data_dir: str, home: str = HOME_EC
     """
     lines = fit_line(_pairs(spark, data_dir, home), ECONOMY, "price", _PRODUCTION).where(F.col("n") >= _LEAST_PAIRS)
     labels = direction("r").alias("direction"), significance_mark("p").alias("significance")
-    return with_verdict(lines.select(*ECONOMY, "n", "r", "p", "slope", *labels), _judge_all)
+    return with_verdict(lines.select(*ECONOMY, "n", "r", "p", "slope", *labels), _all_economies_verdict)
 
 
 def price_production_best_lag(
@@ -80,20 +80,22 @@ def price_production_best_lag(
     The verdict is that of `price_production_all`, on each economy's best lag.
     """
     best = best_lag(_pairs(spark, data_dir, home), monthly_series(), "price", _PRODUCTION, range(longest_lag + 1))
-    return with_verdict(best, _judge_all)
+    return with_verdict(best, _all_economies_verdict)
 
 
-def production_trend_lines(spark: SparkSession, data_dir: str, home: str = HOME_ECONOMY, points: int = 100) -> DataFrame:
+def production_trend_lines(
+    spark: SparkSession, data_dir: str, home: str = HOME_ECONOMY, points: int = 100
+) -> DataFrame:
     """Each economy's least squares line of production on the home industrial price, as points to plot."""
     lines = trend_line(_pairs(spark, data_dir, home), ECONOMY, "price", _PRODUCTION, points, _LEAST_PAIRS)
     return lines.withColumnRenamed(_PRODUCTION, "fitted_production")
 
 
 def quarterly_correlation_verdict(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Judge per economy whether its own quarterly industrial price rises with its production."""
+    """Tell per economy whether its own quarterly industrial price rises with its production."""
     quarterly = quarterly_production_vs_sales(spark, data_dir, calendar)
     lines = fit_line(quarterly, ECONOMY, "avg_industrial_prod", "avg_price_cents_kwh", least_pairs=2)
-    r = F.col("r")
+    r = denoised("r")
     verdict = F.when(r > _CLEAR_CORRELATION, SUPPORTED).when(r < -_CLEAR_CORRELATION, "reversed").otherwise("weak")
     return lines.select(*ECONOMY, "n", "r", "slope", verdict.alias("verdict"))
 

@@ -5,7 +5,9 @@ WITH monthly AS (
     GROUP BY ALL
 ),
 centred AS (SELECT *, avg(value) OVER (PARTITION BY country_code, measure) AS mean FROM monthly),
-scaled AS (SELECT *, stddev_pop(coalesce(value, mean)) OVER (PARTITION BY country_code, measure) AS deviation FROM centred)
+scaled AS (
+    SELECT *, stddev_pop(coalesce(value, mean)) OVER (PARTITION BY country_code, measure) AS deviation FROM centred
+)
 SELECT country_code, measure, period, value, (value - mean) / deviation AS z
 FROM scaled
 WHERE deviation > 1e-9 * abs(mean) AND round(abs(z), 11) > 2

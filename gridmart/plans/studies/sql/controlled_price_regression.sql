@@ -25,7 +25,8 @@ sums AS (
 )
 SELECT sector_id, n, economy_count,
        (ya * (bb * cc - bc * bc) - ab * (yb * cc - bc * yc) + ac * (yb * bc - bb * yc)) / determinant AS cpi_coef,
-       (aa * (yb * cc - bc * yc) - ya * (ab * cc - bc * ac) + ac * (ab * yc - yb * ac)) / determinant AS unemployment_coef,
+       (aa * (yb * cc - bc * yc) - ya * (ab * cc - bc * ac) + ac * (ab * yc - yb * ac))
+           / determinant AS unemployment_coef,
        (aa * (bb * yc - yb * bc) - ab * (ab * yc - yb * ac) + ya * (ab * bc - bb * ac)) / determinant AS log_fx_coef,
        (cpi_coef * ya + unemployment_coef * yb + log_fx_coef * yc) / nullif(yy, 0) AS within_r_squared
 FROM sums

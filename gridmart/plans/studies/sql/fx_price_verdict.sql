@@ -12,6 +12,6 @@ fits AS (
 )
 SELECT country_code, n, slope, intercept, slope_se, r, ${p_value: r; n - 2} AS p,
        ${p_value: r; n - 2} < 0.05 AS is_significant,
-       CASE WHEN r IS NULL THEN 'no test' WHEN r > 0.5 THEN 'strong' WHEN r > 0.3 THEN 'moderate'
-            WHEN r < -0.3 THEN 'reversed' ELSE 'not supported' END AS verdict
+       CASE WHEN r IS NULL THEN 'no test' WHEN round(r, 12) > 0.5 THEN 'strong' WHEN round(r, 12) > 0.3 THEN 'moderate'
+            WHEN round(r, 12) < -0.3 THEN 'reversed' ELSE 'not supported' END AS verdict
 FROM (SELECT country_code, count(x + y) AS n FROM pairs GROUP BY country_code) LEFT JOIN fits USING (country_code)

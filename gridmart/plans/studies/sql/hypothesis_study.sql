@@ -1,4 +1,5 @@
--- uses: price_production_high_income, price_production_all, price_production_best_lag, price_cpi_comovement, mix_shift_test, anomaly_window_test
+-- uses: price_production_high_income, price_production_all, price_production_best_lag
+-- uses: price_cpi_comovement, mix_shift_test, anomaly_window_test
 SELECT hypothesis, analysis, verdict, count(*) AS economy_count, bool_or(country_code = 'US') AS has_home
 FROM (
     SELECT 'H1' AS hypothesis, 'price_production_high_income' AS analysis, verdict, country_code

@@ -5,7 +5,8 @@ WITH shapes AS (
            avg(pow(residual, 4)) / pow(var_pop(residual), 2) AS kurtosis,
            (n + sum(x * x)) / 2 AS middle, sqrt(pow((n - sum(x * x)) / 2, 2) + pow(sum(x), 2)) AS radius,
            n * n * var_pop(x) AS determinant
-    FROM (SELECT *, residual - lag(residual) OVER (PARTITION BY country_code ORDER BY period) AS step FROM price_cpi_residuals)
+    FROM (SELECT *, residual - lag(residual) OVER (PARTITION BY country_code ORDER BY period) AS step
+          FROM price_cpi_residuals)
     WHERE n >= 8
     GROUP BY country_code, n
 ),

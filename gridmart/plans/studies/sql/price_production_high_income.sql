@@ -1,8 +1,10 @@
 -- uses: home_price_and_production
 WITH ranked AS (
     SELECT *,
-           rank() OVER (PARTITION BY country_code ORDER BY x) + (count(*) OVER (PARTITION BY country_code, x) - 1) / 2 AS rx,
-           rank() OVER (PARTITION BY country_code ORDER BY y) + (count(*) OVER (PARTITION BY country_code, y) - 1) / 2 AS ry
+           rank() OVER (PARTITION BY country_code ORDER BY x)
+               + (count(*) OVER (PARTITION BY country_code, x) - 1) / 2 AS rx,
+           rank() OVER (PARTITION BY country_code ORDER BY y)
+               + (count(*) OVER (PARTITION BY country_code, y) - 1) / 2 AS ry
     FROM home_price_and_production
     WHERE country_code IN (SELECT country_code FROM stored_countries WHERE income_group = 'High')
 ),

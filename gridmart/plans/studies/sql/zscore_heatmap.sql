@@ -1,5 +1,9 @@
 -- uses: indicator_scores
-PIVOT (SELECT country_code, measure, 'm' || replace(period, '-', '_') AS label, z FROM indicator_scores WHERE z IS NOT NULL)
+PIVOT (
+    SELECT country_code, measure, 'm' || replace(period, '-', '_') AS label, z
+    FROM indicator_scores
+    WHERE z IS NOT NULL
+)
 ON label IN (
     'm2022_01', 'm2022_02', 'm2022_03', 'm2022_04', 'm2022_05', 'm2022_06',
     'm2022_07', 'm2022_08', 'm2022_09', 'm2022_10', 'm2022_11', 'm2022_12',

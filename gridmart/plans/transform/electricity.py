@@ -114,8 +114,8 @@ def clean_retail_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_revenue_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each listed retail record's reported revenue beside its sales times its price in cents."""
     rows = retail_with_figures(read_table(spark, data_dir, RETAIL_RECORDS))
-    estimate = F.col("retail_sales_mwh") * F.col("price_cents_kwh") / 100
-    return only_listed(rows, read_table(spark, data_dir, ECONOMIES), "state_id").withColumn("revenue_estimate", estimate)
+    listed = only_listed(rows, read_table(spark, data_dir, ECONOMIES), "state_id")
+    return listed.withColumn("revenue_estimate", F.col("retail_sales_mwh") * F.col("price_cents_kwh") / 100)
 
 
 def _classified_copies(typed: DataFrame, fuels: DataFrame, *codes: str) -> DataFrame:

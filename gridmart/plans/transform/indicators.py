@@ -36,7 +36,8 @@ def dated_figures(records: DataFrame, calendar: Calendar = CALENDAR) -> DataFram
 def _valid_figures(records: DataFrame, period: Column, calendar: Calendar) -> DataFrame:
     """The records that have a number, and a `period` in one of the calendar's years."""
     dated = keep_parsed(records, "period", period).where(year_of().isin(calendar.years))
-    return keep_parsed(dated, "value", as_number("value")).select("record_id", "indicator", "country", "period", "value")
+    valid = keep_parsed(dated, "value", as_number("value"))
+    return valid.select("record_id", "indicator", "country", "period", "value")
 
 
 def clean_indicator_records(
@@ -81,8 +82,9 @@ def combine_indicators(spark: SparkSession, data_dir: str, calendar: Calendar =
 
 def expand_gdp_to_month_grid(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Give every country with GDP a row per calendar month, holding the last revision for that month's year."""
-    records = read_table(spark, data_dir, INDICATOR_RECORDS).where((F.col("indicator") == "gdp") & F.isnotnull("country"))
-    yearly = _valid_figures(records, label_month("period_raw", [YEAR_LABEL]), calendar).select(
+    records = read_table(spark, data_dir, INDICATOR_RECORDS)
+    gdp = records.where((F.col("indicator") == "gdp") & F.isnotnull("country"))
+    yearly = _valid_figures(gdp, label_month("period_raw", [YEAR_LABEL]), calendar).select(
         "record_id", "country", F.substring("period", 1, 4).alias("year"), F.col("value").alias(_GDP)
     )
     monthly = years_to_months(keep_last(yearly, ["country", "year"], ["record_id"]).repartition("country"), "year")

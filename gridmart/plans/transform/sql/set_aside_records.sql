@@ -4,6 +4,8 @@ SELECT DISTINCT *,
 FROM (
     SELECT 'fact_retail' AS table_name, record_id, period, stateid AS area, sectorid AS member FROM retail_records
     UNION ALL
-    SELECT 'fact_generation', record_id, period, location, fueltypeid FROM generation_records WHERE ${number: sectorid} = 1
+    SELECT 'fact_generation', record_id, period, location, fueltypeid
+    FROM generation_records
+    WHERE ${number: sectorid} = 1
 )
 WHERE reason IS NOT NULL

@@ -10,7 +10,8 @@ more AS (
     SELECT 'dim_fuel_type' AS table_name, count(*) AS row_count, count(nullif(COLUMNS(*)::VARCHAR, ''))
     FROM (SELECT 1 AS fuel_id, * EXCLUDE (is_core) FROM fuel_codes WHERE is_core)
     UNION ALL BY NAME
-    SELECT 'dim_country' AS table_name, count(*) AS row_count, count(nullif(coalesce(COLUMNS(*)::VARCHAR, 'Unknown'), ''))
+    SELECT 'dim_country' AS table_name, count(*) AS row_count,
+           count(nullif(coalesce(COLUMNS(*)::VARCHAR, 'Unknown'), ''))
     FROM (SELECT 1 AS country_id, * FROM economies)
     UNION ALL BY NAME
     SELECT 'fact_retail' AS table_name, count(*) AS row_count, count(nullif(COLUMNS(*)::VARCHAR, ''))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.periods import Calendar, as_month
 from gridmart.functions.text import fits
-from gridmart.model import CALENDAR, CODE_LENGTH, MACRO_MEASURES, MEASURES, SECTORS
+from gridmart.model import CALENDAR, CODE_LENGTH, MEASURES, SECTORS
 from gridmart.operators.constraints import TableSpec
 from gridmart.operators.ordering import number_rows
 from gridmart.operators.profiling import per_column
@@ -91,8 +91,10 @@ def _unfit_records(staged: Staged) -> dict[str, DataFrame]:
         .when(F.isnull("area"), "no_area")
         .when(~fits("member", CODE_LENGTH), "bad_member")
     )
-    sources = raw_batches(staged.retail, staged.generation)
-    return {fact.name: records.withColumn("reason", reason).where(F.isnotnull("reason")) for fact, records in sources.items()}
+    return {
+        fact.name: records.withColumn("reason", reason).where(F.isnotnull("reason"))
+        for fact, records in raw_batches(staged.retail, staged.generation).items()
+    }
 
 
 def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:

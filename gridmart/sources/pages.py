@@ -1,6 +1,6 @@
 """The paged JSON answers of the electricity service: checking them and flattening their records.
 
-A client reads a request page after page. Here all pages are judged at once: each is reduced to a
+A client reads a request page after page. Here all pages are examined at once: each is reduced to a
 few numbers, running totals say how many pages and records precede it, and the first page at which
 a client would stop decides the request. Only those thin rows are ever ordered.
 """

@@ -44,7 +44,8 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 
 def _rich_text(item: ElementTree.Element) -> str:
     """The text of a string item, whether plain or in formatted runs; phonetic hints are left out."""
-    return "".join((part.text or "") if _tag(part) == "t" else _rich_text(part) for part in item if _tag(part) in ("t", "r"))
+    parts = (part for part in item if _tag(part) in ("t", "r"))
+    return "".join(_rich_text(part) if _tag(part) == "r" else (part.text or "") for part in parts)
 
 
 def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:

@@ -113,7 +113,8 @@ def stream_retail_view(
         periods = _months_of(arrivals)
         _absorb(draft, NEWEST_RETAIL, arrivals, periods)
         months = draft.read(NEWEST_RETAIL, periods).groupBy("period", "sector_id")
-        _refresh_months(draft, RETAIL_TOTALS, periods, months.agg(F.count("*").alias("economy_count"), *retail_totals()))
+        summary = months.agg(F.count("*").alias("economy_count"), *retail_totals())
+        _refresh_months(draft, RETAIL_TOTALS, periods, summary)
 
     return catch_up(spark, data_dir, RETAIL_RECORDS, update, out_dir, files_per_batch).read(RETAIL_TOTALS)
 

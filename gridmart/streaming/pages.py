@@ -20,13 +20,15 @@ _PAGE_COLUMNS = {"page_id": "bigint", "request_id": "bigint", "fetched_at": "tim
 
 STAGED_RECORDS = {
     route: TableSpec(
-        f"staged_{route.name}", {**_PAGE_COLUMNS, "position": "bigint", **dict.fromkeys(route.fields.values(), "string")}
+        f"staged_{route.name}",
+        {**_PAGE_COLUMNS, "position": "bigint", **dict.fromkeys(route.fields.values(), "string")},
     )
     for route in ROUTES
 }
 BAD_PAGES = TableSpec("bad_pages", API_PAGES.columns)
 PAGE_LEDGER = TableSpec(
-    "page_ledger", {"page_id": "bigint", "route": "string", "fetch_date": "date", "is_good": "boolean", "records": "int"}
+    "page_ledger",
+    {"page_id": "bigint", "route": "string", "fetch_date": "date", "is_good": "boolean", "records": "int"},
 )
 
 

@@ -36,11 +36,13 @@ FUEL_CODES = [
     )
 ]
 
-_NO_NUMBERS = [None, "", " ", "NA", "N/A", "NaN", "NM", "..", "1,204.5", "1d", "2f", "0x1p3", "inf", "1e999", "\t5", "5\n", "٣"]
+_NO_NUMBERS = [None, "", " ", "NA", "N/A", "NaN", "NM", "..", "1,204.5"]
+_NO_NUMBERS += ["1d", "2f", "0x1p3", "inf", "1e999", "\t5", "5\n", "٣"]
 _NUMBERS = ["0", "-0", "1", "01", "1.0", "+.5", "5.", " 2.5 ", "-3.25", "2e+3", "1E-2", "0.1", "0.2", "-0.3", "1.005"]
 _PERIODS = ["2022-01", "2022-1", "2022-02", "2023-12", "2024-07", "2021-12", "2025-1"] * 3
 _NO_PERIODS = [None, "", "2022-13", "2022-00", " 2022-01", "2022-01\n", "2022-001", "2022", "2022M01", "2022-01-01"]
-_LABELS = ["2022M01", "2022M1", " 2022M02 ", "2022-03", "2023M02", "2024M12", "2022", "2023.0", " 2024 ", "2021", "2025M01"] * 2
+_LABELS = ["2022M01", "2022M1", " 2022M02 ", "2022-03", "2023M02", "2024M12"] * 2
+_LABELS += ["2022", "2023.0", " 2024 ", "2021", "2025M01"] * 2
 _NO_LABELS = [None, "", "2022M13", "2022M0", "2022-1", "2022.5", "2022Q1", "Jan-2022", "2022m01", "\t2022"]
 _AREAS = ["US", "US", "US", "AA", "BB", "CC", "us", "US ", "", None, "AAAAA-01"]
 _TEXTS = ["plain", "plain", "plain", None, "", ' "quoted", with \\ and\r\nbreaks\r ', "NA"]
@@ -119,8 +121,12 @@ def _records(rng: random.Random, count: int, **choices: Sequence) -> list[dict]:
 def _pages(rng: random.Random) -> list[dict]:
     def record() -> dict:
         fields = {"period": _PERIODS + _NO_PERIODS, "stateid": _AREAS, "location": _AREAS, "sectorName": _TEXTS}
-        fields |= {"sectorid": ["RES", "1", 1, "01", ""], "fueltypeid": ["COL", "BIO", "TOOLONG"], "extra": [[{"a": 1}]]}
-        fields |= dict.fromkeys(["sales", "price", "revenue", "generation"], _NUMBERS + _NO_NUMBERS + [7, -1.5, 2e21 / 1e12])
+        fields |= {
+            "sectorid": ["RES", "1", 1, "01", ""],
+            "fueltypeid": ["COL", "BIO", "TOOLONG"],
+            "extra": [[{"a": 1}]],
+        }
+        fields |= dict.fromkeys(["sales", "price", "revenue", "generation"], _NUMBERS + _NO_NUMBERS + [7, -1.5, 2e9])
         return {name: rng.choice(values) for name, values in fields.items() if rng.random() < 0.95}
 
     def damage(body: str) -> dict:
@@ -142,13 +148,15 @@ def _pages(rng: random.Random) -> list[dict]:
 
 
 def _wide_files(rng: random.Random) -> list[dict]:
-    files = indicator_files({"gdp": "", "industrial": "﻿", "unemployment": "period_raw,Homeland", "cpi": "\n\r\n"})
+    files = indicator_files(
+        {"gdp": "", "industrial": "\N{BYTE ORDER MARK}", "unemployment": "period_raw,Homeland", "cpi": "\n\r\n"}
+    )
     for file_id in range(10, 40):
         names = rng.choices([*NAMES.values(), " Homeland ", "homeland", "Unlisted", ""], k=rng.randrange(7))
         cells = [text or "" for text in _NUMBERS * 2 + _NO_NUMBERS if "\n" not in (text or "")]
         text = io.StringIO(newline="")
         ending = rng.choice(["\n", "\r\n"])
-        text.write(rng.choice(["", "﻿"]) + rng.choice(["", ending]))
+        text.write(rng.choice(["", "\N{BYTE ORDER MARK}"]) + rng.choice(["", ending]))
         writer = csv.writer(text, lineterminator=ending, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         writer.writerow(["period_raw", *names])
         for _ in range(rng.randrange(12)):
@@ -156,7 +164,9 @@ def _wide_files(rng: random.Random) -> list[dict]:
             writer.writerow([rng.choice(_LABELS + _NO_LABELS) or "", *rng.choices(cells, k=width)])
             text.write(rng.choice(["", "", "", ending, " " + ending]))
         content = text.getvalue().removesuffix(rng.choice(["", ending]))
-        files.append({"file_id": file_id, "indicator": rng.choice(list(INDICATORS)), "file_name": "a.csv", "content": content})
+        files.append(
+            {"file_id": file_id, "indicator": rng.choice(list(INDICATORS)), "file_name": "a.csv", "content": content}
+        )
     return files
 
 
@@ -180,7 +190,10 @@ def _stored(rng: random.Random) -> dict[str, list[dict]]:
             macro = {name: figure(code, month, 10**at) for at, name in enumerate(MACRO_MEASURES)}
             tables["stored_macro"].append({**key, **macro, "country_name": NAMES.get(code)})
             for sector in ["ALL", "RES", "COM", "IND"] + ["TRA"] * (code == "FF") + ["OTH"] * (code == "DD"):
-                own = {name: figure(code, month, 3) for name in ("price_cents_kwh", "retail_sales_mwh", "revenue_million_usd")}
+                own = {
+                    name: figure(code, month, 3)
+                    for name in ("price_cents_kwh", "retail_sales_mwh", "revenue_million_usd")
+                }
                 tables["stored_retail"].append({**key, "sector_id": sector, **own, **macro})
             cancelling = rng.random() < 0.1 or code == "GG"
             for fuel, amount in zip([*FUEL_CODES[:3], {"fuel_type_id": "XX"}], [0.1, 0.2, -0.3, None]):

@@ -16,7 +16,8 @@ from tests.support import assert_matches_sql, assert_rows, write_inputs
 
 
 @pytest.mark.parametrize(
-    ("job", "folder", "parts"), [(data_quality_report, "quality", SECTIONS), (hypothesis_study, "study", (*ANALYSES, *BACKGROUND))]
+    ("job", "folder", "parts"),
+    [(data_quality_report, "quality", SECTIONS), (hypothesis_study, "study", (*ANALYSES, *BACKGROUND))],
 )
 def test_every_part_of_a_report_is_delivered(spark, awkward_dir, tmp_path, job, folder, parts):
     job(spark, awkward_dir, str(tmp_path))
@@ -43,7 +44,9 @@ def _figures(tmp_path, *rows):
 
 
 def test_without_january_inflation_only_the_macro_fact_finds_the_years_gdp(spark, tmp_path):
-    data_dir = _figures(tmp_path, ("cpi", "2012M01", "1"), ("cpi", "2013M02", "1"), ("gdp", "2012", "5"), ("gdp", "2013", "6"))
+    data_dir = _figures(
+        tmp_path, ("cpi", "2012M01", "1"), ("cpi", "2013M02", "1"), ("gdp", "2012", "5"), ("gdp", "2013", "6")
+    )
     calendar, columns = Calendar("2012-01", "2013-12"), ("period", "gdp_current_usd_mn")
     assert_rows(build_fact_macro(spark, data_dir, calendar).select(*columns), [("2012-01", 5.0), ("2013-02", 6.0)])
     aligned = align_indicators_on_cpi(spark, data_dir, calendar).select(*columns, "gdp_differs")
@@ -58,7 +61,10 @@ def test_years_can_be_expanded_while_cleaning(spark, tmp_path):
 
 def test_the_total_sector_counts_across_sectors_only_on_request(spark, tmp_path):
     sales = {"RES": 1, "COM": 2, "IND": 3, "ALL": 6}
-    rows = [{"period": "2022-01", "country_code": "US", "sector_id": code, "retail_sales_mwh": sales[code]} for code in sales]
+    rows = [
+        {"period": "2022-01", "country_code": "US", "sector_id": code, "retail_sales_mwh": sales[code]}
+        for code in sales
+    ]
     data_dir = write_inputs(tmp_path, stored_retail=rows)
     for counted, expected in ((False, 6.0), (True, 12.0)):
         cube = retail_cube(spark, data_dir, count_total_sector=counted)

@@ -16,7 +16,9 @@ def data_dir(request):
 
 def _complete_records(data_dir, columns):
     with duckdb_over(data_dir) as connection:
-        return [row for row in connection.sql(duckdb_sql("typed_generation")).select(columns).fetchall() if None not in row]
+        return [
+            row for row in connection.sql(duckdb_sql("typed_generation")).select(columns).fetchall() if None not in row
+        ]
 
 
 def test_sketched_quartiles_are_within_a_thousandth_of_their_rank(spark, data_dir):

@@ -28,7 +28,9 @@ def evaluate(frame):
 
 def test_only_finite_decimals_are_numbers(evaluate):
     numbers = {"-1.5": -1.5, "01": 1.0, " 2e+10 ": 2e10, "+.5": 0.5, "5.": 5.0, "1e300": 1e300}
-    others = dict.fromkeys([None, "", "NM", "..", ".", "1,204.5", "NaN", "inf", "1d", "0x1p3", "1e999", "\t1", "1\n", "1 2"])
+    others = dict.fromkeys(
+        [None, "", "NM", "..", ".", "1,204.5", "NaN", "inf", "1d", "0x1p3", "1e999", "\t1", "1\n", "1 2"]
+    )
     assert evaluate(as_number("x"), [*numbers, *others]) == numbers | others
 
 
@@ -48,7 +50,13 @@ def test_months_allow_nothing_around_them(evaluate):
 
 
 def test_labels_come_in_three_forms(evaluate):
-    expected = {"2022M1": "2022-01", " 2022M11 ": "2022-11", "2022-03": "2022-03", "2022": "2022-01", "2023.0": "2023-01"}
+    expected = {
+        "2022M1": "2022-01",
+        " 2022M11 ": "2022-11",
+        "2022-03": "2022-03",
+        "2022": "2022-01",
+        "2023.0": "2023-01",
+    }
     expected |= dict.fromkeys([None, "", "2022M13", "2022M001", "2022.5", "2022Q1", "Jan-2022"])
     assert evaluate(periods.label_month("x"), expected) == expected
 
@@ -85,7 +93,9 @@ def test_sums_and_means_round_like_decimals(frame):
     groups = {}
     for group in range(3000):
         digits, places = rng.choice([(4, 2), (4, 3), (7, 5), (8, 9), (13, 3)])
-        groups[group] = [Decimal(rng.randrange(-(10**digits), 10**digits)).scaleb(-places) for _ in range(rng.randint(1, 4))]
+        groups[group] = [
+            Decimal(rng.randrange(-(10**digits), 10**digits)).scaleb(-places) for _ in range(rng.randint(1, 4))
+        ]
     rows = frame("g int, x double", [(group, float(value)) for group, values in groups.items() for value in values])
     results = rows.groupBy("g").agg(exact_sum("x"), rounded_sum("x", 2), rounded_mean("x", 2), rounded_mean("x", 4))
     for group, *got in results.collect():
@@ -96,13 +106,17 @@ def test_sums_and_means_round_like_decimals(frame):
 def test_sums_cancel_exactly_and_survive_any_magnitude(frame):
     groups = {"cancels": [0.1, 0.2, -0.3], "huge": [1e300, 1e300], "tiny": [1e-30, 1e-30], "none": [None]}
     rows = frame("g string, x double", [(name, value) for name, values in groups.items() for value in values])
-    results = {name: (total, mean) for name, total, mean in rows.groupBy("g").agg(exact_sum("x"), rounded_mean("x", 2)).collect()}
+    results = {
+        name: (total, mean)
+        for name, total, mean in rows.groupBy("g").agg(exact_sum("x"), rounded_mean("x", 2)).collect()
+    }
     assert results == {"cancels": (0.0, 0.0), "huge": (2e300, 1e300), "tiny": (2e-30, 0.0), "none": (None, None)}
 
 
 def test_a_ratio_is_rounded_only_once(frame):
     rows = frame("a double, b double", [(0.12344999999, 1.0), (1.0, 800.0), (1.0, -800.0), (1.0, 0.0), (None, 1.0)])
-    assert [row[0] for row in rows.select(rounded_ratio("a", "b", 2, 100)).collect()] == [12.34, 0.13, -0.13, None, None]
+    ratios = rows.select(rounded_ratio("a", "b", 2, 100)).collect()
+    assert [row[0] for row in ratios] == [12.34, 0.13, -0.13, None, None]
 
 
 def test_exact_formulas_fall_back_to_floating_point(evaluate):
@@ -141,10 +155,12 @@ def test_csv_text_splits_as_the_standard_reader_does(evaluate):
     rng = random.Random(5)
     files = {}
     for _ in range(200):
-        grid = [["".join(rng.choices('ab ,"\r\né', k=rng.randrange(4))) for _ in range(rng.randint(1, 4))] for _ in range(3)]
+        grid = [
+            ["".join(rng.choices('ab ,"\r\né', k=rng.randrange(4))) for _ in range(rng.randint(1, 4))] for _ in range(3)
+        ]
         text = io.StringIO(newline="")
         csv.writer(text).writerows(grid)
-        files[rng.choice(["", "﻿", "\n"]) + text.getvalue()] = grid
+        files[rng.choice(["", "\N{BYTE ORDER MARK}", "\n"]) + text.getvalue()] = grid
     assert evaluate(F.transform(csv_lines("x"), lambda line: csv_fields(line)), files) == files
     assert evaluate(csv_fields(first_csv_line("x")), files) == {text: grid[0] for text, grid in files.items()}
 

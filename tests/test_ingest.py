@@ -19,7 +19,8 @@ from tests.support import assert_rows, write_inputs
 
 
 def test_csv_hands_every_value_over_unchanged(frame, tmp_path):
-    texts = [None, "", " ", " a ", "NA", "01", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "\r", "#a", "﻿é😀", "x" * 99_999]
+    texts = [None, "", " ", " a ", "NA", "01", '"', '""', "\\", '\\"', "a,b"]
+    texts += ["a\nb", "a\r\nb", "\r", "#a", "\N{BYTE ORDER MARK}é😀", "x" * 99_999]
     rows = [(text, 0.1 + 0.2, datetime(2025, 3, 30, 2, 30, 0, 1), text) for text in texts] * 2
     df = frame("a string, x double, at timestamp_ntz, b string", rows)
     hand_over(df, str(tmp_path / "zone"))
@@ -39,7 +40,10 @@ def test_a_giant_request_is_followed_across_partitions(spark, tmp_path, many_par
     data_dir = write_inputs(tmp_path, api_pages=pages)
     assert_rows(
         audit_paged_requests(spark, data_dir),
-        [(1, "retail", "complete", 2 * size - 4, size - 1, 2 * size - 2), (2, "retail", "missing_page", 5000, 2500, 5000)],
+        [
+            (1, "retail", "complete", 2 * size - 4, size - 1, 2 * size - 2),
+            (2, "retail", "missing_page", 5000, 2500, 5000),
+        ],
     )
     records = extract_retail_pages(spark, data_dir).select("request_id", "position", "sales")
     assert sorted(records.collect()) == [(1, at, at) for at in range(2 * size - 2)]
@@ -58,12 +62,21 @@ def test_staging_keeps_all_source_fields_and_reports_failed_requests(spark, tmp_
 
 
 def test_values_stay_with_their_country_and_bad_labels_are_reported(spark, tmp_path):
-    contents = {"cpi": 'period_raw,Homeland,"Aria, Rep."\n2022M1,1,2\n2022-02,3,4', "gdp": 'period_raw,"Aria, Rep."\n2023.0,5'}
-    data_dir = write_inputs(tmp_path / "in", indicator_files=awkward.indicator_files(contents), economies=awkward.economies())
-    staged = stage_indicator_files(spark, data_dir, str(tmp_path)).select("indicator", "period", "country_code", "value")
+    contents = {
+        "cpi": 'period_raw,Homeland,"Aria, Rep."\n2022M1,1,2\n2022-02,3,4',
+        "gdp": 'period_raw,"Aria, Rep."\n2023.0,5',
+    }
+    data_dir = write_inputs(
+        tmp_path / "in", indicator_files=awkward.indicator_files(contents), economies=awkward.economies()
+    )
+    staged = stage_indicator_files(spark, data_dir, str(tmp_path)).select(
+        "indicator", "period", "country_code", "value"
+    )
     assert_rows(staged, [("cpi", "2022-01", "US", 1.0), ("cpi", "2022-01", "AA", 2.0), ("gdp", "2023-01", "AA", 5.0)])
     assert {path.name for path in (tmp_path / "staging/indicators").glob("*=*")} == {"indicator=cpi", "indicator=gdp"}
-    assert_rows(read_foreign_csv(spark, str(tmp_path / "staging/rejected_indicator_lines")), [("1", "2", "cpi", "2022-02")])
+    assert_rows(
+        read_foreign_csv(spark, str(tmp_path / "staging/rejected_indicator_lines")), [("1", "2", "cpi", "2022-02")]
+    )
 
 
 def test_a_delivery_without_an_indicator_is_refused(spark, tmp_path):
@@ -82,7 +95,7 @@ def new_input(frame, tmp_path):
 
 def test_loose_csv_files_land_under_rising_ids(spark, tmp_path, new_input):
     for name in INDICATORS:
-        (tmp_path / f"{name}.csv").write_text("﻿period_raw,Côte\r\n2022,1.5\r\n", encoding="utf-8")
+        (tmp_path / f"{name}.csv").write_text("\N{BYTE ORDER MARK}period_raw,Côte\r\n2022,1.5\r\n", encoding="utf-8")
     land_indicator_files(spark, new_input, {name: str(tmp_path / f"{name}.csv") for name in INDICATORS})
     assert_rows(land_indicator_files(spark, new_input, {"cpi": str(tmp_path / "cp*.csv")}), [(6, "cpi", "cpi.csv")])
     assert_rows(stage_indicator_files(spark, new_input).select("file_id", "value"), [(at, 1.5) for at in range(1, 7)])

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gridmart.operators.constraints import ConstraintViolation
 from gridmart.plans.load import daily
 from gridmart.plans.load.admission import check_load_constraints
 from gridmart.plans.load.daily import daily_warehouse_run
@@ -14,7 +15,6 @@ from gridmart.plans.load.loader import load_tables, warehouse_in
 from gridmart.plans.load.views import refresh_generation_view
 from gridmart.plans.marts.pivots import cpi_by_country
 from gridmart.plans.reports.adhoc import adhoc_warehouse_sql
-from gridmart.operators.constraints import ConstraintViolation
 from gridmart.schema import DIM_COUNTRY, DIM_SECTOR, DIMENSIONS, FACT_MACRO, FACTS, GENERATION_VIEW, RETAIL_VIEW
 from gridmart.sources.csv_zone import read_foreign_csv
 from gridmart.sources.warehouse import ConcurrentLoad, Warehouse
@@ -47,7 +47,8 @@ def test_a_batch_replaces_its_months_and_rewrites_no_others(warehouse, macro):
     load = load_tables(warehouse, {FACT_MACRO: macro(("2022-02", "A", 9.0))})
     assert_rows(load.after.read(FACT_MACRO).select("period", "cpi_pct_yoy"), [("2022-01", 1.0), ("2022-02", 9.0)])
     assert load.replaced_periods(FACT_MACRO) == ["2022-02"]
-    assert load.after.read(FACT_MACRO, ["2022-01"]).inputFiles() == load.before.read(FACT_MACRO, ["2022-01"]).inputFiles()
+    before, after = (state.read(FACT_MACRO, ["2022-01"]).inputFiles() for state in (load.before, load.after))
+    assert before == after
     assert load.before.read(FACT_MACRO).count() == 3
 
 
@@ -64,7 +65,11 @@ def test_a_period_filter_prunes_folders(warehouse):
 
 @pytest.mark.parametrize(
     ("rows", "rule"),
-    [([("2022-03", "A", 1.0)] * 2, "duplicate_key"), ([("2022-03", None, 1.0)], "code_null"), ([("..", "A", 1.0)], "format")],
+    [
+        ([("2022-03", "A", 1.0)] * 2, "duplicate_key"),
+        ([("2022-03", None, 1.0)], "code_null"),
+        ([("..", "A", 1.0)], "format"),
+    ],
 )
 def test_a_broken_rule_stops_the_load_before_any_write(warehouse, frame, macro, rows, rule):
     with pytest.raises(ConstraintViolation, match=rule):
@@ -102,7 +107,14 @@ def test_a_view_is_replaced_in_full_but_not_after_a_failed_load(spark, awkward_d
 
 
 def test_only_a_loadable_batch_is_admitted(spark, tmp_path):
-    record = {"record_id": 1, "period": "2022-01", "stateid": "US", "location": "US", "sectorid": "1", "fueltypeid": "NG"}
+    record = {
+        "record_id": 1,
+        "period": "2022-01",
+        "stateid": "US",
+        "location": "US",
+        "sectorid": "1",
+        "fueltypeid": "NG",
+    }
     data_dir = write_inputs(tmp_path / "in", retail_records=[record], generation_records=[record] * 2)
     verdicts = check_load_constraints(spark, data_dir, str(tmp_path)).select("table_name", "loadable").distinct()
     assert_rows(verdicts, [("fact_retail", True), ("fact_generation", False)])
@@ -119,12 +131,19 @@ def day(spark, tmp_path_factory):
     output = {"period": "2022-02", "location": "AA", "sectorid": 1, "fueltypeid": "SUN", "generation": 8}
     data_dir = write_inputs(
         tmp_path_factory.mktemp("day"),
-        api_pages=[awkward.page(1, 1, 0, [sale, sale | {"period": "soon"}], 2), awkward.page(2, 2, 0, [output], 1, route="generation")],
-        indicator_files=awkward.indicator_files({"cpi": "period_raw,Homeland\n2022M02,3", "gdp": "period_raw,Homeland\n2022,7"}),
+        api_pages=[
+            awkward.page(1, 1, 0, [sale, sale | {"period": "soon"}], 2),
+            awkward.page(2, 2, 0, [output], 1, route="generation"),
+        ],
+        indicator_files=awkward.indicator_files(
+            {"cpi": "period_raw,Homeland\n2022M02,3", "gdp": "period_raw,Homeland\n2022,7"}
+        ),
         economies=awkward.economies(["US", "AA"]),
         fuel_codes=awkward.FUEL_CODES,
         stored_countries=[{"country_id": 40, "country_code": "US", "country_name": "Outdated"}],
-        stored_retail=[{"period": period, "sector_id": "COM", "country_code": "ZZ"} for period in ("2022-01", "2022-02")],
+        stored_retail=[
+            {"period": period, "sector_id": "COM", "country_code": "ZZ"} for period in ("2022-01", "2022-02")
+        ],
     )
     out_dir = str(tmp_path_factory.mktemp("run"))
     daily_warehouse_run(spark, data_dir, out_dir)
@@ -134,7 +153,8 @@ def day(spark, tmp_path_factory):
 def test_the_daily_run_fills_every_zone(spark, day):
     out_dir = Path(day[1])
     assert {"retail", "generation", "indicators"} <= {path.name for path in (out_dir / "staging").iterdir()}
-    assert {path.name for path in (out_dir / "clean").iterdir()} == {"set_aside", *(spec.name for spec in DIMENSIONS + FACTS)}
+    tables = {spec.name for spec in DIMENSIONS + FACTS}
+    assert {path.name for path in (out_dir / "clean").iterdir()} == {"set_aside", *tables}
     set_aside = read_foreign_csv(spark, str(out_dir / "clean/set_aside/fact_retail"))
     assert_rows(set_aside.select("period", "reason"), [("soon", "bad_period")])
 
@@ -155,7 +175,8 @@ def test_a_stopped_daily_run_is_mended_by_running_it_again(spark, day, tmp_path,
             daily_warehouse_run(spark, day[0], str(tmp_path))
         assert not warehouse_in(spark, str(tmp_path)).current().has(RETAIL_VIEW)
     daily_warehouse_run(spark, day[0], str(tmp_path))
-    assert _contents(warehouse_in(spark, str(tmp_path)), EVERY_TABLE) == _contents(warehouse_in(spark, day[1]), EVERY_TABLE)
+    mended, undisturbed = (_contents(warehouse_in(spark, out_dir), EVERY_TABLE) for out_dir in (str(tmp_path), day[1]))
+    assert mended == undisturbed
 
 
 def test_reports_and_sql_run_on_a_loaded_warehouse(spark, day):

@@ -24,7 +24,9 @@ def test_rows_are_numbered_without_gaps(frame):
 
 def test_running_totals_carry_across_ranges(frame):
     rng = random.Random(2)
-    groups = {name: [rng.randrange(5) for _ in range(size)] for name, size in {"hot": 400, None: 150, "a": 1, "z": 9}.items()}
+    groups = {
+        name: [rng.randrange(5) for _ in range(size)] for name, size in {"hot": 400, None: 150, "a": 1, "z": 9}.items()
+    }
     rows = frame("g string, at int, x int", [(g, at, x) for g, values in groups.items() for at, x in enumerate(values)])
     ranged = split_into_ranges(rows, ["g"], "at")
     assert ranged.where("g = 'hot'").select("_range").distinct().count() > 3
@@ -62,7 +64,9 @@ def test_a_value_exactly_on_a_fence_is_no_outlier(frame):
 
 
 def test_describe_takes_all_numeric_columns(frame):
-    rows = frame("name string, a int, b double", [("w", 1, None), ("x", 2, float("nan")), ("y", 3, None), ("z", 4, None)])
+    rows = frame(
+        "name string, a int, b double", [("w", 1, None), ("x", 2, float("nan")), ("y", 3, None), ("z", 4, None)]
+    )
     assert_rows(describe(rows), [("a", 4, 0, 2.5, (5 / 3) ** 0.5, 1.0, 1.75, 2.5, 3.25, 4.0), ("b", 0, 4, *[None] * 7)])
 
 

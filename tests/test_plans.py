@@ -63,14 +63,18 @@ def test_facts_are_reduced_before_the_shuffle_and_parsed_once(plan):
     assert len(re.findall(r"RLIKE\(period", text)) == 1
 
 
-@pytest.mark.parametrize("name", ["build_fact_retail", "build_fact_macro", "clean_retail_records", "macro_cube", "cpi_by_region"])
+@pytest.mark.parametrize(
+    "name", ["build_fact_retail", "build_fact_macro", "clean_retail_records", "macro_cube", "cpi_by_region"]
+)
 def test_the_growing_lists_are_never_forced_into_a_broadcast(plan, name):
     assert "Broadcast" not in plan(name)
 
 
 def test_a_hot_area_is_split_in_the_join_to_the_economies(spark):
     code = F.when(F.col("id") % 3 == 0, "US").otherwise((F.col("id") % 500).cast("string"))
-    records = spark.range(60_000, numPartitions=8).select(code.alias("country_code"), F.md5(F.col("id").cast("string")).alias("x"))
+    records = spark.range(60_000, numPartitions=8).select(
+        code.alias("country_code"), F.md5(F.col("id").cast("string")).alias("x")
+    )
     economies = spark.range(500).select(code.alias("country_code"))
     small_cluster = {
         "spark.sql.shuffle.partitions": 32,

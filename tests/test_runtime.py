@@ -80,5 +80,7 @@ def test_every_job_is_listed_and_described(capsys):
 
 
 def test_a_result_is_saved_whole(spark, sample_dir, tmp_path):
-    main(["run", "monthly_price_vs_cpi", "--data", sample_dir, "--set", "sector=RES", "--save", str(tmp_path / "result")])
+    main(
+        ["run", "monthly_price_vs_cpi", "--data", sample_dir, "--set", "sector=RES", "--save", str(tmp_path / "result")]
+    )
     assert [row.sector_name for row in spark.read.parquet(str(tmp_path / "result")).collect()] == ["Residential"] * 36

@@ -61,7 +61,9 @@ def test_a_cut_off_page_fails_the_fetch(frame):
 
 def test_a_refused_call_fails_the_fetch_without_showing_the_key(frame):
     with pytest.raises(PySparkException, match="status 403") as failure:
-        fetch_pages(frame("area string", [("US",)]), replace(SERVICE, transport=lambda url, timeout: (403, None)), CALENDAR)
+        fetch_pages(
+            frame("area string", [("US",)]), replace(SERVICE, transport=lambda url, timeout: (403, None)), CALENDAR
+        )
     assert SERVICE.key not in f"{failure.value} {SERVICE!r}"
 
 

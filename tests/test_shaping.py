@@ -27,7 +27,9 @@ def test_copies_collapse_to_their_lowest_id(frame):
 
 
 def test_batches_stack_by_name(frame):
-    assert_rows(stack_frames([frame("a int, b int", [(1, 2)]), frame("b int", [(2,), (2,)])]), [(1, 2)] + [(None, 2)] * 2)
+    assert_rows(
+        stack_frames([frame("a int, b int", [(1, 2)]), frame("b int", [(2,), (2,)])]), [(1, 2)] + [(None, 2)] * 2
+    )
 
 
 def test_headers_are_trimmed_renamed_and_completed(frame):
@@ -117,7 +119,9 @@ def cube(frame):
 def test_subtotals_come_from_fact_rows_and_leave_out_the_total_member(cube):
     result = cube.query(["region"], ["rows", "mean", "sum"], totals=["place"])
     assert_rows(result, [("N", 3, 4.0, 12.0), ("?", 1, None, None), (None, 4, 4.0, 12.0)])
-    assert_rows(cube.query(["sector"], ["sum"], totals=["sector"]), [("RES", 10.0), ("COM", 2.0), ("ALL", 3.0), (None, 12.0)])
+    assert_rows(
+        cube.query(["sector"], ["sum"], totals=["sector"]), [("RES", 10.0), ("COM", 2.0), ("ALL", 3.0), (None, 12.0)]
+    )
 
 
 def test_a_cube_is_sliced_by_levels_that_it_does_not_show(cube):

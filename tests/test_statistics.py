@@ -9,7 +9,11 @@ from gridmart.operators.correlation import best_lag, correlation_matrix, pearson
 from gridmart.operators.regression import fit_line, fixed_effects, regression_summary, residual_diagnostics
 from gridmart.operators.series import Series
 from gridmart.plans.studies.inflation import price_cpi_comovement
-from gridmart.plans.studies.production import price_production_all, price_production_high_income
+from gridmart.plans.studies.production import (
+    price_production_all,
+    price_production_high_income,
+    quarterly_correlation_verdict,
+)
 from gridmart.plans.studies.shocks import anomaly_window_test
 from tests.support import assert_rows, write_inputs
 
@@ -19,7 +23,9 @@ def pairs(frame):
     """Build series from `name=(xs, ys)`."""
 
     def build(**series):
-        rows = [(name, at, float(x), float(y)) for name, sides in series.items() for at, (x, y) in enumerate(zip(*sides))]
+        rows = [
+            (name, at, float(x), float(y)) for name, sides in series.items() for at, (x, y) in enumerate(zip(*sides))
+        ]
         return frame("g string, at int, x double, y double", rows)
 
     return build
@@ -47,7 +53,9 @@ def test_the_best_lag_finds_a_delayed_echo(pairs):
 
 def test_the_matrix_drops_incomplete_rows_from_every_pair(frame):
     data = np.random.default_rng(2).normal(size=(12, 2))
-    rows = frame("g int, a double, b double, c double", [(1, a, b, 1.0) for a, b in data.tolist()] + [(1, 9.0, -9.0, None)])
+    rows = frame(
+        "g int, a double, b double, c double", [(1, a, b, 1.0) for a, b in data.tolist()] + [(1, 9.0, -9.0, None)]
+    )
     expected = [(1, "b", "a", 12, float(np.corrcoef(data.T)[0, 1])), (1, "c", "a", 12, None), (1, "c", "b", 12, None)]
     assert_rows(correlation_matrix(rows, ["g"], ["a", "b", "c"]), expected)
 
@@ -91,7 +99,9 @@ def test_fixed_effects_equal_a_fit_with_a_dummy_per_entity(frame):
     for entity, (a, b), y in zip(entities.tolist(), xs.tolist(), ys.tolist()):
         rows += [("fits", entity, a, b, y), ("collinear", entity, a, 0.3 * a + entity, y)]
         rows += [("absorbed", entity, a, 0.1 * entity, y), ("flat", entity, a, b, 0.1 * entity)]
-    fits = fixed_effects(frame("g string, e int, a double, b double, y double", rows), ["g"], "e", {"a": "a", "b": "b"}, "y")
+    fits = fixed_effects(
+        frame("g string, e int, a double, b double, y double", rows), ["g"], "e", {"a": "a", "b": "b"}, "y"
+    )
     assert_rows(
         fits,
         [
@@ -156,6 +166,24 @@ def test_a_shock_must_show_in_two_indicators_to_be_supported(spark, tmp_path):
     for period in Calendar("2022-01", "2024-12").periods:
         spike = 9.0 if "2022-06" <= period <= "2022-08" else 1.0
         for code, price, cpi in (("both", spike, spike), ("one", spike, 1.0), ("none", 1.0, 1.0)):
-            rows.append({"period": period, "sector_id": "ALL", "country_code": code, "price_cents_kwh": price, "cpi_pct_yoy": cpi})
+            rows.append(
+                {
+                    "period": period,
+                    "sector_id": "ALL",
+                    "country_code": code,
+                    "price_cents_kwh": price,
+                    "cpi_pct_yoy": cpi,
+                },
+            )
     verdicts = anomaly_window_test(spark, write_inputs(tmp_path, stored_retail=rows)).select("country_code", "verdict")
     assert_rows(verdicts, [("both", "supported"), ("one", "partial"), ("none", "not supported")])
+
+
+def test_a_correlation_of_exactly_one_half_is_weak(spark, tmp_path):
+    rows = [
+        {"period": period, "sector_id": "IND", "country_code": f"C{at}", "industrial_prod_usd": x, "price_cents_kwh": y}
+        for at in range(1, 40)
+        for period, x, y in (("2022-01", 1e9, 7.0), ("2022-04", 1e9, 7 + at / 100), ("2022-07", 3e9, 7 + at / 100))
+    ]
+    verdicts = quarterly_correlation_verdict(spark, write_inputs(tmp_path, stored_retail=rows))
+    assert_rows(verdicts.select("r", "verdict"), [(0.5, "weak")] * 39)

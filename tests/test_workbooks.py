@@ -32,12 +32,21 @@ def _with_broken_sheet() -> bytes:
 
 
 # Made-up contents that are no readable workbook.
-UNREADABLE = [None, b"", b"not a workbook", awkward.workbook({"a": [[1]]})[:-30], awkward.workbook({}), _with_broken_sheet()]
+UNREADABLE = [
+    None,
+    b"",
+    b"not a workbook",
+    awkward.workbook({"a": [[1]]})[:-30],
+    awkward.workbook({}),
+    _with_broken_sheet(),
+]
 
 
 def _grid(rng, across, down):
     width = rng.choice([0, 3, 5, 6, 30])
-    body = [[rng.choice(down), *rng.choices(list(VALUES), k=rng.choice([width, width, 1, width + 1]))] for _ in range(9)]
+    body = [
+        [rng.choice(down), *rng.choices(list(VALUES), k=rng.choice([width, width, 1, width + 1]))] for _ in range(9)
+    ]
     return [[rng.choice([None, "Homeland", "2022"]), *rng.choices(across, k=width)], [], *body[: rng.randrange(10)]]
 
 
@@ -66,7 +75,10 @@ def books(tmp_path_factory):
         files.append((file_id, layout, awkward.workbook(grids, inline=rng.random() < 0.3)))
     files += [(100 + at, "period_rows", content) for at, content in enumerate(UNREADABLE)]
     files += [(200 + at, "country_rows", content) for at, content in enumerate(UNREADABLE)]
-    rows = [{"file_id": at, "indicator": "cpi", "layout": layout, "file_name": "a", "content": data} for at, layout, data in files]
+    rows = [
+        {"file_id": at, "indicator": "cpi", "layout": layout, "file_name": "a", "content": data}
+        for at, layout, data in files
+    ]
     return write_inputs(tmp_path_factory.mktemp("books"), workbook_files=rows, economies=awkward.economies()), sheets
 
 
@@ -109,7 +121,8 @@ def test_country_rows(spark, books):
                 columns = [at for at in range(1, len(header)) if _mentions_a_year(_text(header, at))]
                 values = {at: VALUES[row[at]] if at < len(row) else None for at in columns}
                 expected += [(file_id, "cpi", number, at + 1, _text(header, at), row[0], values[at]) for at in columns]
-            elif not header and sum(bool(_text(row, at)) for at in range(len(row))) > 5 and (_text(row, 0) or _text(row, 1)):
+            filled = [at for at in range(len(row)) if _text(row, at)]
+            if not header and len(filled) > 5 and filled[0] < 2:
                 header = row
     assert len(expected) > 100
     assert_rows(extract_country_row_workbooks(spark, data_dir), expected)
