@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import shlex
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,17 @@ def _options_of(job: Callable) -> dict[str, inspect.Parameter]:
     return dict(list(inspect.signature(job).parameters.items())[2:])
 
 
+def _usage(option: inspect.Parameter) -> str:
+    """An option with its default, as it would be typed."""
+    default = option.default
+    if default is option.empty or default is None:
+        return f"  --set {option.name}=... ({'optional' if default is None else 'required'})"
+    if isinstance(default, Calendar):
+        default = f"{default.first}:{default.last}"
+    text = " ".join(default.split()) if isinstance(default, str) else json.dumps(default, default=dict)
+    return f"  --set {shlex.quote(f'{option.name}={text}')}"
+
+
 def parse_options(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """Read `NAME=VALUE` pairs: text as it is, a calendar as `FIRST:LAST`, anything else as JSON."""
     known, options = _options_of(job), {}
@@ -76,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     job = JOBS[given.job]
     if given.command == "describe":
-        print(inspect.getdoc(job), "", *(f"  {option}" for option in _options_of(job).values()), sep="\n")
+        print(inspect.getdoc(job), "", *map(_usage, _options_of(job).values()), sep="\n")
         return
     try:
         options = parse_options(job, given.set + ([f"out_dir={given.out}"] if given.out else []))

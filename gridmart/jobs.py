@@ -5,7 +5,13 @@ from gridmart.plans.ingest.indicator_files import (
     rejected_indicator_lines,
     stage_indicator_files,
 )
-from gridmart.plans.ingest.landing import land_indicator_files, land_service_export, land_service_pages, land_workbooks
+from gridmart.plans.ingest.landing import (
+    land_indicator_files,
+    land_lists,
+    land_service_export,
+    land_service_pages,
+    land_workbooks,
+)
 from gridmart.plans.ingest.pages import (
     audit_paged_requests,
     extract_generation_pages,
@@ -123,6 +129,7 @@ SUBJECTS = {
         stage_indicator_files,
         rejected_indicator_lines,
         indicator_file_manifest,
+        land_lists,
         land_indicator_files,
         land_workbooks,
         land_service_pages,

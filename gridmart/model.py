@@ -1,4 +1,4 @@
-"""The vocabulary of the warehouse: sectors, indicators, measures and the reporting calendar."""
+"""The vocabulary of the warehouse: sectors, fuels, indicators, measures and the reporting calendar."""
 
 from gridmart.functions.periods import Calendar
 
@@ -16,6 +16,23 @@ CONSUMER_SECTORS = ("RES", "COM", "IND")
 # The producer sector of electric utilities, the only one that the generation fact holds.
 UTILITY_PRODUCERS = 1
 
+# The service's fuels: code, name, category, whether it is renewable, and whether the scheduled load knows it.
+FUELS = (
+    ("COL", "Coal", "Fossil", False, True),
+    ("NG", "Natural Gas", "Fossil", False, True),
+    ("NUC", "Nuclear", "Nuclear", False, True),
+    ("WND", "Wind", "Renewable", True, True),
+    ("SUN", "Solar", "Renewable", True, True),
+    ("HYC", "Hydroelectric", "Renewable", True, True),
+    ("GEO", "Geothermal", "Renewable", True, True),
+    ("OTH", "Other", "Other", False, True),
+    ("PET", "Petroleum", "Fossil", False, False),
+    ("OOG", "Other Gas", "Fossil", False, False),
+    ("WAS", "Waste", "Renewable", True, False),
+    ("BIO", "Biomass", "Renewable", True, False),
+    ("TSN", "All Sources", "Other", False, False),
+)
+
 # Macroeconomic indicators and the fact column that each one fills.
 INDICATORS = {
     "cpi": "cpi_pct_yoy",
@@ -35,7 +52,7 @@ RETAIL_FIELDS = {
 RETAIL_MEASURES = tuple(RETAIL_FIELDS.values())
 MEASURES = RETAIL_MEASURES + MACRO_MEASURES
 
-# The longest period and the longest sector or fuel code that a fact's key can hold.
+# The longest period and the longest area, sector or fuel code that a fact's key can hold.
 PERIOD_LENGTH = 7
 CODE_LENGTH = 5
 

@@ -1,13 +1,15 @@
 """Declared tables, and the checks that a database would make but Parquet does not."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.text import matches
 from gridmart.operators.reshape import rows_of, stack_frames
+from gridmart.runtime import run_together
 
 
 class ConstraintViolation(ValueError):
@@ -66,7 +68,7 @@ def count_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     return stack_frames(reports).select(F.lit(spec.name).alias("table_name"), "rule", "violations")
 
 
-def _count_per_rule(df: DataFrame, key: tuple[str, ...], key_rule: str, row_rules: Mapping) -> DataFrame:
+def _count_per_rule(df: DataFrame, key: tuple[str, ...], key_rule: str, row_rules: Mapping[str, Column]) -> DataFrame:
     # count(a, b) counts the rows in which none of its arguments is null.
     repeats = F.greatest(F.call_function("count", *key) - 1, F.lit(0)) if key else F.lit(0)
     per_key = df.groupBy(*key).agg(
@@ -77,9 +79,13 @@ def _count_per_rule(df: DataFrame, key: tuple[str, ...], key_rule: str, row_rule
     return totals.select(rows_of({"rule": F.lit(rule), "violations": F.zeroifnull(rule)} for rule in rules))
 
 
-def require_valid(batches: Iterable[tuple[TableSpec, DataFrame]]) -> None:
-    """Check all batches in one job, and raise `ConstraintViolation` with every rule that is broken."""
-    reports = [count_violations(df, spec) for spec, df in batches]
-    broken = stack_frames(reports).where(F.col("violations") > 0).collect() if reports else []
-    if broken:
-        raise ConstraintViolation("; ".join(f"{table}: {rule} in {rows} rows" for table, rule, rows in sorted(broken)))
+def require_valid(spark: SparkSession, batches: Mapping[TableSpec, DataFrame]) -> None:
+    """Check the batches side by side, and raise `ConstraintViolation` with every rule that is broken."""
+
+    def broken_rules(spec: TableSpec) -> list[str]:
+        counts = count_violations(batches[spec], spec).collect()
+        return [f"{table}: {rule} in {rows} rows" for table, rule, rows in counts if rows]
+
+    checked = run_together(spark, {spec: partial(broken_rules, spec) for spec in batches})
+    if broken := [rule for rules in checked.values() for rule in rules]:
+        raise ConstraintViolation("; ".join(broken))

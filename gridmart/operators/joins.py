@@ -22,14 +22,15 @@ def attach_summary(
 ) -> DataFrame:
     """Give each row its group's row of `summary`, without sending a hot group to one task.
 
-    At most `broadcast_groups` summary rows are broadcast: those of the largest groups by the column
-    `size`. Any further groups take a shuffle join, and none of those can hold more than one in
-    `broadcast_groups` of all rows. The summary is computed once, so every row sees the same one
-    even if it is an estimate.
+    The column `size` holds each group's number of rows. A summary of up to `broadcast_groups` rows is
+    broadcast whole. Of a longer one, only the groups with more than one in `broadcast_groups` of all
+    rows are, and there cannot be more of those; the rest take a shuffle join. The summary is
+    computed once, so every row sees the same one even if it is an estimate.
     """
     summary = materialize(summary)
-    if summary.count() <= broadcast_groups:
+    group_count, row_count = summary.agg(F.count("*"), F.sum(size)).first()
+    if group_count <= broadcast_groups:
         return join_groups(rows, F.broadcast(summary), keys)
-    largest = materialize(summary.orderBy(F.desc(size)).limit(broadcast_groups))
-    others = join_groups(rows, F.broadcast(largest.select(*keys)), keys, "left_anti")
-    return join_groups(rows, F.broadcast(largest), keys).unionByName(join_groups(others, summary, keys))
+    hot = summary.where(F.col(size) > row_count / broadcast_groups)
+    others = join_groups(rows, F.broadcast(hot.select(*keys)), keys, "left_anti")
+    return join_groups(rows, F.broadcast(hot), keys).unionByName(join_groups(others, summary, keys))

@@ -10,22 +10,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.periods import Calendar
-from gridmart.model import CALENDAR, INDICATORS
+from gridmart.model import CALENDAR, FUELS, INDICATORS
 from gridmart.operators.columns import standardize_columns
-from gridmart.operators.constraints import TableSpec
+from gridmart.operators.constraints import TableSpec, require_valid
 from gridmart.operators.ordering import number_rows
 from gridmart.operators.reshape import stack_frames
 from gridmart.plans.ingest.pages import fetch_service_pages
 from gridmart.plans.ingest.workbooks import COUNTRY_ROWS, PERIOD_ROWS
-from gridmart.runtime import materialize
-from gridmart.schema import API_PAGES, GENERATION_RECORDS, INDICATOR_FILES, RETAIL_RECORDS, WORKBOOK_FILES
+from gridmart.runtime import literal_rows, materialize
+from gridmart.schema import (
+    API_PAGES,
+    ECONOMIES,
+    FUEL_CODES,
+    GENERATION_RECORDS,
+    INDICATOR_FILES,
+    RETAIL_RECORDS,
+    WORKBOOK_FILES,
+)
 from gridmart.sources.csv_zone import read_foreign_csv
 from gridmart.sources.pages import GENERATION, RETAIL
 from gridmart.sources.service import Service
-from gridmart.sources.tables import append_table, next_id
+from gridmart.sources.tables import append_table, has_table, next_id, read_table
 
 _EXPORTS = {RETAIL.name: (RETAIL, RETAIL_RECORDS), GENERATION.name: (GENERATION, GENERATION_RECORDS)}
 
+# The economies that a new input folder starts with: code, name, region and income group.
+STARTER_ECONOMIES = (
+    ("US", "United States", "North America", "High"),
+    ("CN", "China", "Asia Pacific", "Upper-Middle"),
+    ("DE", "Germany", "Europe", "High"),
+    ("JP", "Japan", "Asia Pacific", "High"),
+    ("IN", "India", "Asia Pacific", "Lower-Middle"),
+    ("GB", "United Kingdom", "Europe", "High"),
+    ("FR", "France", "Europe", "High"),
+    ("BR", "Brazil", "South America", "Upper-Middle"),
+)
+
 
 def _require_known(kind: str, given: set[str], known: set[str]) -> None:
     if not given or given - known:
@@ -42,6 +62,23 @@ def _numbered_files(spark: SparkSession, data_dir: str, table: TableSpec, paths:
     return number_rows(files, ["modificationTime", "path"], "file_id", next_id(spark, data_dir, table, "file_id"))
 
 
+def land_lists(spark: SparkSession, data_dir: str, economies_csv: str | None = None) -> DataFrame:
+    """Give a new input folder its lists of fuels and economies; returns the economies. Existing lists stay.
+
+    The economies come from a CSV file headed like their table, or else are eight large ones.
+    """
+    if economies_csv:
+        economies = standardize_columns(read_foreign_csv(spark, economies_csv), {}, list(ECONOMIES.columns))
+    else:
+        economies = literal_rows(spark, STARTER_ECONOMIES, ECONOMIES.ddl)
+    lists = {ECONOMIES: economies, FUEL_CODES: literal_rows(spark, FUELS, FUEL_CODES.ddl)}
+    absent = {spec: rows for spec, rows in lists.items() if not has_table(spark, data_dir, spec)}
+    require_valid(spark, absent)
+    for spec, rows in absent.items():
+        append_table(rows, data_dir, spec)
+    return read_table(spark, data_dir, ECONOMIES)
+
+
 def land_indicator_files(spark: SparkSession, data_dir: str, paths: Mapping[str, str]) -> DataFrame:
     """Land wide CSV files. `paths` maps each indicator to its file, folder or file pattern."""
     files = _numbered_files(spark, data_dir, INDICATOR_FILES, paths)

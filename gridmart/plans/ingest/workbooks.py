@@ -138,7 +138,7 @@ def convert_workbooks_to_csv(
         "file_id", "sheet_row", _wide_line(F.col("period_raw"), lambda kept: F.get("cells", kept["position"]))
     )
     # Opening a file costs more than its few lines suggest, so the writers are not merged by size.
-    writers = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_order = headers.unionByName(lines).repartition(writers, "file_id").sortWithinPartitions("file_id", "sheet_row")
     writer = in_order.drop("sheet_row").write.mode("overwrite").partitionBy("file_id")
     writer.text(f"{output_folder(spark, out_dir)}/converted")

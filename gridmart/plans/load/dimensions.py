@@ -18,7 +18,7 @@ def _upsert_and_store(spec: TableSpec, initial: DataFrame, members: DataFrame, o
     """Upsert into the warehouse's dimension, or into `initial` if it has none yet."""
     draft = warehouse_in(members.sparkSession, out_dir).begin()
     merged = materialize(merge_dimension(spec, draft.read(spec) if draft.has(spec) else initial, members))
-    require_valid([(spec, merged)])
+    require_valid(merged.sparkSession, {spec: merged})
     draft.overwrite(spec, merged)
     draft.publish()
     return merged

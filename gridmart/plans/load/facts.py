@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.periods import Calendar
@@ -43,22 +43,20 @@ def _prepare(
 
 def _tally(load: Load, batches: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Count each table's rows before, in the batch, replaced and after, all in one aggregate."""
-    marked = []
+    spark, counted = load.after.warehouse.spark, F.lit(True)
+    marked = [literal_rows(spark, [(spec.name,) for spec in batches], "table_name string")]
     for spec, batch in batches.items():
-        stored = load.before.read(spec)
+        name, stored = F.lit(spec.name).alias("table_name"), load.before.read(spec)
         if spec.by_period:
-            replaced = stored.where(F.col("period").isin(load.replaced_periods(spec)))
+            stored = stored.withColumn("rows_replaced", F.col("period").isin(load.replaced_periods(spec)))
         else:
-            replaced = stored.join(batch, list(spec.key), "left_semi")
-        for tally, rows in zip(_TALLIES, (stored, batch, replaced, load.after.read(spec))):
-            marked.append(rows.select(F.lit(spec.name).alias("table_name"), F.lit(tally).alias("tally")))
-    spark = load.after.warehouse.spark
-    every_table = literal_rows(spark, [(spec.name,) for spec in batches], "table_name string")
-
-    def rows_of(tally: str) -> Column:
-        return F.count_if(F.col("tally") == tally).alias(tally)
-
-    return stack_frames([*marked, every_table]).groupBy("table_name").agg(*map(rows_of, _TALLIES))
+            stored = stored.join(batch.select(*spec.key, counted.alias("rows_replaced")), list(spec.key), "left")
+        marked += [
+            stored.select(name, counted.alias("rows_before"), "rows_replaced"),
+            batch.select(name, counted.alias("batch_rows")),
+            load.after.read(spec).select(name, counted.alias("rows_after")),
+        ]
+    return stack_frames(marked).groupBy("table_name").agg(*(F.count_if(tally).alias(tally) for tally in _TALLIES))
 
 
 def load_warehouse(

@@ -10,7 +10,7 @@ from gridmart.operators.constraints import TableSpec, require_valid
 from gridmart.operators.merge import upsert, upsert_with_ids
 from gridmart.runtime import output_folder, run_together
 from gridmart.schema import STORED_AS
-from gridmart.sources.tables import read_table
+from gridmart.sources.tables import has_table, read_table
 from gridmart.sources.warehouse import Draft, Snapshot, Warehouse
 
 
@@ -32,9 +32,9 @@ def warehouse_in(spark: SparkSession, out_dir: str | None) -> Warehouse:
 
 
 def adopt_stored_tables(warehouse: Warehouse, data_dir: str, specs: Iterable[TableSpec] = tuple(STORED_AS)) -> None:
-    """Start the tables that the warehouse lacks as copies of the stored tables in `data_dir`."""
+    """Start the tables that the warehouse lacks as copies of the stored tables in `data_dir`, if any."""
     spark, draft = warehouse.spark, warehouse.begin()
-    if absent := [spec for spec in specs if not draft.has(spec)]:
+    if absent := [spec for spec in specs if not draft.has(spec) and has_table(spark, data_dir, spec)]:
         copies = {spec: partial(draft.overwrite, spec, read_table(spark, data_dir, spec)) for spec in absent}
         run_together(spark, copies)
         draft.publish()
@@ -57,7 +57,7 @@ def load_tables(
     Loading the same batches again changes no rows.
     """
     # The warehouse gives out ids itself, so those of a batch need not be valid or even present.
-    require_valid((replace(spec, surrogate=None), batch) for spec, batch in batches.items())
+    require_valid(warehouse.spark, {replace(spec, surrogate=None): batch for spec, batch in batches.items()})
     draft = warehouse.begin()
     before = Snapshot(warehouse, draft.version, dict(draft.folders))
 

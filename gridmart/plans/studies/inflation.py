@@ -96,7 +96,9 @@ def controlled_price_regression(spark: SparkSession, data_dir: str) -> DataFrame
 
 def measure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each economy's correlations among the eight measures, over its all-sector months that have all eight."""
-    return correlation_matrix(sector_rows(spark, data_dir, TOTAL_SECTOR), ECONOMY, MEASURES)
+    # The moments of 28 pairs outweigh the few rows that a task has of an economy, so the rows travel.
+    series = sector_rows(spark, data_dir, TOTAL_SECTOR).repartition(*ECONOMY)
+    return correlation_matrix(series, ECONOMY, MEASURES)
 
 
 def fx_price_verdict(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:

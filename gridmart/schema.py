@@ -54,8 +54,16 @@ INDICATOR_RECORDS = _staged("indicator_records", "indicator", "period_raw", "cou
 # Lists: the economies to load, which grow with the data, and the fuels, which do not.
 
 FUEL_ATTRIBUTES = {"fuel_name": "string", "fuel_category": "string", "is_renewable": "boolean"}
-ECONOMIES = TableSpec("economies", _all("string", "country_code", "country_name", "region", "income_group"))
-FUEL_CODES = TableSpec("fuel_codes", {"fuel_type_id": "string", **FUEL_ATTRIBUTES, "is_core": "boolean"})
+ECONOMIES = TableSpec(
+    "economies",
+    _all("string", "country_code", "country_name", "region", "income_group"),
+    key=("country_code",),
+    required=("country_name",),
+    lengths={"country_code": CODE_LENGTH},
+)
+FUEL_CODES = TableSpec(
+    "fuel_codes", {"fuel_type_id": "string", **FUEL_ATTRIBUTES, "is_core": "boolean"}, key=("fuel_type_id",)
+)
 
 # The star schema.
 

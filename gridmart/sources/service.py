@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.periods import Calendar
 from gridmart.functions.text import as_number
-from gridmart.model import SECTORS
+from gridmart.model import FUELS, SECTORS
 from gridmart.operators.ordering import number_rows
 from gridmart.operators.reshape import rows_of
 from gridmart.runtime import materialize
@@ -85,7 +85,7 @@ DATASETS = (
         measures=("generation",),
         area_facet="location",
         member_facet="fueltypeid",
-        members=("COL", "NG", "NUC", "WND", "SUN", "HYC", "GEO", "OTH"),
+        members=tuple(code for code, *_, is_core in FUELS if is_core),
     ),
 )
 

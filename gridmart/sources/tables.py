@@ -17,6 +17,10 @@ def _file_name(spec: TableSpec) -> str:
     return f"{STORED_AS.get(spec, spec.name)}.parquet"
 
 
+def _path(data_dir: str, spec: TableSpec) -> str:
+    return f"{data_dir}/{_file_name(spec)}"
+
+
 def _from_warehouse(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame | None:
     if spec not in STORED_AS:
         return None
@@ -24,16 +28,21 @@ def _from_warehouse(spark: SparkSession, data_dir: str, spec: TableSpec) -> Data
     return loaded.read(spec) if loaded.has(spec) else None
 
 
+def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    """Whether the folder holds the table."""
+    return storage.exists(spark, _path(data_dir, spec)) or Warehouse(spark, data_dir).current().has(spec)
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A table under its declared schema, so that planning a query starts no Spark job."""
     loaded = _from_warehouse(spark, data_dir, spec)
-    return loaded if loaded is not None else spark.read.schema(spec.ddl).parquet(f"{data_dir}/{_file_name(spec)}")
+    return loaded if loaded is not None else spark.read.schema(spec.ddl).parquet(_path(data_dir, spec))
 
 
 def stored_types(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[tuple[str, str]]:
     """The names and types that a table's files really have, in their order."""
     loaded = _from_warehouse(spark, data_dir, spec)
-    return (loaded if loaded is not None else spark.read.parquet(f"{data_dir}/{_file_name(spec)}")).dtypes
+    return (loaded if loaded is not None else spark.read.parquet(_path(data_dir, spec))).dtypes
 
 
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int) -> DataFrame:
@@ -46,11 +55,11 @@ def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_
 
 def append_table(df: DataFrame, data_dir: str, spec: TableSpec) -> None:
     """Add rows to an input table, as new files in its folder."""
-    spec.conform(df).write.mode("append").parquet(f"{data_dir}/{_file_name(spec)}")
+    spec.conform(df).write.mode("append").parquet(_path(data_dir, spec))
 
 
 def next_id(spark: SparkSession, data_dir: str, spec: TableSpec, *id_columns: str) -> int:
     """The lowest positive number above every id that an input table holds in these columns."""
-    if not storage.exists(spark, f"{data_dir}/{_file_name(spec)}"):
+    if not has_table(spark, data_dir, spec):
         return 1
     return read_table(spark, data_dir, spec).agg(F.greatest(*map(F.max, id_columns), F.lit(0))).first()[0] + 1

@@ -120,7 +120,7 @@ def local_session(shared_folder: Path) -> SparkSession:
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")
     if not spark.conf.get(SHARED_FOLDER_SETTING, None):
-        spark.conf.set(SHARED_FOLDER_SETTING, str(shared_folder))
+        spark.sparkContext.setCheckpointDir(str(shared_folder))
     return spark
 
 

@@ -81,3 +81,12 @@ def test_another_cube_request_agrees_with_sql_over_the_derived_tables(spark, awk
     expected = adhoc_warehouse_sql(spark, awkward_dir, sql).collect()
     assert len(expected) == 4
     assert_rows(cube_slice_drilldown(spark, awkward_dir, "generation", **request), expected)
+
+
+def test_casts_from_other_databases_keep_their_meaning(spark, empty_dir):
+    sql = """
+        -- The analyst's own spelling.
+        SELECT round(avg(month / 7)::numeric, 4)::double, 'Q' || quarter::TEXT, 2.55::numeric(3, 1)::double, '::text'
+        FROM dim_time WHERE quarter = 1 GROUP BY quarter
+    """
+    assert_rows(adhoc_warehouse_sql(spark, empty_dir, sql), [(0.2857, "Q1", 2.6, "::text")])

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from gridmart.model import INDICATORS
+from gridmart.operators.constraints import ConstraintViolation
 from gridmart.plans.ingest.indicator_files import MissingIndicator, stage_indicator_files
-from gridmart.plans.ingest.landing import land_indicator_files, land_service_export, land_workbooks
+from gridmart.plans.ingest.landing import land_indicator_files, land_lists, land_service_export, land_workbooks
 from gridmart.plans.ingest.pages import audit_paged_requests, extract_retail_pages
 from gridmart.plans.ingest.workbooks import extract_period_row_workbooks
 from gridmart.schema import ECONOMIES, RETAIL_RECORDS
@@ -117,3 +118,13 @@ def test_a_csv_export_lands_as_records_in_line_order(spark, tmp_path, new_input)
     records = read_table(spark, new_input, RETAIL_RECORDS).where("extracted_at IS NOT NULL")
     expected = [(1, "2022-02", "z", "1.5", None), (2, "2022-01", "a", "NM", None)]
     assert_rows(records.select("record_id", "period", "sector_name", "price", "sales"), expected)
+
+
+def test_a_list_of_economies_is_checked_and_lands_only_once(spark, tmp_path):
+    listing, data_dir = tmp_path / "economies.csv", str(tmp_path / "in")
+    listing.write_text("country_name,country_code\nAria,AA\nOther Aria,AA\n")
+    with pytest.raises(ConstraintViolation, match="duplicate_key"):
+        land_lists(spark, data_dir, str(listing))
+    listing.write_text("country_name,country_code\nAria,AA\n")
+    land_lists(spark, data_dir, str(listing))
+    assert_rows(land_lists(spark, data_dir), [("AA", "Aria", None, None)])

@@ -16,7 +16,9 @@ def _cluster_session(settings):
     """A stand-in for a session on a cluster, which remembers its checkpoint folder."""
     state = {}
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: state.get("folder"), setCheckpointDir=lambda folder: state.update(folder=folder)
+        master="yarn",
+        getCheckpointDir=lambda: state.get("folder"),
+        setCheckpointDir=lambda folder: state.update(folder=folder),
     )
     return SimpleNamespace(conf=settings, sparkContext=context)
 

@@ -9,9 +9,11 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 from pyspark.errors import PySparkException
 
-from gridmart.model import CALENDAR
-from gridmart.plans.ingest.landing import land_service_pages
+from gridmart.model import CALENDAR, INDICATORS
+from gridmart.plans.ingest.landing import land_indicator_files, land_lists, land_service_pages
 from gridmart.plans.ingest.pages import extract_retail_pages
+from gridmart.plans.load.daily import daily_warehouse_run
+from gridmart.plans.reports.prices import monthly_price_vs_cpi
 from gridmart.schema import ECONOMIES
 from gridmart.sources import service as service_module
 from gridmart.sources.service import DATASETS, KEY_VARIABLE, URL_VARIABLE, Service, ServiceError, fetch_pages, http_get
@@ -106,3 +108,18 @@ def test_http_failures_become_statuses(monkeypatch):
 
     monkeypatch.setattr(service_module, "urlopen", urlopen)
     assert [http_get(SERVICE.url, 1) for _ in range(3)] == [(200, "é"), (429, None), (None, None)]
+
+
+def test_a_new_folder_gets_from_landing_to_a_report(spark, tmp_path):
+    def transport(url, timeout):
+        record = {"period": "2022-01", "stateid": "US", "sectorid": "IND", "price": "7.25"}
+        return 200, json.dumps({"response": {"total": 1, "data": [record]}})
+
+    data_dir, wide = str(tmp_path / "in"), tmp_path / "wide.csv"
+    wide.write_text("period_raw,United States,China\n2022M01,7.5,0.9\n")
+    assert land_lists(spark, data_dir).count() == 8
+    land_indicator_files(spark, data_dir, dict.fromkeys(INDICATORS, str(wide)))
+    land_service_pages(spark, data_dir, replace(SERVICE, transport=transport))
+    daily_warehouse_run(spark, data_dir, str(tmp_path))
+    report = monthly_price_vs_cpi(spark, str(tmp_path / "warehouse"))
+    assert_rows(report, [("2022-01", 2022, 1, "Q1", "Industrial", 7.25, 7.5)])
