@@ -35,6 +35,13 @@ def csv_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
 
 
+def first_csv_field(line: ColumnOrName) -> Column:
+    """The first of `csv_fields`, found without splitting the rest."""
+    line = column(line)
+    quoted = _unquoted(F.regexp_extract(line, _FIELD, 0))
+    return F.when(line.startswith('"'), quoted).otherwise(F.substring_index(line, ",", 1))
+
+
 def _quoted_if_needed(field: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(field.rlike('[",\r\n]'), quoted).otherwise(field)

@@ -17,7 +17,6 @@ from gridmart.functions.text import ColumnOrName, column
 
 # Six digits short of Spark's widest decimal, so that sums and small multiples keep every place.
 EXACT_TYPE = "decimal(32,16)"
-_TOTAL_TYPE = "decimal(37,16)"
 SMALLEST_EXACT, LARGEST_EXACT = 1e-7, 9e15
 LARGEST_QUOTIENT = 1e18
 
@@ -33,43 +32,49 @@ def exactly(formula: Callable[..., Column], *values: ColumnOrName) -> Column:
     return F.coalesce(formula(*map(_as_decimal, operands)).cast("double"), formula(*operands))
 
 
-def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the sum of the non-null values, whatever their order; null without any.
+def _decimal_sum(value: Column) -> Column:
+    """Aggregate: the sum as a decimal; null if the values are all 0 or beyond its range.
 
     Casting a double to a decimal goes through its text, which is slow. Most values are a whole number
     of millionths, so those are added as such, and only the others are cast.
     """
-    value = column(value)
     millionths = F.rint(value * 1e6)
     is_plain = (F.abs(value) < 1e9) & (millionths / 1e6 == value)
     plain = F.sum(F.when(is_plain, millionths.cast("bigint").cast("decimal(16,0)"))) * Decimal("0.000001")
     others = F.try_sum(F.when(~is_plain, value).try_cast(EXACT_TYPE))
-    total = F.zeroifnull(plain).try_cast(_TOTAL_TYPE) + F.zeroifnull(others).try_cast(_TOTAL_TYPE)
-    in_range = F.sum(F.abs(value)).between(SMALLEST_EXACT, LARGEST_EXACT)
-    return F.when(in_range, total.cast("double")).otherwise(F.sum(value))
+    total = F.zeroifnull(plain).try_cast(EXACT_TYPE) + F.zeroifnull(others).try_cast(EXACT_TYPE)
+    return F.when(F.sum(F.abs(value)).between(SMALLEST_EXACT, LARGEST_EXACT), total)
 
 
-def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, factor: int = 1) -> Column:
-    """`factor * numerator / denominator`, rounded half away from zero; null for a divisor of 0.
+def exact_sum(value: ColumnOrName) -> Column:
+    """Aggregate: the sum of the non-null values, whatever their order; null without any."""
+    return F.coalesce(_decimal_sum(column(value)).cast("double"), F.sum(value))
 
-    The quotient is cut off, not rounded, one digit after the last place, so nothing rounds twice.
-    """
-    numerator, denominator = column(numerator), column(denominator)
+
+def _rounded_quotient(dividend: Column, divisor: Column, estimate: Column, places: int, factor: int = 1) -> Column:
+    """Divide decimals and round. The quotient is cut off one digit after the last place, so nothing rounds twice."""
     unit = 10 ** (places + 1)
-    estimate = F.try_divide(numerator * factor, denominator)
-    digits = F.call_function("div", _as_decimal(numerator) * (factor * unit), _as_decimal(denominator))
+    digits = F.call_function("div", dividend * (factor * unit), divisor)
     exact = F.when(F.abs(estimate) < LARGEST_QUOTIENT / unit, F.round(digits, -1) / unit)
     return F.coalesce(exact, F.round(estimate, places))
 
 
+def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, factor: int = 1) -> Column:
+    """`factor * numerator / denominator`, rounded half away from zero; null for a divisor of 0."""
+    numerator, denominator = column(numerator), column(denominator)
+    estimate = F.try_divide(numerator * factor, denominator)
+    return _rounded_quotient(_as_decimal(numerator), _as_decimal(denominator), estimate, places, factor)
+
+
 def rounded_sum(value: ColumnOrName, places: int) -> Column:
     """Aggregate: the exact sum, rounded half away from zero."""
-    return F.round(exact_sum(value), places)
+    return F.coalesce(F.round(_decimal_sum(column(value)), places).cast("double"), F.round(F.sum(value), places))
 
 
 def rounded_mean(value: ColumnOrName, places: int) -> Column:
     """Aggregate: the exact mean of the non-null values, rounded half away from zero."""
-    return rounded_ratio(exact_sum(value), F.count(value), places)
+    count = F.count(value)
+    return _rounded_quotient(_decimal_sum(column(value)), count, F.try_divide(F.sum(value), count), places)
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

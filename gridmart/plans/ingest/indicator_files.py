@@ -2,13 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.functions.delimited import csv_fields, csv_lines, first_csv_line
+from gridmart.functions.delimited import csv_fields, csv_lines, first_csv_field, first_csv_line
 from gridmart.functions.periods import MONTHLY_LABEL, YEAR_LABEL, Calendar, label_month
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR, INDICATORS
+from gridmart.operators.columns import keep_parsed
 from gridmart.runtime import output_folder, run_together
 from gridmart.schema import ECONOMIES, INDICATOR_FILES
 from gridmart.sources.csv_zone import hand_over, write_csv
@@ -33,17 +34,19 @@ def require_all_indicators(files: DataFrame) -> None:
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
-    """The lines after each file's header, with their `cells` and `period`, null for a rejected label."""
+    """The lines after each file's header, with their `label` and all their `cells`."""
     lines = files.select("file_id", "indicator", F.posexplode(csv_lines("content")).alias("line_no", "line"))
-    return (
-        lines.where(F.col("line_no") > 0)
-        .select("file_id", "line_no", "indicator", csv_fields("line").alias("cells"))
-        .withColumn("period", label_month(row_label(), (MONTHLY_LABEL, YEAR_LABEL)))
+    return lines.where(F.col("line_no") > 0).select(
+        *LINE_ORDER, "indicator", first_csv_field("line").alias("label"), csv_fields("line").alias("cells")
     )
 
 
+def _period() -> Column:
+    return label_month("label", (MONTHLY_LABEL, YEAR_LABEL))
+
+
 def _rejected_lines(files: DataFrame) -> DataFrame:
-    return _data_lines(files).where(F.isnull("period")).select(*LINE_ORDER, "indicator", row_label().alias("label"))
+    return _data_lines(files).where(_period().isNull()).drop("cells")
 
 
 def stage_files(files: DataFrame, economies: DataFrame, staging: str, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -55,8 +58,8 @@ def stage_files(files: DataFrame, economies: DataFrame, staging: str, calendar:
     require_all_indicators(files)
     names = F.transform(csv_fields("header"), lambda name: F.trim(name))
     headers = files.withColumn("header", first_csv_line("content")).select("file_id", names.alias("cells"))
-    cells = melt_rows(_data_lines(files).where(calendar.contains()), listed_columns(headers, economies))
-    rows = cells.select(
+    lines = keep_parsed(_data_lines(files), "period", _period()).where(calendar.contains())
+    rows = melt_rows(lines, listed_columns(headers, economies)).select(
         *LINE_ORDER, "indicator", "period", "country_code", "country_name", as_number("cell").alias("value")
     )
     report = f"{staging}/rejected_indicator_lines"
@@ -96,5 +99,5 @@ def indicator_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull(F.octet_length("content")).cast("bigint").alias("size_bytes"),
         F.zeroifnull(F.array_size(csv_fields(F.get("lines", 0)))).alias("column_count"),
         row_count.cast("bigint").alias("row_count"),
-        *(F.nullif(F.get(csv_fields(line), 0), F.lit("")).alias(name) for name, line in ends.items()),
+        *(F.nullif(first_csv_field(line), F.lit("")).alias(name) for name, line in ends.items()),
     )

@@ -19,7 +19,7 @@ def listed_columns(headers: DataFrame, economies: DataFrame) -> DataFrame:
 
     Of a repeated name the leftmost counts. The array is never longer than the file's header.
     """
-    names = headers.select("file_id", F.posexplode("cells").alias("position", "country_name"))
+    names = headers.select("file_id", F.posexplode_outer("cells").alias("position", "country_name"))
     return (
         names.where(F.col("position") > 0)
         .join(economies.select("country_code", "country_name"), "country_name")

@@ -169,7 +169,8 @@ def fetch_pages(
     first = _call(openings.withColumns({"page_id": F.col("request_id"), "page_offset": F.lit(0)}), service)
 
     page_count = F.when(F.array_size("_response.data") > 0, F.ceil(as_number("_response.total") / service.page_length))
-    announced = first.withColumn("_response", response()).withColumn("pages", page_count)
+    answered = first.withColumn("_response", response())
+    announced = materialize(answered.select("request_id", "route", "query", page_count.alias("pages")))
     offsets = page_steps(announced, "pages").where(F.col("step") > 0).select(
         "request_id", "route", "query", (F.col("step") * service.page_length).cast("int").alias("page_offset")
     )

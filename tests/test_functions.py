@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmart.functions import periods
-from gridmart.functions.delimited import csv_fields, csv_line, csv_lines, first_csv_line
+from gridmart.functions.delimited import csv_fields, csv_line, csv_lines, first_csv_field, first_csv_line
 from gridmart.functions.exact import exact_sum, exactly, rounded_mean, rounded_ratio, rounded_sum
 from gridmart.functions.periods import Calendar
 from gridmart.functions.significance import correlation_p_value, direction, significance_mark, t_critical, t_p_value
@@ -163,6 +163,7 @@ def test_csv_text_splits_as_the_standard_reader_does(evaluate):
         files[rng.choice(["", "\N{BYTE ORDER MARK}", "\n"]) + text.getvalue()] = grid
     assert evaluate(F.transform(csv_lines("x"), lambda line: csv_fields(line)), files) == files
     assert evaluate(csv_fields(first_csv_line("x")), files) == {text: grid[0] for text, grid in files.items()}
+    assert evaluate(first_csv_field(first_csv_line("x")), files) == {text: grid[0][0] for text, grid in files.items()}
 
 
 def test_a_very_wide_quoted_line_survives_a_round_trip(frame):
