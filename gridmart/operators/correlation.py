@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.functions.significance import correlation_p_value
@@ -27,22 +27,15 @@ def denoised(r: ColumnOrName) -> Column:
     return F.round(r, TRUSTED_PLACES)
 
 
-def pearson(x: ColumnOrName, y: ColumnOrName, least_range: float = 0.0, over: WindowSpec | None = None) -> Column:
-    """Aggregate, or window function with `over`: Pearson's r of the complete pairs.
+def pearson(x: ColumnOrName, y: ColumnOrName, least_range: float = 0.0) -> Column:
+    """Aggregate: Pearson's r of the complete pairs.
 
     It is null where a side's range is no more than `least_range`; Spark's `corr` fails or returns
     noise on a constant series, such as a pegged exchange rate.
     """
-
-    def framed(aggregate: Column) -> Column:
-        return aggregate if over is None else aggregate.over(over)
-
-    def varies(value: Column) -> Column:
-        return framed(F.max(value)) - framed(F.min(value)) > least_range
-
     x, y = F.when(F.isnotnull(y), column(x)), F.when(F.isnotnull(x), column(y))
-    r = normalized(framed(F.covar_pop(x, y)), framed(F.var_pop(x)), framed(F.var_pop(y)))
-    return F.when(varies(x) & varies(y), r)
+    both_vary = F.least(F.max(x) - F.min(x), F.max(y) - F.min(y)) > least_range
+    return F.when(both_vary, normalized(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
 
 
 def pearson_test(df: DataFrame, by: Sequence[str], x: str, y: str, least_pairs: int = 5) -> DataFrame:
@@ -80,11 +73,21 @@ def pearson_and_spearman_test(df: DataFrame, series: Series, x: str, y: str, lea
 
 
 def rolling_correlation(df: DataFrame, series: Series, x: str, y: str, rows: int) -> DataFrame:
-    """Per complete pair: `window_start` and `r` over it and the `rows - 1` pairs before, once there are."""
+    """Per complete pair: `window_start` and `r` over it and the `rows - 1` pairs before, once there are.
+
+    Spark recomputes a sliding aggregate for every row, outside generated code. So the frame only
+    gathers its few pairs, and a hash aggregate correlates them, without another shuffle.
+    """
     start = series.previous(series.order, rows - 1)
-    r = F.when(start.isNotNull(), pearson(x, y, over=series.trailing(rows)))
-    pairs = df.where(F.isnotnull(x) & F.isnotnull(y))
-    return pairs.select(*series.by, series.order, start.alias("window_start"), r.alias("r"))
+    framed = F.when(start.isNotNull(), F.collect_list(F.struct(x, y)).over(series.trailing(rows)))
+    keys = [*series.by, series.order, "window_start"]
+    return (
+        df.where(F.isnotnull(x) & F.isnotnull(y))
+        .withColumns({"window_start": start, "_pairs": framed})
+        .select(*keys, F.inline_outer("_pairs"))
+        .groupBy(*keys)
+        .agg(pearson(x, y).alias("r"))
+    )
 
 
 def best_lag(

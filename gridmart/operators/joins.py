@@ -1,13 +1,17 @@
-"""Joining per-group results back to the rows that they came from."""
+"""Many-to-one joins in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.runtime import materialize
+from gridmart.runtime import materialize, shuffle_partitions
 
 BROADCAST_GROUPS = 50_000
+# A key with more than this share of the rows is hot, so fewer than a hundred keys can be.
+HOT_SHARE = 0.01
+_PIECES_PER_PARTITION = 8
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,3 +38,21 @@ def attach_summary(
     hot = summary.where(F.col(size) > row_count / broadcast_groups)
     others = join_groups(rows, F.broadcast(hot.select(*keys)), keys, "left_anti")
     return join_groups(rows, F.broadcast(hot), keys).unionByName(join_groups(others, summary, keys))
+
+
+def hot_keys(df: DataFrame, key: str) -> dict[object, float]:
+    """The hot values of a column, with their shares of the rows."""
+    counts = df.where(F.isnotnull(key)).groupBy(key).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    return dict(counts.select(key, share.alias("share")).where(F.col("share") > HOT_SHARE).collect())
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Mapping[object, float], spread_by: str) -> DataFrame:
+    """An inner join that cuts each of the `hot` keys into pieces by `spread_by`, in proportion to its share."""
+    if not hot:
+        return rows.join(lookup, key)
+    finest = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    pieces = F.coalesce(*(F.when(F.col(key) == value, math.ceil(hot[value] * finest)) for value in hot), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(repeated, [key, "_salt"]).drop("_salt")

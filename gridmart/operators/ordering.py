@@ -6,15 +6,17 @@ what the earlier ranges hold. The ranges are checkpointed first: sampling again
 an executor could cut them differently.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridmart.functions.text import ColumnOrName
 from gridmart.operators.joins import join_groups
 from gridmart.runtime import literal_rows, materialize
 
+RangeFilter = Callable[[Column, Column, Column], Column]
+
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Put a first column `name` that counts the rows from `start`, in `order`, without gaps."""
@@ -31,49 +33,50 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, start:
     return shifted.select((F.col("_slot") + F.col("_shift")).alias(name), *df.columns)
 
 
-def split_into_ranges(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """`df`, computed once and cut along `by` and `order` into ranges, numbered in the column `_range`."""
-    return materialize(df.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
+class Ranges:
+    """A table, computed once and cut along its groups and their `order` into ranges of similar size."""
 
+    def __init__(self, df: DataFrame, by: Sequence[str], order: str):
+        self.by, self.order = list(by), order
+        cuts = Observation()
+        ranged = df.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
+        self._ranged = materialize(ranged.observe(cuts, F.max("_range").alias("last")))
+        self.count = (cuts.get["last"] or 0) + 1
+        self.rows = self._ranged.drop("_range")
 
-def with_carried_totals(ranged: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Tell the rows of a group that crosses a cut what its other ranges hold.
+    def running_totals(self, amounts: Sequence[str], needed: RangeFilter | None = None) -> DataFrame:
+        """Add `<amount>_before`, the sum over the group's earlier rows, and `<amount>_total`.
 
-    Adds `_earlier_<amount>`, `_through_<amount>` and `_whole_<amount>`: the group's sum before the
-    row's range, up to that range's end, and in all. They are null for a group within one range.
-    """
-    ranges = Window.partitionBy(*by).orderBy("_range")
-    frames = {
-        "earlier": ranges.rowsBetween(Window.unboundedPreceding, -1),
-        "through": ranges.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        "whole": ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    sums = (
-        F.sum(amount).over(frame).alias(f"_{name}_{amount}") for name, frame in frames.items() for amount in amounts
-    )
-    carried = (
-        ranged.groupBy(*by, "_range")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(*by, "_range", F.count("*").over(frames["whole"]).alias("_pieces"), *sums)
-        .where(F.col("_pieces") > 1)
-        .drop("_pieces")
-    )
-    # At most two groups cross the cuts of a range, so the number of partitions bounds this table.
-    return join_groups(ranged, F.broadcast(carried), [*by, "_range"], "left")
+        The order is unique within a group, and amounts are not null. Of a group that spans several
+        ranges, `needed` may pick some, from the first amount's sum before the range, up to its end
+        and in the whole group. The others' rows are left out before they are sorted.
+        """
+        rows = join_groups(self._ranged, F.broadcast(self._carried(amounts)), [*self.by, "_range"], "left")
+        if needed:
+            earlier, through, whole = (F.col(f"_{name}_{amounts[0]}") for name in ("earlier", "through", "whole"))
+            rows = rows.where(whole.isNull() | needed(F.zeroifnull(earlier), through, whole))
+        frames = _frames(Window.partitionBy("_range", *self.by).orderBy(self.order))
+        totals = []
+        for amount in amounts:
+            before = F.zeroifnull(f"_earlier_{amount}") + F.sum(amount).over(frames["through"]) - F.col(amount)
+            total = F.coalesce(f"_whole_{amount}", F.sum(amount).over(frames["whole"]))
+            totals += [before.alias(f"{amount}_before"), total.alias(f"{amount}_total")]
+        # Hashing could send several large ranges to one task; this gives each its own.
+        return rows.repartitionById(self.count, "_range").select(*self.rows.columns, *totals)
 
+    def _carried(self, amounts: Sequence[str]) -> DataFrame:
+        """The other ranges' sums, for the groups that cross a cut: at most two rows for each range."""
+        frames = _frames(Window.partitionBy(*self.by).orderBy("_range"))
+        sums = {f"_{name}_{amount}": F.sum(amount).over(frame) for name, frame in frames.items() for amount in amounts}
+        return (
+            self._ranged.groupBy(*self.by, "_range")
+            .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+            .withColumns({"_pieces": F.count("*").over(frames["whole"]), **sums})
+            .where(F.col("_pieces") > 1)
+            .select(*self.by, "_range", *sums)
+        )
 
-def running_totals(carried: DataFrame, by: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
-    """Add `<amount>_before`, the sum over the group's earlier rows, and `<amount>_total`.
 
-    `carried` comes from `with_carried_totals`; whole ranges that are of no interest may have been
-    filtered out of it. `order` is unique within a group, and amounts are not null.
-    """
-    piece = Window.partitionBy(*by, "_range").orderBy(order)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = []
-    for amount in amounts:
-        before = F.zeroifnull(f"_earlier_{amount}") + F.sum(amount).over(so_far) - F.col(amount)
-        total = F.coalesce(f"_whole_{amount}", F.sum(amount).over(whole_piece))
-        totals += [before.alias(f"{amount}_before"), total.alias(f"{amount}_total")]
-    return carried.select(*(name for name in carried.columns if not name.startswith("_")), *totals)
+def _frames(ordered: WindowSpec) -> dict[str, WindowSpec]:
+    ends = {"earlier": -1, "through": Window.currentRow, "whole": Window.unboundedFollowing}
+    return {name: ordered.rowsBetween(Window.unboundedPreceding, end) for name, end in ends.items()}

@@ -13,7 +13,7 @@ from gridmart.operators.columns import keep_parsed
 from gridmart.runtime import output_folder, run_together
 from gridmart.schema import ECONOMIES, INDICATOR_FILES
 from gridmart.sources.csv_zone import hand_over, write_csv
-from gridmart.sources.grids import listed_columns, melt_rows, row_label
+from gridmart.sources.grids import listed_columns, melt_rows
 from gridmart.sources.tables import read_table
 
 log = logging.getLogger(__name__)

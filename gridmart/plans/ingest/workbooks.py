@@ -11,7 +11,7 @@ from gridmart.functions.periods import Calendar
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR
 from gridmart.operators.dedup import keep_first
-from gridmart.runtime import materialize, output_folder, run_together
+from gridmart.runtime import materialize, output_folder, run_together, shuffle_partitions
 from gridmart.schema import ECONOMIES, WORKBOOK_FILES
 from gridmart.sources.csv_zone import hand_over, write_csv
 from gridmart.sources.grids import listed_columns, melt_rows, row_label
@@ -138,7 +138,7 @@ def convert_workbooks_to_csv(
         "file_id", "sheet_row", _wide_line(F.col("period_raw"), lambda kept: F.get("cells", kept["position"]))
     )
     # Opening a file costs more than its few lines suggest, so the writers are not merged by size.
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writers = shuffle_partitions(spark)
     in_order = headers.unionByName(lines).repartition(writers, "file_id").sortWithinPartitions("file_id", "sheet_row")
     writer = in_order.drop("sheet_row").write.mode("overwrite").partitionBy("file_id")
     writer.text(f"{output_folder(spark, out_dir)}/converted")

@@ -96,17 +96,20 @@ def macro_fact(months: DataFrame, economies: DataFrame) -> DataFrame:
     return FACT_MACRO.conform(months.join(economies, "country_name").select("*", *calendar_parts()))
 
 
-def listed_with_macro(rows: DataFrame, months: DataFrame, economies: DataFrame) -> DataFrame:
-    """The rows of listed economies, each with its economy's macro figures for its period, or nulls.
+def macro_by_economy(months: DataFrame, economies: DataFrame) -> DataFrame:
+    """One row per listed economy: its `country_code`, and `macro`, a map from period to its figures.
 
-    `months` has one row per country name and calendar month. Folded into a map per economy, it lets
-    one join do the work of two, and the much larger `rows` are shuffled once less.
+    `months` has one row per country name and calendar month, which bounds the map. One join to this
+    both keeps the listed economies and brings their figures, so a fact is shuffled once less.
     """
     by_period = F.map_from_entries(F.collect_list(F.struct("period", F.struct(*MACRO_MEASURES))))
-    folded = months.groupBy("country_name").agg(by_period.alias("_months"))
-    listed = economies.join(folded, "country_name", "left").select("country_code", "_months")
-    joined = rows.join(listed, "country_code").withColumn("_macro", F.try_element_at("_months", F.col("period")))
-    return joined.select(*rows.columns, "_macro.*")
+    folded = months.groupBy("country_name").agg(by_period.alias("macro"))
+    return economies.join(folded, "country_name", "left").select("country_code", "macro")
+
+
+def with_macro_figures(joined: DataFrame) -> DataFrame:
+    """Replace the map from `macro_by_economy` by the figures of the row's own period, or by nulls."""
+    return joined.withColumn("macro", F.try_element_at("macro", F.col("period"))).select("*", "macro.*").drop("macro")
 
 
 def retail_fact(
@@ -118,7 +121,8 @@ def retail_fact(
 ) -> DataFrame:
     """The retail fact from staged records and `macro_months`, whose figures repeat on each sector's row."""
     first = keep_first(keyed_retail(records, *order), FACT_RETAIL.key, order)
-    return FACT_RETAIL.conform(with_time_keys(listed_with_macro(first, _along_cpi(months), economies), calendar))
+    listed = first.join(macro_by_economy(_along_cpi(months), economies), "country_code")
+    return FACT_RETAIL.conform(with_time_keys(with_macro_figures(listed), calendar))
 
 
 def generation_fact(

@@ -12,6 +12,7 @@ from gridmart.functions.periods import Calendar, as_month
 from gridmart.functions.text import fits
 from gridmart.model import CALENDAR, CODE_LENGTH, MEASURES, SECTORS
 from gridmart.operators.constraints import TableSpec
+from gridmart.operators.joins import hot_keys, salted_join
 from gridmart.operators.ordering import number_rows
 from gridmart.operators.profiling import per_column
 from gridmart.operators.reshape import stack_frames
@@ -20,10 +21,11 @@ from gridmart.plans.transform.electricity import clean_generation_all_producers,
 from gridmart.plans.transform.facts import (
     RECORD_ORDER,
     generation_fact,
-    listed_with_macro,
+    macro_by_economy,
     macro_fact,
     macro_months,
     retail_fact,
+    with_macro_figures,
 )
 from gridmart.plans.transform.indicators import combine_indicators, dated_figures
 from gridmart.runtime import literal_rows, materialize, output_folder, run_together
@@ -145,8 +147,11 @@ def transform_star_schema(
 def _numbered_retail_fact(
     records: DataFrame, indicators: DataFrame, economies: DataFrame, calendar: Calendar
 ) -> DataFrame:
+    """Revisions all stay, so an area that is extracted over and over stays hot, and its join is salted."""
     revisions = retail_with_figures(records, list(SECTORS)).withColumnRenamed("state_id", "country_code")
-    rows = listed_with_macro(revisions, indicators.withColumnRenamed("country", "country_name"), economies).select(
+    macro = macro_by_economy(indicators.withColumnRenamed("country", "country_name"), economies)
+    listed = salted_join(revisions, macro, "country_code", hot_keys(records, "stateid"), spread_by="record_id")
+    rows = with_macro_figures(listed).select(
         "record_id", "period", calendar.time_id().alias("time_id"), "country_code", "sector_id", *MEASURES
     )
     return number_rows(rows, ["record_id"], "fact_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.text import as_number
 from gridmart.operators.dedup import keep_last
-from gridmart.operators.ordering import running_totals, split_into_ranges, with_carried_totals
+from gridmart.operators.ordering import Ranges
 
 
 @dataclass(frozen=True, eq=False)
@@ -118,10 +118,7 @@ def audit_requests(pages: DataFrame) -> DataFrame:
     (`http_error`), unreadable (`bad_body`) or without records (`empty_page`), or with which the
     records reach that page's total (`complete`).
     """
-    request, amounts = ["request_id"], ["pages", "records"]
-    ranged = split_into_ranges(_summarize_pages(pages), request, "page_offset")
-    walked = running_totals(with_carried_totals(ranged, request, amounts), request, "page_offset", amounts)
-
+    walked = Ranges(_summarize_pages(pages), ["request_id"], "page_offset").running_totals(["pages", "records"])
     expected_offset = F.col("pages_before") * F.col("page_length")
     outcome = (
         F.when(F.col("pages") == 0, None)

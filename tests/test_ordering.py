@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridmart.operators.joins import attach_summary
-from gridmart.operators.ordering import number_rows, running_totals, split_into_ranges, with_carried_totals
+from gridmart.operators.joins import attach_summary, hot_keys, salted_join
+from gridmart.operators.ordering import Ranges, number_rows
 from gridmart.operators.profiling import first_records, ranked_members
 from gridmart.operators.quartiles import describe, outliers, quartiles
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -28,10 +28,10 @@ def test_running_totals_carry_across_ranges(frame):
         name: [rng.randrange(5) for _ in range(size)] for name, size in {"hot": 400, None: 150, "a": 1, "z": 9}.items()
     }
     rows = frame("g string, at int, x int", [(g, at, x) for g, values in groups.items() for at, x in enumerate(values)])
-    ranged = split_into_ranges(rows, ["g"], "at")
-    assert ranged.where("g = 'hot'").select("_range").distinct().count() > 3
+    ranges = Ranges(rows, ["g"], "at")
+    assert ranges.count > 4
     assert_rows(
-        running_totals(with_carried_totals(ranged, ["g"], ["x"]), ["g"], "at", ["x"]),
+        ranges.running_totals(["x"]),
         [(g, at, x, sum(values[:at]), sum(values)) for g, values in groups.items() for at, x in enumerate(values)],
     )
 
@@ -93,3 +93,13 @@ def test_a_preview_counts_copies_once(frame):
     rows = frame("g string, id bigint", [("big", 5)] * 300 + [("big", at) for at in range(6, 900)] + [("small", 9)] * 2)
     expected = [("big", 5, 1194, 1), ("big", 6, 1194, 2), ("big", 7, 1194, 3), ("small", 9, 2, 1)]
     assert_rows(first_records(rows, ["g"], "id", 3), expected)
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, frame):
+    keys = ["hot"] * 2000 + [f"k{at % 400}" for at in range(4000)]
+    rows, lookup = frame("id int, k string", enumerate(keys)), frame("k string, x string", [(k, k) for k in set(keys)])
+    assert hot_keys(rows, "k") == {"hot": pytest.approx(1 / 3)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = salted_join(rows, lookup, "k", hot_keys(rows, "k"), spread_by="id")
+        assert_rows(joined, [(key, at, key) for at, key in enumerate(keys)])
+        assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
