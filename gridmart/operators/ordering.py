@@ -8,7 +8,7 @@ an executor could cut them differently.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridmart.functions.text import ColumnOrName
@@ -38,10 +38,8 @@ class Ranges:
 
     def __init__(self, df: DataFrame, by: Sequence[str], order: str):
         self.by, self.order = list(by), order
-        cuts = Observation()
-        ranged = df.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
-        self._ranged = materialize(ranged.observe(cuts, F.max("_range").alias("last")))
-        self.count = (cuts.get["last"] or 0) + 1
+        self._ranged = materialize(df.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
+        self.count = max(self._ranged.rdd.getNumPartitions(), 1)
         self.rows = self._ranged.drop("_range")
 
     def running_totals(self, amounts: Sequence[str], needed: RangeFilter | None = None) -> DataFrame:

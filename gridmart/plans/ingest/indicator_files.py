@@ -1,7 +1,5 @@
 """Staging wide indicator CSV files, each with its own country columns, as long rows."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +8,12 @@ from gridmart.functions.periods import MONTHLY_LABEL, YEAR_LABEL, Calendar, labe
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR, INDICATORS
 from gridmart.operators.columns import keep_parsed
-from gridmart.runtime import output_folder, run_together
+from gridmart.runtime import output_folder
 from gridmart.schema import ECONOMIES, INDICATOR_FILES
-from gridmart.sources.csv_zone import hand_over, write_csv
+from gridmart.sources.csv_zone import stage
 from gridmart.sources.grids import listed_columns, melt_rows
 from gridmart.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # The order in which staged file lines count as having landed.
 LINE_ORDER = ("file_id", "line_no")
 
@@ -62,17 +58,14 @@ def stage_files(files: DataFrame, economies: DataFrame, staging: str, calendar:
     rows = melt_rows(lines, listed_columns(headers, economies)).select(
         *LINE_ORDER, "indicator", "period", "country_code", "country_name", as_number("cell").alias("value")
     )
-    report = f"{staging}/rejected_indicator_lines"
-    done = run_together(
-        files.sparkSession,
-        {
-            "rows": lambda: hand_over(rows, f"{staging}/indicators", split_by=["indicator"]),
-            "rejected": lambda: write_csv(_rejected_lines(files), report),
-        },
+    return stage(
+        rows,
+        f"{staging}/indicators",
+        rejects=_rejected_lines(files),
+        rejects_folder=f"{staging}/rejected_indicator_lines",
+        what="indicator lines have a label that is no month or year",
+        split_by=["indicator"],
     )
-    if done["rejected"]:
-        log.warning("%d indicator lines have a label that is no month or year; see %s", done["rejected"], report)
-    return done["rows"]
 
 
 def stage_indicator_files(

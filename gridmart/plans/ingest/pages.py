@@ -1,22 +1,18 @@
 """Fetching, auditing and staging the pages of the electricity service."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.periods import Calendar
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR
-from gridmart.runtime import materialize, output_folder, run_together
+from gridmart.runtime import materialize, output_folder
 from gridmart.schema import API_PAGES, ECONOMIES
-from gridmart.sources.csv_zone import hand_over, write_csv
+from gridmart.sources.csv_zone import stage
 from gridmart.sources.pages import GENERATION, RETAIL, WHOLE_OUTCOMES, Route, audit_requests, read_whole_requests
 from gridmart.sources.service import Service, fetch_pages
 from gridmart.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # The order in which staged page records count as having landed.
 PAGE_ORDER = ("request_id", "position")
 
@@ -29,18 +25,13 @@ def stage_pages(pages: DataFrame, route: Route, staging: str) -> DataFrame:
     """
     pages = pages.where(F.col("route") == route.name)
     audit = materialize(audit_requests(pages))
-    failed = audit.where(~F.col("outcome").isin(*WHOLE_OUTCOMES))
-    report = f"{staging}/failed_{route.name}_requests"
-    done = run_together(
-        pages.sparkSession,
-        {
-            "records": lambda: hand_over(read_whole_requests(pages, audit, route), f"{staging}/{route.name}"),
-            "failed": lambda: write_csv(failed, report),
-        },
+    return stage(
+        read_whole_requests(pages, audit, route),
+        f"{staging}/{route.name}",
+        rejects=audit.where(~F.col("outcome").isin(*WHOLE_OUTCOMES)),
+        rejects_folder=f"{staging}/failed_{route.name}_requests",
+        what=f"{route.name} requests failed and gave no records",
     )
-    if done["failed"]:
-        log.warning("%d %s requests failed and gave no records; see %s", done["failed"], route.name, report)
-    return done["records"]
 
 
 def fetch_service_pages(

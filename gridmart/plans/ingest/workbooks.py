@@ -1,6 +1,5 @@
 """Staging indicator workbooks in both of their layouts, and converting them to CSV."""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,15 +10,13 @@ from gridmart.functions.periods import Calendar
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR
 from gridmart.operators.dedup import keep_first
-from gridmart.runtime import materialize, output_folder, run_together, shuffle_partitions
+from gridmart.runtime import materialize, output_folder, shuffle_partitions
 from gridmart.schema import ECONOMIES, WORKBOOK_FILES
-from gridmart.sources.csv_zone import hand_over, write_csv
+from gridmart.sources.csv_zone import stage
 from gridmart.sources.grids import listed_columns, melt_rows, row_label
 from gridmart.sources.tables import read_table
 from gridmart.sources.workbooks import FILE_ROW, sheet_rows
 
-log = logging.getLogger(__name__)
-
 PERIOD_ROWS, COUNTRY_ROWS = "period_rows", "country_rows"
 # The sheet to read in each layout; the first one stands in where it is absent or not named.
 _PREFERRED_SHEET = {PERIOD_ROWS: "monthly", COUNTRY_ROWS: None}
@@ -35,20 +32,15 @@ def _read_layout(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
 
 def _stage(figures: DataFrame, rows: DataFrame, layout: str, out_dir: str | None) -> DataFrame:
     """Write the figures in a folder per indicator, and the unreadable files beside them."""
-    spark = rows.sparkSession
-    staging = f"{output_folder(spark, out_dir)}/staging"
-    unreadable = rows.where(F.isnotnull("problem")).select("file_id", "indicator", "problem")
-    report = f"{staging}/unreadable_{layout}_workbooks"
-    done = run_together(
-        spark,
-        {
-            "figures": lambda: hand_over(figures, f"{staging}/{layout}_workbooks", split_by=["indicator"]),
-            "unreadable": lambda: write_csv(unreadable, report),
-        },
+    staging = f"{output_folder(rows.sparkSession, out_dir)}/staging"
+    return stage(
+        figures,
+        f"{staging}/{layout}_workbooks",
+        rejects=rows.where(F.isnotnull("problem")).select("file_id", "indicator", "problem"),
+        rejects_folder=f"{staging}/unreadable_{layout}_workbooks",
+        what="workbooks are unreadable",
+        split_by=["indicator"],
     )
-    if done["unreadable"]:
-        log.warning("%d workbooks are unreadable; see %s", done["unreadable"], report)
-    return done["figures"]
 
 
 def _country_columns(rows: DataFrame, economies: DataFrame) -> DataFrame:

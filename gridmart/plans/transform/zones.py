@@ -40,7 +40,7 @@ from gridmart.schema import (
     INDICATOR_RECORDS,
     RETAIL_RECORDS,
 )
-from gridmart.sources.csv_zone import read_csv, write_csv
+from gridmart.sources.csv_zone import hand_over, read_csv, report_rejects, write_csv
 from gridmart.sources.storage import size_in_bytes
 from gridmart.sources.tables import read_table
 
@@ -118,8 +118,7 @@ def write_star_schema(staged: Staged, clean: str, calendar: Calendar = CALENDAR)
         write_csv(spec.conform(with_ids(spec, df)), f"{clean}/{spec.name}")
 
     def set_aside(name: str, records: DataFrame) -> None:
-        if count := write_csv(records, f"{clean}/set_aside/{name}"):
-            log.warning("%d records have a key that %s cannot hold; see %s/set_aside", count, name, clean)
+        report_rejects(records, f"{clean}/set_aside/{name}", f"records have a key that {name} cannot hold")
 
     tables = star_schema(staged, calendar)
     writes = {spec: partial(write_table, spec, df) for spec, df in tables.items()}
@@ -172,7 +171,7 @@ def build_clean_zone(
     sizes = []
 
     def write(name: str, df: DataFrame) -> None:
-        sizes.append((name, write_csv(df, f"{zone}/{name}"), size_in_bytes(spark, f"{zone}/{name}")))
+        sizes.append((name, hand_over(df, f"{zone}/{name}").count(), size_in_bytes(spark, f"{zone}/{name}")))
 
     def write_dimension(spec: TableSpec) -> None:
         write(spec.name, with_ids(spec, members[spec]))

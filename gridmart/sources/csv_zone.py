@@ -1,9 +1,13 @@
 """Header CSV folders, in which the staging and clean zones hand rows on without loss."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from gridmart.runtime import run_together
+
+log = logging.getLogger(__name__)
 
 # RFC 4180 quoting. Spark's defaults would trim spaces, mangle backslashes and carriage returns, and
 # cut timestamps to milliseconds.
@@ -21,12 +25,9 @@ _ROWS_PER_FILE = 1_000_000
 _UNUSED_NULL_MARK = chr(0xFFFE) + chr(0xFFFF)
 
 
-def write_csv(df: DataFrame, folder: str, split_by: Sequence[str] = ()) -> int:
-    """Overwrite `folder`, with a subfolder per value of `split_by`. Returns the number of rows."""
-    written = Observation()
-    writer = df.observe(written, F.count("*").alias("rows")).write.mode("overwrite").partitionBy(*split_by)
-    writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
-    return written.get["rows"]
+def write_csv(df: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
+    """Overwrite `folder`, with a subfolder per value of `split_by`."""
+    df.write.mode("overwrite").partitionBy(*split_by).options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, ddl: str, empty_as_null: bool = False) -> DataFrame:
@@ -43,6 +44,23 @@ def hand_over(df: DataFrame, folder: str, split_by: Sequence[str] = ()) -> DataF
     return read_csv(df.sparkSession, folder, ddl).select(*df.columns)
 
 
+def report_rejects(rejects: DataFrame, folder: str, what: str) -> None:
+    """Write what a step left out, and warn of it if there is anything."""
+    if count := hand_over(rejects, folder).count():
+        log.warning("%d %s; see %s", count, what, folder)
+
+
+def stage(
+    rows: DataFrame, folder: str, rejects: DataFrame, rejects_folder: str, what: str, split_by: Sequence[str] = ()
+) -> DataFrame:
+    """`hand_over` the rows of an extract while its rejects are reported."""
+    steps = {
+        "rows": lambda: hand_over(rows, folder, split_by),
+        "rejects": lambda: report_rejects(rejects, rejects_folder, what),
+    }
+    return run_together(rows.sparkSession, steps)["rows"]
+
+
 def read_foreign_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """Header CSV files that another tool wrote. Files whose headers differ fail, rather than mix up columns."""
     options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "inferSchema": infer_types}

@@ -128,12 +128,12 @@ def audit_requests(pages: DataFrame) -> DataFrame:
         .when(F.col("records") == 0, "empty_page")
         .when(F.col("records_before") + F.col("records") >= F.col("announced"), "complete")
     )
-    counts = (outcome == "complete").cast("int")
+    is_read = (outcome == "complete").cast("int")
     stop_here = F.struct(
         outcome.alias("outcome"),
         expected_offset.alias("stop_offset"),
-        (F.col("pages_before") + counts).alias("pages_read"),
-        (F.col("records_before") + counts * F.col("records")).alias("records_read"),
+        (F.col("pages_before") + is_read).alias("pages_read"),
+        (F.col("records_before") + is_read * F.col("records")).alias("records_read"),
     )
     stop_after_last = F.struct(
         F.lit("missing_page").alias("outcome"),
