@@ -17,6 +17,8 @@ from gridmart.sources.tables import read_table
 # The order in which staged file lines count as having landed.
 LINE_ORDER = ("file_id", "line_no")
 
+_BYTES_PER_PIECE = 250_000
+
 
 class MissingIndicator(FileNotFoundError):
     """A delivery lacks the file of an indicator."""
@@ -29,11 +31,16 @@ def require_all_indicators(files: DataFrame) -> None:
         raise MissingIndicator(f"no file for {', '.join(absent)}")
 
 
+def _pieces() -> Column:
+    return ((F.octet_length("content") / _BYTES_PER_PIECE).cast("int") + 1).alias("pieces")
+
+
 def _data_lines(files: DataFrame) -> DataFrame:
     """The lines after each file's header, with their `label` and all their `cells`."""
-    lines = files.select("file_id", "indicator", F.posexplode(csv_lines("content")).alias("line_no", "line"))
+    sized = files.select("*", _pieces())
+    lines = sized.select("file_id", "indicator", "pieces", F.posexplode(csv_lines("content")).alias("line_no", "line"))
     return lines.where(F.col("line_no") > 0).select(
-        *LINE_ORDER, "indicator", first_csv_field("line").alias("label"), csv_fields("line").alias("cells")
+        *LINE_ORDER, "indicator", "pieces", first_csv_field("line").alias("label"), csv_fields("line").alias("cells")
     )
 
 
@@ -42,7 +49,7 @@ def _period() -> Column:
 
 
 def _rejected_lines(files: DataFrame) -> DataFrame:
-    return _data_lines(files).where(_period().isNull()).drop("cells")
+    return _data_lines(files).where(_period().isNull()).select(*LINE_ORDER, "indicator", "label")
 
 
 def stage_files(files: DataFrame, economies: DataFrame, staging: str, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -53,9 +60,9 @@ def stage_files(files: DataFrame, economies: DataFrame, staging: str, calendar:
     """
     require_all_indicators(files)
     names = F.transform(csv_fields("header"), lambda name: F.trim(name))
-    headers = files.withColumn("header", first_csv_line("content")).select("file_id", names.alias("cells"))
+    headers = files.withColumn("header", first_csv_line("content")).select("file_id", _pieces(), names.alias("cells"))
     lines = keep_parsed(_data_lines(files), "period", _period()).where(calendar.contains())
-    rows = melt_rows(lines, listed_columns(headers, economies)).select(
+    rows = melt_rows(lines, "line_no", listed_columns(headers, economies)).select(
         *LINE_ORDER, "indicator", "period", "country_code", "country_name", as_number("cell").alias("value")
     )
     return stage(

@@ -13,7 +13,7 @@ from gridmart.operators.dedup import keep_first
 from gridmart.runtime import materialize, output_folder, shuffle_partitions
 from gridmart.schema import ECONOMIES, WORKBOOK_FILES
 from gridmart.sources.csv_zone import stage
-from gridmart.sources.grids import listed_columns, melt_rows, row_label
+from gridmart.sources.grids import listed_columns, melt_rows, row_label, with_header
 from gridmart.sources.tables import read_table
 from gridmart.sources.workbooks import FILE_ROW, sheet_rows
 
@@ -50,7 +50,7 @@ def _country_columns(rows: DataFrame, economies: DataFrame) -> DataFrame:
 def _period_rows(rows: DataFrame, calendar: Calendar) -> DataFrame:
     """The rows under the header whose label mentions a calendar year and that hold anything else."""
     kept = rows.where((F.col("sheet_row") > 1) & calendar.mentioned_in(row_label()) & (F.size("cells") > 1))
-    return kept.select("file_id", "indicator", "sheet_row", row_label().alias("period_raw"), "cells")
+    return kept.select("file_id", "indicator", "pieces", "sheet_row", row_label().alias("period_raw"), "cells")
 
 
 def extract_period_row_workbooks(
@@ -58,7 +58,8 @@ def extract_period_row_workbooks(
 ) -> DataFrame:
     """Stage workbooks with a row per period and a column per country: one row per non-blank listed cell."""
     rows = _read_layout(spark, data_dir, PERIOD_ROWS)
-    cells = melt_rows(_period_rows(rows, calendar), _country_columns(rows, read_table(spark, data_dir, ECONOMIES)))
+    columns = _country_columns(rows, read_table(spark, data_dir, ECONOMIES))
+    cells = melt_rows(_period_rows(rows, calendar), "sheet_row", columns)
     figures = cells.where(F.isnotnull("cell")).select(
         "file_id",
         "indicator",
@@ -77,13 +78,12 @@ def extract_country_row_workbooks(
     rows = _read_layout(spark, data_dir, COUNTRY_ROWS)
     is_labelled = F.coalesce(row_label(), F.get("cells", 1)).isNotNull()
     candidates = rows.where(is_labelled & (F.size(F.array_compact("cells")) > _PREAMBLE_CELLS)).select(
-        "file_id", F.col("sheet_row").alias("header_row"), F.col("cells").alias("labels")
+        "file_id", "pieces", F.col("sheet_row").alias("header_row"), F.col("cells").alias("labels")
     )
     names = read_table(spark, data_dir, ECONOMIES).select(F.col("country_name").alias("country"))
+    listed = rows.withColumn("country", row_label()).join(names, "country", "left_semi")
     figures = (
-        rows.withColumn("country", row_label())
-        .join(names, "country", "left_semi")
-        .join(keep_first(candidates, ["file_id"], ["header_row"]), "file_id")
+        with_header(listed, "sheet_row", keep_first(candidates, ["file_id"], ["header_row"]))
         .where(F.col("sheet_row") > F.col("header_row"))
         .select("*", F.posexplode("labels").alias("position", "period_raw"))
         .where((F.col("position") > 0) & calendar.mentioned_in("period_raw"))
@@ -126,7 +126,7 @@ def convert_workbooks_to_csv(
     headers = files.where(readable).select(
         "file_id", F.lit(1).alias("sheet_row"), _wide_line(F.lit("period_raw"), lambda kept: kept["country_name"])
     )
-    lines = body.join(files, "file_id").select(
+    lines = body.join(files.hint("merge"), "file_id").select(
         "file_id", "sheet_row", _wide_line(F.col("period_raw"), lambda kept: F.get("cells", kept["position"]))
     )
     # Opening a file costs more than its few lines suggest, so the writers are not merged by size.

@@ -2,7 +2,8 @@
 
 CSV files and workbooks both arrive here as rows of `file_id` and `cells`, an array of texts whose
 first element is the row's label. Only header cells are joined to the list of economies; data rows
-travel as whole arrays and become single cells last.
+travel as whole arrays and become single cells last. Every row also says into how many `pieces` its
+file's size asks to be cut, so that one giant file is melted by many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,20 +20,28 @@ def listed_columns(headers: DataFrame, economies: DataFrame) -> DataFrame:
 
     Of a repeated name the leftmost counts. The array is never longer than the file's header.
     """
-    names = headers.select("file_id", F.posexplode_outer("cells").alias("position", "country_name"))
+    names = headers.select("file_id", "pieces", F.posexplode_outer("cells").alias("position", "country_name"))
     return (
         names.where(F.col("position") > 0)
         .join(economies.select("country_code", "country_name"), "country_name")
         .repartition("file_id")
-        .groupBy("file_id", "country_code", "country_name")
+        .groupBy("file_id", "pieces", "country_code", "country_name")
         .agg(F.min("position").alias("position"))
-        .groupBy("file_id")
+        .groupBy("file_id", "pieces")
         .agg(F.sort_array(F.collect_list(F.struct("position", "country_code", "country_name"))).alias("columns"))
     )
 
 
-def melt_rows(rows: DataFrame, columns: DataFrame) -> DataFrame:
+def with_header(rows: DataFrame, row_number: str, headers: DataFrame) -> DataFrame:
+    """Deal each file's rows out among its pieces, and join every piece to the file's one row of `headers`."""
+    place = ["file_id", "piece"]
+    dealt = rows.withColumn("piece", F.col(row_number) % F.col("pieces")).drop("pieces").repartition(*place)
+    copies = headers.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces")
+    # Sizes are estimated from compressed files, by which Spark might choose to broadcast the rows.
+    return dealt.join(copies.hint("merge"), place).drop("piece")
+
+
+def melt_rows(rows: DataFrame, row_number: str, columns: DataFrame) -> DataFrame:
     """One row per data row and listed column, with the economy and the `cell`, null if the row is short."""
-    kept = [name for name in rows.columns if name != "cells"]
-    cells = rows.join(columns, "file_id").select(*rows.columns, F.inline("columns"))
-    return cells.select(*kept, "country_code", "country_name", F.get("cells", F.col("position")).alias("cell"))
+    melted = with_header(rows, row_number, columns).select("*", F.inline("columns"))
+    return melted.withColumn("cell", F.get("cells", F.col("position"))).drop("cells", "columns", "position")

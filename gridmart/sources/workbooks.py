@@ -10,11 +10,13 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,8 +24,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The row that stands for a file as a whole. Every file has it, readable or not.
 FILE_ROW = 0
 
-_SHEET_ROWS = "file_id bigint, indicator string, sheet string, problem string, sheet_row int, cells array<string>"
-_ARROW_TYPES = (pa.int64(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.list_(pa.string()))
+_SHEET_ROWS = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "indicator": pa.string(),
+        "sheet": pa.string(),
+        "problem": pa.string(),
+        "pieces": pa.int32(),
+        "sheet_row": pa.int32(),
+        "cells": pa.list_(pa.string()),
+    }
+)
+_CELLS_PER_PIECE = 25_000
 _ROWS_PER_BATCH = 10_000
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
 
@@ -102,35 +114,35 @@ def read_sheet(content: bytes, preferred: str | None) -> tuple[str, dict[int, li
     return name, rows
 
 
-def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    names = [field.split()[0] for field in _SHEET_ROWS.split(", ")]
-    return pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*rows), _ARROW_TYPES)], names=names)
+def _file_rows(content: bytes | None, preferred: str | None) -> Iterator[dict]:
+    try:
+        sheet, rows = read_sheet(content or b"", preferred)
+    except _DAMAGE as error:
+        yield {"sheet_row": FILE_ROW, "problem": f"{type(error).__name__}: {error}"}
+        return
+    yield {"sheet_row": FILE_ROW, "sheet": sheet}
+    pieces = sum(map(len, rows.values())) // _CELLS_PER_PIECE + 1
+    for number, cells in rows.items():
+        yield {"sheet_row": number, "cells": cells, "pieces": pieces}
 
 
 def sheet_rows(files: DataFrame, preferred_sheet: str | None = None) -> DataFrame:
-    """The non-blank rows of one sheet per workbook, as `sheet_row` and `cells`, with blank cells null.
+    """The non-blank rows of one sheet per workbook, as grid rows with their `sheet_row`; blank cells are null.
 
     Each file also has a row numbered `FILE_ROW` that names its `sheet`, or the `problem` that makes
     it unreadable; such a file has no other rows and does not stop the job.
     """
 
     def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for file_id, indicator, content in zip(*batch.columns):
-                file = (file_id.as_py(), indicator.as_py())
-                try:
-                    sheet, rows = read_sheet(content.as_py() or b"", preferred_sheet)
-                except _DAMAGE as error:
-                    pending.append((*file, None, f"{type(error).__name__}: {error}", FILE_ROW, []))
-                else:
-                    pending.append((*file, sheet, None, FILE_ROW, []))
-                    pending.extend((*file, None, None, number, cells) for number, cells in rows.items())
-                if len(pending) >= _ROWS_PER_BATCH:
-                    yield _as_batch(pending)
-                    pending = []
-        if pending:
-            yield _as_batch(pending)
+        rows = (
+            {"file_id": file_id.as_py(), "indicator": indicator.as_py(), **row}
+            for batch in batches
+            for file_id, indicator, content in zip(*batch.columns)
+            for row in _file_rows(content.as_py(), preferred_sheet)
+        )
+        while pending := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(pending, _SHEET_ROWS)
 
     # Unzipping costs far more than moving the compressed bytes, so the files are evened out first.
-    return files.select("file_id", "indicator", "content").hint("rebalance", "file_id").mapInArrow(unzip, _SHEET_ROWS)
+    evened = files.select("file_id", "indicator", "content").hint("rebalance", "file_id")
+    return evened.mapInArrow(unzip, from_arrow_schema(_SHEET_ROWS))

@@ -128,3 +128,12 @@ def test_a_list_of_economies_is_checked_and_lands_only_once(spark, tmp_path):
     listing.write_text("country_name,country_code\nAria,AA\n")
     land_lists(spark, data_dir, str(listing))
     assert_rows(land_lists(spark, data_dir), [("AA", "Aria", None, None)])
+
+
+def test_a_giant_file_is_melted_by_several_tasks(spark, tmp_path, many_partitions):
+    content = "period_raw,Homeland\n" + "".join(f"2022M01,{line}\n" for line in range(1, 100_001))
+    files = awkward.indicator_files({"cpi": content})
+    data_dir = write_inputs(tmp_path / "in", indicator_files=files, economies=awkward.economies())
+    staged = stage_indicator_files(spark, data_dir, str(tmp_path))
+    assert staged.count() == staged.where("value = line_no").distinct().count() == 100_000
+    assert len(staged.inputFiles()) > 2

@@ -150,3 +150,18 @@ def test_conversion_writes_one_csv_per_readable_workbook_even_when_rerun(spark,
 def test_sample_workbooks_give_rows_and_no_workbooks_give_none(spark, sample_dir, empty_dir, job):
     assert job(spark, sample_dir).count() > 0
     assert job(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("job", "layout", "across", "down"),
+    [
+        (extract_period_row_workbooks, "period_rows", sorted(LISTED), 2022),
+        (extract_country_row_workbooks, "country_rows", [2022] * len(LISTED), "Homeland"),
+    ],
+)
+def test_a_giant_sheet_is_melted_by_several_tasks(spark, tmp_path, many_partitions, job, layout, across, down):
+    grid = [["label", *across], *([down, *[number] * len(across)] for number in range(2, 12_002))]
+    file = {"file_id": 1, "indicator": "gdp", "layout": layout, "content": awkward.workbook({"a": grid}, inline=True)}
+    staged = job(spark, write_inputs(tmp_path, workbook_files=[file], economies=awkward.economies()))
+    assert staged.count() == staged.where("value = sheet_row").distinct().count() == 12_000 * len(across)
+    assert len(staged.inputFiles()) > 1
