@@ -8,11 +8,11 @@ from gridmart.functions.periods import MONTHLY_LABEL, YEAR_LABEL, Calendar, labe
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR, INDICATORS
 from gridmart.operators.columns import keep_parsed
-from gridmart.runtime import output_folder
 from gridmart.schema import ECONOMIES, INDICATOR_FILES
 from gridmart.sources.csv_zone import stage
 from gridmart.sources.grids import listed_columns, melt_rows
 from gridmart.sources.tables import read_table
+from gridmart.sources.zones import claim_zone
 
 # The order in which staged file lines count as having landed.
 LINE_ORDER = ("file_id", "line_no")
@@ -58,7 +58,6 @@ def stage_files(files: DataFrame, economies: DataFrame, staging: str, calendar:
     Each indicator gets its own subfolder. Lines whose label is neither a month nor a year are
     reported in `<staging>/rejected_indicator_lines`.
     """
-    require_all_indicators(files)
     names = F.transform(csv_fields("header"), lambda name: F.trim(name))
     headers = files.withColumn("header", first_csv_line("content")).select("file_id", _pieces(), names.alias("cells"))
     lines = keep_parsed(_data_lines(files), "period", _period()).where(calendar.contains())
@@ -80,7 +79,8 @@ def stage_indicator_files(
 ) -> DataFrame:
     """Turn the landed wide CSV files into long rows of period, economy and value. Empty cells stay, as null."""
     files, economies = read_table(spark, data_dir, INDICATOR_FILES), read_table(spark, data_dir, ECONOMIES)
-    return stage_files(files, economies, f"{output_folder(spark, out_dir)}/staging", calendar)
+    require_all_indicators(files)
+    return stage_files(files, economies, claim_zone(spark, out_dir, "staging"), calendar)
 
 
 def rejected_indicator_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from gridmart.functions.periods import Calendar
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR
-from gridmart.runtime import materialize, output_folder
+from gridmart.runtime import materialize
 from gridmart.schema import API_PAGES, ECONOMIES
 from gridmart.sources.csv_zone import stage
 from gridmart.sources.pages import GENERATION, RETAIL, WHOLE_OUTCOMES, Route, audit_requests, read_whole_requests
 from gridmart.sources.service import Service, fetch_pages
 from gridmart.sources.tables import read_table
+from gridmart.sources.zones import claim_zone
 
 # The order in which staged page records count as having landed.
 PAGE_ORDER = ("request_id", "position")
@@ -53,13 +54,13 @@ def audit_paged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_retail_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the retail records of all whole requests; returns their keys and their figures as numbers."""
-    staged = stage_pages(read_table(spark, data_dir, API_PAGES), RETAIL, f"{output_folder(spark, out_dir)}/staging")
+    staged = stage_pages(read_table(spark, data_dir, API_PAGES), RETAIL, claim_zone(spark, out_dir, "staging"))
     figures = (as_number(name).alias(name) for name in ("sales", "price", "revenue"))
     return staged.select(*PAGE_ORDER, "period", "stateid", "sectorid", "sector_name", *figures)
 
 
 def extract_generation_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the generation records of all whole requests; returns their keys and their figure as a number."""
-    staged = stage_pages(read_table(spark, data_dir, API_PAGES), GENERATION, f"{output_folder(spark, out_dir)}/staging")
+    staged = stage_pages(read_table(spark, data_dir, API_PAGES), GENERATION, claim_zone(spark, out_dir, "staging"))
     figure = as_number("generation").alias("generation")
     return staged.select(*PAGE_ORDER, "period", "location", "sectorid", "fueltypeid", figure, "generation_units")

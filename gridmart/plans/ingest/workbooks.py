@@ -10,12 +10,13 @@ from gridmart.functions.periods import Calendar
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR
 from gridmart.operators.dedup import keep_first
-from gridmart.runtime import materialize, output_folder, shuffle_partitions
+from gridmart.runtime import materialize, shuffle_partitions
 from gridmart.schema import ECONOMIES, WORKBOOK_FILES
 from gridmart.sources.csv_zone import stage
 from gridmart.sources.grids import listed_columns, melt_rows, row_label, with_header
 from gridmart.sources.tables import read_table
 from gridmart.sources.workbooks import FILE_ROW, sheet_rows
+from gridmart.sources.zones import claim_zone, overwriting
 
 PERIOD_ROWS, COUNTRY_ROWS = "period_rows", "country_rows"
 # The sheet to read in each layout; the first one stands in where it is absent or not named.
@@ -32,7 +33,7 @@ def _read_layout(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
 
 def _stage(figures: DataFrame, rows: DataFrame, layout: str, out_dir: str | None) -> DataFrame:
     """Write the figures in a folder per indicator, and the unreadable files beside them."""
-    staging = f"{output_folder(rows.sparkSession, out_dir)}/staging"
+    staging = claim_zone(rows.sparkSession, out_dir, "staging")
     return stage(
         figures,
         f"{staging}/{layout}_workbooks",
@@ -110,8 +111,8 @@ def convert_workbooks_to_csv(
 ) -> DataFrame:
     """Write each readable period-row workbook as one wide CSV of its listed countries, and report per file.
 
-    The CSV text of a workbook is the one file under `<out_dir>/converted/file_id=<id>`. Files differ
-    in their columns, so Spark builds their lines as text and writes all of them in one job.
+    The CSV text of a workbook is the one file under `<out_dir>/converted/workbooks/file_id=<id>`. Files
+    differ in their columns, so Spark builds their lines as text and writes all of them in one job.
     """
     rows = _read_layout(spark, data_dir, PERIOD_ROWS)
     economies = read_table(spark, data_dir, ECONOMIES)
@@ -132,8 +133,8 @@ def convert_workbooks_to_csv(
     # Opening a file costs more than its few lines suggest, so the writers are not merged by size.
     writers = shuffle_partitions(spark)
     in_order = headers.unionByName(lines).repartition(writers, "file_id").sortWithinPartitions("file_id", "sheet_row")
-    writer = in_order.drop("sheet_row").write.mode("overwrite").partitionBy("file_id")
-    writer.text(f"{output_folder(spark, out_dir)}/converted")
+    converted = claim_zone(spark, out_dir, "converted")
+    overwriting(in_order.drop("sheet_row")).partitionBy("file_id").text(f"{converted}/workbooks")
 
     extents = body.groupBy("file_id").agg(
         F.count("*").alias("rows"),

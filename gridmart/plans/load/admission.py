@@ -10,10 +10,11 @@ from gridmart.model import CODE_LENGTH, PERIOD_LENGTH
 from gridmart.operators.constraints import TableSpec, count_violations
 from gridmart.operators.reshape import stack_frames
 from gridmart.plans.transform.electricity import raw_batches
-from gridmart.runtime import materialize, output_folder
+from gridmart.runtime import materialize
 from gridmart.schema import GENERATION_RECORDS, RETAIL_RECORDS
 from gridmart.sources.csv_zone import write_csv
 from gridmart.sources.tables import read_table
+from gridmart.sources.zones import claim_zone
 
 log = logging.getLogger(__name__)
 
@@ -48,4 +49,4 @@ def check_load_constraints(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     raw = raw_batches(read_table(spark, data_dir, RETAIL_RECORDS), read_table(spark, data_dir, GENERATION_RECORDS))
     batches = {fact.name: batch for fact, batch in raw.items()}
-    return admit(batches, f"{output_folder(spark, out_dir)}/admitted")
+    return admit(batches, claim_zone(spark, out_dir, "admitted"))

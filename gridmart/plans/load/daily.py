@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.periods import Calendar
 from gridmart.model import CALENDAR
 from gridmart.operators.reshape import stack_frames
-from gridmart.plans.ingest.indicator_files import LINE_ORDER, stage_files
+from gridmart.plans.ingest.indicator_files import LINE_ORDER, require_all_indicators, stage_files
 from gridmart.plans.ingest.pages import PAGE_ORDER, stage_pages
 from gridmart.plans.load.loader import Load, adopt_stored_tables, load_tables, warehouse_in
 from gridmart.plans.load.views import refresh_views
@@ -15,6 +15,7 @@ from gridmart.runtime import output_folder, run_together
 from gridmart.schema import API_PAGES, ECONOMIES, FACT_GENERATION, FACT_MACRO, FACT_RETAIL, FUEL_CODES, INDICATOR_FILES
 from gridmart.sources.pages import GENERATION, RETAIL
 from gridmart.sources.tables import read_table
+from gridmart.sources.zones import claim_zone
 
 # The measure whose sum serves as each fact's control total.
 _CONTROL_MEASURES = {
@@ -52,11 +53,12 @@ def daily_warehouse_run(
     the stored tables. The zones are overwritten and the load is all or nothing, so after a stop at
     any step it is enough to run the job again. Returns control totals per fact and month.
     """
-    out_dir = output_folder(spark, out_dir)
-    staging, warehouse = f"{out_dir}/staging", warehouse_in(spark, out_dir)
     pages, files = read_table(spark, data_dir, API_PAGES), read_table(spark, data_dir, INDICATOR_FILES)
     economies, fuel_codes = read_table(spark, data_dir, ECONOMIES), read_table(spark, data_dir, FUEL_CODES)
+    require_all_indicators(files)
 
+    out_dir = output_folder(spark, out_dir)
+    staging, warehouse = claim_zone(spark, out_dir, "staging"), warehouse_in(spark, out_dir)
     extracts = run_together(
         spark,
         {
@@ -75,6 +77,6 @@ def daily_warehouse_run(
         record_order=PAGE_ORDER,
         figure_order=LINE_ORDER,
     )
-    load = load_tables(warehouse, write_star_schema(staged, f"{out_dir}/clean", calendar))
+    load = load_tables(warehouse, write_star_schema(staged, claim_zone(spark, out_dir, "clean"), calendar))
     refresh_views(warehouse, load.after.read, calendar=calendar)
     return _control_totals(load)

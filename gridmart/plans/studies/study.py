@@ -14,8 +14,8 @@ from gridmart.plans.studies.production import (
     price_production_high_income,
 )
 from gridmart.plans.studies.shocks import anomaly_window_test
-from gridmart.runtime import output_folder
 from gridmart.sources.results import deliver
+from gridmart.sources.zones import claim_zone
 
 # The analyses that end in a verdict, and the hypothesis that each one tests.
 ANALYSES = {
@@ -35,7 +35,7 @@ def hypothesis_study(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Every analysis, with the summary statistics, the price regression and the correlation matrix, is
     written as a table under `<out_dir>/study`.
     """
-    results = deliver(spark, data_dir, [*ANALYSES, *BACKGROUND], f"{output_folder(spark, out_dir)}/study")
+    results = deliver(spark, data_dir, [*ANALYSES, *BACKGROUND], claim_zone(spark, out_dir, "study"))
     verdicts = stack_frames(
         results[job].select(
             F.lit(hypothesis).alias("hypothesis"), F.lit(job.__name__).alias("analysis"), "verdict", "country_code"

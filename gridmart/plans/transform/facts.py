@@ -104,7 +104,8 @@ def macro_by_economy(months: DataFrame, economies: DataFrame) -> DataFrame:
     """
     by_period = F.map_from_entries(F.collect_list(F.struct("period", F.struct(*MACRO_MEASURES))))
     folded = months.groupBy("country_name").agg(by_period.alias("macro"))
-    return economies.join(folded, "country_name", "left").select("country_code", "macro")
+    # Spark overrates the size of a join's result, and would rather broadcast a mid-sized fact than this.
+    return economies.join(folded, "country_name", "left").select("country_code", "macro").hint("merge")
 
 
 def with_macro_figures(joined: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.functions.periods import Calendar, as_month
+from gridmart.functions.periods import Calendar, as_month, label_month
 from gridmart.functions.text import fits
-from gridmart.model import CALENDAR, CODE_LENGTH, MEASURES, SECTORS
+from gridmart.model import CALENDAR, CODE_LENGTH, INDICATORS, MEASURES, SECTORS
 from gridmart.operators.constraints import TableSpec
 from gridmart.operators.joins import hot_keys, salted_join
 from gridmart.operators.ordering import number_rows
@@ -28,7 +28,7 @@ from gridmart.plans.transform.facts import (
     with_macro_figures,
 )
 from gridmart.plans.transform.indicators import combine_indicators, dated_figures
-from gridmart.runtime import literal_rows, materialize, output_folder, run_together
+from gridmart.runtime import literal_rows, materialize, run_together
 from gridmart.schema import (
     DIM_TIME,
     ECONOMIES,
@@ -43,13 +43,18 @@ from gridmart.schema import (
 from gridmart.sources.csv_zone import hand_over, read_csv, report_rejects, write_csv
 from gridmart.sources.storage import size_in_bytes
 from gridmart.sources.tables import read_table
+from gridmart.sources.zones import claim_zone
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True, eq=False)
 class Staged:
-    """What the star schema is built from. The two orders say which of a key's records landed first."""
+    """What the star schema is built from.
+
+    The two orders say which of a key's records landed first. `raw_figures` are the indicator records
+    behind `figures`, unless staging has already sorted out those that no fact can hold.
+    """
 
     retail: DataFrame
     generation: DataFrame
@@ -58,16 +63,19 @@ class Staged:
     fuel_codes: DataFrame
     record_order: Sequence[str] = RECORD_ORDER
     figure_order: Sequence[str] = RECORD_ORDER
+    raw_figures: DataFrame | None = None
 
     @classmethod
     def from_records(cls, spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> "Staged":
         """The staged record tables and the lists of an input folder."""
+        indicators = read_table(spark, data_dir, INDICATOR_RECORDS)
         return cls(
             retail=read_table(spark, data_dir, RETAIL_RECORDS),
             generation=read_table(spark, data_dir, GENERATION_RECORDS),
-            figures=dated_figures(read_table(spark, data_dir, INDICATOR_RECORDS), calendar),
+            figures=dated_figures(indicators, calendar),
             economies=read_table(spark, data_dir, ECONOMIES),
             fuel_codes=read_table(spark, data_dir, FUEL_CODES),
+            raw_figures=indicators,
         )
 
 
@@ -86,17 +94,22 @@ def star_schema(staged: Staged, calendar: Calendar = CALENDAR) -> dict[TableSpec
     }
 
 
+def _unfit(records: DataFrame, month: Column, has_member: Column) -> DataFrame:
+    reason = F.when(month.isNull(), "bad_period").when(F.isnull("area"), "no_area").when(~has_member, "bad_member")
+    return records.withColumn("reason", reason).where(F.isnotnull("reason"))
+
+
 def _unfit_records(staged: Staged) -> dict[str, DataFrame]:
-    """Per source, the records whose key no fact can hold, with that key and the first `reason` found."""
-    reason = (
-        F.when(as_month("period").isNull(), "bad_period")
-        .when(F.isnull("area"), "no_area")
-        .when(~fits("member", CODE_LENGTH), "bad_member")
-    )
-    return {
-        fact.name: records.withColumn("reason", reason).where(F.isnotnull("reason"))
+    """Per fact, the records whose key it cannot hold, with that key and the first `reason` found."""
+    unfit = {
+        fact.name: _unfit(records, as_month("period"), fits("member", CODE_LENGTH))
         for fact, records in raw_batches(staged.retail, staged.generation).items()
     }
+    if staged.raw_figures is not None:
+        key = {"period_raw": "period", "country": "area", "indicator": "member"}
+        records = staged.raw_figures.withColumnsRenamed(key)
+        unfit[FACT_MACRO.name] = _unfit(records, label_month("period"), F.col("member").isin(*INDICATORS))
+    return unfit
 
 
 def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +143,7 @@ def transform_star_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Write the star schema to `<out_dir>/clean`; returns the rows and empty cells of every written column."""
-    clean = f"{output_folder(spark, out_dir)}/clean"
+    clean = claim_zone(spark, out_dir, "clean")
     written = write_star_schema(Staged.from_records(spark, data_dir, calendar), clean, calendar)
 
     def profile(spec: TableSpec) -> DataFrame:
@@ -164,7 +177,7 @@ def build_clean_zone(
     Unlike the scheduled fact it keeps every differing revision and rows without a valid period.
     The folder `manifest` lists the rows and bytes of each table.
     """
-    zone = f"{output_folder(spark, out_dir)}/analysis"
+    zone = claim_zone(spark, out_dir, "analysis")
     economies = read_table(spark, data_dir, ECONOMIES)
     members = dimension_members(economies, read_table(spark, data_dir, FUEL_CODES), calendar)
     members[DIM_TIME] = labelled_months(spark, calendar)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.runtime import run_together
+from gridmart.sources.zones import overwriting
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ _UNUSED_NULL_MARK = chr(0xFFFE) + chr(0xFFFF)
 
 def write_csv(df: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
     """Overwrite `folder`, with a subfolder per value of `split_by`."""
-    df.write.mode("overwrite").partitionBy(*split_by).options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
+    overwriting(df).partitionBy(*split_by).options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, ddl: str, empty_as_null: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.runtime import run_together
+from gridmart.sources.zones import overwriting
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -15,7 +16,7 @@ def deliver(spark: SparkSession, data_dir: str, jobs: Iterable[Job], folder: str
 
     def run(job: Job) -> DataFrame:
         path, result = f"{folder}/{job.__name__}", job(spark, data_dir)
-        result.write.mode("overwrite").parquet(path)
+        overwriting(result).parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
     return run_together(spark, {job: partial(run, job) for job in jobs})

@@ -137,3 +137,12 @@ def test_a_giant_file_is_melted_by_several_tasks(spark, tmp_path, many_partition
     staged = stage_indicator_files(spark, data_dir, str(tmp_path))
     assert staged.count() == staged.where("value = line_no").distinct().count() == 100_000
     assert len(staged.inputFiles()) > 2
+
+
+def test_a_folder_with_someone_elses_files_is_never_overwritten(spark, awkward_dir, tmp_path):
+    notes = tmp_path / "staging/retail/notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError, match="no job wrote"):
+        extract_retail_pages(spark, awkward_dir, str(tmp_path))
+    assert notes.read_text() == "keep"

@@ -118,7 +118,7 @@ def test_only_a_loadable_batch_is_admitted(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "in", retail_records=[record], generation_records=[record] * 2)
     verdicts = check_load_constraints(spark, data_dir, str(tmp_path)).select("table_name", "loadable").distinct()
     assert_rows(verdicts, [("fact_retail", True), ("fact_generation", False)])
-    assert [path.name for path in (tmp_path / "admitted").iterdir()] == ["fact_retail"]
+    assert [path.name for path in (tmp_path / "admitted").glob("[!._]*")] == ["fact_retail"]
 
 
 EVERY_TABLE = (*DIMENSIONS, *FACTS, GENERATION_VIEW, RETAIL_VIEW)
@@ -154,7 +154,7 @@ def test_the_daily_run_fills_every_zone(spark, day):
     out_dir = Path(day[1])
     assert {"retail", "generation", "indicators"} <= {path.name for path in (out_dir / "staging").iterdir()}
     tables = {spec.name for spec in DIMENSIONS + FACTS}
-    assert {path.name for path in (out_dir / "clean").iterdir()} == {"set_aside", *tables}
+    assert {path.name for path in (out_dir / "clean").glob("[!._]*")} == {"set_aside", *tables}
     set_aside = read_foreign_csv(spark, str(out_dir / "clean/set_aside/fact_retail"))
     assert_rows(set_aside.select("period", "reason"), [("soon", "bad_period")])
 

@@ -1,6 +1,7 @@
 """The shared folder, parallel actions and the command line."""
 
 import threading
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -81,6 +82,11 @@ def test_every_job_is_listed_and_described(capsys):
     assert all(name in printed for name in JOBS) and "out_dir" in printed
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if name not in readme] == []
+
+
 def test_a_result_is_saved_whole(spark, sample_dir, tmp_path):
     main(
         ["run", "monthly_price_vs_cpi", "--data", sample_dir, "--set", "sector=RES", "--save", str(tmp_path / "result")]
