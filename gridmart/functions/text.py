@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 DECIMAL_NUMBER = r" *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *"
+# Whatever a number can start with sorts before this.
+_AFTER_DIGITS = ":"
 
 # The texts that mean "no value" in a staged cell.
 MISSING_MARKS = ("", "NA", "N/A", "NaN")
@@ -23,15 +25,26 @@ def matches(text: ColumnOrName, *patterns: str) -> Column:
     return column(text).rlike(rf"\A(?:{'|'.join(patterns)})\z")
 
 
+def _finite_double(text: Column) -> Column:
+    # Modulo infinity, a finite value stays as it is and an infinite one becomes NaN: one cast, not two.
+    return F.nanvl(text.try_cast("double") % float("inf"), F.lit(None))
+
+
 def as_number(text: ColumnOrName) -> Column:
     """The finite decimal that `text` spells, spaces aside, else null.
 
-    A bare cast is too generous: it also reads `NaN`, `inf`, `1d` and `0x1p3`.
+    A bare cast is too generous: it also reads `NaN`, `inf`, `1d`, `0x1p3` and padding with tabs. None
+    of those starts with 1 to 9 and ends in a digit, so such text, the usual case, skips the pattern.
     """
     text = column(text)
-    value = text.try_cast("double")
-    # Whatever a number can start with sorts before the colon, which spares words the pattern.
-    return F.when((text < ":") & matches(text, DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
+    is_usual = text.between("1", _AFTER_DIGITS) & F.substring(text, -1, 1).between("0", "9")
+    return F.when(is_usual | matches(text, DECIMAL_NUMBER), _finite_double(text))
+
+
+def is_number(text: ColumnOrName) -> Column:
+    """Whether `as_number` has a value. On columns of words or dates it is faster, as no cast fails."""
+    text = column(text)
+    return (text < _AFTER_DIGITS) & matches(text, DECIMAL_NUMBER) & _finite_double(text).isNotNull()
 
 
 def is_missing(text: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart.functions.exact import exact_sum, percent, rounded_mean
-from gridmart.functions.text import as_number, is_missing
+from gridmart.functions.text import is_missing, is_number
 from gridmart.operators.joins import attach_summary
 from gridmart.operators.ordering import number_rows
 from gridmart.operators.reshape import rows_of
@@ -42,7 +42,7 @@ def sparsity(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFr
     """Per group: its size, its share of missing cells, and how many text columns hold only numbers."""
     rows = F.count("*")
     missing = sum(missing_count(name) for name in columns)
-    numeric = sum(F.bool_and(is_missing(name) | as_number(name).isNotNull()).cast("int") for name in columns)
+    numeric = sum(F.bool_and(is_missing(name) | is_number(name)).cast("int") for name in columns)
     return df.groupBy(*by).agg(
         rows.alias("row_count"),
         F.lit(len(columns)).alias("column_count"),

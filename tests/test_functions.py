@@ -2,8 +2,10 @@
 
 import csv
 import io
+import itertools
 import math
 import random
+import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -15,7 +17,7 @@ from gridmart.functions.delimited import csv_fields, csv_line, csv_lines, first_
 from gridmart.functions.exact import exact_sum, exactly, rounded_mean, rounded_ratio, rounded_sum
 from gridmart.functions.periods import Calendar
 from gridmart.functions.significance import correlation_p_value, direction, significance_mark, t_critical, t_p_value
-from gridmart.functions.text import as_number, is_missing, translate_code
+from gridmart.functions.text import as_number, is_missing, is_number, translate_code
 
 
 @pytest.fixture
@@ -34,6 +36,15 @@ def test_only_finite_decimals_are_numbers(evaluate):
     assert evaluate(as_number("x"), [*numbers, *others]) == numbers | others
 
 
+def test_every_short_text_is_read_as_python_reads_a_decimal(evaluate):
+    texts = ["".join(letters) for size in range(5) for letters in itertools.product("019.e-+dxp: \t", repeat=size)]
+    texts += ["9e308", "1" * 400, "1e-400", "0x1p3", "1.7976931348623157e308", "4.9e-324"]
+    decimals = (text for text in texts if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *", text))
+    numbers = {text: float(text) for text in decimals if math.isfinite(float(text))}
+    assert evaluate(as_number("x"), texts) == {text: numbers.get(text) for text in texts}
+    assert evaluate(is_number("x"), [*texts, None]) == {text: text in numbers for text in [*texts, None]}
+
+
 def test_missing_marks_are_exact(evaluate):
     expected = dict.fromkeys([None, "", "NA", "N/A", "NaN"], True) | dict.fromkeys([" ", "na", "NM", "NA "], False)
     assert evaluate(is_missing("x"), expected) == expected

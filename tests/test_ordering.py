@@ -103,3 +103,12 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, frame):
         joined = salted_join(rows, lookup, "k", hot_keys(rows, "k"), spread_by="id")
         assert_rows(joined, [(key, at, key) for at, key in enumerate(keys)])
         assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
+
+
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark):
+    numbered = number_rows(spark.range(5000, numPartitions=4), [F.col("id") % 3], "number")
+    before = sorted(numbered.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.where("id >= 0").collect()) == before
+    assert [row.number for row in before] == list(range(1, 5001))
