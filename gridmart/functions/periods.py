@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmart.functions.text import ColumnOrName, column, matches
+from gridmart.functions.text import ColumnOrName, column, matches, text_array
 
 # The forms in which sources label a period.
 MONTHLY_LABEL = r"\d{4}M(?:0?[1-9]|1[0-2])"
@@ -27,11 +27,6 @@ MONTH_NAMES = (
 SEASONS = ("Winter", "Spring", "Summer", "Fall")
 
 
-def text_array(values: Iterable[str]) -> Column:
-    """A constant array of comma-free texts."""
-    return F.split(F.lit(",".join(values)), ",")
-
-
 def as_month(text: ColumnOrName) -> Column:
     """`YYYY-MM` for text that is exactly `YYYY-MM` or `YYYY-M`, else null."""
     padded = F.when(F.octet_length(text) == 7, column(text)).otherwise(F.overlay(text, F.lit("0"), 6, 0))

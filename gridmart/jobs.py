@@ -51,6 +51,7 @@ from gridmart.plans.quality.staged import (
     iqr_outliers_by_country,
     missing_by_column,
     missing_by_country,
+    staged_column_types,
     staged_extents,
     staged_sparsity,
     staging_preview,
@@ -185,6 +186,7 @@ SUBJECTS = {
         data_quality_report,
         staging_preview,
         staged_sparsity,
+        staged_column_types,
         staged_extents,
         missing_by_column,
         missing_by_country,

@@ -1,7 +1,8 @@
 """Choosing one row per key.
 
 These are aggregates, not ranked windows: each task reduces its own rows before the shuffle, so a
-key that was extracted a billion times still sends one row per task.
+key that was extracted a billion times still sends one row per task. With text to carry or several
+order columns Spark sorts to aggregate, which is fastest when the most varied key comes first.
 """
 
 from collections.abc import Callable, Sequence

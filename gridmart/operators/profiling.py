@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart.functions.exact import exact_sum, percent, rounded_mean
-from gridmart.functions.text import is_missing, is_number
+from gridmart.functions.text import is_missing, is_number, matches, text_array
 from gridmart.operators.joins import attach_summary
 from gridmart.operators.ordering import number_rows
 from gridmart.operators.reshape import rows_of
 from gridmart.runtime import materialize
 
 _BUCKETS_PER_PREVIEWED_ROW = 64
+# The types that a text column may turn out to have; each holds all before it.
+_TYPES = ("empty", "integer", "decimal", "text")
+_WHOLE_NUMBER = r" *[+-]?\d+ *"
 
 
 def per_column(
@@ -38,6 +41,18 @@ def missing_cells(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> D
     )
 
 
+def inferred_types(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and text column: `row_count`, and the narrowest `inferred_type` that holds every cell."""
+
+    def widest_cell(name: str) -> Column:
+        number = F.when(matches(name, _WHOLE_NUMBER), _TYPES.index("integer")).otherwise(_TYPES.index("decimal"))
+        cell = F.when(is_missing(name), _TYPES.index("empty")).when(is_number(name), number)
+        return F.max(cell.otherwise(_TYPES.index("text")))
+
+    widest = per_column(df, by, columns, {"inferred_type": widest_cell})
+    return widest.withColumn("inferred_type", F.get(text_array(_TYPES), F.col("inferred_type")))
+
+
 def sparsity(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group: its size, its share of missing cells, and how many text columns hold only numbers."""
     rows = F.count("*")

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.functions.periods import Calendar, text_array
+from gridmart.functions.periods import Calendar
+from gridmart.functions.text import text_array
 
 
 def stack_frames(frames: Iterable[DataFrame]) -> DataFrame:

@@ -5,11 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.functions.periods import as_month, label_month, text_array
-from gridmart.functions.text import as_number
+from gridmart.functions.periods import as_month, label_month
+from gridmart.functions.text import as_number, text_array
 from gridmart.model import INDICATORS
 from gridmart.operators.columns import keep_parsed
-from gridmart.operators.profiling import first_records, mean_imbalance, missing_cells, sparsity, total_imbalance
+from gridmart.operators.profiling import (
+    first_records,
+    inferred_types,
+    mean_imbalance,
+    missing_cells,
+    sparsity,
+    total_imbalance,
+)
 from gridmart.operators.quartiles import FENCE_FACTOR, approximate_outliers, outliers
 from gridmart.operators.reshape import melt, stack_frames
 from gridmart.schema import ECONOMIES, GENERATION_RECORDS, INDICATOR_RECORDS, RETAIL_RECORDS, source_columns
@@ -83,6 +90,12 @@ def staged_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_frames(sparsity(table.rows, ["dataset"], table.columns) for table in _staged_datasets(spark, data_dir))
 
 
+def staged_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer every staged column's type from all its cells. A measure that comes out as text holds marks."""
+    tables = _staged_datasets(spark, data_dir)
+    return stack_frames(inferred_types(table.rows, ["dataset"], table.columns) for table in tables)
+
+
 def staged_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest and largest number of every staged measure, and the months that those numbers span."""
     extents = []

@@ -121,7 +121,7 @@ def retail_fact(
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """The retail fact from staged records and `macro_months`, whose figures repeat on each sector's row."""
-    first = keep_first(keyed_retail(records, *order), FACT_RETAIL.key, order)
+    first = keep_first(keyed_retail(records, *order), FACT_RETAIL.key[::-1], order)
     listed = first.join(macro_by_economy(_along_cpi(months), economies), "country_code")
     return FACT_RETAIL.conform(with_time_keys(with_macro_figures(listed), calendar))
 
@@ -134,7 +134,7 @@ def generation_fact(
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """The generation fact from staged records. A key's figure is one record's, never a sum."""
-    first = only_listed(keep_first(keyed_generation(records, *order), FACT_GENERATION.key, order), economies)
+    first = only_listed(keep_first(keyed_generation(records, *order), FACT_GENERATION.key[::-1], order), economies)
     return FACT_GENERATION.conform(with_time_keys(classify_fuels(first, core_fuels(fuel_codes)), calendar))
 
 

@@ -61,7 +61,7 @@ RETAIL_TOTALS = TableSpec(
 
 def _newest(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Each key's record from the latest extract; within an extract, the one that landed first."""
-    return keep_last(records, spec.key, ["extracted_at", F.bitwise_not("record_id")])
+    return keep_last(records, spec.key[::-1], ["extracted_at", F.bitwise_not("record_id")])
 
 
 def _months_of(df: DataFrame) -> list[str]:

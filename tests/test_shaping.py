@@ -9,7 +9,7 @@ from gridmart.operators.constraints import TableSpec, count_violations
 from gridmart.operators.cube import Cube, Lookup, mean, row_count, total
 from gridmart.operators.dedup import collapse_copies, keep_first, keep_last
 from gridmart.operators.merge import upsert, upsert_with_ids
-from gridmart.operators.profiling import mean_imbalance, total_imbalance
+from gridmart.operators.profiling import inferred_types, mean_imbalance, total_imbalance
 from gridmart.operators.reshape import onto_month_grid, spread, stack_frames
 from gridmart.operators.series import Series, peak_period
 from tests.support import assert_rows
@@ -76,6 +76,12 @@ def test_ties_share_a_rank_and_the_earliest_peak_wins(frame):
     assert rows.agg(peak_period("x")).first()[0] == "b"
 
 
+def test_the_widest_cell_decides_a_columns_type(frame):
+    rows = frame("a string, b string, c string, d string", [("NA", " 01", "1", "1"), (None, "", "2e3", "NM")])
+    types = inferred_types(rows, [], list("abcd")).drop("row_count")
+    assert_rows(types, [("a", "empty"), ("b", "integer"), ("c", "decimal"), ("d", "text")])
+
+
 def test_imbalance_is_infinite_unless_the_smallest_is_positive(frame):
     rows = frame("g string, m string, x double", [("p", "a", 1.0), ("p", "b", 3.0), ("z", "c", 0.0), ("n", "d", None)])
     inf = float("inf")
