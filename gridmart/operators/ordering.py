@@ -39,7 +39,7 @@ class Ranges:
     def __init__(self, df: DataFrame, by: Sequence[str], order: str):
         self.by, self.order = list(by), order
         self._ranged = materialize(df.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
-        self.count = max(self._ranged.rdd.getNumPartitions(), 1)
+        self.count = self._ranged.rdd.getNumPartitions()
         self.rows = self._ranged.drop("_range")
 
     def running_totals(self, amounts: Sequence[str], needed: RangeFilter | None = None) -> DataFrame:
@@ -49,18 +49,24 @@ class Ranges:
         ranges, `needed` may pick some, from the first amount's sum before the range, up to its end
         and in the whole group. The others' rows are left out before they are sorted.
         """
-        rows = join_groups(self._ranged, F.broadcast(self._carried(amounts)), [*self.by, "_range"], "left")
-        if needed:
-            earlier, through, whole = (F.col(f"_{name}_{amounts[0]}") for name in ("earlier", "through", "whole"))
-            rows = rows.where(whole.isNull() | needed(F.zeroifnull(earlier), through, whole))
         frames = _frames(Window.partitionBy("_range", *self.by).orderBy(self.order))
-        totals = []
-        for amount in amounts:
-            before = F.zeroifnull(f"_earlier_{amount}") + F.sum(amount).over(frames["through"]) - F.col(amount)
-            total = F.coalesce(f"_whole_{amount}", F.sum(amount).over(frames["whole"]))
-            totals += [before.alias(f"{amount}_before"), total.alias(f"{amount}_total")]
-        # Hashing could send several large ranges to one task; this gives each its own.
-        return rows.repartitionById(self.count, "_range").select(*self.rows.columns, *totals)
+        before = {amount: F.sum(amount).over(frames["through"]) - F.col(amount) for amount in amounts}
+        total = {amount: F.sum(amount).over(frames["whole"]) for amount in amounts}
+        rows = self._ranged
+        if self.count > 1:
+            rows = join_groups(rows, F.broadcast(self._carried(amounts)), [*self.by, "_range"], "left")
+            before = {amount: F.zeroifnull(f"_earlier_{amount}") + before[amount] for amount in amounts}
+            total = {amount: F.coalesce(f"_whole_{amount}", total[amount]) for amount in amounts}
+            if needed:
+                earlier, through, whole = (F.col(f"_{name}_{amounts[0]}") for name in frames)
+                rows = rows.where(whole.isNull() | needed(F.zeroifnull(earlier), through, whole))
+            # Hashing could send several large ranges to one task; this gives each its own.
+            rows = rows.repartitionById(self.count, "_range")
+        return rows.select(
+            *self.rows.columns,
+            *(before[amount].alias(f"{amount}_before") for amount in amounts),
+            *(total[amount].alias(f"{amount}_total") for amount in amounts),
+        )
 
     def _carried(self, amounts: Sequence[str]) -> DataFrame:
         """The other ranges' sums, for the groups that cross a cut: at most two rows for each range."""

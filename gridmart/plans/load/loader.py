@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.operators.constraints import TableSpec, require_valid
 from gridmart.operators.merge import upsert, upsert_with_ids
+from gridmart.plans.transform.dimensions import with_ids
 from gridmart.runtime import output_folder, run_together
 from gridmart.schema import STORED_AS
 from gridmart.sources.tables import has_table, read_table
@@ -64,8 +65,10 @@ def load_tables(
     def write(spec: TableSpec) -> None:
         if spec.by_period:
             draft.replace_periods(spec, batches[spec])
-        else:
+        elif before.has(spec):
             draft.overwrite(spec, merge_dimension(spec, before.read(spec), batches[spec]))
+        else:
+            draft.overwrite(spec, with_ids(spec, batches[spec]))
 
     run_together(warehouse.spark, {spec: partial(write, spec) for spec in batches})
     if approve:

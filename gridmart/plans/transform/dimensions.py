@@ -60,8 +60,8 @@ def dimension_members(
 
 
 def with_ids(spec: TableSpec, members: DataFrame) -> DataFrame:
-    """Number the members in key order, if the table has a generated id."""
-    return number_rows(members, spec.key, spec.surrogate) if spec.surrogate else members
+    """Number the members afresh, in key order, if the table has a generated id."""
+    return number_rows(members.drop(spec.surrogate), spec.key, spec.surrogate) if spec.surrogate else members
 
 
 def _with_fact_rows(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
