@@ -135,7 +135,8 @@ class Service:
                 break
         if status != HTTP_OK:
             raise ServiceError(f"status {status} at offset {offset} of {query}")
-        return body
+        # A service may echo the request's parameters, and bodies are stored.
+        return body.replace(f'"{self.key}"', '"redacted"')
 
 
 def _call(pages: DataFrame, service: Service) -> DataFrame:

@@ -88,6 +88,11 @@ def test_only_passing_trouble_is_tried_again():
             answering(*statuses).page("path?a=b", 0)
 
 
+def test_an_echoed_key_is_not_stored():
+    echoing = replace(SERVICE, transport=lambda url, timeout: (200, json.dumps({"request": {"api_key": SERVICE.key}})))
+    assert json.loads(echoing.page("path?a=b", 0)) == {"request": {"api_key": "redacted"}}
+
+
 def test_the_key_must_be_configured():
     assert Service.from_environment({URL_VARIABLE: SERVICE.url, KEY_VARIABLE: SERVICE.key}).page_length == 5000
     with pytest.raises(ServiceError, match=KEY_VARIABLE):
