@@ -26,6 +26,8 @@ _BLOCK_TAG = re.compile(rf"</?(?:{_BLOCKS})(?=[\s/>]){_ATTRIBUTES}", re.I)
 _TAG = re.compile(rf"<[a-zA-Z/!?]{_ATTRIBUTES}")
 _TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.I)
 _LINK = re.compile(r"""<a\s(?:[^<>]*?\s)?href\s*=\s*(?:"([^"<]*)"|'([^'<]*)'|([^\s<>]+))""", re.I)
+# Python refuses to read very long numbers; such a reference names no character anyway.
+_LONG_REFERENCE = re.compile(r"&#\d{100,}")
 _PAGE_TYPES = ("text/html", "application/xhtml+xml")
 
 
@@ -112,14 +114,18 @@ def _decoded(content: bytes, content_type: str, is_page: bool) -> str:
             return content.decode(declared[1], "replace").encode(errors="replace").decode()
     except (LookupError, UnicodeError):
         pass
-    return content.decode(errors="replace").removeprefix("﻿")
+    return content.decode(errors="replace").removeprefix("\N{BYTE ORDER MARK}")
+
+
+def _unescaped(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub("&#0", text)) if "&" in text else text
 
 
 def _read_page(source: str) -> tuple[str | None, list[str], str]:
     """The title, the link targets as written, and the visible text with a line per block."""
     visible = _HIDDEN.sub("", source.replace("\0", ""))
     title = _TITLE.search(visible)
-    links = [html.unescape("".join(quoted)) for quoted in _LINK.findall(visible)]
-    blocks = html.unescape(_TAG.sub("", _BLOCK_TAG.sub("\0", visible))).split("\0")
+    links = [_unescaped("".join(quoted)) for quoted in _LINK.findall(visible)]
+    blocks = _unescaped(_TAG.sub("", _BLOCK_TAG.sub("\0", visible))).split("\0")
     lines = (" ".join(block.split()) for block in blocks if block)
-    return title and " ".join(html.unescape(title[1]).split()), links, "\n".join(filter(None, lines))
+    return title and " ".join(_unescaped(title[1]).split()), links, "\n".join(filter(None, lines))
