@@ -6,14 +6,15 @@ of them. So a bucket that holds a third of all rows is many ordinary tasks, and
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count, pairwise
+from functools import partial
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.llm.batches import Batches, Columns, run_bounds
+from gridmart.llm.batches import Batches, Columns, map_batches, run_bounds
 from gridmart.llm.scratch import scratch_tables, settle
 from gridmart.operators.joins import attach_summary
 from gridmart.runtime import shuffle_partitions
@@ -84,25 +85,44 @@ def summarize_links(batch: pa.RecordBatch, links: Sequence[np.ndarray]) -> Colum
     n_links = np.zeros(len(distinct), np.int64)
     np.add.at(n_links, left, copies[pairs[:, 1]])
     np.add.at(n_links, right, copies[pairs[:, 0]])
-    root = np.arange(len(distinct))
+    linked = n_links > 0
+    return distinct[linked], n_links[linked], distinct[_least_reached(len(distinct), left, right)[linked]]
+
+
+def _least_reached(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    root = np.arange(nodes)
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, higher := root[root]):
             root = higher
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-    linked = n_links > 0
-    return distinct[linked], n_links[linked], distinct[root[linked]]
+    return root
+
+
+def _local_stars(task_edges: int, batches: Batches):
+    """Replace a task's edges, about `task_edges` at a time, by stars that connect the same nodes."""
+    ends, held = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            ends.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+            held += batch.num_rows
+        if ends and (batch is None or held >= task_edges):
+            nodes, index = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
+            yield nodes, nodes[_least_reached(len(nodes), index[::2], index[1::2])]
+            ends, held = [], 0
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFrame:
     """`node` and `root`, the least node of its component, for all nodes but the roots; `edges` has two columns.
 
-    Small-star and large-star steps (Kiveris et al., 2014) alternate until only stars are left, which
-    takes a logarithmic number of steps even for a chain. A node's edges are never gathered in one task.
+    Tasks first connect what they can among `task_edges` edges each. Then small-star and large-star steps
+    (Kiveris et al., 2014) alternate until only stars are left, which takes a logarithmic number of
+    steps even for a chain. A node's edges are never gathered in one task. `edges` is read twice.
     """
     node, high, low, least = (F.col(name) for name in ("node", "high", "low", "least"))
-    edges = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
+    shares = edges.coalesce(edges.count() // task_edges + 1)
+    edges = map_batches(shares, partial(_local_stars, task_edges), "high bigint, low bigint")
     with scratch_tables(edges.sparkSession) as store:
         for step in count():
             edges = store(edges.where(high != low).distinct())

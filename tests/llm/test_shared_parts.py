@@ -51,11 +51,12 @@ def test_special_tokens_can_be_matched_and_other_kinds_of_vocabulary_work(spark)
     assert Vocabulary(spark, path).encode(pa.array(["Some Words"]))[0].tolist() == [*expected, 49407]
 
 
-def test_components_of_a_shuffled_chain_a_star_and_loops(frame):
+@pytest.mark.parametrize("task_edges", [10, 1000])
+def test_components_of_a_shuffled_chain_a_star_and_loops(frame, task_edges):
     chain = random.Random(0).sample(range(1, 41), 40)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 400)), (7, 7), (900, 900), (100, 500)]
     expected = [(node, 1) for node in range(2, 41)] + [(node, 100) for node in (*range(101, 400), 500)]
-    assert_rows(connected_components(frame("a bigint, b bigint", edges)), expected)
+    assert_rows(connected_components(frame("a bigint, b bigint", edges).repartition(8, "a"), task_edges), expected)
 
 
 def test_interchangeable_rows_share_their_copies(spark):
