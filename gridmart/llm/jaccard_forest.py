@@ -79,7 +79,7 @@ def link_similar_texts(
             partial(_gram_sets, n),
             "node bigint, copies bigint, labels array<bigint>, grams array<bigint>",
         )
-        tiles = links.by_tile(needed.join(sets, "node"), _BUCKET)
+        tiles = links.by_tile(needed.join(store(sets), "node"), _BUCKET)
         found = store(map_batches(tiles, partial(_verify_similarity, depths, threshold), links.LINKS))
         return settle(links.classify(worded, rows.where(F.col("n_grams") == 0), nodes, found, "doc_id"))
 
