@@ -3,22 +3,30 @@
 Measures are stored as doubles but were published as decimals. Where a result is rounded, or a
 comparison with zero or with a fence decides it, binary noise would show: the mean of 1.00 and
 1.01 must round to 1.01, and 0.1 + 0.2 - 0.3 must be 0 however the rows are partitioned. These
-functions read each double as the decimal it prints as, compute exactly and return a double.
-Values beyond the range of the decimal type fall back to floating point instead of failing.
+functions read each double as the decimal it prints as, to 16 places, and compute exactly.
+
+A sum is kept as two whole numbers of 38 digits, which hold 10^16 rows of the largest values, so no
+answer depends on the size of its group. Only a single value outside the decimal range is added in
+floating point.
 """
 
 from collections.abc import Callable
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridmart.functions.text import ColumnOrName, column
 
-# Six digits short of Spark's widest decimal, so that sums and small multiples keep every place.
+# Six digits short of Spark's widest decimal, so that small multiples keep every place.
 EXACT_TYPE = "decimal(32,16)"
 SMALLEST_EXACT, LARGEST_EXACT = 1e-7, 9e15
-LARGEST_QUOTIENT = 1e18
+# A result with more digits than this has no places that a double could show.
+_MOST_DIGITS = 1e18
+
+# Spark adds ten digits to the type that it sums.
+_TERM = "decimal(28,0)"
+_MILLION = 10**6
+_DUST_PER_MILLIONTH = 10**10
 
 
 def _as_decimal(value: Column) -> Column:
@@ -26,55 +34,111 @@ def _as_decimal(value: Column) -> Column:
     return F.when(decimal.cast("double") == value, decimal)
 
 
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def exactly(formula: Callable[..., Column], *values: ColumnOrName) -> Column:
     """`formula(*values)` in decimal arithmetic. It may add, subtract and multiply by small factors."""
     operands = [column(value) for value in values]
     return F.coalesce(formula(*map(_as_decimal, operands)).cast("double"), formula(*operands))
 
 
-def _decimal_sum(value: Column) -> Column:
-    """Aggregate: the sum as a decimal; null if the values are all 0 or beyond its range.
+def exact_total(value: ColumnOrName, copies: ColumnOrName | None = None) -> Column:
+    """Aggregate: a sum as a struct of whole `millionths`, `dust` in units of 1e-16, and `loose`, out-of-range values.
 
     Casting a double to a decimal goes through its text, which is slow. Most values are a whole number
-    of millionths, so those are added as such, and only the others are cast.
+    of millionths, so those are added as such, and only the others are cast. A row counts `copies` times.
     """
+    value = column(value)
     millionths = F.rint(value * 1e6)
     is_plain = (F.abs(value) < 1e9) & (millionths / 1e6 == value)
-    plain = F.sum(F.when(is_plain, millionths.cast("bigint").cast("decimal(16,0)"))) * Decimal("0.000001")
-    others = F.try_sum(F.when(~is_plain, value).try_cast(EXACT_TYPE))
-    total = F.zeroifnull(plain).try_cast(EXACT_TYPE) + F.zeroifnull(others).try_cast(EXACT_TYPE)
-    return F.when(F.sum(F.abs(value)).between(SMALLEST_EXACT, LARGEST_EXACT), total)
+    in_range = F.abs(value).between(SMALLEST_EXACT, LARGEST_EXACT)
+    other = F.when(~is_plain & in_range, value)
+
+    def added(term: Column, kind: str = _TERM) -> Column:
+        return F.sum(term.cast(kind) if copies is None else term.cast(kind) * column(copies))
+
+    plain = added(F.when(is_plain, millionths.cast("bigint")))
+    wholes = added(other.cast("bigint")) * _MILLION
+    return F.struct(
+        F.coalesce(plain + wholes, plain, wholes).alias("millionths"),
+        F.zeroifnull(added((other.cast(EXACT_TYPE) % 1).cast("decimal(16,16)") * 10**16)).alias("dust"),
+        added(F.when(~is_plain & ~in_range, value), "double").alias("loose"),
+    )
 
 
-def exact_sum(value: ColumnOrName) -> Column:
+def as_double(total: Column) -> Column:
+    """The double nearest to an `exact_total`; null if it had no values."""
+
+    def scaled(units: Column, exponent: str) -> Column:
+        return F.concat(units.cast("string"), F.lit(exponent)).cast("double")
+
+    millionths = total["millionths"]
+    in_range = F.coalesce(
+        F.when((total["dust"] == 0) & (F.abs(millionths) < 2**53), millionths.cast("bigint") / 1e6),
+        scaled(F.try_add(F.try_multiply(millionths, F.lit(_DUST_PER_MILLIONTH)), total["dust"]), "e-16"),
+        scaled(millionths, "e-6"),
+    )
+    return F.when(millionths.isNull(), total["loose"]).otherwise(in_range + F.zeroifnull(total["loose"]))
+
+
+def exact_sum(value: ColumnOrName, copies: ColumnOrName | None = None) -> Column:
     """Aggregate: the sum of the non-null values, whatever their order; null without any."""
-    return F.coalesce(_decimal_sum(column(value)).cast("double"), F.sum(value))
+    return as_double(exact_total(value, copies))
+
+
+def _floored_millionths(millionths: Column, dust: Column) -> Column:
+    return millionths + _div(dust - F.pmod(dust, _DUST_PER_MILLIONTH), _DUST_PER_MILLIONTH)
 
 
-def _rounded_quotient(dividend: Column, divisor: Column, estimate: Column, places: int, factor: int = 1) -> Column:
-    """Divide decimals and round. The quotient is cut off one digit after the last place, so nothing rounds twice."""
+def _from_digits(digits: Column, estimate: Column, places: int) -> Column:
+    """Round a quotient that was cut off one digit after the last place, so that nothing rounds twice."""
     unit = 10 ** (places + 1)
-    digits = F.call_function("div", dividend * (factor * unit), divisor)
-    exact = F.when(F.abs(estimate) < LARGEST_QUOTIENT / unit, F.round(digits, -1) / unit)
+    exact = F.when(F.abs(estimate) < _MOST_DIGITS / unit, F.round(digits, -1) / unit)
     return F.coalesce(exact, F.round(estimate, places))
 
 
-def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, factor: int = 1) -> Column:
-    """`factor * numerator / denominator`, rounded half away from zero; null for a divisor of 0."""
-    numerator, denominator = column(numerator), column(denominator)
-    estimate = F.try_divide(numerator * factor, denominator)
-    return _rounded_quotient(_as_decimal(numerator), _as_decimal(denominator), estimate, places, factor)
+def rounded_total(total: Column, places: int, divisor: Column | int = 1) -> Column:
+    """An `exact_total` over a count, rounded half away from zero."""
+    if not 0 <= places <= 5:
+        raise ValueError(f"sums are rounded to at most 5 places, not {places}")
+    floored = _floored_millionths(total["millionths"], total["dust"])
+    towards_zero = floored + ((floored < 0) & (total["dust"] % _DUST_PER_MILLIONTH != 0)).cast("int")
+    digits = F.when(total["loose"].isNull(), _div(towards_zero, divisor * 10 ** (5 - places)))
+    return _from_digits(digits, F.try_divide(as_double(total), F.lit(divisor)), places)
 
 
 def rounded_sum(value: ColumnOrName, places: int) -> Column:
     """Aggregate: the exact sum, rounded half away from zero."""
-    return F.coalesce(F.round(_decimal_sum(column(value)), places).cast("double"), F.round(F.sum(value), places))
+    return rounded_total(exact_total(value), places)
 
 
 def rounded_mean(value: ColumnOrName, places: int) -> Column:
     """Aggregate: the exact mean of the non-null values, rounded half away from zero."""
-    count = F.count(value)
-    return _rounded_quotient(_decimal_sum(column(value)), count, F.try_divide(F.sum(value), count), places)
+    return rounded_total(exact_total(value), places, divisor=F.count(value))
+
+
+def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, factor: int = 1) -> Column:
+    """`factor * numerator / denominator`, rounded half away from zero; null for a divisor of 0."""
+    numerator, denominator = column(numerator), column(denominator)
+    digits = _div(_as_decimal(numerator) * (factor * 10 ** (places + 1)), _as_decimal(denominator))
+    return _from_digits(digits, F.try_divide(numerator * factor, denominator), places)
+
+
+def rounded_percent(part: Column, whole: Column, estimate: Column, places: int) -> Column:
+    """One `exact_total` as a percentage of another, rounded half away from zero.
+
+    The `estimate`, their percentage as doubles, only finds the two results in question. Whole numbers
+    then tell on which side of their middle the true value lies.
+    """
+    unit = 10**places
+    below = F.floor(F.when(F.abs(estimate) < 1e12 / unit, estimate * unit))
+    millionths, dust = (part[name] * (200 * unit) - whole[name] * (2 * below + 1) for name in ("millionths", "dust"))
+    excess = millionths + _div(dust, _DUST_PER_MILLIONTH)
+    side = F.signum(F.when(excess == 0, dust % _DUST_PER_MILLIONTH).otherwise(excess)) * F.signum(as_double(whole))
+    exact = (below + ((side > 0) | (side == 0) & (below >= 0)).cast("int")) / unit
+    return F.coalesce(F.when(whole["loose"].isNull(), exact), F.round(estimate, places))
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.functions.exact import exact_sum, rounded_ratio
+from gridmart.functions.exact import as_double, exact_total, percent, rounded_percent, rounded_total
 from gridmart.functions.periods import Calendar, year_of
 from gridmart.model import CALENDAR, CONSUMER_SECTORS, SECTORS
 from gridmart.operators.dedup import keep_first
@@ -35,21 +35,23 @@ def revenue_shares(facts: DataFrame, by: Sequence[str]) -> DataFrame:
             F.struct(
                 F.lit(SECTORS[code]).alias("sector_name"),
                 F.bool_or(in_sector).alias("has_rows"),
-                exact_sum(F.when(in_sector, revenue)).alias("sum"),
+                exact_total(F.when(in_sector, revenue)).alias("part"),
                 F.count(F.when(in_sector, revenue)).alias("n"),
             )
         )
+    part, whole = F.col("part"), F.col("whole")
     return (
         facts.groupBy(*by)
-        .agg(exact_sum(revenue).alias("whole"), F.array(*sectors).alias("sectors"))
+        .agg(exact_total(revenue).alias("whole"), F.array(*sectors).alias("sectors"))
         .select(*by, "whole", F.inline_outer("sectors"))
         .where("has_rows")
+        .withColumn("share", percent(as_double(part), as_double(whole)))
         .select(
             *by,
             "sector_name",
-            F.round("sum", 2).alias("total_revenue_musd"),
-            rounded_ratio("sum", "n", 2).alias("avg_monthly_revenue"),
-            rounded_ratio("sum", "whole", 2, factor=100).alias("revenue_share_pct"),
+            rounded_total(part, 2).alias("total_revenue_musd"),
+            rounded_total(part, 2, divisor=F.col("n")).alias("avg_monthly_revenue"),
+            rounded_percent(part, whole, F.col("share"), 2).alias("revenue_share_pct"),
         )
     )
 

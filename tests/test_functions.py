@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 
 from gridmart.functions import periods
 from gridmart.functions.delimited import csv_fields, csv_line, csv_lines, first_csv_field, first_csv_line
-from gridmart.functions.exact import exact_sum, exactly, rounded_mean, rounded_ratio, rounded_sum
+from gridmart.functions.exact import (
+    as_double,
+    exact_sum,
+    exact_total,
+    exactly,
+    percent,
+    rounded_mean,
+    rounded_percent,
+    rounded_ratio,
+    rounded_sum,
+)
 from gridmart.functions.periods import Calendar
 from gridmart.functions.significance import correlation_p_value, direction, significance_mark, t_critical, t_p_value
 from gridmart.functions.text import as_number, is_missing, is_number, translate_code
@@ -124,6 +134,30 @@ def test_sums_cancel_exactly_and_survive_any_magnitude(frame):
     assert results == {"cancels": (0.0, 0.0), "huge": (2e300, 1e300), "tiny": (2e-30, 0.0), "none": (None, None)}
 
 
+@pytest.mark.parametrize("rows", [2, 80_000, 100_000, 1_000_000])
+def test_a_rounded_mean_does_not_depend_on_the_number_of_rows(spark, rows):
+    values = spark.range(rows).select(F.when(F.col("id") % 2 == 0, 1e11).otherwise(100_000_000_000.01).alias("x"))
+    assert tuple(values.agg(rounded_mean("x", 2), rounded_mean(-F.col("x"), 2)).first()) == (1e11 + 0.01, -1e11 - 0.01)
+
+
+def test_a_share_of_huge_totals_is_rounded_from_their_exact_values(frame):
+    # Each part is an 800th of its whole, exactly or but for a trifle that no double of its size can show.
+    trifles = {"tie": 0.0, "below": -1e-6, "above": 1.5e-7}
+    rows = [
+        (name, sign, *row)
+        for name, trifle in trifles.items()
+        for sign in (1, -1)
+        for row in ((sign * 1e12, 8e14, 10**12), (sign * trifle, None, 1))
+    ]
+    totals = frame("g string, sign int, a double, b double, n bigint", rows).groupBy("g", "sign")
+    totals = totals.agg(exact_total("a", "n").alias("a"), exact_total("b", "n").alias("b"))
+    part, whole = F.col("a"), F.col("b")
+    share = rounded_percent(part, whole, percent(as_double(part), as_double(whole)), 2)
+    assert {row[0]: row[1] for row in totals.select(F.struct("g", "sign"), share).collect()} == {
+        (name, sign): sign * (0.12 if name == "below" else 0.13) for name in trifles for sign in (1, -1)
+    }
+
+
 def test_a_ratio_is_rounded_only_once(frame):
     rows = frame("a double, b double", [(0.12344999999, 1.0), (1.0, 800.0), (1.0, -800.0), (1.0, 0.0), (None, 1.0)])
     ratios = rows.select(rounded_ratio("a", "b", 2, 100)).collect()
