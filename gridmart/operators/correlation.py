@@ -13,6 +13,8 @@ from gridmart.operators.series import Series
 
 # Correlations that agree to this many places differ only by floating-point noise.
 TRUSTED_PLACES = 12
+# Percentages and deviations are computed values; a range below this is rounding noise on a constant.
+LEAST_COMPUTED_RANGE = 1e-9
 _NOISE = 1e-14
 
 
@@ -124,7 +126,7 @@ def best_lag(
         )
     )
     per_lag = shifted.groupBy(*series.by, "lag").agg(
-        F.regr_count("_y", "_x").alias("n"), pearson("_x", "_y").alias("r")
+        F.regr_count("_y", "_x").alias("n"), pearson("_x", "_y", LEAST_COMPUTED_RANGE).alias("r")
     )
     strength = F.abs(denoised("r"))
     merit = F.when((F.col("n") >= least_matches) & (strength > 0), F.struct(strength, -F.col("lag")))

@@ -56,3 +56,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Mapping[objec
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [key, "_salt"]).drop("_salt")
+
+
+def side_by_side(left: DataFrame, right: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """A full join of two tables with one row per series and `order`, which leaves each series in one partition.
+
+    A join would shuffle both sides by series and order, and whatever follows per series once more. This is
+    one shuffle. `in_left` tells the rows that the left table has.
+    """
+    rows = left.withColumn("in_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    figures = (F.max(name).alias(name) for name in rows.columns if name not in (*by, order))
+    return rows.repartition(*by).groupBy(*by, order).agg(*figures)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.significance import correlation_p_value, t_critical, t_p_value
 from gridmart.operators.correlation import normalized, pearson
 from gridmart.operators.series import Series
+from gridmart.runtime import materialize
 
 # A fit this close leaves only rounding noise as residuals, on which no test means anything.
 PERFECT_FIT = 1 - 1e-12
@@ -98,14 +99,15 @@ def regression_summary(
     df: DataFrame, by: Sequence[str], x: str, y: str, least_pairs: int = 5, confidence: float = 0.95
 ) -> DataFrame:
     """Per group with an imperfect fit: both coefficients with tests and intervals, and measures of fit."""
+    fits = materialize(_lines(df, by, x, y).where((F.col("n") >= max(least_pairs, 3)) & (F.col("r") ** 2 < PERFECT_FIT)))
+    # The critical value is dear and depends on n alone. N rows cannot form more than sqrt(2N) different sizes.
+    critical = fits.select("n").distinct().withColumn("t_critical", t_critical(F.col("n") - 2, confidence))
     return (
-        _lines(df, by, x, y)
-        .where((F.col("n") >= max(least_pairs, 3)) & (F.col("r") ** 2 < PERFECT_FIT))
+        fits.join(F.broadcast(critical), "n")
         .withColumns(
             {
                 "intercept_se": F.expr("slope_se * sqrt(sxx / n + x_mean * x_mean)"),
                 "log_likelihood": -F.col("n") / 2 * (F.log(2 * math.pi * F.col("sse") / F.col("n")) + 1),
-                "t_critical": t_critical(F.col("n") - 2, confidence),
             }
         )
         .select(

@@ -10,7 +10,9 @@ from gridmart.functions.exact import exact_sum, percent
 from gridmart.functions.periods import year_of, year_quarter
 from gridmart.functions.significance import SIGNIFICANCE_LEVEL, correlation_p_value
 from gridmart.model import OTHER_FUEL, TOTAL_SECTOR
-from gridmart.operators.correlation import TRUSTED_PLACES, pearson
+from gridmart.operators.correlation import LEAST_COMPUTED_RANGE, TRUSTED_PLACES, pearson
+from gridmart.operators.joins import side_by_side
+from gridmart.operators.series import Series
 from gridmart.plans.studies.panels import ECONOMY, NOT_SUPPORTED, PARTIAL, SUPPORTED, monthly_series, sector_rows
 from gridmart.schema import FACT_GENERATION
 from gridmart.sources.tables import read_table
@@ -20,8 +22,6 @@ CATEGORIES = ("Fossil", "Nuclear", "Renewable", OTHER_FUEL)
 VOLATILITY_MONTHS = 6
 
 _LEAST_MONTHS = 3
-# Shares and volatilities are computed values; a range below this is noise on a constant.
-_LEAST_RANGE = 1e-9
 
 
 def _generated(where: Column | None = None) -> Column:
@@ -30,23 +30,25 @@ def _generated(where: Column | None = None) -> Column:
     return exact_sum(figure if where is None else F.when(where, figure))
 
 
-def _by_category(spark: SparkSession, data_dir: str, time: Column) -> DataFrame:
+def _by_category(spark: SparkSession, data_dir: str, time: Column, name: str) -> DataFrame:
     """Per economy and `time`: the `total` generation, and a lower-case column for each category's."""
     category = F.when(F.col("fuel_category").isin(*CATEGORIES), F.col("fuel_category")).otherwise(OTHER_FUEL)
-    sums = (F.zeroifnull(_generated(category == name)).alias(name.lower()) for name in CATEGORIES)
-    return read_table(spark, data_dir, FACT_GENERATION).groupBy(*ECONOMY, time).agg(*sums, _generated().alias("total"))
+    rows = read_table(spark, data_dir, FACT_GENERATION).withColumns({name: time, "category": category})
+    sums = rows.groupBy(*ECONOMY, name, "category").agg(_generated().alias("sum"))
+    columns = (F.zeroifnull(F.max(F.when(F.col("category") == own, F.col("sum")))).alias(own.lower()) for own in CATEGORIES)
+    return sums.groupBy(*ECONOMY, name).agg(*columns, exact_sum("sum").alias("total"))
 
 
 def quarterly_energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of each economy's quarterly generation that each fuel category gave."""
     shares = (percent(name, "total").alias(f"{name}_pct") for name in map(str.lower, CATEGORIES))
-    return _by_category(spark, data_dir, year_quarter().alias("quarter")).select(*ECONOMY, "quarter", *shares)
+    return _by_category(spark, data_dir, year_quarter(), "quarter").select(*ECONOMY, "quarter", *shares)
 
 
 def yearly_energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each economy's yearly generation per fuel category, with the renewable percentage of those sums."""
     renewable_pct = F.when(F.col("total") > 0, percent("renewable", "total")).otherwise(0.0)
-    yearly = _by_category(spark, data_dir, year_of().alias("year"))
+    yearly = _by_category(spark, data_dir, year_of(), "year")
     return yearly.withColumn("renewable_pct", renewable_pct).drop("total")
 
 
@@ -71,13 +73,12 @@ def yearly_mean_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_energy_mix(spark: SparkSession, data_dir: str, volatility_months: int = VOLATILITY_MONTHS) -> DataFrame:
     """Each economy's monthly renewable and fossil shares, beside its inflation and that one's rolling deviation."""
-    volatility = monthly_series().rolling_deviation("cpi_pct_yoy", volatility_months)
-    inflation = (
-        sector_rows(spark, data_dir, TOTAL_SECTOR)
-        .where(F.isnotnull("cpi_pct_yoy"))
-        .select(*ECONOMY, "period", "cpi_pct_yoy", volatility.alias("cpi_volatility"))
-    )
-    return _monthly_shares(spark, data_dir).join(inflation, [*ECONOMY, "period"], "left")
+    inflation = sector_rows(spark, data_dir, TOTAL_SECTOR).select(*ECONOMY, "period", "cpi_pct_yoy").dropna()
+    months = side_by_side(_monthly_shares(spark, data_dir), inflation, ECONOMY, "period")
+    # Months without inflation form a series of their own, so that no window counts them.
+    volatility = Series([*ECONOMY, "has_cpi"]).rolling_deviation("cpi_pct_yoy", volatility_months)
+    rolled = months.withColumn("has_cpi", F.isnotnull("cpi_pct_yoy")).withColumn("cpi_volatility", volatility)
+    return rolled.where("in_left").drop("in_left", "has_cpi")
 
 
 def _endpoint_change(share: str) -> Column:
@@ -102,7 +103,7 @@ def mix_shift_test(spark: SparkSession, data_dir: str, volatility_months: int =
 
     def correlation(share: str, other: str) -> Column:
         tested = F.when(F.col("is_tested"), F.col(share))
-        return F.when(F.count(tested) >= _LEAST_MONTHS, pearson(tested, other, _LEAST_RANGE))
+        return F.when(F.count(tested) >= _LEAST_MONTHS, pearson(tested, other, LEAST_COMPUTED_RANGE))
 
     findings = {
         "r_renewable_cpi": correlation("renewable_share", "cpi_pct_yoy"),

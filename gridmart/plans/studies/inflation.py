@@ -9,6 +9,7 @@ from gridmart.functions.periods import Calendar
 from gridmart.functions.significance import SIGNIFICANCE_LEVEL, direction, significance_mark
 from gridmart.model import CALENDAR, HOME_ECONOMY, INDUSTRIAL_SECTOR, MEASURES, TOTAL_SECTOR
 from gridmart.operators.correlation import correlation_matrix, denoised, pearson_test, rolling_correlation
+from gridmart.operators.joins import side_by_side
 from gridmart.operators.regression import fit_line, fixed_effects, regression_summary, residual_diagnostics
 from gridmart.operators.series import peak_period
 from gridmart.plans.reports.prices import monthly_fx_vs_price
@@ -33,7 +34,8 @@ _STRONG, _MODERATE = 0.5, 0.3
 
 def _own_price_and_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = sector_rows(spark, data_dir, TOTAL_SECTOR).select(*FACT_MACRO.key, _PRICE)
-    return prices.join(read_table(spark, data_dir, FACT_MACRO).select(*FACT_MACRO.key, _CPI), list(FACT_MACRO.key))
+    inflation = read_table(spark, data_dir, FACT_MACRO).select(*FACT_MACRO.key, _CPI)
+    return side_by_side(prices, inflation, ECONOMY, "period").dropna(subset=[_PRICE, _CPI])
 
 
 def _comovement_verdict(tally: Tally) -> Column:
