@@ -1,6 +1,6 @@
 """Slice, dice, drill down and roll up over a fact's hierarchies, as one grouping-sets aggregate."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import chain, product
 
@@ -33,17 +33,34 @@ def row_count() -> Measure:
     return Measure(F.lit(1))
 
 
+def split_measures(measures: Mapping[str, Measure]) -> tuple[dict[str, Column], list[Column]]:
+    """What to add up per fact row, and the aggregates that turn those terms, or sums of them, into the measures."""
+    terms, results = {}, []
+    for name, measure in measures.items():
+        terms[f"_amount_{name}"] = measure.amount
+        result = F.sum(f"_amount_{name}")
+        if measure.weight is not None:
+            terms[f"_weight_{name}"] = measure.weight
+            result = F.try_divide(result, F.sum(f"_weight_{name}"))
+        results.append(result.alias(name))
+    return terms, results
+
+
 @dataclass(frozen=True, eq=False)
 class Lookup:
-    """Levels that live in a dimension table. `defaults` names them, with their value for no match."""
+    """Levels that live in a dimension table. `defaults` names them, with their value for no match.
 
-    dimension: DataFrame
+    `dimension` opens the table, which happens only for a request that uses one of the levels.
+    """
+
+    dimension: Callable[[], DataFrame]
     key: str
     defaults: Mapping[str, str]
 
     def attach(self, df: DataFrame) -> DataFrame:
         """Add the levels to rows that have the key."""
-        return df.join(self.dimension.select(self.key, *self.defaults), self.key, "left").fillna(dict(self.defaults))
+        members = self.dimension().select(self.key, *self.defaults)
+        return df.join(members, self.key, "left").fillna(dict(self.defaults))
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,6 +69,7 @@ class Cube:
 
     `grain` names levels that tell fact rows apart, if there are such. `total_members` maps a level
     to a member that already sums the others: it shows as a member but stays out of totals across them.
+    `prune` restates a request's filter, as far as it can, on stored columns, so that the scan skips data.
     """
 
     facts: DataFrame
@@ -60,6 +78,7 @@ class Cube:
     lookup: Lookup | None = None
     grain: Sequence[str] = ()
     total_members: Mapping[str, str] = field(default_factory=dict)
+    prune: Callable[[Mapping[str, Collection]], Column] | None = None
 
     @property
     def levels(self) -> list[str]:
@@ -87,7 +106,7 @@ class Cube:
         if unknown:
             raise ValueError(f"the cube has no level, measure or hierarchy named {sorted(unknown)}")
 
-        sums, results = self._sums(measures)
+        sums, results = split_measures({name: self.measures[name] for name in measures})
         cells = self._finest_cells(levels, where, sums)
         # A total member is kept apart in every grouping, and dropped where its level is rolled up.
         apart = {level: f"_is_total_{level}" for level in self.total_members if level in levels}
@@ -97,28 +116,29 @@ class Cube:
         shown = F.count("*") > 0
         for level, flag in apart.items():
             shown &= ~F.col(flag) | (F.grouping(level) == 0)
-        grouped = cells.groupingSets(groupings, *levels, *apart.values()) if levels else cells.groupBy()
-        return grouped.agg(*results, shown.alias("_shown")).where("_shown").select(*levels, *measures)
-
-    def _sums(self, measures: Sequence[str]) -> tuple[dict[str, Column], list[Column]]:
-        """What to add up per fact row, and the aggregates that turn those sums into the measures."""
-        sums, results = {}, []
-        for name in measures:
-            measure = self.measures[name]
-            sums[f"_amount_{name}"] = measure.amount
-            result = F.sum(f"_amount_{name}")
-            if measure.weight is not None:
-                sums[f"_weight_{name}"] = measure.weight
-                result = F.try_divide(result, F.sum(f"_weight_{name}"))
-            results.append(result.alias(name))
-        return sums, results
+
+        def roll_up(rows: DataFrame, sets: list[list[str]]) -> DataFrame:
+            grouped = rows.groupingSets(sets, *max(sets, key=len)) if any(sets) else rows.groupBy()
+            return grouped.agg(*results, shown.alias("_shown")).where("_shown")
+
+        # Each cell is repeated once per grouping. The key of the lookup has as many members as the data is
+        # large, so the groupings without it start from the few sums across it instead.
+        many = self.lookup.key if self.lookup and self.lookup.key not in apart else None
+        coarse = [grouping for grouping in groupings if many not in grouping]
+        if many not in levels or len(coarse) < 2:
+            return roll_up(cells, groupings).select(*levels, *measures)
+        detailed = roll_up(cells, [grouping for grouping in groupings if many in grouping])
+        totals_across = (F.sum(name).alias(name) for name in sums)
+        across = cells.groupBy(*max(coarse, key=len)).agg(F.count("*").alias("_cells"), *totals_across)
+        summary = roll_up(across.where(F.col("_cells") > 0), coarse)
+        return detailed.unionByName(summary, allowMissingColumns=True).select(*levels, *measures)
 
     def _finest_cells(
         self, levels: Sequence[str], where: Mapping[str, Collection], sums: Mapping[str, Column]
     ) -> DataFrame:
         """Sum the facts to the finest level asked for, before the dimension join and the roll-up."""
         looked_up = set(self.lookup.defaults) & {*levels, *where} if self.lookup else set()
-        facts = self.facts
+        facts = self.facts.where(self.prune(where)) if self.prune else self.facts
         for level in where.keys() - looked_up:
             facts = facts.where(F.col(level).isin(list(where[level])))
         for level, member in self.total_members.items():

@@ -2,9 +2,12 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
+from operator import or_
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmart.functions.periods import quarter_of, year_of
 from gridmart.model import CONSUMER_SECTORS, OTHER_FUEL, TOTAL_SECTOR, UNKNOWN
@@ -22,9 +25,19 @@ def _dated(spark: SparkSession, data_dir: str, fact: TableSpec) -> DataFrame:
     return read_table(spark, data_dir, fact).withColumns({"year": year_of(), "quarter": quarter_of()})
 
 
+def _period_ranges(where: Mapping[str, Collection]) -> Column:
+    """The years that a request keeps, and their quarters, as ranges of `period`."""
+    years, quarters = where.get("year", ()), where.get("quarter", ())
+    if not years or not all(isinstance(member, int) for member in (*years, *quarters)):
+        return F.lit(True)
+    months = [(3 * quarter - 2, 3 * quarter) for quarter in quarters] or [(1, 12)]
+    ends = ([f"{year:04d}-{month:02d}" for month in pair] for year in years for pair in months)
+    return reduce(or_, (F.col("period").between(*pair) for pair in ends))
+
+
 def regions(spark: SparkSession, data_dir: str) -> Lookup:
     """Each economy's region from the country dimension; Unknown if it has none or no row there."""
-    return Lookup(read_table(spark, data_dir, DIM_COUNTRY), "country_code", {"region": UNKNOWN})
+    return Lookup(lambda: read_table(spark, data_dir, DIM_COUNTRY), "country_code", {"region": UNKNOWN})
 
 
 def macro_mart(spark: SparkSession, data_dir: str) -> Cube:
@@ -41,6 +54,7 @@ def macro_mart(spark: SparkSession, data_dir: str) -> Cube:
             "avg_exchange_rate": mean("exchange_rate_lcu_usd"),
         },
         lookup=regions(spark, data_dir),
+        prune=_period_ranges,
         grain=FACT_MACRO.key,
     )
 
@@ -56,6 +70,7 @@ def retail_mart(spark: SparkSession, data_dir: str) -> Cube:
             "total_sales": total("retail_sales_mwh"),
         },
         lookup=regions(spark, data_dir),
+        prune=_period_ranges,
         grain=FACT_RETAIL.key,
         total_members={"sector_id": TOTAL_SECTOR},
     )
@@ -68,6 +83,7 @@ def generation_mart(spark: SparkSession, data_dir: str) -> Cube:
         hierarchies={"fuel": FUEL, "time": TIME, "geography": GEOGRAPHY},
         measures={"row_count": row_count(), "total_generation": total("net_generation_mwh")},
         lookup=regions(spark, data_dir),
+        prune=_period_ranges,
     )
 
 

@@ -117,7 +117,7 @@ def cube(frame):
         facts=frame("code string, sector string, x double", facts),
         hierarchies={"place": ("region", "code"), "sector": ("sector",)},
         measures={"rows": row_count(), "mean": mean("x"), "sum": total("x")},
-        lookup=Lookup(frame("code string, region string", [("a", "N"), ("b", "N")]), "code", {"region": "?"}),
+        lookup=Lookup(lambda: frame("code string, region string", [("a", "N"), ("b", "N")]), "code", {"region": "?"}),
         total_members={"sector": "ALL"},
     )
 
