@@ -5,7 +5,9 @@ typing values are left to Spark.
 """
 
 import io
+import lzma
 import posixpath
+import struct
 import sys
 import zipfile
 import zlib
@@ -37,7 +39,12 @@ _SHEET_ROWS = pa.schema(
 )
 _CELLS_PER_PIECE = 25_000
 _ROWS_PER_BATCH = 10_000
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+_LAST_ROW = 2**31 - 1
+# What decoding damaged bytes can raise. They are in memory, so even an OSError is the file's fault.
+_DAMAGE = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, ElementTree.ParseError,
+    EOFError, LookupError, OSError, OverflowError, RuntimeError, ValueError,
+)
 
 
 def _tag(element: ElementTree.Element) -> str:
@@ -107,7 +114,7 @@ def read_sheet(content: bytes, preferred: str | None) -> tuple[str, dict[int, li
         rows, number = {}, 0
         for row in _elements(archive, parts[sheets[name]], "row"):
             number = int(row.get("r", number + 1))
-            if number <= FILE_ROW:
+            if not FILE_ROW < number <= _LAST_ROW:
                 raise ValueError(f"bad row number {number}")
             if texts := _row_texts(row, shared):
                 rows[number] = texts
