@@ -65,7 +65,8 @@ def core_fuels(fuel_codes: DataFrame) -> DataFrame:
 def classify_fuels(df: DataFrame, known: DataFrame) -> DataFrame:
     """Add name, category and renewable flag by `fuel_type_id`. Unknown fuels are Other, not renewable."""
     unknown = {"fuel_name": OTHER_FUEL, "fuel_category": OTHER_FUEL, "is_renewable": False}
-    return df.join(known.select("fuel_type_id", *FUEL_ATTRIBUTES), "fuel_type_id", "left").fillna(unknown)
+    # The list of fuels does not grow, and a shuffle on so few codes would pile the records onto a few tasks.
+    return df.join(F.broadcast(known.select("fuel_type_id", *FUEL_ATTRIBUTES)), "fuel_type_id", "left").fillna(unknown)
 
 
 def retail_with_figures(records: DataFrame, sectors: Sequence[str] | None = None) -> DataFrame:
