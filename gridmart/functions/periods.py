@@ -92,6 +92,16 @@ def year_quarter(period: ColumnOrName = "period", separator: str = "") -> Column
     return F.concat(F.substring(period, 1, 4), F.lit(separator), quarter_label(period))
 
 
+def month_number(period: ColumnOrName = "period") -> Column:
+    """The month on a scale on which January of the year 0 is 1."""
+    return year_of(period) * 12 + month_of(period)
+
+
+def utc_now() -> Column:
+    """The time at which the query runs, in UTC and without a zone, as the landed tables keep times."""
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
 def _months_since_year_zero(period: str) -> int:
     return int(period[:4]) * 12 + int(period[5:]) - 1
 
@@ -134,5 +144,5 @@ class Calendar:
 
     def time_id(self, period: ColumnOrName = "period") -> Column:
         """The month's number in the calendar, null outside. It spares facts a join to the dimension."""
-        number = year_of(period) * 12 + month_of(period) - _months_since_year_zero(self.first)
+        number = month_number(period) - _months_since_year_zero(self.first)
         return F.when(self.contains(period), number.cast("bigint"))

@@ -17,7 +17,9 @@ from gridmart.plans.ingest.pages import (
     extract_generation_pages,
     extract_retail_pages,
     fetch_service_pages,
+    replay_service_pages,
 )
+from gridmart.plans.ingest.records import stage_landed_sources
 from gridmart.plans.ingest.staging import staging_csv_round_trip
 from gridmart.plans.ingest.workbooks import (
     convert_workbooks_to_csv,
@@ -29,7 +31,9 @@ from gridmart.plans.load.daily import daily_warehouse_run
 from gridmart.plans.load.database import database_round_trip, publish_warehouse
 from gridmart.plans.load.dimensions import upsert_country_dimension, upsert_sector_dimension
 from gridmart.plans.load.facts import load_warehouse, replace_generation_periods, resume_interrupted_load
+from gridmart.plans.load.preview import preview_load_changes
 from gridmart.plans.load.views import refresh_generation_view, refresh_retail_view
+from gridmart.plans.load.workbooks import load_macro_from_workbooks
 from gridmart.plans.marts.cubes import cube_slice_drilldown, generation_cube, macro_cube, retail_cube
 from gridmart.plans.marts.pivots import (
     cpi_by_country,
@@ -41,6 +45,7 @@ from gridmart.plans.marts.pivots import (
 )
 from gridmart.plans.quality.loaded import describe_measures, describe_warehouse_columns, fact_coverage, member_counts
 from gridmart.plans.quality.report import data_quality_report
+from gridmart.plans.quality.roles import summarize_by_column_role
 from gridmart.plans.quality.staged import (
     approx_distinct_members,
     approx_generation_fences,
@@ -101,6 +106,7 @@ from gridmart.plans.studies.shocks import (
     zscore_heatmap,
 )
 from gridmart.plans.studies.study import hypothesis_study
+from gridmart.plans.transform.analysts import landed_files_to_clean_zone
 from gridmart.plans.transform.dimensions import build_country_dimension, build_fuel_dimension, build_time_dimension
 from gridmart.plans.transform.electricity import (
     clean_generation_all_producers,
@@ -122,7 +128,12 @@ from gridmart.plans.transform.indicators import (
     fill_indicator_gaps,
 )
 from gridmart.plans.transform.zones import build_clean_zone, set_aside_records, transform_star_schema
-from gridmart.streaming.facts import stream_generation_facts, stream_macro_facts, stream_retail_view
+from gridmart.streaming.facts import (
+    stream_generation_facts,
+    stream_macro_facts,
+    stream_retail_facts,
+    stream_retail_view,
+)
 from gridmart.streaming.pages import stream_page_ingest
 
 SUBJECTS = {
@@ -136,6 +147,7 @@ SUBJECTS = {
         land_service_pages,
         land_service_export,
         fetch_service_pages,
+        replay_service_pages,
         audit_paged_requests,
         extract_retail_pages,
         extract_generation_pages,
@@ -143,6 +155,7 @@ SUBJECTS = {
         extract_period_row_workbooks,
         extract_country_row_workbooks,
         convert_workbooks_to_csv,
+        stage_landed_sources,
     ),
     "transform": (
         build_time_dimension,
@@ -164,6 +177,7 @@ SUBJECTS = {
         set_aside_records,
         transform_star_schema,
         build_clean_zone,
+        landed_files_to_clean_zone,
     ),
     "load": (
         check_load_constraints,
@@ -173,6 +187,8 @@ SUBJECTS = {
         upsert_sector_dimension,
         upsert_country_dimension,
         load_warehouse,
+        preview_load_changes,
+        load_macro_from_workbooks,
         replace_generation_periods,
         resume_interrupted_load,
         refresh_generation_view,
@@ -184,6 +200,7 @@ SUBJECTS = {
         fact_coverage,
         member_counts,
         data_quality_report,
+        summarize_by_column_role,
         staging_preview,
         staged_sparsity,
         staged_column_types,
@@ -256,6 +273,7 @@ SUBJECTS = {
         stream_generation_facts,
         stream_retail_view,
         stream_macro_facts,
+        stream_retail_facts,
         stream_page_ingest,
     ),
 }

@@ -16,11 +16,26 @@ def keep_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(parsed))).where(F.isnotnull(name))
 
 
+def standardize_headers(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
+    """Trim the headers, then rename them. Names that `df` lacks are ignored."""
+    return df.toDF(*(renames.get(header.strip(), header.strip()) for header in df.columns))
+
+
+def select_existing(df: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Those of the `wanted` columns that `df` has, in the wanted order."""
+    return df.select(*(f"`{name}`" for name in dict.fromkeys(wanted) if name in df.columns))
+
+
 def standardize_columns(df: DataFrame, renames: Mapping[str, str], wanted: Sequence[str]) -> DataFrame:
-    """Exactly the `wanted` columns, after trimming and renaming the headers. Absent ones are null text."""
-    named = df.toDF(*(renames.get(header.strip(), header.strip()) for header in df.columns))
-    absent = {name: F.lit(None).cast("string") for name in wanted if name not in named.columns}
-    return named.withColumns(absent).select(*wanted)
+    """Exactly the `wanted` columns, for a table with a fixed schema. Absent ones are null text."""
+    kept = select_existing(standardize_headers(df, renames), wanted)
+    absent = {name: F.lit(None).cast("string") for name in wanted if name not in kept.columns}
+    return kept.withColumns(absent).select(*wanted)
+
+
+def first_containing(names: Sequence[str], patterns: Sequence[str]) -> str | None:
+    """The first name that contains one of the patterns, in any case."""
+    return next((name for name in names if any(pattern.lower() in name.lower() for pattern in patterns)), None)
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

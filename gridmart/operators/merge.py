@@ -33,3 +33,17 @@ def upsert_with_ids(stored: DataFrame, incoming: DataFrame, keys: Sequence[str],
     highest = stored.agg(F.greatest(F.max(id_column), F.lit(0))).first()[0]
     inserted = number_rows(merged.where(is_new).drop(id_column), keys, id_column, start=highest + 1)
     return merged.where(~is_new).unionByName(inserted)
+
+
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `keys` whose rows differ between two versions of a table, with their `change`.
+
+    It is `added`, `removed` or `revised`; for the last, `changed_columns` names them in alphabetical
+    order. Two nulls are equal.
+    """
+    compared = sorted(set(new.columns) - set(keys))
+    before, after = (df.select(*keys, F.struct(*compared).alias(side)) for df, side in ((old, "_old"), (new, "_new")))
+    changed = F.concat_ws(",", *(F.when(~F.col("_old")[name].eqNullSafe(F.col("_new")[name]), name) for name in compared))
+    change = F.when(F.isnull("_old"), "added").when(F.isnull("_new"), "removed").when(changed != "", "revised")
+    found = before.join(after, list(keys), "full").withColumn("change", change).where(F.isnotnull("change"))
+    return found.select(*keys, "change", F.when(F.col("change") == "revised", changed).alias("changed_columns"))

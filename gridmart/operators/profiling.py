@@ -9,8 +9,8 @@ from gridmart.functions.exact import exact_sum, percent, rounded_mean
 from gridmart.functions.text import is_missing, is_number, matches, text_array
 from gridmart.operators.joins import attach_summary
 from gridmart.operators.ordering import number_rows
-from gridmart.operators.reshape import rows_of
-from gridmart.runtime import materialize
+from gridmart.operators.reshape import rows_of, stack_frames
+from gridmart.runtime import literal_rows, materialize
 
 _BUCKETS_PER_PREVIEWED_ROW = 64
 # The types that a text column may turn out to have; each holds all before it.
@@ -32,12 +32,61 @@ def missing_count(text: str) -> Column:
     return F.count_if(is_missing(text))
 
 
+def only_missing(counts: DataFrame) -> DataFrame:
+    """The rows whose `missing_count` is above 0, with its `missing_pct` of `row_count`."""
+    return counts.where(F.col("missing_count") > 0).withColumn("missing_pct", percent("missing_count", "row_count"))
+
+
 def missing_cells(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and text column that has missing cells: `row_count`, `missing_count` and `missing_pct`."""
-    return (
-        per_column(df, by, columns, {"missing_count": missing_count})
-        .where(F.col("missing_count") > 0)
-        .withColumn("missing_pct", percent("missing_count", "row_count"))
+    return only_missing(per_column(df, by, columns, {"missing_count": missing_count}))
+
+
+def column_totals(df: DataFrame) -> DataFrame:
+    """Per column of any type: `row_count`, `missing_count`, and for doubles their `value_sum`."""
+    types = dict(df.dtypes)
+    figures = {
+        "missing_count": lambda name: missing_count(name) if types[name] == "string" else F.count_if(F.isnull(name)),
+        "value_sum": lambda name: F.sum(name) if types[name] == "double" else F.lit(None).cast("double"),
+    }
+    return per_column(df, [], df.columns, figures)
+
+
+def account_for_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Control figures for every column of some tables, which are read once.
+
+    They are `row_count`, `null_count`, the `distinct_count` of all but doubles, the `value_sum` of doubles
+    and the `max_length` of text. The columns of an empty table count zero.
+    """
+
+    def described(name: str, kind: str) -> dict[str, Column]:
+        return {
+            "column_name": F.lit(name),
+            "text": (F.lit(None) if kind == "double" else F.col(name)).cast("string"),
+            "figure": (F.col(name) if kind == "double" else F.lit(None)).cast("double"),
+        }
+
+    cells = stack_frames(
+        df.select(F.lit(table).alias("table_name"), rows_of(described(*typed) for typed in df.dtypes))
+        for table, df in tables.items()
+    )
+    counts = cells.groupBy("table_name", "column_name").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.isnull("text") & F.isnull("figure")).alias("nulls"),
+        F.count_distinct("text").alias("texts"),
+        F.sum("figure").alias("value_sum"),
+        F.max(F.length("text")).alias("longest"),
+    )
+    names = [(table, *typed) for table, df in tables.items() for typed in df.dtypes]
+    declared = literal_rows(cells.sparkSession, names, "table_name string, column_name string, kind string")
+    return declared.join(counts, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        F.zeroifnull("rows").alias("row_count"),
+        F.zeroifnull("nulls").alias("null_count"),
+        F.when(F.col("kind") != "double", F.zeroifnull("texts")).alias("distinct_count"),
+        "value_sum",
+        F.when(F.col("kind") == "string", F.col("longest")).alias("max_length"),
     )
 
 
@@ -53,18 +102,21 @@ def inferred_types(df: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     return widest.withColumn("inferred_type", F.get(text_array(_TYPES), F.col("inferred_type")))
 
 
-def sparsity(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group: its size, its share of missing cells, and how many text columns hold only numbers."""
-    rows = F.count("*")
-    missing = sum(missing_count(name) for name in columns)
-    numeric = sum(F.bool_and(is_missing(name) | is_number(name)).cast("int") for name in columns)
-    return df.groupBy(*by).agg(
-        rows.alias("row_count"),
-        F.lit(len(columns)).alias("column_count"),
-        (rows * len(columns)).alias("total_cells"),
-        missing.alias("missing_cells"),
-        percent(missing, rows * len(columns)).alias("sparsity_pct"),
-        numeric.alias("numeric_columns"),
+def cell_counts(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and text column: `row_count`, `missing_count`, and `is_numeric` if all other cells are numbers."""
+    figures = {"missing_count": missing_count, "is_numeric": lambda name: F.bool_and(is_missing(name) | is_number(name))}
+    return per_column(df, by, columns, figures)
+
+
+def sparsity_of(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From `cell_counts`, per group: its size, its share of missing cells, and how many columns are numeric."""
+    return counts.groupBy(*by).agg(
+        F.max("row_count").alias("row_count"),
+        F.count("*").cast("int").alias("column_count"),
+        F.sum("row_count").alias("total_cells"),
+        F.sum("missing_count").alias("missing_cells"),
+        percent(F.sum("missing_count"), F.sum("row_count")).alias("sparsity_pct"),
+        F.count_if("is_numeric").cast("int").alias("numeric_columns"),
     )
 
 
@@ -73,9 +125,9 @@ def _times_smallest(value: Column, smallest: Column) -> Column:
     return F.when(smallest <= 0, float("inf")).otherwise(F.try_divide(value, smallest))
 
 
-def total_imbalance(df: DataFrame, category: str, value: str) -> DataFrame:
+def total_imbalance(df: DataFrame, category: str, value: str, copies: str | None = None) -> DataFrame:
     """Per category: its `total`, its `share_pct` of all totals and its `ratio_to_min`, the smallest one."""
-    totals = materialize(df.groupBy(category).agg(F.zeroifnull(exact_sum(value)).alias("total")))
+    totals = materialize(df.groupBy(category).agg(F.zeroifnull(exact_sum(value, copies)).alias("total")))
     overall = totals.agg(F.struct(exact_sum("total").alias("sum"), F.min("total").alias("min"))).scalar()
     return totals.withColumn("_overall", overall).select(
         category,
@@ -85,9 +137,10 @@ def total_imbalance(df: DataFrame, category: str, value: str) -> DataFrame:
     )
 
 
-def mean_imbalance(df: DataFrame, by: Sequence[str], member: str, value: str) -> DataFrame:
+def mean_imbalance(df: DataFrame, by: Sequence[str], member: str, value: str, copies: str | None = None) -> DataFrame:
     """Per group and member: its `mean_value`, and the group's largest mean over its smallest."""
-    mean = F.try_divide(exact_sum(value), F.count(value))
+    count = F.sum(F.when(F.isnotnull(value), F.col(copies))) if copies else F.count(value)
+    mean = F.try_divide(exact_sum(value, copies), count)
     means = materialize(df.groupBy(*by, member).agg(mean.alias("mean_value")))
     ratios = means.groupBy(*by).agg(
         F.count("*").alias("_members"), _times_smallest(F.max("mean_value"), F.min("mean_value")).alias("max_min_ratio")

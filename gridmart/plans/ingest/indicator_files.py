@@ -8,6 +8,7 @@ from gridmart.functions.periods import MONTHLY_LABEL, YEAR_LABEL, Calendar, labe
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR, INDICATORS
 from gridmart.operators.columns import keep_parsed
+from gridmart.runtime import SideWork
 from gridmart.schema import ECONOMIES, INDICATOR_FILES
 from gridmart.sources.csv_zone import stage
 from gridmart.sources.grids import listed_columns, melt_rows
@@ -52,7 +53,9 @@ def _rejected_lines(files: DataFrame) -> DataFrame:
     return _data_lines(files).where(_period().isNull()).select(*LINE_ORDER, "indicator", "label")
 
 
-def stage_files(files: DataFrame, economies: DataFrame, staging: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def stage_files(
+    files: DataFrame, economies: DataFrame, staging: str, calendar: Calendar = CALENDAR, exports: SideWork | None = None
+) -> DataFrame:
     """Stage one row per line of the calendar and listed country in `<staging>/indicators`, and return them.
 
     Each indicator gets its own subfolder. Lines whose label is neither a month nor a year are
@@ -71,6 +74,7 @@ def stage_files(files: DataFrame, economies: DataFrame, staging: str, calendar:
         rejects_folder=f"{staging}/rejected_indicator_lines",
         what="indicator lines have a label that is no month or year",
         split_by=["indicator"],
+        exports=exports,
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.functions.periods import Calendar
+from gridmart.functions.periods import Calendar, utc_now
 from gridmart.model import CALENDAR, FUELS, INDICATORS
 from gridmart.operators.columns import standardize_columns
 from gridmart.operators.constraints import TableSpec, require_valid
@@ -55,8 +55,9 @@ def _require_known(kind: str, given: set[str], known: set[str]) -> None:
 def _numbered_files(spark: SparkSession, data_dir: str, table: TableSpec, paths: Mapping[str, str]) -> DataFrame:
     """One row per file, read on the executors. A path or pattern that matches nothing fails the job."""
     _require_known("indicators", set(paths), set(INDICATORS))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = stack_frames(
-        spark.read.format("binaryFile").load(path).select("*", "_metadata.file_name", F.lit(name).alias("indicator"))
+        reader.load(path).select("*", "_metadata.file_name", F.lit(name).alias("indicator"))
         for name, path in paths.items()
     )
     return number_rows(files, ["modificationTime", "path"], "file_id", next_id(spark, data_dir, table, "file_id"))
@@ -116,8 +117,7 @@ def land_service_export(spark: SparkSession, data_dir: str, route: str, path: st
     )
     order = ["_file", "_line"]
     named = materialize(standardize_columns(lines, source.fields, [*order, *source.fields.values()]))
-    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     first_id = next_id(spark, data_dir, table, "record_id")
-    records = table.conform(number_rows(named.withColumn("extracted_at", now), order, "record_id", first_id))
+    records = table.conform(number_rows(named.withColumn("extracted_at", utc_now()), order, "record_id", first_id))
     append_table(records, data_dir, table)
     return records

@@ -6,32 +6,32 @@ from pyspark.sql import functions as F
 from gridmart.functions.periods import Calendar
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR
-from gridmart.runtime import materialize
-from gridmart.schema import API_PAGES, ECONOMIES
+from gridmart.runtime import SideWork
+from gridmart.schema import API_PAGES, ECONOMIES, SERVICE_REPLIES, SERVICE_REQUESTS
 from gridmart.sources.csv_zone import stage
-from gridmart.sources.pages import GENERATION, RETAIL, WHOLE_OUTCOMES, Route, audit_requests, read_whole_requests
-from gridmart.sources.service import Service, fetch_pages
-from gridmart.sources.tables import read_table
+from gridmart.sources.pages import GENERATION, RETAIL, Route, audit_requests, parse_pages, read_whole_requests
+from gridmart.sources.service import Service, fetch_pages, replay_pages
+from gridmart.sources.tables import overwrite_table, read_table
 from gridmart.sources.zones import claim_zone
 
 # The order in which staged page records count as having landed.
 PAGE_ORDER = ("request_id", "position")
 
 
-def stage_pages(pages: DataFrame, route: Route, staging: str) -> DataFrame:
+def stage_pages(pages: DataFrame, route: Route, staging: str, exports: SideWork | None = None) -> DataFrame:
     """Stage the records of one route's whole requests in `<staging>/<route>` and return them.
 
     A request with a gap gives no records, since a partial extract would replace whole months. It is
     reported in `<staging>/failed_<route>_requests` with the offset at which to resume.
     """
-    pages = pages.where(F.col("route") == route.name)
-    audit = materialize(audit_requests(pages))
+    records, failed = read_whole_requests(pages, route)
     return stage(
-        read_whole_requests(pages, audit, route),
+        records,
         f"{staging}/{route.name}",
-        rejects=audit.where(~F.col("outcome").isin(*WHOLE_OUTCOMES)),
+        rejects=failed,
         rejects_folder=f"{staging}/failed_{route.name}_requests",
         what=f"{route.name} requests failed and gave no records",
+        exports=exports,
     )
 
 
@@ -47,9 +47,21 @@ def fetch_service_pages(
     return fetch_pages(areas, service or Service.from_environment(), calendar, first_id=first_id)
 
 
+def replay_service_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fetch the `service_requests` from the service's recorded replies, to rerun an extract without a network.
+
+    Paging and retries are those of the live fetch. The pages go to the table `api_pages` under
+    `<out_dir>/replayed`. Returns each request with its outcome, since a recording may well hold failures.
+    """
+    requests = read_table(spark, data_dir, SERVICE_REQUESTS)
+    pages, audit = replay_pages(requests, read_table(spark, data_dir, SERVICE_REPLIES))
+    overwrite_table(pages, claim_zone(spark, out_dir, "replayed"), API_PAGES)
+    return requests.join(audit.drop("route", "page_length"), "request_id")
+
+
 def audit_paged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each landed request whether its extract is whole, and otherwise where it must resume."""
-    return audit_requests(read_table(spark, data_dir, API_PAGES)).drop("page_length")
+    return audit_requests(parse_pages(read_table(spark, data_dir, API_PAGES))).drop("page_length")
 
 
 def extract_retail_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.runtime import output_folder
 from gridmart.schema import RETAIL_RECORDS
 from gridmart.sources.csv_zone import read_csv, write_csv
 from gridmart.sources.tables import read_table
+from gridmart.sources.zones import claim_zone
 
 
 def staging_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -13,6 +13,6 @@ def staging_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Every value survives, except that empty text comes back null, as most CSV readers have it.
     """
-    folder = f"{output_folder(spark, out_dir)}/staging/{RETAIL_RECORDS.name}"
+    folder = f"{claim_zone(spark, out_dir, 'staging')}/{RETAIL_RECORDS.name}"
     write_csv(read_table(spark, data_dir, RETAIL_RECORDS), folder)
     return read_csv(spark, folder, RETAIL_RECORDS.ddl, empty_as_null=True)

@@ -10,9 +10,10 @@ from gridmart.functions.periods import Calendar
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR
 from gridmart.operators.dedup import keep_first
-from gridmart.runtime import materialize, shuffle_partitions
+from gridmart.runtime import literal_rows, materialize, shuffle_partitions
 from gridmart.schema import ECONOMIES, WORKBOOK_FILES
-from gridmart.sources.csv_zone import stage
+from gridmart.sources import storage
+from gridmart.sources.csv_zone import report_rejects, stage
 from gridmart.sources.grids import listed_columns, melt_rows, row_label, with_header
 from gridmart.sources.tables import read_table
 from gridmart.sources.workbooks import FILE_ROW, sheet_rows
@@ -25,23 +26,15 @@ _PREFERRED_SHEET = {PERIOD_ROWS: "monthly", COUNTRY_ROWS: None}
 _PREAMBLE_CELLS = 5
 
 
-def _read_layout(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
+def read_layout(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     """The sheet rows of one layout's workbooks, unzipped once for header, body and report alike."""
     files = read_table(spark, data_dir, WORKBOOK_FILES).where(F.col("layout") == layout)
     return materialize(sheet_rows(files, _PREFERRED_SHEET[layout]))
 
 
-def _stage(figures: DataFrame, rows: DataFrame, layout: str, out_dir: str | None) -> DataFrame:
-    """Write the figures in a folder per indicator, and the unreadable files beside them."""
-    staging = claim_zone(rows.sparkSession, out_dir, "staging")
-    return stage(
-        figures,
-        f"{staging}/{layout}_workbooks",
-        rejects=rows.where(F.isnotnull("problem")).select("file_id", "indicator", "problem"),
-        rejects_folder=f"{staging}/unreadable_{layout}_workbooks",
-        what="workbooks are unreadable",
-        split_by=["indicator"],
-    )
+def unreadable_files(rows: DataFrame) -> DataFrame:
+    """The workbooks among some sheet rows that could not be read, with their `problem`."""
+    return rows.where(F.isnotnull("problem")).select("file_id", "indicator", "problem")
 
 
 def _country_columns(rows: DataFrame, economies: DataFrame) -> DataFrame:
@@ -54,36 +47,27 @@ def _period_rows(rows: DataFrame, calendar: Calendar) -> DataFrame:
     return kept.select("file_id", "indicator", "pieces", "sheet_row", row_label().alias("period_raw"), "cells")
 
 
-def extract_period_row_workbooks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: Calendar = CALENDAR
-) -> DataFrame:
-    """Stage workbooks with a row per period and a column per country: one row per non-blank listed cell."""
-    rows = _read_layout(spark, data_dir, PERIOD_ROWS)
-    columns = _country_columns(rows, read_table(spark, data_dir, ECONOMIES))
-    cells = melt_rows(_period_rows(rows, calendar), "sheet_row", columns)
-    figures = cells.where(F.isnotnull("cell")).select(
+def _period_row_cells(rows: DataFrame, economies: DataFrame, calendar: Calendar) -> DataFrame:
+    cells = melt_rows(_period_rows(rows, calendar), "sheet_row", _country_columns(rows, economies))
+    return cells.where(F.isnotnull("cell")).select(
         "file_id",
         "indicator",
         "sheet_row",
+        (F.col("position") + 1).alias("sheet_column"),
         "period_raw",
         F.col("country_name").alias("country"),
-        as_number("cell").alias("value"),
+        F.col("cell").alias("value"),
     )
-    return _stage(figures, rows, PERIOD_ROWS, out_dir)
 
 
-def extract_country_row_workbooks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: Calendar = CALENDAR
-) -> DataFrame:
-    """Stage workbooks with a row per country under a preamble: one row per listed country and period column."""
-    rows = _read_layout(spark, data_dir, COUNTRY_ROWS)
+def _country_row_cells(rows: DataFrame, economies: DataFrame, calendar: Calendar) -> DataFrame:
     is_labelled = F.coalesce(row_label(), F.get("cells", 1)).isNotNull()
     candidates = rows.where(is_labelled & (F.size(F.array_compact("cells")) > _PREAMBLE_CELLS)).select(
         "file_id", "pieces", F.col("sheet_row").alias("header_row"), F.col("cells").alias("labels")
     )
-    names = read_table(spark, data_dir, ECONOMIES).select(F.col("country_name").alias("country"))
+    names = economies.select(F.col("country_name").alias("country"))
     listed = rows.withColumn("country", row_label()).join(names, "country", "left_semi")
-    figures = (
+    return (
         with_header(listed, "sheet_row", keep_first(candidates, ["file_id"], ["header_row"]))
         .where(F.col("sheet_row") > F.col("header_row"))
         .select("*", F.posexplode("labels").alias("position", "period_raw"))
@@ -95,10 +79,50 @@ def extract_country_row_workbooks(
             (F.col("position") + 1).alias("sheet_column"),
             "period_raw",
             "country",
-            as_number(F.get("cells", F.col("position"))).alias("value"),
+            F.get("cells", F.col("position")).alias("value"),
         )
     )
-    return _stage(figures, rows, COUNTRY_ROWS, out_dir)
+
+
+# For each layout: from its sheet rows to the listed economies' cells of the calendar, with their text as `value`.
+CELL_READERS = {PERIOD_ROWS: _period_row_cells, COUNTRY_ROWS: _country_row_cells}
+
+
+def _extract(spark: SparkSession, data_dir: str, out_dir: str | None, calendar: Calendar, layout: str) -> DataFrame:
+    """Write one layout's figures in a folder per indicator, and the unreadable files beside them."""
+    rows, staging = read_layout(spark, data_dir, layout), claim_zone(spark, out_dir, "staging")
+    cells = CELL_READERS[layout](rows, read_table(spark, data_dir, ECONOMIES), calendar)
+    return stage(
+        cells.withColumn("value", as_number("value")),
+        f"{staging}/{layout}_workbooks",
+        rejects=unreadable_files(rows),
+        rejects_folder=f"{staging}/unreadable_{layout}_workbooks",
+        what="workbooks are unreadable",
+        split_by=["indicator"],
+    )
+
+
+def extract_period_row_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Stage workbooks with a row per period and a column per country: one row per non-blank listed cell."""
+    return _extract(spark, data_dir, out_dir, calendar, PERIOD_ROWS).drop("sheet_column")
+
+
+def extract_country_row_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Stage workbooks with a row per country under a preamble: one row per listed country and period column."""
+    return _extract(spark, data_dir, out_dir, calendar, COUNTRY_ROWS)
+
+
+def converted_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """`file_id`, `indicator` and `content` of the CSV files that `convert_workbooks_to_csv` wrote."""
+    schema = "content string, indicator string, file_id bigint"
+    folder = f"{claim_zone(spark, out_dir, 'converted')}/workbooks"
+    if not any(name.startswith("indicator=") for name in storage.list_names(spark, folder)):
+        return literal_rows(spark, [], schema)
+    return spark.read.schema(schema).text(folder, wholetext=True)
 
 
 def _wide_line(label: Column, field: Callable[[Column], Column]) -> Column:
@@ -111,30 +135,33 @@ def convert_workbooks_to_csv(
 ) -> DataFrame:
     """Write each readable period-row workbook as one wide CSV of its listed countries, and report per file.
 
-    The CSV text of a workbook is the one file under `<out_dir>/converted/workbooks/file_id=<id>`. Files
-    differ in their columns, so Spark builds their lines as text and writes all of them in one job.
+    The CSV text of a workbook is the one file under `<out_dir>/converted/workbooks/indicator=<name>/file_id=<id>`,
+    and `land_indicator_files` takes an indicator's folder as it is. Files differ in their columns, so Spark
+    builds their lines as text and writes all of them in one job.
     """
-    rows = _read_layout(spark, data_dir, PERIOD_ROWS)
+    rows = read_layout(spark, data_dir, PERIOD_ROWS)
     economies = read_table(spark, data_dir, ECONOMIES)
     files = materialize(
         rows.where(F.col("sheet_row") == FILE_ROW)
         .join(_country_columns(rows, economies), "file_id", "left")
-        .select("file_id", "sheet", F.coalesce("columns", F.array()).alias("columns"))
+        .select("file_id", "indicator", "sheet", F.coalesce("columns", F.array()).alias("columns"))
     )
     readable = F.isnotnull("sheet")
-    body = _period_rows(rows, calendar)
+    body = _period_rows(rows, calendar).drop("indicator")
+    place = ["indicator", "file_id"]
 
     headers = files.where(readable).select(
-        "file_id", F.lit(1).alias("sheet_row"), _wide_line(F.lit("period_raw"), lambda kept: kept["country_name"])
+        *place, F.lit(1).alias("sheet_row"), _wide_line(F.lit("period_raw"), lambda kept: kept["country_name"])
     )
     lines = body.join(files.hint("merge"), "file_id").select(
-        "file_id", "sheet_row", _wide_line(F.col("period_raw"), lambda kept: F.get("cells", kept["position"]))
+        *place, "sheet_row", _wide_line(F.col("period_raw"), lambda kept: F.get("cells", kept["position"]))
     )
     # Opening a file costs more than its few lines suggest, so the writers are not merged by size.
     writers = shuffle_partitions(spark)
-    in_order = headers.unionByName(lines).repartition(writers, "file_id").sortWithinPartitions("file_id", "sheet_row")
+    in_order = headers.unionByName(lines).repartition(writers, "file_id").sortWithinPartitions(*place, "sheet_row")
     converted = claim_zone(spark, out_dir, "converted")
-    overwriting(in_order.drop("sheet_row")).partitionBy("file_id").text(f"{converted}/workbooks")
+    overwriting(in_order.drop("sheet_row")).partitionBy(*place).text(f"{converted}/workbooks")
+    report_rejects(unreadable_files(rows), f"{converted}/unreadable_workbooks", "workbooks are unreadable")
 
     extents = body.groupBy("file_id").agg(
         F.count("*").alias("rows"),

@@ -11,7 +11,7 @@ from gridmart.plans.ingest.pages import PAGE_ORDER, stage_pages
 from gridmart.plans.load.loader import Load, adopt_stored_tables, load_tables, warehouse_in
 from gridmart.plans.load.views import refresh_views
 from gridmart.plans.transform.zones import Staged, write_star_schema
-from gridmart.runtime import output_folder, run_together
+from gridmart.runtime import output_folder, run_together, side_work
 from gridmart.schema import API_PAGES, ECONOMIES, FACT_GENERATION, FACT_MACRO, FACT_RETAIL, FUEL_CODES, INDICATOR_FILES
 from gridmart.sources.pages import GENERATION, RETAIL
 from gridmart.sources.tables import read_table
@@ -58,25 +58,25 @@ def daily_warehouse_run(
     require_all_indicators(files)
 
     out_dir = output_folder(spark, out_dir)
-    staging, warehouse = claim_zone(spark, out_dir, "staging"), warehouse_in(spark, out_dir)
-    extracts = run_together(
-        spark,
-        {
-            "figures": lambda: stage_files(files, economies, staging, calendar),
-            "retail": lambda: stage_pages(pages, RETAIL, staging),
-            "generation": lambda: stage_pages(pages, GENERATION, staging),
-            "stored": lambda: adopt_stored_tables(warehouse, data_dir),
-        },
-    )
-    staged = Staged(
-        retail=extracts["retail"],
-        generation=extracts["generation"],
-        figures=extracts["figures"],
-        economies=economies,
-        fuel_codes=fuel_codes,
-        record_order=PAGE_ORDER,
-        figure_order=LINE_ORDER,
-    )
-    load = load_tables(warehouse, write_star_schema(staged, claim_zone(spark, out_dir, "clean"), calendar))
+    staging, clean = claim_zone(spark, out_dir, "staging"), claim_zone(spark, out_dir, "clean")
+    warehouse = warehouse_in(spark, out_dir)
+    with side_work(spark) as exports, side_work(spark) as adoption:
+        adoption.start(lambda: adopt_stored_tables(warehouse, data_dir))
+        extracts = {
+            "figures": lambda: stage_files(files, economies, staging, calendar, exports),
+            "retail": lambda: stage_pages(pages, RETAIL, staging, exports),
+            "generation": lambda: stage_pages(pages, GENERATION, staging, exports),
+        }
+        staged = Staged(
+            **run_together(spark, extracts),
+            economies=economies,
+            fuel_codes=fuel_codes,
+            record_order=PAGE_ORDER,
+            figure_order=LINE_ORDER,
+        )
+        tables = write_star_schema(staged, clean, exports, calendar)
+        adoption.wait()
+        # Nothing is published unless both zones were written in full.
+        load = load_tables(warehouse, tables, approve=lambda _: exports.wait())
     refresh_views(warehouse, load.after.read, calendar=calendar)
     return _control_totals(load)

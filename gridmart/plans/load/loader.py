@@ -5,12 +5,14 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridmart.functions.periods import month_number
 from gridmart.operators.constraints import TableSpec, require_valid
 from gridmart.operators.merge import upsert, upsert_with_ids
 from gridmart.plans.transform.dimensions import with_ids
 from gridmart.runtime import output_folder, run_together
-from gridmart.schema import STORED_AS
+from gridmart.schema import DIM_TIME, FACT_GENERATION, FACT_RETAIL, STORED_AS
 from gridmart.sources.tables import has_table, read_table
 from gridmart.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -48,6 +50,26 @@ def merge_dimension(spec: TableSpec, stored: DataFrame, members: DataFrame) -> D
     return upsert(stored, members, spec.key)
 
 
+def month_numbering(stored: Snapshot) -> Callable[[DataFrame], DataFrame]:
+    """A function that renumbers `time_id` as the warehouse already numbers its months.
+
+    The first rows with an id fix it for good, so a load with another calendar cannot give an id a new
+    meaning. Months before that first calendar get ids from 0 downwards.
+    """
+    for spec in filter(stored.has, (DIM_TIME, FACT_RETAIL, FACT_GENERATION)):
+        numbered = stored.read(spec).where(F.isnotnull("time_id"))
+        if shift := numbered.select(month_number() - F.col("time_id")).first():
+            time_id = F.when(F.isnotnull("time_id"), month_number().cast("bigint") - shift[0])
+            return lambda df: df.withColumn("time_id", time_id) if "time_id" in df.columns else df
+    return lambda df: df
+
+
+def write_dimension(draft: Draft, spec: TableSpec, members: DataFrame) -> None:
+    """Upsert members into a dimension, or create it from them."""
+    merged = merge_dimension(spec, draft.read(spec), members) if draft.has(spec) else with_ids(spec, members)
+    draft.overwrite(spec, merged)
+
+
 def load_tables(
     warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame], approve: Callable[[Draft], None] | None = None
 ) -> Load:
@@ -57,18 +79,18 @@ def load_tables(
     from storage. `approve` sees the written but unpublished tables and can stop the load by raising.
     Loading the same batches again changes no rows.
     """
-    # The warehouse gives out ids itself, so those of a batch need not be valid or even present.
-    require_valid(warehouse.spark, {replace(spec, surrogate=None): batch for spec, batch in batches.items()})
     draft = warehouse.begin()
     before = Snapshot(warehouse, draft.version, dict(draft.folders))
+    # The warehouse gives out ids itself, so those of a batch need not be valid or even present.
+    unnumbered = {replace(spec, surrogate=None): batch for spec, batch in batches.items()}
+    steps = {"check": partial(require_valid, warehouse.spark, unnumbered), "months": partial(month_numbering, before)}
+    renumber = run_together(warehouse.spark, steps)["months"]
 
     def write(spec: TableSpec) -> None:
         if spec.by_period:
-            draft.replace_periods(spec, batches[spec])
-        elif before.has(spec):
-            draft.overwrite(spec, merge_dimension(spec, before.read(spec), batches[spec]))
+            draft.replace_periods(spec, renumber(batches[spec]))
         else:
-            draft.overwrite(spec, with_ids(spec, batches[spec]))
+            write_dimension(draft, spec, renumber(batches[spec]))
 
     run_together(warehouse.spark, {spec: partial(write, spec) for spec in batches})
     if approve:

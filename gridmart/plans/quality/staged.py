@@ -9,12 +9,14 @@ from gridmart.functions.periods import as_month, label_month
 from gridmart.functions.text import as_number, text_array
 from gridmart.model import INDICATORS
 from gridmart.operators.columns import keep_parsed
+from gridmart.operators.constraints import TableSpec
 from gridmart.operators.profiling import (
+    cell_counts,
     first_records,
     inferred_types,
     mean_imbalance,
     missing_cells,
-    sparsity,
+    sparsity_of,
     total_imbalance,
 )
 from gridmart.operators.quartiles import FENCE_FACTOR, approximate_outliers, outliers
@@ -24,10 +26,17 @@ from gridmart.sources.tables import read_table
 
 # 2**14 registers put a distinct count's standard error below 1%.
 _SKETCH_BITS = 14
+# The dataset that each staged table is. In the indicator records, each indicator is one of its own.
+DATASET_NAMES = {GENERATION_RECORDS: "generation", RETAIL_RECORDS: "retail", INDICATOR_RECORDS: None}
+
+
+def dataset_name(spec: TableSpec) -> Column:
+    """The dataset that a row of a staged table belongs to."""
+    return F.lit(DATASET_NAMES[spec]) if DATASET_NAMES[spec] else F.col("indicator")
 
 
 @dataclass(frozen=True, eq=False)
-class _Datasets:
+class Datasets:
     """A staged table with a `dataset` column. `headline` names its period, its area and its main figure."""
 
     rows: DataFrame
@@ -37,25 +46,26 @@ class _Datasets:
     month: Column
 
 
-def _staged_datasets(spark: SparkSession, data_dir: str) -> list[_Datasets]:
-    """Generation, retail, and the indicator records, in which each indicator is a dataset of its own."""
+def staged_datasets(spark: SparkSession, data_dir: str) -> list[Datasets]:
+    """The generation, retail and indicator records."""
+    rows = {spec: read_table(spark, data_dir, spec).withColumn("dataset", dataset_name(spec)) for spec in DATASET_NAMES}
     return [
-        _Datasets(
-            rows=read_table(spark, data_dir, GENERATION_RECORDS).withColumn("dataset", F.lit("generation")),
+        Datasets(
+            rows=rows[GENERATION_RECORDS],
             columns=source_columns(GENERATION_RECORDS),
             measures=["generation"],
             headline=("period", "location", "generation"),
             month=as_month("period"),
         ),
-        _Datasets(
-            rows=read_table(spark, data_dir, RETAIL_RECORDS).withColumn("dataset", F.lit("retail")),
+        Datasets(
+            rows=rows[RETAIL_RECORDS],
             columns=source_columns(RETAIL_RECORDS),
             measures=["sales", "price", "revenue"],
             headline=("period", "stateid", "price"),
             month=as_month("period"),
         ),
-        _Datasets(
-            rows=read_table(spark, data_dir, INDICATOR_RECORDS).withColumnRenamed("indicator", "dataset"),
+        Datasets(
+            rows=rows[INDICATOR_RECORDS],
             columns=["period_raw", "country", "value"],
             measures=["value"],
             headline=("period_raw", "country", "value"),
@@ -79,7 +89,7 @@ def staging_preview(spark: SparkSession, data_dir: str, records: int = 3) -> Dat
     shown = ("record_id", "period", "area", "value")
     headlines = stack_frames(
         table.rows.select("dataset", "record_id", *table.headline).toDF("dataset", *shown)
-        for table in _staged_datasets(spark, data_dir)
+        for table in staged_datasets(spark, data_dir)
     )
     first = first_records(headlines, ["dataset"], "record_id", records)
     return first.select("dataset", "position", "row_count", *shown)
@@ -87,19 +97,20 @@ def staging_preview(spark: SparkSession, data_dir: str, records: int = 3) -> Dat
 
 def staged_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged dataset: its size, its share of missing cells, and how many columns are wholly numeric."""
-    return stack_frames(sparsity(table.rows, ["dataset"], table.columns) for table in _staged_datasets(spark, data_dir))
+    counts = (cell_counts(table.rows, ["dataset"], table.columns) for table in staged_datasets(spark, data_dir))
+    return sparsity_of(stack_frames(counts), ["dataset"])
 
 
 def staged_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer every staged column's type from all its cells. A measure that comes out as text holds marks."""
-    tables = _staged_datasets(spark, data_dir)
+    tables = staged_datasets(spark, data_dir)
     return stack_frames(inferred_types(table.rows, ["dataset"], table.columns) for table in tables)
 
 
 def staged_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest and largest number of every staged measure, and the months that those numbers span."""
     extents = []
-    for table in _staged_datasets(spark, data_dir):
+    for table in staged_datasets(spark, data_dir):
         dated = table.rows.withColumn("month", table.month)
         cells = keep_parsed(melt(dated, ["dataset", "month"], table.measures), "value", as_number("value"))
         extents.append(cells.groupBy("dataset", "measure", "month").agg(*_extent("value", "value", F.count("*"))))
@@ -116,7 +127,7 @@ def _extent(low: str, high: str, count: Column) -> list[Column]:
 
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing cells of every staged column that has any."""
-    tables = _staged_datasets(spark, data_dir)
+    tables = staged_datasets(spark, data_dir)
     return stack_frames(missing_cells(table.rows, ["dataset"], table.columns) for table in tables).drop("row_count")
 
 
@@ -139,7 +150,7 @@ def indicator_mean_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, data_dir: str, factor: float = FENCE_FACTOR) -> DataFrame:
     """Count the outliers of every staged measure by exact quartile fences."""
-    cells = stack_frames(melt(table.rows, ["dataset"], table.measures) for table in _staged_datasets(spark, data_dir))
+    cells = stack_frames(melt(table.rows, ["dataset"], table.measures) for table in staged_datasets(spark, data_dir))
     return outliers(cells.withColumn("value", as_number("value")), ["dataset", "measure"], "value", factor)
 
 

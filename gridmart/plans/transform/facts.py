@@ -87,7 +87,8 @@ def macro_months(figures: DataFrame, order: Sequence[str] = RECORD_ORDER) -> Dat
     )
 
 
-def _along_cpi(months: DataFrame) -> DataFrame:
+def along_cpi(months: DataFrame) -> DataFrame:
+    """`macro_months` as the retail fact takes them: with GDP carried only from months that have inflation."""
     return months.drop(_GDP).withColumnRenamed("gdp_on_cpi_months", _GDP)
 
 
@@ -122,7 +123,7 @@ def retail_fact(
 ) -> DataFrame:
     """The retail fact from staged records and `macro_months`, whose figures repeat on each sector's row."""
     first = keep_first(keyed_retail(records, *order), FACT_RETAIL.key[::-1], order)
-    listed = first.join(macro_by_economy(_along_cpi(months), economies), "country_code")
+    listed = first.join(macro_by_economy(along_cpi(months), economies), "country_code")
     return FACT_RETAIL.conform(with_time_keys(with_macro_figures(listed), calendar))
 
 
@@ -166,5 +167,5 @@ def align_indicators_on_cpi(spark: SparkSession, data_dir: str, calendar: Calend
     """
     months = _staged_macro_months(spark, data_dir, calendar)
     compared = months.withColumn("gdp_differs", ~F.col(_GDP).eqNullSafe(F.col("gdp_on_cpi_months")))
-    listed = _along_cpi(compared).join(read_table(spark, data_dir, ECONOMIES), "country_name")
+    listed = along_cpi(compared).join(read_table(spark, data_dir, ECONOMIES), "country_name")
     return listed.select("country_code", "period", *MACRO_MEASURES, "gdp_differs")

@@ -28,7 +28,7 @@ from gridmart.plans.transform.facts import (
     with_macro_figures,
 )
 from gridmart.plans.transform.indicators import combine_indicators, dated_figures
-from gridmart.runtime import literal_rows, materialize, run_together
+from gridmart.runtime import SideWork, literal_rows, materialize, run_together, side_work
 from gridmart.schema import (
     DIM_TIME,
     ECONOMIES,
@@ -40,7 +40,7 @@ from gridmart.schema import (
     INDICATOR_RECORDS,
     RETAIL_RECORDS,
 )
-from gridmart.sources.csv_zone import hand_over, read_csv, report_rejects, write_csv
+from gridmart.sources.csv_zone import export, hand_over, read_csv, report_rejects, write_csv
 from gridmart.sources.storage import size_in_bytes
 from gridmart.sources.tables import read_table
 from gridmart.sources.zones import claim_zone
@@ -120,23 +120,22 @@ def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_star_schema(staged: Staged, clean: str, calendar: Calendar = CALENDAR) -> dict[TableSpec, DataFrame]:
-    """Overwrite a CSV folder per table under `clean`, and return the tables as those files hold them.
+def write_star_schema(
+    staged: Staged, clean: str, exports: SideWork, calendar: Calendar = CALENDAR
+) -> dict[TableSpec, DataFrame]:
+    """Compute the seven tables once, and have `exports` overwrite a CSV folder for each under `clean`.
 
     Records whose key no fact can hold go to `<clean>/set_aside` instead of failing the load.
     """
-    spark = staged.economies.sparkSession
 
-    def write_table(spec: TableSpec, df: DataFrame) -> None:
-        write_csv(spec.conform(with_ids(spec, df)), f"{clean}/{spec.name}")
+    def compute(spec: TableSpec, df: DataFrame) -> DataFrame:
+        return export(spec.conform(with_ids(spec, df)), f"{clean}/{spec.name}", exports)
 
-    def set_aside(name: str, records: DataFrame) -> None:
-        report_rejects(records, f"{clean}/set_aside/{name}", f"records have a key that {name} cannot hold")
-
-    tables = star_schema(staged, calendar)
-    writes = {spec: partial(write_table, spec, df) for spec, df in tables.items()}
-    run_together(spark, writes | {name: partial(set_aside, name, df) for name, df in _unfit_records(staged).items()})
-    return {spec: read_csv(spark, f"{clean}/{spec.name}", spec.ddl) for spec in tables}
+    for name, records in _unfit_records(staged).items():
+        what = f"records have a key that {name} cannot hold"
+        exports.start(partial(report_rejects, records, f"{clean}/set_aside/{name}", what))
+    tables = {spec: partial(compute, spec, df) for spec, df in star_schema(staged, calendar).items()}
+    return run_together(staged.economies.sparkSession, tables)
 
 
 def transform_star_schema(
@@ -144,7 +143,9 @@ def transform_star_schema(
 ) -> DataFrame:
     """Write the star schema to `<out_dir>/clean`; returns the rows and empty cells of every written column."""
     clean = claim_zone(spark, out_dir, "clean")
-    written = write_star_schema(Staged.from_records(spark, data_dir, calendar), clean, calendar)
+    with side_work(spark) as exports:
+        tables = write_star_schema(Staged.from_records(spark, data_dir, calendar), clean, exports, calendar)
+    written = {spec: read_csv(spark, f"{clean}/{spec.name}", spec.ddl) for spec in tables}
 
     def profile(spec: TableSpec) -> DataFrame:
         def empty_cells(name: str) -> Column:
@@ -169,43 +170,43 @@ def _numbered_retail_fact(
     return number_rows(rows, ["record_id"], "fact_id")
 
 
-def build_clean_zone(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: Calendar = CALENDAR
-) -> DataFrame:
-    """Write the analysts' tables as CSV to `<out_dir>/analysis` and return their numbered retail fact.
-
-    Unlike the scheduled fact it keeps every differing revision and rows without a valid period.
-    The folder `manifest` lists the rows and bytes of each table.
-    """
-    zone = claim_zone(spark, out_dir, "analysis")
+def write_analysis_tables(
+    spark: SparkSession, data_dir: str, zone: str, calendar: Calendar = CALENDAR
+) -> dict[str, DataFrame]:
+    """Write the analysts' tables and their `manifest` to `zone`; returns the tables as the files hold them."""
     economies = read_table(spark, data_dir, ECONOMIES)
     members = dimension_members(economies, read_table(spark, data_dir, FUEL_CODES), calendar)
     members[DIM_TIME] = labelled_months(spark, calendar)
-    sizes = []
+    written, sizes = {}, []
 
     def write(name: str, df: DataFrame) -> None:
-        sizes.append((name, hand_over(df, f"{zone}/{name}").count(), size_in_bytes(spark, f"{zone}/{name}")))
+        written[name] = hand_over(df, f"{zone}/{name}")
+        sizes.append((name, written[name].count(), size_in_bytes(spark, f"{zone}/{name}")))
 
     def write_dimension(spec: TableSpec) -> None:
         write(spec.name, with_ids(spec, members[spec]))
 
-    def write_indicators_and_fact() -> DataFrame:
+    with side_work(spark) as others:
+        others.start(partial(write, "generation", clean_generation_all_producers(spark, data_dir)))
+        for spec in members:
+            others.start(partial(write_dimension, spec))
         indicators = materialize(combine_indicators(spark, data_dir, calendar))
-        fact = _numbered_retail_fact(read_table(spark, data_dir, RETAIL_RECORDS), indicators, economies, calendar)
-        tables = {"indicators": indicators, "fact_retail": fact}
-        run_together(spark, {name: partial(write, name, df) for name, df in tables.items()})
-        return fact
-
-    done = run_together(
-        spark,
-        {
-            "fact": write_indicators_and_fact,
-            "generation": lambda: write("generation", clean_generation_all_producers(spark, data_dir)),
-            **{spec.name: partial(write_dimension, spec) for spec in members},
-        },
-    )
+        others.start(partial(write, "indicators", indicators))
+        records = read_table(spark, data_dir, RETAIL_RECORDS)
+        write("fact_retail", _numbered_retail_fact(records, indicators, economies, calendar))
     for size in sorted(sizes):
         log.info("wrote %s: %d rows, %d bytes", *size)
     manifest = literal_rows(spark, sorted(sizes), "table_name string, row_count bigint, size_bytes bigint")
     write_csv(manifest, f"{zone}/manifest")
-    return done["fact"]
+    return written
+
+
+def build_clean_zone(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Write the analysts' tables as CSV to `<out_dir>/analysis` and return their numbered retail fact.
+
+    Unlike the scheduled fact it keeps every differing revision and rows without a valid period.
+    The folder `manifest` lists the rows and bytes of each table.
+    """
+    return write_analysis_tables(spark, data_dir, claim_zone(spark, out_dir, "analysis"), calendar)["fact_retail"]

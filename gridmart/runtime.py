@@ -3,8 +3,9 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -92,6 +93,32 @@ def run_together(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]
     return {key: future.result() for key, future in running.items()}
 
 
+class SideWork:
+    """Actions that the next steps don't depend on, such as exports, running while those steps go on."""
+
+    def __init__(self, spark: SparkSession, pool: ThreadPoolExecutor):
+        self._spark, self._pool = spark, pool
+        self._started: list[Future] = []
+
+    def start(self, action: Callable[[], object]) -> None:
+        """Submit an action without waiting for it."""
+        self._started.append(self._pool.submit(inheritable_thread_target(self._spark)(action)))
+
+    def wait(self) -> None:
+        """Wait for all actions so far, and raise the first one's failure."""
+        for future in self._started:
+            future.result()
+
+
+@contextmanager
+def side_work(spark: SparkSession) -> Iterator[SideWork]:
+    """A block in which to start side work. All of it has ended, and succeeded, when the block does."""
+    with ThreadPoolExecutor() as pool:
+        work = SideWork(spark, pool)
+        yield work
+        work.wait()
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """A short list of constants as a local relation, whose exact size the optimizer knows."""
     schema = StructType.fromDDL(ddl)

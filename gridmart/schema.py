@@ -37,6 +37,15 @@ WORKBOOK_FILES = TableSpec(
     "workbook_files", {"file_id": "bigint", **_all("string", "indicator", "layout", "file_name"), "content": "binary"}
 )
 
+# A recording of the service: what to fetch, and the reply to each try of each call.
+
+REQUEST_FIELDS = _all("string", "route", "areas", "members", "first_period", "last_period")
+SERVICE_REQUESTS = TableSpec("service_requests", {"request_id": "bigint", **REQUEST_FIELDS})
+SERVICE_REPLIES = TableSpec(
+    "service_replies",
+    {"reply_id": "bigint", **REQUEST_FIELDS, **_all("int", "page_offset", "http_status"), "body": "string"},
+)
+
 # Staged records: raw text between the order and the time in which it landed.
 
 RETAIL_RECORDS = _staged(
@@ -164,3 +173,4 @@ RETAIL_VIEW = TableSpec(
         **_all("double", "avg_cpi_pct_yoy", "avg_gdp_usd_mn", "avg_unemployment_rate"),
     },
 )
+WAREHOUSE_TABLES = (*DIMENSIONS, *FACTS, GENERATION_VIEW, RETAIL_VIEW)

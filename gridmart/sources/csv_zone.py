@@ -2,10 +2,11 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.runtime import run_together
+from gridmart.runtime import SideWork, materialize, run_together
 from gridmart.sources.zones import overwriting
 
 log = logging.getLogger(__name__)
@@ -52,16 +53,33 @@ def report_rejects(rejects: DataFrame, folder: str, what: str) -> None:
 
 
 def stage(
-    rows: DataFrame, folder: str, rejects: DataFrame, rejects_folder: str, what: str, split_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    rejects: DataFrame,
+    rejects_folder: str,
+    what: str,
+    split_by: Sequence[str] = (),
+    exports: SideWork | None = None,
 ) -> DataFrame:
-    """`hand_over` the rows of an extract while its rejects are reported."""
-    steps = {
-        "rows": lambda: hand_over(rows, folder, split_by),
-        "rejects": lambda: report_rejects(rejects, rejects_folder, what),
-    }
+    """`hand_over` the rows of an extract while its rejects are reported.
+
+    With `exports`, the files are left to it, and later steps start from a typed checkpoint instead.
+    """
+    report = partial(report_rejects, rejects, rejects_folder, what)
+    if exports:
+        exports.start(report)
+        return export(rows, folder, exports, split_by)
+    steps = {"rows": partial(hand_over, rows, folder, split_by), "rejects": report}
     return run_together(rows.sparkSession, steps)["rows"]
 
 
+def export(df: DataFrame, folder: str, exports: SideWork, split_by: Sequence[str] = ()) -> DataFrame:
+    """Checkpoint `df` for the next steps, and write that copy as CSV on the side."""
+    df = materialize(df)
+    exports.start(partial(write_csv, df, folder, split_by))
+    return df
+
+
 def read_foreign_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """Header CSV files that another tool wrote. Files whose headers differ fail, rather than mix up columns."""
     options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "inferSchema": infer_types}

@@ -42,6 +42,6 @@ def with_header(rows: DataFrame, row_number: str, headers: DataFrame) -> DataFra
 
 
 def melt_rows(rows: DataFrame, row_number: str, columns: DataFrame) -> DataFrame:
-    """One row per data row and listed column, with the economy and the `cell`, null if the row is short."""
+    """One row per data row and listed column, with its `position`, economy and `cell`, null if the row is short."""
     melted = with_header(rows, row_number, columns).select("*", F.inline("columns"))
-    return melted.withColumn("cell", F.get("cells", F.col("position"))).drop("cells", "columns", "position")
+    return melted.withColumn("cell", F.get("cells", F.col("position"))).drop("cells", "columns")

@@ -5,7 +5,8 @@ few numbers, running totals say how many pages and records precede it, and the f
 a client would stop decides the request. Only those thin rows are ever ordered.
 """
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.text import as_number
 from gridmart.operators.dedup import keep_last
 from gridmart.operators.ordering import Ranges
+from gridmart.runtime import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,26 +63,69 @@ HTTP_OK = 200
 WHOLE_OUTCOMES = ("complete", "empty_page")
 
 _PAGES_PER_BLOCK = 10_000
+# Spark's parser accepts these two departures from RFC 8259 unless told not to.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+# A key that no body can hold.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
-def is_whole_object() -> Column:
-    """Whether `body` is one JSON object with nothing cut off and nothing after it; false for null.
+def _parse_sealed(response_type: str) -> Column:
+    """Parse `body` strictly, as the first of two `values`.
 
-    JSON functions stop at the end of the first value, so the body is tried as an array's element.
+    A parser stops at the end of the first value and would not notice text after it. Only if the body
+    is exactly one value does the seal come out as the second and last.
     """
-    as_element = F.concat(F.lit("["), "body", F.lit(",0]"))
-    return F.coalesce(F.col("body").rlike(r'\A\s*\{\s*["}]') & (F.json_array_length(as_element) == 2), F.lit(False))
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<response: {response_type}, {_SEAL}: boolean>>, misfit string"
+    return F.from_json(sealed, schema, _STRICT)
 
 
-def response(fields: tuple[str, ...] = ("period",)) -> Column:
-    """The `total` and the `data` records of `body`, with these fields as text, whether quoted or bare."""
-    record = ", ".join(f"`{name}`: string" for name in fields)
-    return F.from_json("body", f"response struct<total: string, data: array<struct<{record}>>>")["response"]
+def _is_intact(parsed: Column) -> Column:
+    return (F.array_size(parsed[_SEAL]) == 2) & F.get(parsed[_SEAL], 1)[_SEAL]
 
 
-def flatten_records(pages: DataFrame, route: Route, *page_columns: str) -> DataFrame:
-    """One row per record: `page_columns`, its `position` in the request, and the staged columns."""
-    records = pages.select("*", F.posexplode(response(tuple(route.fields))["data"]).alias("_index", "_record"))
+def _read_unusual(record_type: str) -> Column:
+    """The response of a body that did not fit the schema, level by level; null if it is unreadable.
+
+    An element of `data` that is no object is a record without fields. A `data` that is neither a list
+    nor empty makes the body unreadable, since taking it for "no records" would end its request as whole.
+    """
+
+    def read(parsed: Column) -> Column:
+        response = F.from_json(F.get(parsed[_SEAL], 0)["response"], "total string, data string")
+        data = F.coalesce(response["data"], F.lit(""))
+        elements = F.when(data.startswith("["), F.from_json(data, "array<string>"))
+        records = F.transform(elements, lambda element: F.from_json(element, record_type))
+        is_readable = _is_intact(parsed) & (elements.isNotNull() | data.rlike(r"\A(\{\s*\})?\z"))
+        return F.when(is_readable, F.struct(response["total"].alias("total"), records.alias("data")))
+
+    return F.transform(F.array(_parse_sealed("string")), read)[0]
+
+
+def parse_pages(pages: DataFrame, fields: Iterable[str] = ("period",)) -> DataFrame:
+    """Add `readable`, the announced `total` and the `data` records, with these fields as text, quoted or bare.
+
+    A page is readable if it was answered with 200 and its body is one strict JSON object, with nothing
+    cut off and nothing after it. One parse decides that and yields the records.
+    """
+    record_type = "struct<" + ", ".join(f"`{name}`: string" for name in dict.fromkeys(fields)) + ">"
+    is_object = F.col("http_status").eqNullSafe(HTTP_OK) & F.col("body").rlike(r"\A\s*\{")
+    parsed, response = F.col("_parsed"), F.get(F.col("_parsed")[_SEAL], 0)["response"]
+    usual = F.when(_is_intact(parsed), F.struct(response["total"].alias("total"), response["data"].alias("data")))
+    steps = {
+        "_parsed": _parse_sealed(f"struct<total: string, data: array<{record_type}>>"),
+        "_response": F.when(parsed["misfit"].isNull(), usual).otherwise(_read_unusual(record_type)),
+    }
+    for name, step in steps.items():
+        # The optimizer does not look through a generator, so it cannot copy the parse into each use.
+        pages = pages.withColumn(name, F.explode(F.array(F.when(is_object, step))))
+    found = {"readable": F.isnotnull("_response"), "total": as_number("_response.total"), "data": F.col("_response.data")}
+    return pages.withColumns(found).drop(*steps)
+
+
+def flatten_records(parsed: DataFrame, route: Route, *page_columns: str) -> DataFrame:
+    """One row per record of parsed pages: `page_columns`, its `position` in the request, and the staged columns."""
+    records = parsed.select("*", F.posexplode("data").alias("_index", "_record"))
     return records.select(
         *page_columns,
         (F.col("page_offset").cast("bigint") + F.col("_index")).alias("position"),
@@ -88,12 +133,8 @@ def flatten_records(pages: DataFrame, route: Route, *page_columns: str) -> DataF
     )
 
 
-def _summarize_pages(pages: DataFrame) -> DataFrame:
+def _newest_pages(parsed: DataFrame, *carried: str) -> Ranges:
     """The newest answer for each offset of each request, as numbers only."""
-    answered = F.col("http_status").eqNullSafe(HTTP_OK)
-    parsed = pages.withColumns({"answered": answered, "readable": answered & is_whole_object()}).withColumn(
-        "_response", F.when(F.col("readable"), response())
-    )
     # A client never asks for an offset between two steps, so such a page adds nothing.
     on_step = (F.col("page_offset") >= 0) & F.try_mod("page_offset", "page_length").eqNullSafe(0)
     thin = parsed.select(
@@ -102,23 +143,28 @@ def _summarize_pages(pages: DataFrame) -> DataFrame:
         "route",
         "page_offset",
         "page_length",
-        "answered",
+        F.col("http_status").eqNullSafe(HTTP_OK).alias("answered"),
         "readable",
         on_step.cast("int").alias("pages"),
-        F.zeroifnull(F.when(on_step, F.array_size("_response.data"))).alias("records"),
-        F.zeroifnull(as_number("_response.total")).alias("announced"),
+        F.zeroifnull(F.when(on_step, F.array_size("data"))).alias("records"),
+        F.zeroifnull("total").alias("announced"),
+        *carried,
     )
-    return keep_last(thin, ["request_id", "page_offset"], ["page_id"])
+    return Ranges(keep_last(thin, ["request_id", "page_offset"], ["page_id"]), ["request_id"], "page_offset")
 
 
-def audit_requests(pages: DataFrame) -> DataFrame:
-    """Per request: `route`, `page_length`, `outcome`, `stop_offset`, `pages_read` and `records_read`.
+def audit_requests(parsed: DataFrame) -> DataFrame:
+    """Per request of parsed pages: `route`, `page_length`, `outcome`, `stop_offset`, `pages_read`, `records_read`.
 
     Reading from offset 0, a request stops at the first page that is absent (`missing_page`), failed
     (`http_error`), unreadable (`bad_body`) or without records (`empty_page`), or with which the
     records reach that page's total (`complete`).
     """
-    walked = Ranges(_summarize_pages(pages), ["request_id"], "page_offset").running_totals(["pages", "records"])
+    return _walk(_newest_pages(parsed))
+
+
+def _walk(pages: Ranges) -> DataFrame:
+    walked = pages.running_totals(["pages", "records"])
     expected_offset = F.col("pages_before") * F.col("page_length")
     outcome = (
         F.when(F.col("pages") == 0, None)
@@ -162,15 +208,21 @@ def page_steps(df: DataFrame, page_count: str) -> DataFrame:
     return blocks.withColumn("step", F.explode(steps)).drop("_block")
 
 
-def read_whole_requests(pages: DataFrame, audit: DataFrame, route: Route) -> DataFrame:
-    """The records of the requests that `audit` found whole, by `request_id` and `position`.
+def read_whole_requests(pages: DataFrame, route: Route, *page_columns: str) -> tuple[DataFrame, DataFrame]:
+    """The records of one route's whole requests, by `request_id` and `position`; and the audit of the others.
 
-    Bodies are shuffled once, by request and offset, so even one giant request spreads evenly.
+    Each body is parsed once, into a checkpoint that serves both. Raw bodies are never shuffled, and the
+    pages that count are picked out by a row number, so even one giant request spreads evenly.
     """
-    wanted = page_steps(audit.where(F.col("outcome").isin(*WHOLE_OUTCOMES)), "pages_read").select(
+    parsed = parse_pages(pages.where(F.col("route") == route.name), route.fields).drop("body")
+    parsed = materialize(parsed.withColumn("_page", F.monotonically_increasing_id()))
+    newest = _newest_pages(parsed, "_page")
+    audit = materialize(_walk(newest))
+    is_whole = F.col("outcome").isin(*WHOLE_OUTCOMES)
+    places = page_steps(audit.where(is_whole), "pages_read").select(
         "request_id", (F.col("step") * F.col("page_length")).cast("int").alias("page_offset")
     )
-    place = ["request_id", "page_offset"]
-    newest = keep_last(pages.select(*place, "page_id", "body"), place, ["page_id"])
-    # The bodies are already sorted by place, and size estimates do not see how `wanted` was expanded.
-    return flatten_records(newest.join(wanted.hint("merge"), place, "left_semi"), route, "request_id")
+    # Size estimates do not see how `places` was expanded, so they must not choose a broadcast.
+    counting = newest.rows.join(places.hint("merge"), places.columns, "left_semi").select("_page")
+    wanted = parsed.where(F.array_size("data") > 0).join(counting.hint("shuffle_hash"), "_page", "left_semi")
+    return flatten_records(wanted, route, "request_id", *page_columns), audit.where(~is_whole)

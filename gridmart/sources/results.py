@@ -1,6 +1,6 @@
 """Delivering the result tables of a report or study."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,21 @@ from gridmart.sources.zones import overwriting
 Job = Callable[[SparkSession, str], DataFrame]
 
 
-def deliver(spark: SparkSession, data_dir: str, jobs: Iterable[Job], folder: str) -> dict[Job, DataFrame]:
-    """Run the jobs side by side, each into the Parquet table `<folder>/<its name>`; returns those tables."""
+def deliver_tables(
+    spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Build the tables side by side, each into the Parquet table `<folder>/<its name>`; returns those tables."""
+
+    def run(name: str) -> DataFrame:
+        result = tables[name]()
+        overwriting(result).parquet(f"{folder}/{name}")
+        return spark.read.schema(result.schema).parquet(f"{folder}/{name}")
 
-    def run(job: Job) -> DataFrame:
-        path, result = f"{folder}/{job.__name__}", job(spark, data_dir)
-        overwriting(result).parquet(path)
-        return spark.read.schema(result.schema).parquet(path)
+    return run_together(spark, {name: partial(run, name) for name in tables})
 
-    return run_together(spark, {job: partial(run, job) for job in jobs})
+
+def deliver(spark: SparkSession, data_dir: str, jobs: Iterable[Job], folder: str) -> dict[Job, DataFrame]:
+    """`deliver_tables` for the results of jobs, each under its job's name."""
+    named = {job.__name__: job for job in jobs}
+    written = deliver_tables(spark, {name: partial(job, spark, data_dir) for name, job in named.items()}, folder)
+    return {job: written[name] for name, job in named.items()}

@@ -1,8 +1,8 @@
 """Fetching from the live electricity service, with executors as the clients.
 
 The first page of every request tells how many records there are; all further pages are then known
-and are fetched side by side. Each wave is checkpointed, so a lost executor costs only its own
-unfinished calls and later steps never call the service again.
+and are fetched side by side. Calls go out in checkpointed waves of bounded size, so a lost executor
+costs only its share of one wave, and later steps never call the service again.
 """
 
 import os
@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -18,17 +19,17 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmart.functions.periods import Calendar
-from gridmart.functions.text import as_number
+from gridmart.functions.periods import Calendar, utc_now
 from gridmart.model import FUELS, SECTORS
+from gridmart.operators.dedup import keep_first
 from gridmart.operators.ordering import number_rows
-from gridmart.operators.reshape import rows_of
+from gridmart.operators.reshape import rows_of, stack_frames
 from gridmart.runtime import materialize
-from gridmart.schema import API_PAGES
-from gridmart.sources.pages import HTTP_OK, WHOLE_OUTCOMES, audit_requests, page_steps, response
+from gridmart.schema import API_PAGES, REQUEST_FIELDS
+from gridmart.sources.pages import HTTP_OK, WHOLE_OUTCOMES, audit_requests, page_steps, parse_pages
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,8 +37,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 URL_VARIABLE = "GRIDMART_SERVICE_URL"
 KEY_VARIABLE = "GRIDMART_SERVICE_KEY"
 
+PAGE_LENGTH = 5000
+ATTEMPTS = 3
+
 # Statuses after which the same call may well succeed: no answer, throttling and server trouble.
 _PASSING_TROUBLE = (None, 429, 500, 502, 503, 504)
+# How many pages of one request are asked for before their answers are looked at; a total may be wrong.
+_PAGES_AHEAD = 1000
 
 
 class ServiceError(RuntimeError):
@@ -107,10 +113,11 @@ class Service:
 
     url: str
     key: str = field(repr=False)
-    page_length: int = 5000
+    page_length: int = PAGE_LENGTH
     connections: int = 8
+    wave_calls: int = 20_000
     timeout: float = 30.0
-    attempts: int = 3
+    attempts: int = ATTEMPTS
     first_pause: float = 2.0
     transport: Callable[[str, float], tuple[int | None, str | None]] = http_get
 
@@ -139,8 +146,8 @@ class Service:
         return body.replace(f'"{self.key}"', '"redacted"')
 
 
-def _call(pages: DataFrame, service: Service) -> DataFrame:
-    """Add `body` and `fetched_at` to each row of `query` and `page_offset`."""
+def _call_service(service: Service, calls: DataFrame) -> DataFrame:
+    """Add `http_status`, `body` and `fetched_at` to rows of `query`, `page_offset` and a gap-free `page_id`."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,8 +156,40 @@ def _call(pages: DataFrame, service: Service) -> DataFrame:
                 now = pa.array([datetime.now(timezone.utc).replace(tzinfo=None)], pa.timestamp("us"))
                 yield batch.slice(index, 1).append_column("body", body).append_column("fetched_at", now)
 
-    schema = f"{pages.schema.toDDL()}, body string, fetched_at timestamp_ntz"
-    return materialize(pages.repartition(service.connections, "page_id").mapInArrow(fetch, schema))
+    schema = f"{calls.schema.toDDL()}, body string, fetched_at timestamp_ntz"
+    first, last = calls.agg(F.zeroifnull(F.min("page_id")), F.zeroifnull(F.max("page_id"))).first()
+    waves = []
+    for start in range(first, last + 1, service.wave_calls):
+        wave = calls.where(F.col("page_id").between(start, start + service.wave_calls - 1))
+        waves.append(materialize(wave.repartition(service.connections, "page_id").mapInArrow(fetch, schema)))
+    return stack_frames(waves).withColumn("http_status", F.lit(HTTP_OK))
+
+
+def follow_requests(
+    requests: DataFrame, call: Callable[[DataFrame], DataFrame], page_length: int, first_id: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """All pages of the requests, as rows of the landed pages table, and their audit.
+
+    `call` adds `http_status`, `body` and `fetched_at` to rows of a request and a `page_offset`, and must
+    store them. After the first pages, a request that still lacks some asks for all that its total
+    announces, or for one more where short pages have used those up.
+    """
+    answered, outlines = [], []
+    due = requests.withColumn("page_offset", F.lit(0))
+    while True:
+        pages = call(number_rows(due, ["request_id", "page_offset"], "page_id", first_id))
+        answered.append(API_PAGES.conform(pages.withColumn("page_length", F.lit(page_length))))
+        outlines.append(materialize(parse_pages(answered[-1]).drop("body")))
+        first_id += outlines[-1].count()
+        audit = materialize(audit_requests(stack_frames(outlines)))
+        unfinished = audit.where(F.col("outcome") == "missing_page").select("request_id", "stop_offset", "records_read")
+        if unfinished.isEmpty():
+            return stack_frames(answered), audit
+        totals = stack_frames(outlines).groupBy("request_id").agg(F.max_by("total", "page_offset").alias("total"))
+        announced = F.ceil(F.least((F.col("total") - F.col("records_read")) / page_length, F.lit(_PAGES_AHEAD)))
+        ahead = page_steps(unfinished.join(totals, "request_id").withColumn("pages", announced), "pages")
+        offset = (F.col("stop_offset") + F.col("step") * page_length).cast("int").alias("page_offset")
+        due = requests.join(ahead.select("request_id", offset), "request_id")
 
 
 def fetch_pages(
@@ -166,20 +205,27 @@ def fetch_pages(
             for dataset in datasets
         )
     )
-    openings = number_rows(requests, ["query"], "request_id", first_id)
-    first = _call(openings.withColumns({"page_id": F.col("request_id"), "page_offset": F.lit(0)}), service)
-
-    page_count = F.when(F.array_size("_response.data") > 0, F.ceil(as_number("_response.total") / service.page_length))
-    answered = first.withColumn("_response", response())
-    announced = materialize(answered.select("request_id", "route", "query", page_count.alias("pages")))
-    offsets = page_steps(announced, "pages").where(F.col("step") > 0).select(
-        "request_id", "route", "query", (F.col("step") * service.page_length).cast("int").alias("page_offset")
-    )
-    further = _call(number_rows(offsets, ["request_id", "page_offset"], "page_id", first_id + first.count()), service)
-
-    constants = {"page_length": F.lit(service.page_length), "http_status": F.lit(HTTP_OK)}
-    pages = API_PAGES.conform(first.unionByName(further).withColumns(constants))
-    broken = audit_requests(pages).where(~F.col("outcome").isin(*WHOLE_OUTCOMES)).first()
-    if broken:
+    numbered = number_rows(requests, ["query"], "request_id", first_id)
+    pages, audit = follow_requests(numbered, partial(_call_service, service), service.page_length, first_id)
+    if broken := audit.where(~F.col("outcome").isin(*WHOLE_OUTCOMES)).first():
         raise ServiceError(f"request {broken.request_id} ended with {broken.outcome} at offset {broken.stop_offset}")
     return pages
+
+
+def replay_pages(
+    requests: DataFrame, replies: DataFrame, page_length: int = PAGE_LENGTH, attempts: int = ATTEMPTS
+) -> tuple[DataFrame, DataFrame]:
+    """`follow_requests` against recorded replies, which each call gets in the order of their recording.
+
+    It ends with the first that is no passing trouble, or after `attempts`. A call without any has no answer.
+    """
+    call_key, status = [*REQUEST_FIELDS, "page_offset"], F.col("http_status")
+    tries = replies.withColumn("try", F.row_number().over(Window.partitionBy(*call_key).orderBy("reply_id")))
+    is_trouble = status.isNull() | status.isin(*filter(None, _PASSING_TROUBLE))
+    preference = F.when(is_trouble, 2 * attempts + 1 - F.col("try")).otherwise(F.col("try"))
+    final = materialize(keep_first(tries.where(F.col("try") <= attempts), call_key, [preference]))
+
+    def call(calls: DataFrame) -> DataFrame:
+        return materialize(calls.join(final.hint("merge"), call_key, "left").withColumn("fetched_at", utc_now()))
+
+    return follow_requests(requests, call, page_length)

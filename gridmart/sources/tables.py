@@ -11,6 +11,7 @@ from gridmart.operators.constraints import TableSpec
 from gridmart.schema import STORED_AS
 from gridmart.sources import storage
 from gridmart.sources.warehouse import Warehouse
+from gridmart.sources.zones import overwriting
 
 
 def _file_name(spec: TableSpec) -> str:
@@ -39,10 +40,15 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return loaded if loaded is not None else spark.read.schema(spec.ddl).parquet(_path(data_dir, spec))
 
 
+def read_as_found(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """A table with the columns that its files really have."""
+    loaded = _from_warehouse(spark, data_dir, spec)
+    return loaded if loaded is not None else spark.read.parquet(_path(data_dir, spec))
+
+
 def stored_types(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[tuple[str, str]]:
     """The names and types that a table's files really have, in their order."""
-    loaded = _from_warehouse(spark, data_dir, spec)
-    return (loaded if loaded is not None else spark.read.parquet(_path(data_dir, spec))).dtypes
+    return read_as_found(spark, data_dir, spec).dtypes
 
 
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int) -> DataFrame:
@@ -58,6 +64,11 @@ def append_table(df: DataFrame, data_dir: str, spec: TableSpec) -> None:
     spec.conform(df).write.mode("append").parquet(_path(data_dir, spec))
 
 
+def overwrite_table(df: DataFrame, zone: str, spec: TableSpec) -> None:
+    """Replace a table in one of the jobs' zones, in the form in which other jobs take it as their input."""
+    overwriting(spec.conform(df)).parquet(_path(zone, spec))
+
+
 def next_id(spark: SparkSession, data_dir: str, spec: TableSpec, *id_columns: str) -> int:
     """The lowest positive number above every id that an input table holds in these columns."""
     if not has_table(spark, data_dir, spec):

@@ -9,12 +9,14 @@ retention policy; `Warehouse.unused_folders` lists them.
 
 import json
 import re
+import time
 import uuid
 from collections import defaultdict
 from collections.abc import Collection
 from copy import deepcopy
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmart.operators.constraints import TableSpec
 from gridmart.operators.reshape import stack_frames
@@ -22,6 +24,20 @@ from gridmart.runtime import literal_rows
 from gridmart.sources import storage
 
 _VERSION_FILE = re.compile(r"(\d+)\.json")
+# A folder is named for the version that is to publish it.
+_FOLDER = re.compile(r"(?:(\d+)-)?.*")
+# This many appended parts of one size class are merged into one of the next.
+_MERGED_PARTS = 8
+
+
+def month_of_part(part: str) -> str:
+    """The month that a fact's part is, or is a bucket of."""
+    return part.partition("/")[0]
+
+
+def part_name(bucket: Column) -> Column:
+    """The part that holds a fact's row: its month, followed by its `bucket` unless that is null."""
+    return F.concat_ws("/bucket=", "period", bucket)
 
 
 class ConcurrentLoad(RuntimeError):
@@ -39,8 +55,7 @@ class Warehouse:
         """The newest published state; version 0, without tables, before the first load."""
         found = map(_VERSION_FILE.fullmatch, storage.list_names(self.spark, f"{self.root}/versions"))
         version = max((int(match[1]) for match in found if match), default=0)
-        folders = json.loads(storage.read_text(self.spark, self.version_file(version))) if version else {}
-        return Snapshot(self, version, folders)
+        return Snapshot(self, version, self._folders(version))
 
     def begin(self) -> "Draft":
         """Start a change from the newest published state."""
@@ -51,22 +66,34 @@ class Warehouse:
         """Where a version is, or will be, published."""
         return f"{self.root}/versions/{version:08d}.json"
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the newest version does not read: superseded ones and those of stopped loads."""
-        used = {folder for parts in self.current().folders.values() for folder in parts.values()}
+    def unused_folders(self, reading_hours: float = 24) -> list[str]:
+        """The folders that are safe to clear: superseded ones, and those of loads that can no longer publish.
+
+        Folders that a load in progress may yet publish are never listed, nor those of versions that
+        were the newest within the last `reading_hours`, which a running query may still be reading.
+        """
+        newest = self.current().version
+        used = set()
+        for version in range(newest, 0, -1):
+            used.update(folder for parts in self._folders(version).values() for folder in parts.values())
+            if storage.modified_at(self.spark, self.version_file(version)) <= time.time() - 3600 * reading_hours:
+                break
         return [
             f"{self.root}/tables/{table}/{folder}"
             for table in storage.list_names(self.spark, f"{self.root}/tables")
             for folder in storage.list_names(self.spark, f"{self.root}/tables/{table}")
-            if folder not in used
+            if folder not in used and int(_FOLDER.match(folder)[1] or 0) <= newest
         ]
 
+    def _folders(self, version: int) -> dict[str, dict[str, str]]:
+        return json.loads(storage.read_text(self.spark, self.version_file(version))) if version else {}
+
 
 class Snapshot:
     """The tables as one version left them. Later loads do not change what it reads.
 
     `folders` maps each table to its parts and each part to the folder that holds it. The parts of a
-    fact are its months; any other table has one part per write.
+    fact are its months, or buckets of them; any other table has one part per write.
     """
 
     def __init__(self, warehouse: Warehouse, version: int, folders: dict[str, dict[str, str]]):
@@ -78,30 +105,34 @@ class Snapshot:
         """Whether the table has been created."""
         return spec.name in self.folders
 
+    def parts(self, spec: TableSpec) -> dict[str, str]:
+        """The table's parts, each with its folder."""
+        return self.folders.get(spec.name, {})
+
     def periods(self, spec: TableSpec) -> list[str]:
         """The months for which a fact has rows."""
-        return sorted(self.folders.get(spec.name, {}))
+        return sorted(set(map(month_of_part, self.parts(spec))))
 
     def periods_changed_since(self, earlier: "Snapshot", spec: TableSpec) -> list[str]:
         """The months of a fact that were written after `earlier`."""
-        before = earlier.folders.get(spec.name, {})
-        return [period for period in self.periods(spec) if self.folders[spec.name][period] != before.get(period)]
+        return sorted({month_of_part(part) for part, _ in self.parts(spec).items() - earlier.parts(spec).items()})
 
     def read(self, spec: TableSpec, periods: Collection[str] | None = None) -> DataFrame:
         """A table, or some months of a fact. An absent table reads as an empty one."""
-        spark = self.warehouse.spark
-        parts = {part: self._path(spec, folder) for part, folder in self.folders.get(spec.name, {}).items()}
-        if periods is not None:
-            parts = {period: parts[period] for period in periods if period in parts}
-        if not parts:
-            return literal_rows(spark, [], spec.ddl)
-        if not spec.by_period:
-            return spark.read.schema(spec.ddl).parquet(*parts.values())
-        months = defaultdict(list)
-        for period, base in parts.items():
-            months[base].append(f"{base}/period={period}")
-        scans = (spark.read.schema(spec.ddl).option("basePath", base).parquet(*paths) for base, paths in months.items())
-        return stack_frames(scans).select(*spec.columns)
+        if spec.by_period:
+            parts = [part for part in self.parts(spec) if periods is None or month_of_part(part) in periods]
+            return self.read_parts(spec, parts).select(*spec.columns)
+        spark, paths = self.warehouse.spark, [self._path(spec, folder) for folder in self.parts(spec).values()]
+        return spark.read.schema(spec.ddl).parquet(*paths) if paths else literal_rows(spark, [], spec.ddl)
+
+    def read_parts(self, spec: TableSpec, parts: Collection[str]) -> DataFrame:
+        """Some parts of a fact, with each row's `bucket`, which is null in a month that is stored whole."""
+        spark, ddl, paths = self.warehouse.spark, f"{spec.ddl}, bucket string", defaultdict(list)
+        for part in parts:
+            base = self._path(spec, self.parts(spec)[part])
+            paths[base].append(f"{base}/period={part}")
+        scans = [spark.read.schema(ddl).option("basePath", base).parquet(*own) for base, own in paths.items()]
+        return stack_frames(scans or [literal_rows(spark, [], ddl)])
 
     def _path(self, spec: TableSpec, folder: str) -> str:
         return f"{self.warehouse.root}/tables/{spec.name}/{folder}"
@@ -121,13 +152,28 @@ class Draft(Snapshot):
         """Replace every row of each month that `df` has rows for. Other months stay."""
         if not spec.by_period:
             raise ValueError(f"{spec.name} is not stored by period")
-        self.folders[spec.name] = {**self.folders.get(spec.name, {}), **self._write(spec, df)}
+        written = self._write(spec, df)
+        self._swap(spec, [part for part in self.parts(spec) if month_of_part(part) in written], written)
+
+    def replace_parts(self, spec: TableSpec, parts: Collection[str], df: DataFrame, bucket: Column | None) -> None:
+        """Put `df` in the place of some parts of a fact, cutting its months by `bucket` if that is given."""
+        self._swap(spec, parts, self._write(spec, df, bucket))
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
-        """Add rows to a table that is not stored by period."""
+        """Add rows to a table that is not stored by period.
+
+        Small parts are merged as they gather, so both their number and the times that a row is
+        rewritten grow only with the logarithm of the appends. A part's name ends in a + per merge.
+        """
         if spec.by_period:
             raise ValueError(f"{spec.name} is stored by period; replace its months instead")
-        self.folders[spec.name] = {**self.folders.get(spec.name, {}), **self._write(spec, df)}
+        merged, merges = {}, 0
+        while len(alike := [part for part in self.parts(spec) if part.count("+") == merges]) >= _MERGED_PARTS - 1:
+            merged, merges = merged | {part: self.parts(spec)[part] for part in alike}, merges + 1
+        if merged:
+            older = Snapshot(self.warehouse, self.version, {spec.name: merged}).read(spec)
+            df = older.unionByName(spec.conform(df))
+        self._swap(spec, merged, {part + "+" * merges: folder for part, folder in self._write(spec, df).items()})
 
     def publish(self) -> Snapshot:
         """Make all writes visible at once."""
@@ -139,15 +185,23 @@ class Draft(Snapshot):
             raise ConcurrentLoad(f"version {version} of {self.warehouse.root} exists already") from error
         return Snapshot(self.warehouse, version, deepcopy(self.folders))
 
-    def _write(self, spec: TableSpec, df: DataFrame) -> dict[str, str]:
-        folder = uuid.uuid4().hex
+    def _swap(self, spec: TableSpec, old: Collection[str], new: dict[str, str]) -> None:
+        parts = self.parts(spec)
+        self.folders[spec.name] = {part: parts[part] for part in parts.keys() - old} | new
+
+    def _write(self, spec: TableSpec, df: DataFrame, bucket: Column | None = None) -> dict[str, str]:
+        spark, folder = self.warehouse.spark, f"{self.version + 1:08d}-{uuid.uuid4().hex}"
         path = self._path(spec, folder)
         rows = spec.conform(df)
         if not spec.by_period:
             rows.write.parquet(path)
             return {folder: folder}
+        cuts = {"period": F.col("period")} | ({} if bucket is None else {"bucket": bucket})
         # Rebalancing splits large months and merges small ones. Sorting by key lets scans skip row
         # groups on sector or fuel, as an index would.
-        rows.hint("rebalance", "period").sortWithinPartitions(*spec.key).write.partitionBy("period").parquet(path)
-        names = storage.list_names(self.warehouse.spark, path)
-        return {name.removeprefix("period="): folder for name in names if name.startswith("period=")}
+        arranged = rows.withColumns(cuts).hint("rebalance", *cuts).sortWithinPartitions(*cuts, *spec.key[1:])
+        arranged.write.partitionBy(*cuts).parquet(path)
+        parts = [name for name in storage.list_names(spark, path) if name.startswith("period=")]
+        if bucket is not None:
+            parts = [f"{month}/{name}" for month in parts for name in storage.list_names(spark, f"{path}/{month}")]
+        return {part.removeprefix("period="): folder for part in parts}

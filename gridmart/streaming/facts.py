@@ -1,22 +1,34 @@
 """Facts and views under revision: for each key the newest extract wins.
 
-Winning is a maximum, so it does not matter in which order, or how often, records arrive. A batch
-rewrites only the months that it touches, and keeps those months' other rows.
+Winning is a maximum, so it does not matter in which order, or how often, records arrive. Arrivals
+that lose are dropped before anything is written, and no row of another key is ever removed.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridmart.functions.periods import Calendar
 from gridmart.model import CALENDAR, MACRO_MEASURES, RETAIL_MEASURES
 from gridmart.operators.constraints import TableSpec
-from gridmart.operators.dedup import keep_last
-from gridmart.plans.load.views import retail_totals, summarize_generation
+from gridmart.operators.cube import row_count
+from gridmart.plans.load.loader import month_numbering, warehouse_in, write_dimension
+from gridmart.plans.load.views import GENERATION_MONTHLY, RETAIL_MONTHLY, View, retail_totals
+from gridmart.plans.transform.dimensions import labelled_months, sector_members
 from gridmart.plans.transform.electricity import classify_fuels, core_fuels, only_listed
-from gridmart.plans.transform.facts import keyed_generation, keyed_retail, macro_fact, macro_months, with_time_keys
+from gridmart.plans.transform.facts import (
+    along_cpi,
+    keyed_generation,
+    keyed_retail,
+    macro_fact,
+    macro_months,
+    with_time_keys,
+)
 from gridmart.plans.transform.indicators import dated_figures
 from gridmart.runtime import materialize
 from gridmart.schema import (
+    DIM_SECTOR,
+    DIM_TIME,
     ECONOMIES,
     FACT_GENERATION,
     FACT_MACRO,
@@ -24,30 +36,30 @@ from gridmart.schema import (
     FUEL_ATTRIBUTES,
     FUEL_CODES,
     GENERATION_RECORDS,
-    GENERATION_VIEW,
     INDICATOR_RECORDS,
     RETAIL_RECORDS,
 )
 from gridmart.sources.tables import read_table
 from gridmart.sources.warehouse import Draft
+from gridmart.streaming.live import BUCKET_ECONOMIES, ORIGIN, LiveTable, bucket_count, newest
 from gridmart.streaming.runner import FILES_PER_BATCH, catch_up
 
-# What a row remembers of the record that it came from, to be compared with later arrivals.
-_ORIGIN = {"extracted_at": "timestamp_ntz", "record_id": "bigint"}
-
-NEWEST_GENERATION = FACT_GENERATION.extended(_ORIGIN)
+NEWEST_GENERATION = FACT_GENERATION.extended(ORIGIN)
+NEWEST_RETAIL_FACT = FACT_RETAIL.extended(ORIGIN)
 NEWEST_RETAIL = TableSpec(
     "newest_retail",
-    {**dict.fromkeys(FACT_RETAIL.key, "string"), **dict.fromkeys(RETAIL_MEASURES, "double"), **_ORIGIN},
+    {**dict.fromkeys(FACT_RETAIL.key, "string"), **dict.fromkeys(RETAIL_MEASURES, "double"), **ORIGIN},
     key=FACT_RETAIL.key,
     by_period=True,
 )
 NEWEST_INDICATORS = TableSpec(
     "newest_indicators",
-    {"period": "string", "indicator": "string", "country_name": "string", "value": "double", **_ORIGIN},
+    {"period": "string", "indicator": "string", "country_name": "string", "value": "double", **ORIGIN},
     key=("period", "indicator", "country_name"),
     by_period=True,
 )
+# The retail stream has a copy of its own: a figure that the macro stream took first must still be new to it.
+RETAIL_INDICATORS = replace(NEWEST_INDICATORS, name="newest_retail_indicators")
 RETAIL_TOTALS = TableSpec(
     "mv_retail_monthly",
     {
@@ -57,26 +69,27 @@ RETAIL_TOTALS = TableSpec(
         **dict.fromkeys(("avg_price_cents_kwh", "total_sales_mwh", "total_revenue_usd_mn"), "double"),
     },
 )
+_RETAIL_SUMMARY = View(
+    RETAIL_TOTALS, NEWEST_RETAIL, ("sector_id",), lambda: {"economy_count": row_count(), **retail_totals()}
+)
 
 
-def _newest(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each key's record from the latest extract; within an extract, the one that landed first."""
-    return keep_last(records, spec.key[::-1], ["extracted_at", F.bitwise_not("record_id")])
-
-
-def _months_of(df: DataFrame) -> list[str]:
-    return sorted(row.period for row in df.select("period").distinct().collect())
+class AlreadyLoaded(RuntimeError):
+    """A stream was pointed at a fact that a batch load has filled."""
 
 
-def _absorb(draft: Draft, spec: TableSpec, arrivals: DataFrame, periods: list[str]) -> None:
-    """Let a batch's winners, which lie in `periods`, compete with the stored ones."""
-    if set(periods) & set(draft.periods(spec)):
-        arrivals = _newest(draft.read(spec, periods).unionByName(spec.conform(arrivals)), spec)
-    draft.replace_periods(spec, arrivals)
+def _refuse_loaded(spark: SparkSession, out_dir: str | None, fact: TableSpec, records: TableSpec) -> None:
+    """Macro figures follow from all of an economy's records. A load keeps none, so one more would blank the rest."""
+    stored = warehouse_in(spark, out_dir).current()
+    if stored.parts(fact) and not stored.has(records):
+        raise AlreadyLoaded(f"{fact.name} in {stored.warehouse.root} was not streamed; choose another output folder")
 
 
-def _refresh_months(draft: Draft, view: TableSpec, periods: list[str], summary: DataFrame) -> None:
-    draft.overwrite(view, draft.read(view).where(~F.col("period").isin(periods)).unionByName(summary))
+def _take_in_figures(records: DataFrame, figures: LiveTable, calendar: Calendar) -> DataFrame:
+    """Store the indicator records that win, and return them."""
+    won = figures.winners(newest(dated_figures(records, calendar), figures.spec))
+    figures.upsert(won)
+    return won
 
 
 def stream_generation_facts(
@@ -85,38 +98,40 @@ def stream_generation_facts(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     calendar: Calendar = CALENDAR,
+    bucket_economies: int = BUCKET_ECONOMIES,
 ) -> DataFrame:
     """Bring the generation fact and its view up to date with the landed extracts; returns the fact."""
+    buckets = bucket_count(read_table(spark, data_dir, ECONOMIES), bucket_economies)
 
-    def update(records: DataFrame, draft: Draft) -> None:
-        winners = _newest(keyed_generation(records, *_ORIGIN), NEWEST_GENERATION)
-        listed = only_listed(winners, read_table(spark, data_dir, ECONOMIES))
+    def update(draft: Draft, records: DataFrame) -> None:
+        fact = LiveTable(draft, NEWEST_GENERATION, buckets)
+        arrivals = newest(keyed_generation(records, *ORIGIN), fact.spec)
+        listed = only_listed(arrivals, read_table(spark, data_dir, ECONOMIES))
         classified = classify_fuels(listed, core_fuels(read_table(spark, data_dir, FUEL_CODES)))
-        arrivals = materialize(with_time_keys(classified, calendar))
-        periods = _months_of(arrivals)
-        _absorb(draft, NEWEST_GENERATION, arrivals, periods)
-        summary = summarize_generation(draft.read(NEWEST_GENERATION, periods), calendar)
-        _refresh_months(draft, GENERATION_VIEW, periods, summary)
+        fact.upsert(fact.winners(month_numbering(draft)(with_time_keys(classified, calendar))))
+        fact.refresh(GENERATION_MONTHLY, calendar)
 
-    fact = catch_up(spark, data_dir, GENERATION_RECORDS, update, out_dir, files_per_batch).read(NEWEST_GENERATION)
+    fact = catch_up(spark, data_dir, [GENERATION_RECORDS], update, out_dir, files_per_batch).read(NEWEST_GENERATION)
     return fact.select(*FACT_GENERATION.key, *FUEL_ATTRIBUTES, "net_generation_mwh", "extracted_at")
 
 
 def stream_retail_view(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    bucket_economies: int = BUCKET_ECONOMIES,
 ) -> DataFrame:
     """Bring the monthly retail summary up to date, with revisions replacing earlier figures; returns it."""
+    buckets = bucket_count(read_table(spark, data_dir, ECONOMIES), bucket_economies)
 
-    def update(records: DataFrame, draft: Draft) -> None:
-        winners = _newest(keyed_retail(records, *_ORIGIN), NEWEST_RETAIL)
-        arrivals = materialize(only_listed(winners, read_table(spark, data_dir, ECONOMIES)))
-        periods = _months_of(arrivals)
-        _absorb(draft, NEWEST_RETAIL, arrivals, periods)
-        months = draft.read(NEWEST_RETAIL, periods).groupBy("period", "sector_id")
-        summary = months.agg(F.count("*").alias("economy_count"), *retail_totals())
-        _refresh_months(draft, RETAIL_TOTALS, periods, summary)
+    def update(draft: Draft, records: DataFrame) -> None:
+        figures = LiveTable(draft, NEWEST_RETAIL, buckets)
+        arrivals = newest(keyed_retail(records, *ORIGIN), figures.spec)
+        figures.upsert(figures.winners(only_listed(arrivals, read_table(spark, data_dir, ECONOMIES))))
+        figures.refresh(_RETAIL_SUMMARY, CALENDAR)
 
-    return catch_up(spark, data_dir, RETAIL_RECORDS, update, out_dir, files_per_batch).read(RETAIL_TOTALS)
+    return catch_up(spark, data_dir, [RETAIL_RECORDS], update, out_dir, files_per_batch).read(RETAIL_TOTALS)
 
 
 def stream_macro_facts(
@@ -125,24 +140,57 @@ def stream_macro_facts(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     calendar: Calendar = CALENDAR,
+    bucket_economies: int = BUCKET_ECONOMIES,
 ) -> DataFrame:
     """Bring the macro fact up to date with the landed figures; returns it.
 
-    GDP is carried forward, so a GDP figure rebuilds every month from its own on.
+    GDP is carried forward, so the series of every revised economy is worked out anew, and the rows that
+    differ are written. A fact that a batch load has filled is refused.
     """
-    is_gdp = F.col("indicator") == "gdp"
-
-    def update(records: DataFrame, draft: Draft) -> None:
-        arrivals = materialize(_newest(dated_figures(records, calendar), NEWEST_INDICATORS))
-        brings_gdp = dict(arrivals.groupBy("period").agg(F.bool_or(is_gdp)).collect())
-        _absorb(draft, NEWEST_INDICATORS, arrivals, sorted(brings_gdp))
+    _refuse_loaded(spark, out_dir, FACT_MACRO, NEWEST_INDICATORS)
+    buckets = bucket_count(read_table(spark, data_dir, ECONOMIES), bucket_economies)
 
-        known = draft.periods(NEWEST_INDICATORS)
-        revised = [period for period, has_gdp in brings_gdp.items() if has_gdp]
-        affected = [period for period in known if period in brings_gdp or (revised and period > min(revised))]
-        carried_in = draft.read(NEWEST_INDICATORS, set(known) - set(affected)).where(is_gdp)
-        figures = draft.read(NEWEST_INDICATORS, affected).unionByName(carried_in)
-        draft.replace_periods(FACT_MACRO, macro_fact(macro_months(figures), read_table(spark, data_dir, ECONOMIES)))
+    def update(draft: Draft, records: DataFrame) -> None:
+        figures, fact = LiveTable(draft, NEWEST_INDICATORS, buckets), LiveTable(draft, FACT_MACRO, buckets)
+        won = _take_in_figures(records, figures, calendar)
+        revised = materialize(read_table(spark, data_dir, ECONOMIES).join(won, "country_name", "left_semi"))
+        fact.upsert_changed(macro_fact(macro_months(figures.rows_of(revised)), revised), fact.rows_of(revised))
 
-    fact = catch_up(spark, data_dir, INDICATOR_RECORDS, update, out_dir, files_per_batch).read(FACT_MACRO)
+    fact = catch_up(spark, data_dir, [INDICATOR_RECORDS], update, out_dir, files_per_batch).read(FACT_MACRO)
     return fact.select(*FACT_MACRO.key, *MACRO_MEASURES)
+
+
+def stream_retail_facts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    calendar: Calendar = CALENDAR,
+    bucket_economies: int = BUCKET_ECONOMIES,
+) -> DataFrame:
+    """Bring the retail fact and its view up to date with the landed retail and indicator records; returns the fact.
+
+    A late indicator changes every row that it bears on. The time and sector dimensions are kept too, so
+    the retail reports run on this warehouse. A fact that a batch load has filled is refused.
+    """
+    _refuse_loaded(spark, out_dir, FACT_RETAIL, RETAIL_INDICATORS)
+    buckets = bucket_count(read_table(spark, data_dir, ECONOMIES), bucket_economies)
+
+    def update(draft: Draft, retail: DataFrame, indicators: DataFrame) -> None:
+        figures, fact = LiveTable(draft, RETAIL_INDICATORS, buckets), LiveTable(draft, NEWEST_RETAIL_FACT, buckets)
+        economies, renumber = read_table(spark, data_dir, ECONOMIES), month_numbering(draft)
+        won = fact.winners(only_listed(newest(keyed_retail(retail, *ORIGIN), fact.spec), economies))
+        revised = economies.join(_take_in_figures(indicators, figures, calendar), "country_name", "left_semi")
+        touched = materialize(revised.unionByName(economies.join(won, "country_code", "left_semi")).distinct())
+
+        stored = fact.rows_of(revised)
+        rows = won.unionByName(stored.select(*won.columns).join(won, list(FACT_RETAIL.key), "left_anti"))
+        macro = along_cpi(macro_months(figures.rows_of(touched))).join(touched, "country_name")
+        fact.upsert_changed(renumber(with_time_keys(rows.join(macro, list(FACT_MACRO.key), "left"), calendar)), stored)
+        fact.refresh(RETAIL_MONTHLY, calendar)
+        if draft.read(DIM_TIME).where(calendar.contains()).count() < len(calendar.periods):
+            write_dimension(draft, DIM_TIME, renumber(DIM_TIME.conform(labelled_months(spark, calendar))))
+            write_dimension(draft, DIM_SECTOR, sector_members(spark))
+
+    landed = [RETAIL_RECORDS, INDICATOR_RECORDS]
+    return catch_up(spark, data_dir, landed, update, out_dir, files_per_batch).read(FACT_RETAIL)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridmart.operators.constraints import TableSpec
 from gridmart.runtime import materialize, run_together
 from gridmart.schema import API_PAGES
-from gridmart.sources.pages import HTTP_OK, ROUTES, flatten_records, is_whole_object, response
+from gridmart.sources.pages import ROUTES, flatten_records, parse_pages
 from gridmart.sources.warehouse import Draft
 from gridmart.streaming.runner import FILES_PER_BATCH, catch_up
 
@@ -32,15 +32,22 @@ PAGE_LEDGER = TableSpec(
 )
 
 
-def _take_in(pages: DataFrame, draft: Draft) -> None:
-    unseen = pages.dropDuplicates(["page_id"]).join(draft.read(PAGE_LEDGER).select("page_id"), "page_id", "left_anti")
-    fresh = materialize(unseen.withColumn("is_good", F.col("http_status").eqNullSafe(HTTP_OK) & is_whole_object()))
-    good = F.col("is_good")
-    records = F.zeroifnull(F.when(good, F.array_size(response()["data"])))
-    additions = {
-        PAGE_LEDGER: fresh.withColumns({"fetch_date": F.col("fetched_at").cast("date"), "records": records}),
-        BAD_PAGES: fresh.where(~good),
-    }
+def _unseen(pages: DataFrame, draft: Draft) -> DataFrame:
+    """One copy of each page that the ledger lacks. Ids follow the order of landing, so its scan skips most files."""
+    distinct = pages.dropDuplicates(["page_id"])
+    if not draft.has(PAGE_LEDGER):
+        return distinct
+    lowest, highest = pages.agg(F.min("page_id"), F.max("page_id")).first()
+    taken = draft.read(PAGE_LEDGER).where(F.col("page_id").between(lowest, highest))
+    return distinct.join(taken.select("page_id"), "page_id", "left_anti")
+
+
+def _take_in(draft: Draft, pages: DataFrame) -> None:
+    parsed = parse_pages(_unseen(pages, draft), (field for route in ROUTES for field in route.fields))
+    good = F.col("readable")
+    fresh = materialize(parsed.withColumn("body", F.when(~good, F.col("body"))))
+    entry = {"fetch_date": F.col("fetched_at").cast("date"), "is_good": good, "records": F.zeroifnull(F.array_size("data"))}
+    additions = {PAGE_LEDGER: fresh.withColumns(entry), BAD_PAGES: fresh.where(~good)}
     for route, table in STAGED_RECORDS.items():
         additions[table] = flatten_records(fresh.where(good & (F.col("route") == route.name)), route, *_PAGE_COLUMNS)
     run_together(pages.sparkSession, {table: partial(draft.append, table, rows) for table, rows in additions.items()})
@@ -50,7 +57,7 @@ def stream_page_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stage the records of newly landed pages per route, set bad pages aside, and return the intake per day."""
-    ledger = catch_up(spark, data_dir, API_PAGES, _take_in, out_dir, files_per_batch).read(PAGE_LEDGER)
+    ledger = catch_up(spark, data_dir, [API_PAGES], _take_in, out_dir, files_per_batch).read(PAGE_LEDGER)
     return ledger.groupBy("route", "fetch_date").agg(
         F.count_if("is_good").alias("good_pages"),
         F.count_if(~F.col("is_good")).alias("bad_pages"),

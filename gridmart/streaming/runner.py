@@ -1,14 +1,16 @@
 """Feeding landed files to an update, batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmart.operators.constraints import TableSpec
+from gridmart.operators.reshape import stack_frames
 from gridmart.plans.load.loader import warehouse_in
 from gridmart.runtime import output_folder
 from gridmart.sources.tables import stream_table
-from gridmart.sources.warehouse import Draft, Snapshot
+from gridmart.sources.warehouse import Snapshot
 
 FILES_PER_BATCH = 10_000
 
@@ -16,24 +18,26 @@ FILES_PER_BATCH = 10_000
 def catch_up(
     spark: SparkSession,
     data_dir: str,
-    landed: TableSpec,
-    update: Callable[[DataFrame, Draft], None],
+    landed: Sequence[TableSpec],
+    update: Callable[..., None],
     out_dir: str | None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> Snapshot:
     """Apply `update` to all files that landed since the last run, and return the warehouse afterwards.
 
-    Progress is saved under `<out_dir>/progress`, so a run resumes where the one before it stopped.
+    It takes a draft and a batch of each `landed` table; they come through one query, as the warehouse has one
+    writer. Progress is saved under `<out_dir>/progress`, so a run resumes where the one before it stopped.
     """
     out_dir = output_folder(spark, out_dir)
     warehouse = warehouse_in(spark, out_dir)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         draft = warehouse.begin()
-        update(batch, draft)
+        update(draft, *(batch.where(F.col("_table") == spec.name).select(*spec.columns) for spec in landed))
         draft.publish()
 
-    writer = stream_table(spark, data_dir, landed, files_per_batch).writeStream.foreachBatch(apply)
-    progress = f"{out_dir}/progress/{landed.name}"
+    streams = {spec.name: stream_table(spark, data_dir, spec, files_per_batch) for spec in landed}
+    tagged = stack_frames(stream.withColumn("_table", F.lit(name)) for name, stream in streams.items())
+    writer, progress = tagged.writeStream.foreachBatch(apply), f"{out_dir}/progress/{'_and_'.join(streams)}"
     writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
     return warehouse.current()
