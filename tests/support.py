@@ -45,6 +45,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def sample_folder(name: str) -> str:
     """One of the sample data folders."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -63,6 +65,14 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def only_tables(data_dir: str, names: Iterable[str], folder: Path) -> str:
+    """An input folder with links to some tables of another."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in names:
+        (folder / f"{name}.parquet").symlink_to(Path(data_dir, f"{name}.parquet"))
+    return str(folder)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which the input tables are views."""
     connection = duckdb.connect()

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gridmart.functions.periods import Calendar
 from gridmart.operators.constraints import ConstraintViolation
+from gridmart.plans.ingest.staging import staging_csv_round_trip
 from gridmart.plans.load import daily
 from gridmart.plans.load.admission import check_load_constraints
 from gridmart.plans.load.daily import daily_warehouse_run
@@ -19,7 +21,7 @@ from gridmart.schema import DIM_COUNTRY, DIM_SECTOR, DIMENSIONS, FACT_MACRO, FAC
 from gridmart.sources.csv_zone import read_foreign_csv
 from gridmart.sources.warehouse import ConcurrentLoad, Warehouse
 from tests import awkward
-from tests.support import arrow_table, assert_rows, plan_of, write_inputs
+from tests.support import arrow_table, assert_rows, plan_of, sample_folder, write_inputs
 
 
 @pytest.fixture
@@ -74,7 +76,7 @@ def test_a_period_filter_prunes_folders(warehouse):
 def test_a_broken_rule_stops_the_load_before_any_write(warehouse, frame, macro, rows, rule):
     with pytest.raises(ConstraintViolation, match=rule):
         load_tables(warehouse, {DIM_SECTOR: frame(DIM_SECTOR.ddl, [("RES", "new")]), FACT_MACRO: macro(*rows)})
-    assert (warehouse.current().version, warehouse.unused_folders()) == (1, [])
+    assert (warehouse.begin().publish().version, warehouse.unused_folders()) == (2, [])
 
 
 def test_a_failed_write_leaves_every_table_as_it_was(warehouse, frame, macro):
@@ -83,9 +85,28 @@ def test_a_failed_write_leaves_every_table_as_it_was(warehouse, frame, macro):
     with pytest.raises(Exception, match="disk trouble"):
         load_tables(warehouse, {DIM_SECTOR: frame(DIM_SECTOR.ddl, [("RES", "new")]), FACT_MACRO: failing})
     assert _contents(warehouse) == before
+    warehouse.begin().publish()
     assert any(DIM_SECTOR.name in folder for folder in warehouse.unused_folders())
 
 
+def test_folders_of_a_running_load_or_a_recent_version_are_not_unused(warehouse, frame):
+    [old] = warehouse.current().parts(DIM_SECTOR).values()
+    running = warehouse.begin()
+    running.overwrite(DIM_SECTOR, frame(DIM_SECTOR.ddl, [("RES", "new")]))
+    assert warehouse.unused_folders(reading_hours=0) == []
+    running.publish()
+    assert warehouse.unused_folders() == []
+    assert [Path(folder).name for folder in warehouse.unused_folders(reading_hours=0)] == [old]
+
+
+def test_appended_parts_are_merged(warehouse, frame):
+    draft = warehouse.begin()
+    for number in range(17):
+        draft.append(DIM_SECTOR, frame(DIM_SECTOR.ddl, [(str(number), None)]))
+    assert len(draft.parts(DIM_SECTOR)) == 4
+    assert_rows(draft.read(DIM_SECTOR), [("RES", "old"), *((str(number), None) for number in range(17))])
+
+
 def test_the_later_of_two_overlapping_loads_is_refused(warehouse):
     first, second = warehouse.begin(), warehouse.begin()
     first.publish()
@@ -190,4 +211,21 @@ def test_a_loaded_warehouse_is_published_to_a_database_repeatably(spark, day, tm
     warehouse = warehouse_in(spark, day[1])
     expected = [(name, len(rows)) for name, rows in _contents(warehouse, EVERY_TABLE).items()]
     for _ in range(2):
-        assert_rows(publish_warehouse(spark, warehouse.root, str(tmp_path)), expected)
+        columns = {row[:2]: row[2:] for row in publish_warehouse(spark, warehouse.root, str(tmp_path)).collect()}
+        assert_rows({(table, figures[0]) for (table, _), figures in columns.items()}, expected)
+    assert len(columns) == sum(len(spec.columns) for spec in EVERY_TABLE)
+    assert columns["dim_country", "country_name"] == (2, 0, 2, None, 10)
+    assert columns["dim_time", "year"] == (36, 0, 3, None, None)
+    assert columns["fact_retail", "revenue_million_usd"] == (2, 1, None, 4.0, None)
+
+
+def test_a_wider_calendar_keeps_every_months_id_and_jobs_share_an_output_folder(spark, tmp_path):
+    data_dir, out_dir = sample_folder("sf0.001"), str(tmp_path)
+    staging_csv_round_trip(spark, data_dir, out_dir)
+    daily_warehouse_run(spark, data_dir, out_dir, Calendar("2020-01", "2025-12"))
+    sql = """
+        SELECT count(*) > 1000, count_if(f.period IS DISTINCT FROM t.period)
+        FROM (SELECT period, time_id FROM fact_retail UNION ALL SELECT period, time_id FROM fact_generation) f
+        LEFT JOIN dim_time t USING (time_id) WHERE time_id IS NOT NULL
+    """
+    assert_rows(adhoc_warehouse_sql(spark, warehouse_in(spark, out_dir).root, sql), [(True, 0)])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmart.jobs import JOBS, SUBJECTS
+from gridmart.plans.quality import report
 from gridmart.plans.transform.electricity import only_listed
 from tests.support import plan_of, settings
 
@@ -45,6 +46,8 @@ def test_no_cross_join_python_step_or_window_over_everything(plan, name):
         ("measure_correlation_matrix", 1),
         ("rolling_price_cpi_correlation", 1),
         ("retail_cube", 2),
+        ("price_cpi_diagnostics", 1),
+        ("mix_shift_test", 2),
     ],
 )
 def test_shuffles_are_shared(plan, name, shuffles):
@@ -57,6 +60,19 @@ def test_reports_push_filters_and_columns_into_the_scan(plan):
     assert "struct<period:string,sector_id:string,price_cents_kwh:double,cpi_pct_yoy:double>" in scan
 
 
+def test_a_slice_by_year_becomes_a_range_of_periods_in_the_scan(plan):
+    assert "GreaterThanOrEqual(period,2022-01), LessThanOrEqual(period,2022-12)" in plan("cube_slice_drilldown")
+
+
+def test_the_quality_report_scans_each_table_twice(spark, empty_dir, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint, writer = frame_type.checkpoint, frame_type.write.fget
+    monkeypatch.setattr(frame_type, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    monkeypatch.setattr(frame_type, "write", property(lambda df: plans.append(plan_of(df)) or writer(df)))
+    report.data_quality_report(spark, empty_dir)
+    assert ["".join(plans).count(f"{name}_records.parquet") for name in ("retail", "generation", "indicator")] == [2] * 3
+
+
 def test_facts_are_reduced_before_the_shuffle_and_parsed_once(plan):
     text = plan("build_fact_generation")
     assert "partial_min_by" in text and "SortAggregate" not in text

@@ -11,17 +11,19 @@ from pyspark.errors import PySparkException
 
 from gridmart.model import CALENDAR, INDICATORS
 from gridmart.plans.ingest.landing import land_indicator_files, land_lists, land_service_pages
-from gridmart.plans.ingest.pages import extract_retail_pages
+from gridmart.plans.ingest.pages import audit_paged_requests, extract_retail_pages, replay_service_pages
 from gridmart.plans.load.daily import daily_warehouse_run
 from gridmart.plans.reports.prices import monthly_price_vs_cpi
-from gridmart.schema import ECONOMIES
+from gridmart.schema import ECONOMIES, SERVICE_REPLIES, SERVICE_REQUESTS
 from gridmart.sources import service as service_module
 from gridmart.sources.service import DATASETS, KEY_VARIABLE, URL_VARIABLE, Service, ServiceError, fetch_pages, http_get
 from gridmart.sources.tables import append_table
-from tests.support import assert_rows
+from gridmart.streaming.pages import stream_page_ingest
+from tests import awkward
+from tests.support import assert_rows, write_inputs
 
 # The address and the key are made up for the tests.
-SERVICE = Service("https://service.invalid/v2/", "made-up-key", page_length=5, connections=2, first_pause=0)
+SERVICE = Service("https://service.invalid/v2/", "made-up-key", page_length=5, connections=2, wave_calls=4, first_pause=0)
 
 
 def _serving(totals, calls_file=None, cut_off_at=None):
@@ -61,6 +63,56 @@ def test_a_cut_off_page_fails_the_fetch(frame):
         fetch_pages(frame("area string", [("US",)]), _serving({"US": 12}, cut_off_at=5), CALENDAR)
 
 
+def test_only_strict_json_is_read_and_a_bad_page_fails_its_request(spark, tmp_path):
+    good = '{"response": {"total": 3, "data": [{"period": "a b"}]}}'
+    # Second pages, made up and partly corrupted for the test, with the outcome and the records that they lead to.
+    cases = [
+        (good, "complete", 3),
+        (good.replace('"total"', '"data": [], "total"'), "complete", 3),
+        (good.replace("[{", '[{}, 7, {"period": [1], "price": {"a": 1}}, {'), "complete", 6),
+        ('{"response": {"data": {}}}', "empty_page", 2),
+        (good.replace("a b", "a\tb"), "bad_body", 0),
+        (good.replace('"period": "a b"', '"skipped": "a\tb"'), "bad_body", 0),
+        (good.replace('"', "'"), "bad_body", 0),
+        (good.replace("3", "NaN"), "bad_body", 0),
+        (good.replace("}]", "},]"), "bad_body", 0),
+        (good.replace("[", "").replace("]", ""), "bad_body", 0),
+        *((good + rest, "bad_body", 0) for rest in (",1] junk", " x", "," + good, "]}", ",", '],"a":[{}')),
+    ]
+    pages = [awkward.page(2 * number, number, 0, [{}, {}], 3) for number in range(len(cases))]
+    pages += [awkward.page(2 * number + 1, number, 2, [], 0, body=case[0]) for number, case in enumerate(cases)]
+    data_dir = write_inputs(tmp_path, api_pages=pages)
+
+    staged = dict(extract_retail_pages(spark, data_dir).groupBy("request_id").count().collect())
+    found = [(cases[row[0]][0], row.outcome, staged.get(row[0], 0)) for row in audit_paged_requests(spark, data_dir).collect()]
+    assert_rows(found, cases)
+    assert stream_page_ingest(spark, data_dir).first().bad_pages == sum(case[1] == "bad_body" for case in cases)
+
+
+def test_a_replay_follows_short_pages_and_tries_again_like_the_client(spark, frame, tmp_path):
+    def body(records, total):
+        return json.dumps({"response": {"total": total, "data": [{"stateid": "US"}] * records}})
+
+    tries = {
+        ("short", 0): [(503, None), (200, body(2, 5)), (200, body(5, 5))],
+        ("short", 5000): [(200, body(2, 5))],
+        ("short", 10000): [(None, None), (200, body(1, "5"))],
+        ("busy", 0): [(429, None)] * 3 + [(200, body(1, 1))],
+        ("refused", 0): [(403, None), (200, body(1, 1))],
+        ("lost", 0): [(200, body(1, 2))],
+        ("unasked", 0): [(200, body(1, 1))],
+    }
+    replies = [("retail", area, "RES", "2022-01", "2022-12", at, *reply) for (area, at), own in tries.items() for reply in own]
+    requests = [("retail", area, "RES", "2022-01", "2022-12") for area in ("short", "short", "busy", "refused", "lost")]
+    for spec, rows in ((SERVICE_REPLIES, replies), (SERVICE_REQUESTS, requests)):
+        append_table(frame(spec.ddl, [(number, *row) for number, row in enumerate(rows)]), str(tmp_path), spec)
+
+    outcomes = replay_service_pages(spark, str(tmp_path), str(tmp_path)).select("areas", "outcome", "stop_offset")
+    failures = [("busy", "http_error", 0), ("refused", "http_error", 0), ("lost", "http_error", 5000)]
+    assert_rows(outcomes, [("short", "complete", 10000)] * 2 + failures)
+    assert extract_retail_pages(spark, str(tmp_path / "replayed")).count() == 10
+
+
 def test_a_refused_call_fails_the_fetch_without_showing_the_key(frame):
     with pytest.raises(PySparkException, match="status 403") as failure:
         fetch_pages(

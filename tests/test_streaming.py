@@ -8,19 +8,29 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gridmart.plans.load.loader import warehouse_in
-from gridmart.plans.load.views import summarize_generation
+from gridmart.plans.load.loader import adopt_stored_tables, warehouse_in
+from gridmart.plans.load.views import GENERATION_MONTHLY, RETAIL_MONTHLY
+from gridmart.plans.reports.adhoc import exchange_rate_availability
+from gridmart.plans.reports.prices import yoy_price_change
 from gridmart.schema import (
     API_PAGES,
     ECONOMIES,
+    FACT_GENERATION,
     FUEL_CODES,
     GENERATION_RECORDS,
     GENERATION_VIEW,
     INDICATOR_RECORDS,
     RETAIL_RECORDS,
+    RETAIL_VIEW,
 )
 from gridmart.sources.warehouse import Draft
-from gridmart.streaming.facts import stream_generation_facts, stream_macro_facts, stream_retail_view
+from gridmart.streaming.facts import (
+    AlreadyLoaded,
+    stream_generation_facts,
+    stream_macro_facts,
+    stream_retail_facts,
+    stream_retail_view,
+)
 from gridmart.streaming.pages import BAD_PAGES, STAGED_RECORDS, stream_page_ingest
 from tests import awkward
 from tests.support import arrow_table, assert_matches_sql, assert_rows
@@ -43,7 +53,7 @@ class Landing:
 
 
 def _generation_view_is_current(result, warehouse):
-    assert_rows(warehouse.read(GENERATION_VIEW), summarize_generation(result).collect())
+    assert_rows(warehouse.read(GENERATION_VIEW), GENERATION_MONTHLY.summarize(result).collect())
 
 
 def _each_page_is_staged_once(result, warehouse):
@@ -109,3 +119,48 @@ def test_revised_gdp_reaches_all_later_months_even_from_a_very_late_file(spark,
     late = landing.land([figure(12, "gdp", "2023", "..", 6), figure(13, "gdp", "2022", "50", 4)])
     os.utime(late, (1e9, 1e9))
     assert gdp_by_month() == [100.0, 100.0, 100.0]
+
+
+def test_late_indicators_reach_retail_rows_and_the_reports_run(spark, awkward_dir, tmp_path):
+    landings = {spec: Landing(tmp_path, spec, awkward_dir) for spec in (RETAIL_RECORDS, INDICATOR_RECORDS)}
+    retail, indicators = (pq.read_table(f"{awkward_dir}/{spec.name}.parquet").to_pylist() for spec in landings)
+    landing = landings[RETAIL_RECORDS]
+    # The number of buckets changes between the runs, too.
+    for new_retail, new_indicators, bucket_economies in ((retail[::2], [], 8), (retail, indicators[::3], 4), ([], indicators, 4)):
+        landing.land(new_retail)
+        landings[INDICATOR_RECORDS].land(new_indicators)
+        fact = stream_retail_facts(spark, landing.data_dir, landing.out_dir, bucket_economies=bucket_economies)
+
+    assert_matches_sql(fact, "stream_retail_facts", awkward_dir)
+    warehouse = warehouse_in(spark, landing.out_dir)
+    assert_rows(warehouse.current().read(RETAIL_VIEW), RETAIL_MONTHLY.summarize(fact).collect())
+    assert yoy_price_change(spark, warehouse.root).count() and exchange_rate_availability(spark, warehouse.root).count()
+
+
+def test_one_economy_rewrites_only_its_bucket_and_a_loser_nothing(spark, awkward_dir, tmp_path):
+    landing = Landing(tmp_path, GENERATION_RECORDS, awkward_dir)
+    warehouse = warehouse_in(spark, landing.out_dir)
+    adopt_stored_tables(warehouse, awkward_dir, [FACT_GENERATION])
+    loaded = warehouse.current().read(FACT_GENERATION)
+
+    def rewritten_by(day, figure):
+        key = {"period": "2023-05", "location": "US", "sectorid": "1", "fueltypeid": "NEW"}
+        landing.land([{**key, "record_id": day, "generation": figure, "extracted_at": awkward.LANDED_AT.replace(day=day)}])
+        before = warehouse.current().parts(FACT_GENERATION)
+        stream_generation_facts(spark, landing.data_dir, landing.out_dir, bucket_economies=2)
+        return [part for part, _ in warehouse.current().parts(FACT_GENERATION).items() - before.items()]
+
+    cut = rewritten_by(5, "1")
+    assert len(cut) > 1 and all(part.startswith("2023-05/") for part in cut)
+    assert (len(rewritten_by(6, "2")), rewritten_by(4, "3")) == (1, [])
+    fact = warehouse.current().read(FACT_GENERATION)
+    assert_rows(fact.where("fuel_type_id <> 'NEW'"), loaded.collect())
+    assert_rows(fact.where("fuel_type_id = 'NEW'").select("net_generation_mwh"), [(2.0,)])
+    _generation_view_is_current(fact, warehouse.current())
+
+
+@pytest.mark.parametrize("job", [stream_macro_facts, stream_retail_facts])
+def test_macro_figures_are_not_streamed_into_a_loaded_fact(spark, awkward_dir, tmp_path, job):
+    adopt_stored_tables(warehouse_in(spark, str(tmp_path)), awkward_dir)
+    with pytest.raises(AlreadyLoaded):
+        job(spark, awkward_dir, str(tmp_path))

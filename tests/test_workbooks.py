@@ -138,12 +138,12 @@ def test_conversion_writes_one_csv_per_readable_workbook_even_when_rerun(spark,
         columns, rows = _kept_columns(grid), [row for _, row in _kept_rows(grid)]
         ends = (_text(rows[0], 0), _text(rows[-1], 0)) if rows else (None, None)
         expected.append((file_id, "converted", sheet, len(rows), len(columns), len(LISTED) - len(columns), *ends))
-        [written] = (tmp_path / f"converted/workbooks/file_id={file_id}").glob("part-*")
+        [written] = (tmp_path / "converted/workbooks").glob(f"indicator=*/file_id={file_id}/part-*")
         with written.open(newline="", encoding="utf-8") as lines:
             body = [[_text(row, at) or "" for at in (0, *columns.values())] for row in rows]
             assert list(csv.reader(lines)) == [["period_raw", *columns], *body]
     assert_rows(report, expected)
-    assert len(list((tmp_path / "converted/workbooks").glob("file_id=*"))) == len(sheets["period_rows"])
+    assert len(list((tmp_path / "converted/workbooks").glob("indicator=*/file_id=*"))) == len(sheets["period_rows"])
 
 
 @pytest.mark.parametrize("job", [extract_period_row_workbooks, extract_country_row_workbooks, convert_workbooks_to_csv])
