@@ -36,7 +36,8 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     without an id is referred to by the hash of its content, and one without digests gets them computed.
     Repeated responses give repeated, equal records.
     """
-    responses = records.select(F.make_valid_utf8("header").alias("header"), F.coalesce("block", F.lit(b"")).alias("block"))
+    block = F.coalesce("block", F.lit(b"")).alias("block")
+    responses = records.select(F.make_valid_utf8("header").alias("header"), block)
     sources = map_batches(responses.where(F.isnotnull("header")), _parse_responses, _SOURCE)
     described = F.to_json(F.struct(*sources.drop("text").columns)).cast("binary")
     conversion_id = F.when(F.isnotnull("text"), _record_id("conversion"))

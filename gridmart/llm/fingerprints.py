@@ -32,7 +32,7 @@ Entries = tuple[np.ndarray, np.ndarray]
 
 
 def paragraph_digests(text: bytes) -> list[int]:
-    """A 64-bit digest per paragraph, in order. Repeats of a paragraph get different ones, or they could not be peeled."""
+    """A 64-bit digest per paragraph, in order. Repeats get different ones, or they could not be peeled."""
     seen, digests = {}, []
     for paragraph in filter(None, map(bytes.strip, text.splitlines())):
         digest = xxh3_64_intdigest(paragraph)
@@ -59,8 +59,8 @@ def compare_versions(rows: DataFrame, base: str, others: Sequence[str] = (), kee
             entries = [_entries(column) for column in batch.columns[1:]]
             tables = [_fill(own, batch.num_rows, FINGERPRINT_WIDTH) for own in entries]
             encoded = [pa.array([base64.b64encode(table.tobytes()) for table in own], pa.string()) for own in tables]
-            differences = [_reconcile(tables[0], table, (entries[0], own)) for table, own in zip(tables[1:], entries[1:])]
-            yield batch["row"], pa.StructArray.from_arrays(encoded, names), pa.StructArray.from_arrays(differences, others)
+            found = [_reconcile(tables[0], table, (entries[0], own)) for table, own in zip(tables[1:], entries[1:])]
+            yield batch["row"], pa.StructArray.from_arrays(encoded, names), pa.StructArray.from_arrays(found, others)
 
     def struct_of(fields: Sequence[str], kind: str) -> str:
         return "struct<" + ", ".join(f"`{field}`: {kind}" for field in fields) + ">"
@@ -125,7 +125,8 @@ def _peel(tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             once = order[run_bounds(owners[order], digests[order])[:-1]] if len(order) else order
             taken = _fill((owners[once], digests[once]), len(active), tables.shape[1] // ROWS)
             tables[active] -= taken if sign > 0 else -taken
-            peeled.append(np.column_stack([active[owners[once]], digests[once].view(np.int64), np.full(len(once), sign)]))
+            signs = np.full(len(once), sign)
+            peeled.append(np.column_stack([active[owners[once]], digests[once].view(np.int64), signs]))
         found += peeled
         active = np.union1d(peeled[0][:, 0], peeled[1][:, 0])
         if not len(active):

@@ -142,12 +142,14 @@ def _matching_pairs(tries: DataFrame, trees: int) -> np.ndarray:
                 starts, sizes, is_open = _subtries(batch, prefixes)
                 closed = np.bincount(tree[starts], ~is_open * sizes * (sizes - 1) / 2)
                 rows = [(number, depth, 0, 0, closed[number]) for number in np.flatnonzero(closed)]
-                rows += [(tree[at], depth, prefixes[at], size, 0.0) for at, size in zip(starts[is_open], sizes[is_open])]
+                cut_runs = zip(starts[is_open], sizes[is_open])
+                rows += [(tree[start], depth, prefixes[start], size, 0.0) for start, size in cut_runs]
                 yield list(zip(*rows))
 
     counted = map_batches(tries, count_pairs, "tree int, depth int, prefix bigint, leaves bigint, pairs double")
     leaves = F.sum("leaves").cast("double")
-    stitched = counted.groupBy("tree", "depth", "prefix").agg((F.sum("pairs") + leaves * (leaves - 1) / 2).alias("pairs"))
+    all_pairs = (F.sum("pairs") + leaves * (leaves - 1) / 2).alias("pairs")
+    stitched = counted.groupBy("tree", "depth", "prefix").agg(all_pairs)
     pairs = np.zeros((trees, DEPTH + 1))
     for tree, depth, count in stitched.groupBy("tree", "depth").agg(F.sum("pairs")).collect():
         pairs[tree, depth] = count

@@ -77,7 +77,7 @@ def tile_pairs(batch: pa.RecordBatch, tiles: Iterable[slice]) -> Iterator[tuple[
 
 
 def summarize_links(batch: pa.RecordBatch, links: Sequence[np.ndarray]) -> Columns:
-    """The columns of `LINKS` for arrays of linked row pairs: links count copies, and a root is the least node reached."""
+    """The columns of `LINKS` for arrays of linked rows. Links count copies; a root is the least node reached."""
     nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
     pairs = np.concatenate([np.empty((0, 2), np.int64), *links])
     distinct, index = np.unique(nodes, return_inverse=True)

@@ -120,7 +120,8 @@ def round_to_copies(sized: DataFrame, rates: DataFrame, by: Sequence[str], seed:
     gaps = drawn.groupBy(*by).agg(gap.alias("gap"), F.count("*").alias("rows"))
     miss = F.abs(size - F.col("gap"))
     nearest = F.min(F.when(~F.col("fits") & (miss < F.col("gap")), F.struct(miss, "size_before")))["size_before"]
-    closers = attach_summary(drawn, gaps, by, "rows").groupBy(*by).agg(nearest.alias("closer"), F.count("*").alias("rows"))
+    beside_gaps = attach_summary(drawn, gaps, by, "rows")
+    closers = beside_gaps.groupBy(*by).agg(nearest.alias("closer"), F.count("*").alias("rows"))
 
     is_rounded_up = F.col("fits") | F.col("size_before").eqNullSafe(F.col("closer"))
     copies = F.when(size > 0, whole + is_rounded_up.cast("bigint")).otherwise(0)

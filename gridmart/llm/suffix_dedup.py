@@ -109,7 +109,8 @@ class Parser:
         """
         width, last_start = self.trigger_bytes, len(text) - self.min_bytes
         triggers = self.triggers(text)
-        cuts = np.concatenate([np.arange(0, last_start + 1, _FRAME_WINDOWS), triggers + 1, triggers + width - self.min_bytes])
+        leaving, entering = triggers + 1, triggers + width - self.min_bytes
+        cuts = np.concatenate([np.arange(0, last_start + 1, _FRAME_WINDOWS), leaving, entering])
         starts = np.unique(cuts[(cuts >= 0) & (cuts <= last_start)])
         first, stop = triggers.searchsorted(starts), triggers.searchsorted(starts + self.min_bytes - width, "right")
         may_repeat = unique.searchsorted(stop - 1) <= unique.searchsorted(first)
@@ -148,9 +149,11 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         dictionary = occurrences.groupBy("phrase").agg(
             F.count("*").alias("occurrences"), F.min("node").alias("node"), F.min("place").alias("place")
         )
-        unique = dictionary.where(F.col("occurrences") == 1).groupBy("node").agg(F.collect_list("place").alias("unique"))
+        once = dictionary.where(F.col("occurrences") == 1)
+        unique = once.groupBy("node").agg(F.collect_list("place").alias("unique"))
         pruned = store(nodes.select(*ROW_KEY, "node").join(unique, "node", "left"))
-        marked = join_groups(texts, pruned, ROW_KEY).select("node", "text", F.coalesce("unique", F.array()).alias("unique"))
+        places = F.coalesce("unique", F.array()).alias("unique")
+        marked = join_groups(texts, pruned, ROW_KEY).select("node", "text", places)
         frames = store(map_batches(marked, partial(_cut_frames, parser), _FRAME))
 
         parse_order = frames.orderBy("phrases", "node", "start")
@@ -162,7 +165,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
         copied = nodes.where(F.col("copies") > 1).select("digest", "copies")
         everything = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.col("n_bytes").alias("end")))
-        wholly = attach_summary(rows.drop("parse"), copied, ["digest"], "copies").distinct().withColumn("spans", everything)
+        copies = attach_summary(rows.drop("parse"), copied, ["digest"], "copies")
+        wholly = copies.distinct().withColumn("spans", everything)
         return settle(partly.select(*ROW_KEY, "spans").unionByName(wholly.select(*ROW_KEY, "spans")))
 
 

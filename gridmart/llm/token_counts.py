@@ -71,4 +71,5 @@ def _find_ends(end_id: int, dtype: np.dtype, block_tokens: int, batches: Batches
             if is_cut_off:
                 ends = np.append(ends, file_tokens)
             if len(ends):
-                yield [path], [block], [len(ends)], list_column(ends, [len(ends)]), [file_tokens if is_cut_off else None]
+                unterminated_end = file_tokens if is_cut_off else None
+                yield [path], [block], [len(ends)], list_column(ends, [len(ends)]), [unterminated_end]

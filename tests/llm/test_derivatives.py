@@ -27,7 +27,8 @@ def _http(body, *fields):
 
 def _record(name, block, *fields, kind="response"):
     lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:test:{name}>", f"WARC-Target-URI: https://{name}.invalid/"]
-    return "\r\n".join(["WARC/1.0", *lines, "WARC-Date: 2024-05-06T07:08:09Z", *fields, f"Content-Length: {len(block)}"]), block
+    lines += ["WARC-Date: 2024-05-06T07:08:09Z", *fields, f"Content-Length: {len(block)}"]
+    return "\r\n".join(["WARC/1.0", *lines]), block
 
 
 def _serialized(*records):
@@ -68,7 +69,8 @@ def test_derivatives_refer_to_their_response_and_keep_its_headers_and_digests(sp
     image = _record("image", _http(b"\0", "Content-Type: image/png"), f"WARC-Block-Digest: {stated}")
     (tmp_path / "in.warc").write_bytes(_serialized(_record("asked", b"GET /", kind="request"), page, image))
 
-    assert sorted(row.records for row in convert_archives(spark, str(tmp_path / "in.warc"), str(tmp_path)).collect()) == [1, 2]
+    files = convert_archives(spark, str(tmp_path / "in.warc"), str(tmp_path))
+    assert sorted(row.records for row in files.collect()) == [1, 2]
     written = {}
     for row in read_warc(spark, str(tmp_path / FOLDER)).collect():
         fields = header_fields(row.header)
@@ -76,12 +78,13 @@ def test_derivatives_refer_to_their_response_and_keep_its_headers_and_digests(sp
         assert row.file.endswith(".wet.gz" if fields["warc-type"] == "conversion" else ".wat.gz")
         written[fields["warc-type"], fields["warc-refers-to"]] = fields, bytes(row.block)
 
-    (conversion, text), (metadata, described) = (written[kind, "<urn:test:page>"] for kind in ("conversion", "metadata"))
+    conversion, text = written["conversion", "<urn:test:page>"]
+    metadata, described = written["metadata", "<urn:test:page>"]
     assert text.decode().startswith("T & U\nCafé") and conversion["warc-source-payload-digest"] == stated
     assert (conversion["warc-target-uri"], conversion["warc-date"]) == ("https://page.invalid/", "2024-05-06T07:08:09Z")
     assert metadata["warc-concurrent-to"] == conversion["warc-record-id"] != metadata["warc-record-id"]
     described = json.loads(described)
-    assert (described["warc_header"], described["payload_digest"], described["digests_match"]) == (page[0], stated, True)
+    assert (described["warc_header"], described["payload_digest"]) == (page[0], stated) and described["digests_match"]
     assert block.startswith(described["http_header"].encode() + b"\r\n\r\n")
     assert (described["status"], described["title"], described["links"]) == (200, "T & U", ["/x?a=1&b=2", "y"])
     assert json.loads(written["metadata", "<urn:test:image>"][1])["digests_match"] is False
@@ -89,7 +92,8 @@ def test_derivatives_refer_to_their_response_and_keep_its_headers_and_digests(sp
 
 @pytest.mark.parametrize("level", [0, 6])
 def test_records_survive_a_round_trip(spark, tmp_path, level):
-    records = [_record("nested", _serialized(_record("inner", b"x"))), _record("empty", b""), _record("long", bytes(3 << 20))]
+    blocks = {"nested": _serialized(_record("inner", b"x")), "empty": b"", "long": bytes(3 << 20)}
+    records = [_record(name, block) for name, block in blocks.items()]
     write_warc(documents(spark, [*records, (None, None)], RECORDS), str(tmp_path), level=level)
     assert_rows([(row.header, bytes(row.block)) for row in read_warc(spark, str(tmp_path)).collect()], records)
 

@@ -22,7 +22,8 @@ def _only_in(text, other):
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     pairs = [(None, ""), (None, "a"), ("a\n\n b \r\n", "b\na"), ("a\na\na", "a"), (_lines(range(50_000)),) * 2]
-    pairs += [(_lines(range(size)), _lines(range(shift, size + 2 * shift))) for size in (5, 3000) for shift in range(0, 200, 7)]
+    for size in (5, 3000):
+        pairs += [(_lines(range(size)), _lines(range(shift, size + 2 * shift))) for shift in range(0, 200, 7)]
     rows = [(number, *pair) for number, pair in enumerate(pairs)] + [(None, "x", "y")] * 2
     compared = compare_versions(documents(spark, rows, VERSIONS), "old", ["new"], keep=["old", "new", "row"]).collect()
 

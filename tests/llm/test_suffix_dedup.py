@@ -80,7 +80,8 @@ def test_removal_keeps_whole_characters_and_all_columns(spark):
 def test_dictionary_suffixes_are_ranked_in_byte_order():
     phrases = [b"banana", b"", b"\0\0", b"ananas" * 5, b"\xff", b"nana"]
     ranks, starts = suffix_ranks(pa.array(phrases), 11)
-    ranked = {(text[at : at + 11], ranks[start + at]) for text, start in zip(phrases, starts) for at in range(len(text) + 1)}
+    suffixes = ((text[at:], start + at) for text, start in zip(phrases, starts) for at in range(len(text) + 1))
+    ranked = {(suffix[:11], ranks[place]) for suffix, place in suffixes}
     in_order = [rank for _, rank in sorted(ranked)]
     assert len(ranked) == len(dict(ranked)) and in_order == sorted(set(in_order))
 

@@ -21,7 +21,7 @@ def test_the_order_is_scrambled_and_depends_on_the_key():
     assert permute(np.array([10**12 - 1]), 10**12, "one")[0] < 10**12
 
 
-def test_shards_hold_the_whole_stream_and_reading_resumes_anywhere(spark, vocabulary, ids_of, tmp_path, many_partitions):
+def test_shards_hold_the_whole_stream_and_reading_resumes(spark, vocabulary, ids_of, tmp_path, many_partitions):
     rows = [(None, "no id"), (0, None), (1, ""), (2, "twice <|endoftext|>"), (2, "twice <|endoftext|>")]
     rows += [(3, prose(0, 9000)), *((number, prose(number, number)) for number in range(4, 60))]
     stream = [token for _, text in rows for token in (*ids_of(text), vocabulary.end_id)]
