@@ -2,8 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but
 the last return documents again, with the same columns. An empty table passes through every stage.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from gridmart.llm.jaccard_forest import link_similar_texts
 from gridmart.llm.jobs import place_documents
 from gridmart.llm.mixing import mix_sources
 from gridmart.llm.suffix_dedup import remove_repeats
-from gridmart.runtime import output_folder
+from gridmart.runtime import build_session, output_folder
 
 # Fifty words of five bytes: short enough for any passage of that many words, too long for a stock line.
 PASSAGE_BYTES = 250
@@ -66,3 +70,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    run(build_session(), *sys.argv[1:])
