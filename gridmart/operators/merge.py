@@ -43,7 +43,8 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     """
     compared = sorted(set(new.columns) - set(keys))
     before, after = (df.select(*keys, F.struct(*compared).alias(side)) for df, side in ((old, "_old"), (new, "_new")))
-    changed = F.concat_ws(",", *(F.when(~F.col("_old")[name].eqNullSafe(F.col("_new")[name]), name) for name in compared))
+    names = (F.when(~F.col("_old")[name].eqNullSafe(F.col("_new")[name]), name) for name in compared)
+    changed = F.concat_ws(",", *names)
     change = F.when(F.isnull("_old"), "added").when(F.isnull("_new"), "removed").when(changed != "", "revised")
     found = before.join(after, list(keys), "full").withColumn("change", change).where(F.isnotnull("change"))
     return found.select(*keys, "change", F.when(F.col("change") == "revised", changed).alias("changed_columns"))

@@ -104,7 +104,11 @@ def inferred_types(df: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
 
 def cell_counts(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and text column: `row_count`, `missing_count`, and `is_numeric` if all other cells are numbers."""
-    figures = {"missing_count": missing_count, "is_numeric": lambda name: F.bool_and(is_missing(name) | is_number(name))}
+
+    def is_numeric(name: str) -> Column:
+        return F.bool_and(is_missing(name) | is_number(name))
+
+    figures = {"missing_count": missing_count, "is_numeric": is_numeric}
     return per_column(df, by, columns, figures)
 
 

@@ -99,7 +99,8 @@ def regression_summary(
     df: DataFrame, by: Sequence[str], x: str, y: str, least_pairs: int = 5, confidence: float = 0.95
 ) -> DataFrame:
     """Per group with an imperfect fit: both coefficients with tests and intervals, and measures of fit."""
-    fits = materialize(_lines(df, by, x, y).where((F.col("n") >= max(least_pairs, 3)) & (F.col("r") ** 2 < PERFECT_FIT)))
+    is_testable = (F.col("n") >= max(least_pairs, 3)) & (F.col("r") ** 2 < PERFECT_FIT)
+    fits = materialize(_lines(df, by, x, y).where(is_testable))
     # The critical value is dear and depends on n alone. N rows cannot form more than sqrt(2N) different sizes.
     critical = fits.select("n").distinct().withColumn("t_critical", t_critical(F.col("n") - 2, confidence))
     return (

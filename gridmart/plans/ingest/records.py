@@ -46,7 +46,8 @@ def write_record_tables(spark: SparkSession, data_dir: str, out_dir: str | None,
         unreadable = stack_frames(map(unreadable_files, sheets.values()))
         report_rejects(unreadable, f"{zone}/unreadable_workbooks", "workbooks are unreadable")
         # Numbering reads its input twice, to sample and to sort it.
-        cells = materialize(stack_frames(read(sheets[layout], economies, calendar) for layout, read in CELL_READERS.items()))
+        layouts = (read(sheets[layout], economies, calendar) for layout, read in CELL_READERS.items())
+        cells = materialize(stack_frames(layouts))
         numbered = number_rows(cells, ["file_id", "sheet_row", "sheet_column"], "record_id")
         overwrite_table(numbered.withColumn("extracted_at", utc_now()), zone, INDICATOR_RECORDS)
 

@@ -57,7 +57,8 @@ def summarize_by_column_role(
         named = standardize_headers(read_as_found(spark, data_dir, spec), renames)
         rows = select_existing(named.withColumn("dataset", dataset_name(spec)), ["dataset", *keys, *figures])
         kept = rows.columns[1:]
-        category = first_containing(kept, category_patterns) or next((name for name in kept[::-1] if name in keys), None)
+        last_key = next((name for name in reversed(kept) if name in keys), None)
+        category = first_containing(kept, category_patterns) or last_key
         measure = first_containing(kept, measure_patterns) or next((name for name in kept if name not in keys), None)
         if not category or not measure:
             log.warning("%s has no %s column among %s", spec.name, "measure" if category else "category", named.columns)

@@ -35,7 +35,8 @@ def _by_category(spark: SparkSession, data_dir: str, time: Column, name: str) ->
     category = F.when(F.col("fuel_category").isin(*CATEGORIES), F.col("fuel_category")).otherwise(OTHER_FUEL)
     rows = read_table(spark, data_dir, FACT_GENERATION).withColumns({name: time, "category": category})
     sums = rows.groupBy(*ECONOMY, name, "category").agg(_generated().alias("sum"))
-    columns = (F.zeroifnull(F.max(F.when(F.col("category") == own, F.col("sum")))).alias(own.lower()) for own in CATEGORIES)
+    cells = {own.lower(): F.max(F.when(F.col("category") == own, F.col("sum"))) for own in CATEGORIES}
+    columns = (F.zeroifnull(cell).alias(own) for own, cell in cells.items())
     return sums.groupBy(*ECONOMY, name).agg(*columns, exact_sum("sum").alias("total"))
 
 

@@ -119,7 +119,8 @@ def parse_pages(pages: DataFrame, fields: Iterable[str] = ("period",)) -> DataFr
     for name, step in steps.items():
         # The optimizer does not look through a generator, so it cannot copy the parse into each use.
         pages = pages.withColumn(name, F.explode(F.array(F.when(is_object, step))))
-    found = {"readable": F.isnotnull("_response"), "total": as_number("_response.total"), "data": F.col("_response.data")}
+    read = F.col("_response")
+    found = {"readable": read.isNotNull(), "total": as_number(read["total"]), "data": read["data"]}
     return pages.withColumns(found).drop(*steps)
 
 

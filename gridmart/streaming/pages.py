@@ -46,7 +46,8 @@ def _take_in(draft: Draft, pages: DataFrame) -> None:
     parsed = parse_pages(_unseen(pages, draft), (field for route in ROUTES for field in route.fields))
     good = F.col("readable")
     fresh = materialize(parsed.withColumn("body", F.when(~good, F.col("body"))))
-    entry = {"fetch_date": F.col("fetched_at").cast("date"), "is_good": good, "records": F.zeroifnull(F.array_size("data"))}
+    records = F.zeroifnull(F.array_size("data"))
+    entry = {"fetch_date": F.col("fetched_at").cast("date"), "is_good": good, "records": records}
     additions = {PAGE_LEDGER: fresh.withColumns(entry), BAD_PAGES: fresh.where(~good)}
     for route, table in STAGED_RECORDS.items():
         additions[table] = flatten_records(fresh.where(good & (F.col("route") == route.name)), route, *_PAGE_COLUMNS)

@@ -98,7 +98,8 @@ def test_workbook_figures_win_over_landed_files_even_with_the_same_id(spark, lan
         assert_rows(fact.select("period", "country_code", "cpi_pct_yoy", "gdp_current_usd_mn", "replaced"), expected)
 
     next_day = only_tables(landed, ["api_pages", "economies", "fuel_codes"], tmp_path / "next_day")
-    land_indicator_files(spark, next_day, dict.fromkeys(INDICATORS, str(tmp_path / "converted/workbooks/indicator=cpi")))
+    converted = str(tmp_path / "converted/workbooks/indicator=cpi")
+    land_indicator_files(spark, next_day, dict.fromkeys(INDICATORS, converted))
     totals = daily_warehouse_run(spark, next_day).where("table_name = 'fact_macro'")
     assert_rows(totals.select("period", "measure_sum"), [("2022-01", 3.0), ("2022-02", 4.0)])
 

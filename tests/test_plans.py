@@ -70,7 +70,8 @@ def test_the_quality_report_scans_each_table_twice(spark, empty_dir, monkeypatch
     monkeypatch.setattr(frame_type, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
     monkeypatch.setattr(frame_type, "write", property(lambda df: plans.append(plan_of(df)) or writer(df)))
     report.data_quality_report(spark, empty_dir)
-    assert ["".join(plans).count(f"{name}_records.parquet") for name in ("retail", "generation", "indicator")] == [2] * 3
+    for name in ("retail", "generation", "indicator"):
+        assert "".join(plans).count(f"{name}_records.parquet") == 2
 
 
 def test_facts_are_reduced_before_the_shuffle_and_parsed_once(plan):

@@ -23,7 +23,7 @@ from tests import awkward
 from tests.support import assert_rows, write_inputs
 
 # The address and the key are made up for the tests.
-SERVICE = Service("https://service.invalid/v2/", "made-up-key", page_length=5, connections=2, wave_calls=4, first_pause=0)
+SERVICE = Service("https://service.invalid/v2/", "made-up-key", 5, connections=2, wave_calls=4, first_pause=0)
 
 
 def _serving(totals, calls_file=None, cut_off_at=None):
@@ -84,7 +84,8 @@ def test_only_strict_json_is_read_and_a_bad_page_fails_its_request(spark, tmp_pa
     data_dir = write_inputs(tmp_path, api_pages=pages)
 
     staged = dict(extract_retail_pages(spark, data_dir).groupBy("request_id").count().collect())
-    found = [(cases[row[0]][0], row.outcome, staged.get(row[0], 0)) for row in audit_paged_requests(spark, data_dir).collect()]
+    audit = audit_paged_requests(spark, data_dir).collect()
+    found = [(cases[row.request_id][0], row.outcome, staged.get(row.request_id, 0)) for row in audit]
     assert_rows(found, cases)
     assert stream_page_ingest(spark, data_dir).first().bad_pages == sum(case[1] == "bad_body" for case in cases)
 
@@ -102,7 +103,8 @@ def test_a_replay_follows_short_pages_and_tries_again_like_the_client(spark, fra
         ("lost", 0): [(200, body(1, 2))],
         ("unasked", 0): [(200, body(1, 1))],
     }
-    replies = [("retail", area, "RES", "2022-01", "2022-12", at, *reply) for (area, at), own in tries.items() for reply in own]
+    asked = ("RES", "2022-01", "2022-12")
+    replies = [("retail", area, *asked, offset, *reply) for (area, offset), own in tries.items() for reply in own]
     requests = [("retail", area, "RES", "2022-01", "2022-12") for area in ("short", "short", "busy", "refused", "lost")]
     for spec, rows in ((SERVICE_REPLIES, replies), (SERVICE_REQUESTS, requests)):
         append_table(frame(spec.ddl, [(number, *row) for number, row in enumerate(rows)]), str(tmp_path), spec)

@@ -126,7 +126,8 @@ def test_late_indicators_reach_retail_rows_and_the_reports_run(spark, awkward_di
     retail, indicators = (pq.read_table(f"{awkward_dir}/{spec.name}.parquet").to_pylist() for spec in landings)
     landing = landings[RETAIL_RECORDS]
     # The number of buckets changes between the runs, too.
-    for new_retail, new_indicators, bucket_economies in ((retail[::2], [], 8), (retail, indicators[::3], 4), ([], indicators, 4)):
+    runs = [(retail[::2], [], 8), (retail, indicators[::3], 4), ([], indicators, 4)]
+    for new_retail, new_indicators, bucket_economies in runs:
         landing.land(new_retail)
         landings[INDICATOR_RECORDS].land(new_indicators)
         fact = stream_retail_facts(spark, landing.data_dir, landing.out_dir, bucket_economies=bucket_economies)
@@ -145,7 +146,8 @@ def test_one_economy_rewrites_only_its_bucket_and_a_loser_nothing(spark, awkward
 
     def rewritten_by(day, figure):
         key = {"period": "2023-05", "location": "US", "sectorid": "1", "fueltypeid": "NEW"}
-        landing.land([{**key, "record_id": day, "generation": figure, "extracted_at": awkward.LANDED_AT.replace(day=day)}])
+        origin = {"record_id": day, "extracted_at": awkward.LANDED_AT.replace(day=day)}
+        landing.land([{**key, **origin, "generation": figure}])
         before = warehouse.current().parts(FACT_GENERATION)
         stream_generation_facts(spark, landing.data_dir, landing.out_dir, bucket_economies=2)
         return [part for part, _ in warehouse.current().parts(FACT_GENERATION).items() - before.items()]

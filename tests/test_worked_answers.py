@@ -262,7 +262,8 @@ def test_job_gives_the_worked_answer(results, name):
 
 
 def test_households_shift_by_more_than_a_point(spark, tmp_path):
-    revenues = [("2023-01", "RES", 50.0), ("2023-01", "COM", 50.0), ("2024-01", "RES", 51.01), ("2024-01", "COM", 48.99)]
+    revenues = [("2023-01", "RES", 50), ("2023-01", "COM", 50), ("2024-01", "RES", 51.01), ("2024-01", "COM", 48.99)]
     stored = _rows("period sector_id revenue_million_usd", *revenues, country_code="US")
     shifts = JOBS["revenue_structure_shift"](spark, write_inputs(tmp_path, stored_retail=stored))
-    assert_rows(shifts.select("year", "residential_change", "structural_shift"), [(2023, None, None), (2024, 1.01, True)])
+    expected = [(2023, None, None), (2024, 1.01, True)]
+    assert_rows(shifts.select("year", "residential_change", "structural_shift"), expected)
