@@ -11,6 +11,7 @@ floating point.
 """
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,8 +89,11 @@ def exact_sum(value: ColumnOrName, copies: ColumnOrName | None = None) -> Column
     return as_double(exact_total(value, copies))
 
 
-def _floored_millionths(millionths: Column, dust: Column) -> Column:
-    return millionths + _div(dust - F.pmod(dust, _DUST_PER_MILLIONTH), _DUST_PER_MILLIONTH)
+def _floored(millionths: Column, dust: Column, places: int = 6) -> tuple[Column, Column]:
+    """A total in whole units of its sixth or a later place, rounded down; and whether that lost anything."""
+    rest = F.pmod(dust, 10 ** (16 - places))
+    carried = ((dust - rest) * Decimal(10) ** (places - 16)).cast("decimal(38,0)")
+    return millionths * 10 ** (places - 6) + carried, rest > 0
 
 
 def _from_digits(digits: Column, estimate: Column, places: int) -> Column:
@@ -101,11 +105,10 @@ def _from_digits(digits: Column, estimate: Column, places: int) -> Column:
 
 def rounded_total(total: Column, places: int, divisor: Column | int = 1) -> Column:
     """An `exact_total` over a count, rounded half away from zero."""
-    if not 0 <= places <= 5:
-        raise ValueError(f"sums are rounded to at most 5 places, not {places}")
-    floored = _floored_millionths(total["millionths"], total["dust"])
-    towards_zero = floored + ((floored < 0) & (total["dust"] % _DUST_PER_MILLIONTH != 0)).cast("int")
-    digits = F.when(total["loose"].isNull(), _div(towards_zero, divisor * 10 ** (5 - places)))
+    kept_places = max(places + 1, 6)
+    floored, is_cut = _floored(total["millionths"], total["dust"], kept_places)
+    towards_zero = floored + ((floored < 0) & is_cut).cast("int")
+    digits = F.when(total["loose"].isNull(), _div(towards_zero, divisor * 10 ** (kept_places - places - 1)))
     return _from_digits(digits, F.try_divide(as_double(total), F.lit(divisor)), places)
 
 
@@ -135,8 +138,8 @@ def rounded_percent(part: Column, whole: Column, estimate: Column, places: int)
     unit = 10**places
     below = F.floor(F.when(F.abs(estimate) < 1e12 / unit, estimate * unit))
     millionths, dust = (part[name] * (200 * unit) - whole[name] * (2 * below + 1) for name in ("millionths", "dust"))
-    excess = millionths + _div(dust, _DUST_PER_MILLIONTH)
-    side = F.signum(F.when(excess == 0, dust % _DUST_PER_MILLIONTH).otherwise(excess)) * F.signum(as_double(whole))
+    excess, is_cut = _floored(millionths, dust)
+    side = F.signum(2 * excess + is_cut.cast("int")) * F.signum(as_double(whole))
     exact = (below + ((side > 0) | (side == 0) & (below >= 0)).cast("int")) / unit
     return F.coalesce(F.when(whole["loose"].isNull(), exact), F.round(estimate, places))
 

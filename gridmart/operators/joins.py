@@ -22,15 +22,23 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
 
 
 def attach_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, broadcast_groups: int = BROADCAST_GROUPS
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    broadcast_groups: int = BROADCAST_GROUPS,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Give each row its group's row of `summary`, without sending a hot group to one task.
 
     The column `size` holds each group's number of rows. A summary of up to `broadcast_groups` rows is
     broadcast whole. Of a longer one, only the groups with more than one in `broadcast_groups` of all
     rows are, and there cannot be more of those; the rest take a shuffle join. The summary is
-    computed once, so every row sees the same one even if it is an estimate.
+    computed once, so every row sees the same one even if it is an estimate. A caller who has
+    counted that it has `at_most` so many rows spares it being counted again.
     """
+    if at_most <= broadcast_groups:
+        return join_groups(rows, F.broadcast(summary), keys)
     summary = materialize(summary)
     group_count, row_count = summary.agg(F.count("*"), F.sum(size)).first()
     if group_count <= broadcast_groups:
