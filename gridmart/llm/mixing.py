@@ -11,6 +11,7 @@ Everything per group stays a DataFrame, so there may be as many sources as there
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +42,12 @@ def cycled_weights(sized: DataFrame, by: str = "source", cycle: Sequence[float]
 def share_targets(
     sized: DataFrame, weights: DataFrame, by: str = "source", share: float = 1.0, max_copies: int = 3
 ) -> DataFrame:
-    """Each group's `group_size` and `target`: `share` of all tokens, divided by `weight`.
+    """Each group's `group_rows`, `group_size` and `target`: `share` of all tokens, divided by `weight`.
 
     A target stops at `max_copies` times its group's size, and the excess goes to the others by
     weight until none is above. A group without a weight has the target 0.
     """
-    sizes = sized.groupBy(by).agg(F.sum("size").alias("group_size"))
+    sizes = sized.groupBy(by).agg(F.count("*").alias("group_rows"), F.sum("size").alias("group_size"))
     groups = settle(join_groups(sizes, weights, [by], "left").withColumn("weight", F.zeroifnull("weight")))
     limit = (F.col("group_size") * max_copies).cast("double")
     level = 0.0
@@ -57,7 +58,7 @@ def share_targets(
         ).first()
         raised = (share * total - settled) / open_weight if open_weight else level
         if raised <= level:
-            return groups.select(by, "group_size", F.least(F.col("weight") * level, limit).alias("target"))
+            return groups.select(*sizes.columns, F.least(F.col("weight") * level, limit).alias("target"))
         level = raised
 
 
@@ -73,28 +74,26 @@ def balance_rates(
     turns. Targets that cannot be met together are approached for `sweeps` turns, with a warning.
     """
     rate = F.least(F.exp("tilt"), F.lit(float(max_copies)))
-    expected, target = F.col("expected"), F.col("target")
+    expected, target = F.sum(rate * F.col("cell_size")), F.max("target")
     # Gradient over curvature. Counting the cells at the limit as curved, and a trust region, can only shorten it.
     newton_step = F.least((target - expected) / expected, F.lit(1.0))
-    is_stuck = target.isNull() | (expected == 0) | ((F.col("lowest") >= max_copies) & (target > expected))
-    step = F.when(is_stuck, 0.0).when(target <= 0, float("-inf")).otherwise(newton_step)
+    is_at_limit = F.min(F.when(F.col("cell_size") > 0, rate)) >= max_copies
+    is_stuck = target.isNull() | (expected == 0) | (is_at_limit & (target > expected))
+    step = F.when(expected.isNull(), None).when(is_stuck, 0.0).when(target <= 0, float("-inf")).otherwise(newton_step)
 
     with scratch_tables(sized.sparkSession) as store:
         sums = sized.groupBy(*targets).agg(F.sum("size").alias("cell_size"), F.count("*").alias("cell_rows"))
         cells = store(sums.withColumn("tilt", F.lit(0.0)))
+        cell_count = cells.count()
         for _ in range(sweeps):
             largest = 0.0
             for by, wanted in targets.items():
-                groups = cells.groupBy(by).agg(
-                    F.sum(rate * F.col("cell_size")).alias("expected"),
-                    F.min(F.when(F.col("cell_size") > 0, rate)).alias("lowest"),
-                    F.count("*").alias("cells"),
-                )
-                groups = join_groups(groups, wanted.select(by, "target"), [by], "left")
-                steps = store(groups.select(by, "cells", step.alias("step")))
-                largest = max(largest, steps.agg(F.max(F.abs("step"))).first()[0] or 0.0)
-                moved = attach_summary(cells, steps, [by], "cells").withColumn("tilt", F.col("tilt") + F.col("step"))
-                cells = store(moved.select(*cells.columns))
+                groups = cells.unionByName(wanted.select(by, "target"), allowMissingColumns=True).groupBy(by)
+                steps = groups.agg(step.alias("step"), F.count("*").alias("cells")).where(F.isnotnull("step"))
+                moved = attach_summary(cells, steps, [by], "cells", at_most=cell_count)
+                moved = store(moved.withColumn("tilt", F.col("tilt") + F.col("step")))
+                largest = max(largest, moved.agg(F.max(F.abs("step"))).first()[0] or 0.0)
+                cells = moved.select(*cells.columns)
             # With one column the steps shrink quadratically, so the error left is the square of the last one.
             if largest ** (2 if len(targets) == 1 else 1) <= tolerance:
                 break
@@ -110,7 +109,8 @@ def round_to_copies(sized: DataFrame, rates: DataFrame, by: Sequence[str], seed:
     Of the others, the one that best closes the gap is too, if that comes nearer. A cell therefore
     misses its target by at most half a document. Documents without words get no copies.
     """
-    rated = attach_summary(sized, rates, by, "cell_rows").withColumn("draw", F.xxhash64(F.lit(seed), *ROW_KEY))
+    attach = partial(attach_summary, keys=by, at_most=rates.count())
+    rated = attach(sized, rates, size="cell_rows").withColumn("draw", F.xxhash64(F.lit(seed), *ROW_KEY))
     whole, size = F.floor("rate"), F.col("size")
     spare = (F.col("rate") - whole) * F.col("cell_size")
     drawn = Ranges(rated, by, "draw").running_totals(["size"])
@@ -120,12 +120,12 @@ def round_to_copies(sized: DataFrame, rates: DataFrame, by: Sequence[str], seed:
     gaps = drawn.groupBy(*by).agg(gap.alias("gap"), F.count("*").alias("rows"))
     miss = F.abs(size - F.col("gap"))
     nearest = F.min(F.when(~F.col("fits") & (miss < F.col("gap")), F.struct(miss, "size_before")))["size_before"]
-    beside_gaps = attach_summary(drawn, gaps, by, "rows")
+    beside_gaps = attach(drawn, gaps, size="rows")
     closers = beside_gaps.groupBy(*by).agg(nearest.alias("closer"), F.count("*").alias("rows"))
 
     is_rounded_up = F.col("fits") | F.col("size_before").eqNullSafe(F.col("closer"))
     copies = F.when(size > 0, whole + is_rounded_up.cast("bigint")).otherwise(0)
-    return attach_summary(drawn, closers, by, "rows").select(*sized.columns, "rate", copies.alias("copies"))
+    return attach(drawn, closers, size="rows").select(*sized.columns, "rate", copies.alias("copies"))
 
 
 def mix_sources(
@@ -141,8 +141,7 @@ def mix_sources(
     weights = cycled_weights(sized) if weights is None else weights.select("source", "weight")
     targets = share_targets(sized, weights, "source", share, max_copies)
     copied = round_to_copies(sized, balance_rates(sized, {"source": targets}, max_copies), ["source"], seed)
-    rows_of = join_groups(targets, sized.groupBy("source").agg(F.count("*").alias("rows")), ["source"])
-    return attach_summary(copied, rows_of, ["source"], "rows").select(
+    return attach_summary(copied, targets, ["source"], "group_rows").select(
         "doc_id",
         "size",
         F.col("group_size").alias("source_size"),
