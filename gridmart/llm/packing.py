@@ -1,7 +1,7 @@
 """Pack documents into few fixed-length sequences with a grouping genetic algorithm (Falkenauer, 1996).
 
 Pieces that fill a sequence need no packing. The others are dealt by length into pools of bounded
-size, so every pool sees the whole corpus's mix of lengths and wastes less than one sequence for
+size, so every pool sees the whole corpus's mix of lengths and loses about one sequence at most by
 being apart. Each pool is packed on several islands. An epoch is one Spark stage in which the
 islands evolve on their own; the shuffle after it carries each island's elite to the next island.
 """

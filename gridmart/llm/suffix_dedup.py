@@ -19,10 +19,10 @@ Only the first `min_bytes` of a suffix, its window, decide whether it repeats. T
 Phrases are identified by 64-bit hashes, and the windows of the last step by 128-bit ones.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,7 @@ from gridmart.operators.joins import attach_summary, join_groups
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _SCAN_BYTES = 1 << 18
 _FRAME_WINDOWS = 4096
+_FRAMES_PER_BATCH = 10_000
 _FRAME = "node bigint, start bigint, windows int, before binary, phrases binary, after binary"
 _FINDING = "node bigint, start bigint, end bigint, window binary"
 
@@ -99,7 +100,7 @@ class Parser:
         hashes = [xxh3_64_intdigest(text[start : end + width]) for start, end in pairwise(triggers.tolist())]
         return np.array(hashes, np.uint64).view(np.int64)
 
-    def frames(self, text: bytes, unique: np.ndarray) -> list[tuple[int, int, bytes, bytes, bytes]]:
+    def frames(self, text: bytes, unique: np.ndarray) -> Iterator[tuple[int, int, bytes, bytes, bytes]]:
         """The runs of windows that hold the same triggers, and none of the phrases at the places `unique`.
 
         A frame is the first window's start, the number of windows, the bytes before the first trigger,
@@ -115,19 +116,18 @@ class Parser:
         first, stop = triggers.searchsorted(starts), triggers.searchsorted(starts + self.min_bytes - width, "right")
         may_repeat = unique.searchsorted(stop - 1) <= unique.searchsorted(first)
         if not may_repeat.any():
-            return []
-        parse, places, frames = self.phrases(text, triggers).tobytes(), triggers.tolist(), []
+            return
+        parse, places = self.phrases(text, triggers).tobytes(), triggers.tolist()
         counts = np.diff(starts, append=last_start + 1)
-        for start, windows, low, high in np.column_stack([starts, counts, first, stop])[may_repeat].tolist():
+        for start, windows, low, high in zip(*(own[may_repeat].tolist() for own in (starts, counts, first, stop))):
             end = start + windows - 1 + self.min_bytes
             if high <= low:
                 lowest = self.rolling_hashes(text[start : start + width]).min()
-                frames.append((start, windows, text[start:end], lowest.tobytes(), b""))
+                yield start, windows, text[start:end], lowest.tobytes(), b""
                 continue
             opening, closing = places[low], places[high - 1] + width
             phrases = parse[8 * low : 8 * (high - 1)] or xxh3_128_digest(text[opening:closing])
-            frames.append((start, windows, text[start:opening], phrases, text[closing:end]))
-        return frames
+            yield start, windows, text[start:opening], phrases, text[closing:end]
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -247,13 +247,13 @@ def _parse_texts(parser: Parser, batches: Batches):
 
 def _cut_frames(parser: Parser, batches: Batches):
     for batch in slices(batches, "text"):
-        frames = [
+        frames = (
             (node, *frame)
             for node, text, unique in zip(batch["node"].to_pylist(), batch["text"].to_pylist(), batch["unique"])
             for frame in parser.frames(text, np.sort(unique.values.to_numpy()))
-        ]
-        if frames:
-            yield list(zip(*frames))
+        )
+        while some := list(islice(frames, _FRAMES_PER_BATCH)):
+            yield list(zip(*some))
 
 
 def _dense_ranks(column: pa.Array) -> np.ndarray:
