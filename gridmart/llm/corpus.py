@@ -2,7 +2,8 @@
 
 A document has a `doc_id` and a `text`. A null text is an empty one. Results name a row by its id
 and the digest of its text, so null and repeated ids need no special treatment; rows equal in both
-are interchangeable. Other columns are never looked at, whatever their names.
+are interchangeable. Other columns are never looked at, whatever their names. A text is always taken
+whole, however long it is, and an empty table gives an empty result with the usual columns.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

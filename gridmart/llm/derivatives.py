@@ -34,7 +34,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
 
     Other kinds of records and rows without a header give nothing, and a null block is empty. A response
     without an id is referred to by the hash of its content, and one without digests gets them computed.
-    Repeated responses give repeated, equal records.
+    Repeated responses give repeated, equal records. Other columns are ignored, and no rows give no records.
     """
     block = F.coalesce("block", F.lit(b"")).alias("block")
     responses = records.select(F.make_valid_utf8("header").alias("header"), block)

@@ -48,7 +48,8 @@ def compare_versions(rows: DataFrame, base: str, others: Sequence[str] = (), kee
     Returns, for every row, three structs. `row` has the columns `keep`. `fingerprints` has a string for
     each text column, which depends on the text alone. `differences`, absent without `others`, has for
     each of them the `likeness` (shared paragraphs over all, 1 for two empty texts), the sorted digests
-    `removed` and `added`, and the number of `cells` that it took to recover them.
+    `removed` and `added`, and the number of `cells` that it took to recover them. A null text is empty,
+    repeated rows give repeated results, and an empty table gives an empty one.
     """
     names = [base, *others]
     texts = [valid_text(name).cast("binary").alias(f"text_{place}") for place, name in enumerate(names)]

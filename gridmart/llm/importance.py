@@ -57,7 +57,7 @@ def resample_by_importance(
     sample, and only those are broadcast. Null labels are ignored, and of conflicting ones the worse counts.
 
     A null text, or one without words, has no weight and is never kept. Repeated rows draw the same noise,
-    and ties go to the smaller id.
+    and ties go to the smaller id. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = keyed_texts(docs).join(F.broadcast(_sample_labels(labels, max_labelled, seed)), "doc_id", "left")
     models = count_ngrams(texts.select("text", "is_good"), bucket_bits)

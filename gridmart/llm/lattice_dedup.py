@@ -115,7 +115,8 @@ def link_embeddings(
     smallest id that links reach) and `kept` (whether that is its own). Only rows with equal values of
     `within`, and vectors of equal length, are compared. A null there, or a vector that is null, empty,
     zero or has a null or non-finite component, links with nothing. Repeated rows are copies of each
-    other, and a null id is never the smallest beside another.
+    other, and a null id is never the smallest beside another. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")

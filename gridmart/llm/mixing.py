@@ -135,7 +135,8 @@ def mix_sources(
 
     Returns a row for every row, repeated ones too: `doc_id`, `size`, its source's `source_size` and
     `target`, `taken` (words, repeats counted), `copies`, `rate`, `source` and `digest`. A null source
-    is a source of its own. Reruns agree, and an empty table gives an empty result.
+    is a source of its own, and a null text has the size 0. Other columns are ignored. Reruns agree, and
+    an empty table gives an empty result.
     """
     sized = measure_documents(docs)
     weights = cycled_weights(sized) if weights is None else weights.select("source", "weight")

@@ -61,7 +61,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, evolution: Evolution =
     """Add `sequence_id` and `offset` to rows with a `doc_id`, a `piece` and a `length` from 1 to `capacity`.
 
     No pool takes more sequences than best-fit decreasing would. Reruns agree, however the input is
-    partitioned. Other columns are carried along; any of the two added names are replaced.
+    partitioned. Other columns are carried along; any of the two added names are replaced. Pieces of equal
+    length are taken by id, null first, and an empty table gives an empty result.
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = settle(pieces.select("length", F.struct("*").alias("row")))

@@ -171,47 +171,57 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """For every row: `doc_id`, `n_bytes`, the `spans` of `find_repeats`, the `kept` bytes, and the `row` as it was.
+    """For every row: `doc_id`, `n_bytes`, the `spans` of `find_repeats` and the `kept` bytes.
 
     A null text is empty, and texts shorter than `min_bytes` keep everything. Repeated rows repeat each other.
+    Long texts are taken whole, other columns are ignored, and an empty table gives an empty result.
     """
-    rows = join_groups(keyed_rows(docs), find_repeats(docs, min_bytes), ROW_KEY, "left")
-    rows = rows.withColumns({"text": _utf8(F.col("row.text")), "spans": F.coalesce("spans", F.array())})
-    n_bytes = F.length("text").cast("bigint")
-    # Text is only the carrier here: casting and joining leave bytes alone even where a cut split a character.
-    between = F.zip_with(
-        F.array_prepend("spans.end", F.lit(0).cast("bigint")),
-        F.array_append("spans.start", n_bytes),
-        lambda start, end: F.substring("text", (start + 1).cast("int"), (end - start).cast("int")).cast("string"),
-    )
-    kept = F.array_join(between, "").cast("binary")
-    return rows.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"), "row")
-
-
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """`docs` with the repeated bytes cut out of `text`. A character goes if any of its bytes does.
-
-    Rows that lose their whole text are dropped, and rows without repeats stay exactly as they are.
+    n_bytes, kept = F.length("text").cast("bigint"), _outside(F.col("spans.start"), F.col("spans.end")).cast("binary")
+    return _with_spans(docs, min_bytes).select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
+
+
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, only_if: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """`docs` with the repeated spans cut out of `text`, or those of them whose text satisfies `only_if`.
+
+    A character goes if any of its bytes does. Rows that lose their whole text are dropped, and rows
+    without repeats, null texts among them, stay exactly as they are.
     """
+    rows = _with_spans(docs, min_bytes)
+    if only_if:
+        chosen = F.filter("spans", lambda span: only_if(_between(span["start"], span["end"])))
+        rows = rows.withColumn("spans", chosen)
+    starts = F.transform("spans.start", lambda start: _character_boundary(start, -1))
+    ends = F.transform("spans.end", lambda end: _character_boundary(end, 1))
+    cut = rows.select("row", F.when(F.size("spans") > 0, _outside(starts, ends)).alias("kept"))
+    row = F.col("row").withField("text", F.coalesce("kept", "row.text"))
+    return cut.where(~F.col("kept").eqNullSafe("")).select(row.alias("row")).select("row.*")
+
+
+def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     rows = join_groups(keyed_rows(docs), find_repeats(docs, min_bytes), ROW_KEY, "left")
-    rows = rows.withColumn("text", _utf8(F.col("row.text")))
-
-    def to_boundary(position: Column, step: int) -> Column:
-        """Move on, by at most three bytes, while the byte at the position continues a character."""
-        moved = position + 3 * step
-        for distance in (2, 1, 0):
-            at = position + distance * step
-            continues = F.substring("text", (at + 1).cast("int"), 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
-            moved = F.when(continues, moved).otherwise(at)
-        return moved.cast("int")
-
-    between = F.zip_with(
-        F.array_prepend(F.transform("spans.end", lambda end: to_boundary(end, 1)), 0),
-        F.array_append(F.transform("spans.start", lambda start: to_boundary(start, -1)), F.length("text")),
-        lambda start, end: F.substring("text", start + 1, F.greatest(end - start, F.lit(0))).cast("string"),
-    )
-    rows = rows.select("row", F.array_join(between, "").alias("kept")).where(~F.col("kept").eqNullSafe(""))
-    return rows.select(F.col("row").withField("text", F.coalesce("kept", "row.text")).alias("row")).select("row.*")
+    return rows.withColumns({"text": _utf8(F.col("row.text")), "spans": F.coalesce("spans", F.array())})
+
+
+def _between(start: Column, end: Column) -> Column:
+    """Some bytes of `text`. A string is only their carrier: it leaves them alone even if they split a character."""
+    return F.substring("text", (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int")).cast("string")
+
+
+def _outside(starts: Column, ends: Column) -> Column:
+    first, last = F.lit(0).cast("bigint"), F.length("text").cast("bigint")
+    return F.array_join(F.zip_with(F.array_prepend(ends, first), F.array_append(starts, last), _between), "")
+
+
+def _character_boundary(position: Column, step: int) -> Column:
+    """Move on, by at most three bytes, while the byte at the position continues a character."""
+    moved = position + 3 * step
+    for distance in (2, 1, 0):
+        at = position + distance * step
+        continues = F.substring("text", (at + 1).cast("int"), 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        moved = F.when(continues, moved).otherwise(at)
+    return moved
 
 
 def suffix_ranks(phrases: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:

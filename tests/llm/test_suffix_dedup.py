@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gridmart.llm.jobs import repeated_passages
 from gridmart.llm.suffix_dedup import Parser, cut_repeats, remove_repeats, suffix_ranks
@@ -77,6 +78,13 @@ def test_removal_keeps_whole_characters_and_all_columns(spark):
     assert_rows(removed.select("doc_id", "text"), [(1, "one  end"), (2, "two  fin"), *rows[3:]])
 
 
+def test_removal_can_spare_some_spans(spark):
+    spared, passage = prose(4, 20), prose(5, 60)
+    docs = documents(spark, [(1, f"{spared}<1>{passage}"), (2, f"{passage}[2]{spared}")])
+    removed = remove_repeats(docs, 50, only_if=lambda span: F.size(F.split(span, " ")) > 50)
+    assert_rows(removed.select("doc_id", "text"), [(1, f"{spared}<1>"), (2, f"[2]{spared}")])
+
+
 def test_dictionary_suffixes_are_ranked_in_byte_order():
     phrases = [b"banana", b"", b"\0\0", b"ananas" * 5, b"\xff", b"nana"]
     ranks, starts = suffix_ranks(pa.array(phrases), 11)
