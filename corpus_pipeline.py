@@ -8,7 +8,7 @@ the last return documents again, with the same columns. An empty table passes th
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.llm.corpus import read_corpus_table, repeat_rows
@@ -19,8 +19,8 @@ from gridmart.llm.mixing import mix_sources
 from gridmart.llm.suffix_dedup import remove_repeats
 from gridmart.runtime import build_session, output_folder
 
-# Fifty words of five bytes: short enough for any passage of that many words, too long for a stock line.
-PASSAGE_BYTES = 250
+# A repeat is a passage if it has this many words or bytes. The search starts lower, at fifty short words.
+PASSAGE_WORDS, PASSAGE_BYTES, SEARCHED_BYTES = 50, 400, 250
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +36,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, and drop the documents of which that leaves nothing."""
-    cut = remove_repeats(docs, PASSAGE_BYTES)
+
+    def is_passage(repeat: Column) -> Column:
+        return (F.octet_length(repeat) >= PASSAGE_BYTES) | (F.regexp_count(repeat, F.lit(r"\S+")) >= PASSAGE_WORDS)
+
+    cut = remove_repeats(docs, SEARCHED_BYTES, only_if=is_passage)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
