@@ -4,13 +4,14 @@ A load never touches existing files. It writes new folders under `tables/` and t
 small JSON file under `versions/` that says which folder holds each table, or each month of a fact.
 Readers follow the newest version, so a load that stops anywhere before that is invisible, and
 replacing some months costs nothing for the others. Superseded folders are left for the storage's
-retention policy; `Warehouse.unused_folders` lists them.
+retention policy; `Warehouse.unused_folders` lists them. The version files must all stay.
 """
 
 import json
 import re
 import time
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection
 from copy import deepcopy
@@ -23,7 +24,6 @@ from gridmart.operators.reshape import stack_frames
 from gridmart.runtime import literal_rows
 from gridmart.sources import storage
 
-_VERSION_FILE = re.compile(r"(\d+)\.json")
 # A folder is named for the version that is to publish it.
 _FOLDER = re.compile(r"(?:(\d+)-)?.*")
 # This many appended parts of one size class are merged into one of the next.
@@ -53,8 +53,11 @@ class Warehouse:
 
     def current(self) -> "Snapshot":
         """The newest published state; version 0, without tables, before the first load."""
-        found = map(_VERSION_FILE.fullmatch, storage.list_names(self.spark, f"{self.root}/versions"))
-        version = max((int(match[1]) for match in found if match), default=0)
+        # Versions have no gaps, so a few probes find the newest without listing them all.
+        bound = 1
+        while not self._lacks(bound):
+            bound *= 2
+        version = bisect_left(range(bound), True, lo=bound // 2 + 1, key=self._lacks) - 1
         return Snapshot(self, version, self._folders(version))
 
     def begin(self) -> "Draft":
@@ -85,6 +88,9 @@ class Warehouse:
             if folder not in used and int(_FOLDER.match(folder)[1] or 0) <= newest
         ]
 
+    def _lacks(self, version: int) -> bool:
+        return not storage.exists(self.spark, self.version_file(version))
+
     def _folders(self, version: int) -> dict[str, dict[str, str]]:
         return json.loads(storage.read_text(self.spark, self.version_file(version))) if version else {}
 

@@ -88,7 +88,8 @@ class LiveTable:
 
         table = TableSpec(f"{view.table.name}_subtotals", dict(subtotals_of([]).dtypes))
         valid = draft.read(table).join(live, live.columns, "left_semi")
-        outdated = parts.keys() - {part for (part,) in valid.select("part").distinct().collect()}
+        summed = valid.select("part").distinct().collect() if draft.has(table) else []
+        outdated = parts.keys() - {row.part for row in summed}
         if outdated or not draft.has(table):
             draft.overwrite(table, valid.unionByName(subtotals_of(outdated)))
             draft.overwrite(view.table, view.add_up(draft.read(table), calendar))
