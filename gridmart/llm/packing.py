@@ -181,14 +181,30 @@ class Island:
         """Inject some well-filled bins of the donor whole, and dissolve the bins that held their pieces.
 
         A few of the receiver's emptiest bins are dissolved as well, which is the mutation. The
-        displaced pieces go back by best fit.
+        displaced pieces are traded for shorter ones where that fills a bin better, and go back by best fit.
         """
         injected = np.isin(donor, self._some_highest(self.fills(donor)))
         dissolved = np.union1d(receiver[injected], self._some_highest(-self.fills(receiver)))
         child = np.where(np.isin(receiver, dissolved), -1, receiver)
         child[injected] = donor[injected] + receiver.max() + 1
+        self._trade_up(child)
         return self.best_fit(child, disorder=self.random.choice([0.0, 0.3]))
 
+    def _trade_up(self, packing: np.ndarray) -> None:
+        """Let each piece without a bin (-1), the longest first, take the seat at which it adds the most tokens."""
+        placed, loose = np.flatnonzero(packing >= 0), np.flatnonzero(packing < 0)
+        rooms = self.capacity - np.bincount(packing[placed], self.lengths[placed]).astype(np.int64)
+        seated = placed[rooms[packing[placed]] > 0]
+        bins, held = packing[seated], self.lengths[seated]
+        for piece in loose[np.argsort(-self.lengths[loose], kind="stable")] if len(seated) else ():
+            gains = self.lengths[piece] - held
+            gains[gains > rooms[bins]] = 0
+            seat = gains.argmax()
+            if gains[seat] > 0:
+                rooms[bins[seat]] -= gains[seat]
+                packing[piece], packing[seated[seat]] = bins[seat], -1
+                seated[seat], held[seat] = piece, self.lengths[piece]
+
     def _some_highest(self, scores: np.ndarray) -> np.ndarray:
         leading = np.argsort(self.random.random(len(scores)) - scores)[: len(scores) // 4 + 1]
         return self.random.choice(leading, self.random.integers(1, 9))
