@@ -142,5 +142,6 @@ def _calibrated_size(scored: DataFrame) -> int:
     if not good.any() or not bad.any():
         return int(documents.sum())
     errors = (np.cumsum(good) - good) + np.cumsum(bad[::-1])[::-1]
-    best = step[errors == errors.min()]
-    return int(documents[step >= best[np.abs(2 * best - best[0] - best[-1]).argmin()]].sum())
+    best = np.flatnonzero(errors == errors.min())
+    middle = (step[max(best[0] - 1, 0)] + step[best[-1]]) / 2
+    return int(documents[step >= middle].sum())
