@@ -85,7 +85,8 @@ class LatticeTables:
             return (meetings + 1) / (_TRIAL_PAIRS + 2)
 
         unrelated = meeting_chance(math.sqrt(2), 1, 0)
-        blocks = max(1, math.ceil(math.log(_CELL_VECTORS / max(group_size, 1)) / math.log(unrelated)))
+        # With a single block, the cells of all tables together would hold most of a group.
+        blocks = max(2, math.ceil(math.log(_CELL_VECTORS / max(group_size, 1)) / math.log(unrelated)))
         at_threshold = meeting_chance(_THRESHOLD_DEVIATION / scale, blocks, probes)
         return cls(math.ceil(math.log1p(-recall) / math.log1p(-at_threshold)), blocks, probes, scale, seed)
 
