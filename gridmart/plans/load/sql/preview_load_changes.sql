@@ -14,8 +14,8 @@ WITH sides AS (
 ),
 compared AS (
     SELECT table_name, period, country_code, member, bool_or(is_new) AS in_batch, bool_or(NOT is_new) AS is_stored,
-           first(COLUMNS(* EXCLUDE (table_name, period, country_code, member, is_new)))
-               IS DISTINCT FROM last(COLUMNS(* EXCLUDE (table_name, period, country_code, member, is_new)))
+           max(COLUMNS(* EXCLUDE (table_name, period, country_code, member, is_new))) FILTER (is_new) IS DISTINCT FROM
+           max(COLUMNS(* EXCLUDE (table_name, period, country_code, member, is_new))) FILTER (NOT is_new)
     FROM sides
     WHERE (table_name, period) IN (SELECT (table_name, period) FROM sides WHERE is_new)
     GROUP BY table_name, period, country_code, member

@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -40,6 +41,7 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_PRINTING = threading.Lock()
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -113,7 +115,7 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
     """What `explain` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         df.explain(mode)
     return printed.getvalue()
 
