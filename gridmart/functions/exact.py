@@ -12,6 +12,7 @@ floating point.
 
 from collections.abc import Callable
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,43 +46,57 @@ def exactly(formula: Callable[..., Column], *values: ColumnOrName) -> Column:
     return F.coalesce(formula(*map(_as_decimal, operands)).cast("double"), formula(*operands))
 
 
-def exact_total(value: ColumnOrName, copies: ColumnOrName | None = None) -> Column:
-    """Aggregate: a sum as a struct of whole `millionths`, `dust` in units of 1e-16, and `loose`, out-of-range values.
+class Total(NamedTuple):
+    """A sum as whole `millionths`, `dust` in units of 1e-16, and `loose`, the values out of range."""
+
+    millionths: Column
+    dust: Column
+    loose: Column
+
+    def packed(self) -> Column:
+        """The sum as one column."""
+        return F.struct(*(part.alias(name) for name, part in self._asdict().items()))
+
+    @classmethod
+    def unpacked(cls, name: str) -> "Total":
+        """The sum in a column that `packed` made."""
+        return cls(*(F.col(name)[part] for part in cls._fields))
+
+
+def exact_total(value: ColumnOrName, copies: ColumnOrName | None = None) -> Total:
+    """Aggregates: the sum of the non-null values, each row counting `copies` times.
 
     Casting a double to a decimal goes through its text, which is slow. Most values are a whole number
-    of millionths, so those are added as such, and only the others are cast. A row counts `copies` times.
+    of millionths, so those are added as such, and only the fractions of the others are cast.
     """
     value = column(value)
-    millionths = F.rint(value * 1e6)
-    is_plain = (F.abs(value) < 1e9) & (millionths / 1e6 == value)
+    scaled = F.rint(value * 1e6)
+    is_plain = (F.abs(value) < 1e9) & (scaled / 1e6 == value)
     in_range = F.abs(value).between(SMALLEST_EXACT, LARGEST_EXACT)
-    other = F.when(~is_plain & in_range, value)
+    whole = (value.cast("bigint").cast("decimal(16,0)") * _MILLION).cast(_TERM)
+    fraction = F.when(~is_plain & in_range & (value != F.rint(value)), value).cast(EXACT_TYPE) % 1
 
-    def added(term: Column, kind: str = _TERM) -> Column:
-        return F.sum(term.cast(kind) if copies is None else term.cast(kind) * column(copies))
+    def added(term: Column) -> Column:
+        return F.sum(term if copies is None else term * column(copies))
 
-    plain = added(F.when(is_plain, millionths.cast("bigint")))
-    wholes = added(other.cast("bigint")) * _MILLION
-    return F.struct(
-        F.coalesce(plain + wholes, plain, wholes).alias("millionths"),
-        F.zeroifnull(added((other.cast(EXACT_TYPE) % 1).cast("decimal(16,16)") * 10**16)).alias("dust"),
-        added(F.when(~is_plain & ~in_range, value), "double").alias("loose"),
+    return Total(
+        added(F.when(is_plain, scaled.cast("bigint").cast(_TERM)).when(in_range, whole)),
+        F.coalesce(added((fraction.cast("decimal(16,16)") * 10**16).cast(_TERM)), F.lit(0)),
+        added(F.when(~in_range & (value != 0), value.cast("double"))),
     )
 
 
-def as_double(total: Column) -> Column:
-    """The double nearest to an `exact_total`; null if it had no values."""
+def _with_loose(total: Total, in_range: Column) -> Column:
+    return F.coalesce(in_range + F.coalesce(total.loose, F.lit(0.0)), total.loose)
 
-    def scaled(units: Column, exponent: str) -> Column:
-        return F.concat(units.cast("string"), F.lit(exponent)).cast("double")
 
-    millionths = total["millionths"]
-    in_range = F.coalesce(
-        F.when((total["dust"] == 0) & (F.abs(millionths) < 2**53), millionths.cast("bigint") / 1e6),
-        scaled(F.try_add(F.try_multiply(millionths, F.lit(_DUST_PER_MILLIONTH)), total["dust"]), "e-16"),
-        scaled(millionths, "e-6"),
-    )
-    return F.when(millionths.isNull(), total["loose"]).otherwise(in_range + F.zeroifnull(total["loose"]))
+def as_double(total: Total) -> Column:
+    """The double nearest to a total; null if it had no values."""
+    units = F.try_add(F.try_multiply(total.millionths, F.lit(_DUST_PER_MILLIONTH)), total.dust)
+    # One division is exact enough, unless a double cannot hold the dividend.
+    needs_digits = (total.dust != 0) | (F.abs(total.millionths) >= 2**53)
+    from_digits = F.when(needs_digits, F.concat(units.cast("string"), F.lit("e-16")).cast("double"))
+    return _with_loose(total, F.coalesce(from_digits, total.millionths.cast("double") / 1e6))
 
 
 def exact_sum(value: ColumnOrName, copies: ColumnOrName | None = None) -> Column:
@@ -103,13 +118,14 @@ def _from_digits(digits: Column, estimate: Column, places: int) -> Column:
     return F.coalesce(exact, F.round(estimate, places))
 
 
-def rounded_total(total: Column, places: int, divisor: Column | int = 1) -> Column:
-    """An `exact_total` over a count, rounded half away from zero."""
+def rounded_total(total: Total, places: int, divisor: Column | int = 1) -> Column:
+    """A total over a count, rounded half away from zero."""
     kept_places = max(places + 1, 6)
-    floored, is_cut = _floored(total["millionths"], total["dust"], kept_places)
+    floored, is_cut = _floored(total.millionths, total.dust, kept_places)
     towards_zero = floored + ((floored < 0) & is_cut).cast("int")
-    digits = F.when(total["loose"].isNull(), _div(towards_zero, divisor * 10 ** (kept_places - places - 1)))
-    return _from_digits(digits, F.try_divide(as_double(total), F.lit(divisor)), places)
+    digits = F.when(total.loose.isNull(), _div(towards_zero, divisor * 10 ** (kept_places - places - 1)))
+    roughly = _with_loose(total, total.millionths.cast("double") / 1e6 + total.dust.cast("double") / 1e16)
+    return _from_digits(digits, F.try_divide(roughly, F.lit(divisor)), places)
 
 
 def rounded_sum(value: ColumnOrName, places: int) -> Column:
@@ -129,19 +145,19 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: in
     return _from_digits(digits, F.try_divide(numerator * factor, denominator), places)
 
 
-def rounded_percent(part: Column, whole: Column, estimate: Column, places: int) -> Column:
-    """One `exact_total` as a percentage of another, rounded half away from zero.
+def rounded_percent(part: Total, whole: Total, estimate: Column, places: int) -> Column:
+    """One total as a percentage of another, rounded half away from zero.
 
     The `estimate`, their percentage as doubles, only finds the two results in question. Whole numbers
     then tell on which side of their middle the true value lies.
     """
     unit = 10**places
     below = F.floor(F.when(F.abs(estimate) < 1e12 / unit, estimate * unit))
-    millionths, dust = (part[name] * (200 * unit) - whole[name] * (2 * below + 1) for name in ("millionths", "dust"))
-    excess, is_cut = _floored(millionths, dust)
+    gaps = (own * (200 * unit) - other * (2 * below + 1) for own, other in zip(part[:2], whole[:2]))
+    excess, is_cut = _floored(*gaps)
     side = F.signum(2 * excess + is_cut.cast("int")) * F.signum(as_double(whole))
     exact = (below + ((side > 0) | (side == 0) & (below >= 0)).cast("int")) / unit
-    return F.coalesce(F.when(whole["loose"].isNull(), exact), F.round(estimate, places))
+    return F.coalesce(F.when(whole.loose.isNull(), exact), F.round(estimate, places))
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

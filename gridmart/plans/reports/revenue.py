@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.functions.exact import as_double, exact_total, percent, rounded_percent, rounded_total
+from gridmart.functions.exact import Total, as_double, exact_total, percent, rounded_percent, rounded_total
 from gridmart.functions.periods import Calendar, year_of
 from gridmart.model import CALENDAR, CONSUMER_SECTORS, SECTORS
 from gridmart.operators.dedup import keep_first
@@ -35,14 +35,14 @@ def revenue_shares(facts: DataFrame, by: Sequence[str]) -> DataFrame:
             F.struct(
                 F.lit(SECTORS[code]).alias("sector_name"),
                 F.bool_or(in_sector).alias("has_rows"),
-                exact_total(F.when(in_sector, revenue)).alias("part"),
+                exact_total(F.when(in_sector, revenue)).packed().alias("part"),
                 F.count(F.when(in_sector, revenue)).alias("n"),
             )
         )
-    part, whole = F.col("part"), F.col("whole")
+    part, whole = Total.unpacked("part"), Total.unpacked("whole")
     return (
         facts.groupBy(*by)
-        .agg(exact_total(revenue).alias("whole"), F.array(*sectors).alias("sectors"))
+        .agg(exact_total(revenue).packed().alias("whole"), F.array(*sectors).alias("sectors"))
         .select(*by, "whole", F.inline_outer("sectors"))
         .where("has_rows")
         .withColumn("share", percent(as_double(part), as_double(whole)))

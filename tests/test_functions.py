@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridmart.functions import periods
 from gridmart.functions.delimited import csv_fields, csv_line, csv_lines, first_csv_field, first_csv_line
 from gridmart.functions.exact import (
+    Total,
     as_double,
     exact_sum,
     exact_total,
@@ -150,8 +151,8 @@ def test_a_share_of_huge_totals_is_rounded_from_their_exact_values(frame):
         for row in ((sign * 1e12, 8e14, 10**12), (sign * trifle, None, 1))
     ]
     totals = frame("g string, sign int, a double, b double, n bigint", rows).groupBy("g", "sign")
-    totals = totals.agg(exact_total("a", "n").alias("a"), exact_total("b", "n").alias("b"))
-    part, whole = F.col("a"), F.col("b")
+    totals = totals.agg(*(exact_total(name, "n").packed().alias(name) for name in "ab"))
+    part, whole = Total.unpacked("a"), Total.unpacked("b")
     share = rounded_percent(part, whole, percent(as_double(part), as_double(whole)), 2)
     assert {row[0]: row[1] for row in totals.select(F.struct("g", "sign"), share).collect()} == {
         (name, sign): sign * (0.12 if name == "below" else 0.13) for name in trifles for sign in (1, -1)
