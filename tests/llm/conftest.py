@@ -1,4 +1,4 @@
-"""The tokenizers that the tests share."""
+"""The settings and tokenizers that the tests share."""
 
 import os
 
@@ -6,6 +6,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from gridmart.llm.tokens import DEFAULT_FILE, Vocabulary
+from tests.support import settings
+
+
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """The operators run many short stages, and three partitions split groups as surely as more do."""
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        yield
 
 
 @pytest.fixture(scope="session")
