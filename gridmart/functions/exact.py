@@ -108,7 +108,9 @@ def _floored(millionths: Column, dust: Column, places: int = 6) -> tuple[Column,
     """A total in whole units of its sixth or a later place, rounded down; and whether that lost anything."""
     rest = F.pmod(dust, 10 ** (16 - places))
     carried = ((dust - rest) * Decimal(10) ** (places - 16)).cast("decimal(38,0)")
-    return millionths * 10 ** (places - 6) + carried, rest > 0
+    units = millionths if places == 6 else millionths * 10 ** (places - 6)
+    # Wide remainders are slow, and most totals have no dust.
+    return F.when(dust == 0, units).otherwise(units + carried), (dust != 0) & (rest > 0)
 
 
 def _from_digits(digits: Column, estimate: Column, places: int) -> Column:
