@@ -9,24 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.runtime import materialize, shared_folder
 
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch exists several times over outside the JVM's heap, and the tasks cut it into small slices anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Store = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
+def _storing(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
+    # A setting that is already in force may be another thread's, which will then restore it.
+    changed = [name for name, value in _WHILE_STORING.items() if before[name] != value]
     try:
+        for name in changed:
+            spark.conf.set(name, _WHILE_STORING[name])
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
+        for name in changed:
+            spark.conf.set(name, before[name])
 
 
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint `df`. Nothing can need its shuffle files after that, so Spark drops them at once."""
-    with _dropping_shuffles(df.sparkSession):
+    with _storing(df.sparkSession):
         return materialize(df.select("*"))
 
 
@@ -41,7 +49,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
     def store(df: DataFrame) -> DataFrame:
         path = f"{folder}/{next(numbers)}"
-        with _dropping_shuffles(spark):
+        with _storing(spark):
             df.write.option("parquet.block.size", 1 << 24).parquet(path, compression="zstd")
         return spark.read.schema(df.schema).parquet(path)
 
