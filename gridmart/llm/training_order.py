@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.llm.batches import Batches, expand, flat_bytes, map_batches, mix, slices
-from gridmart.llm.corpus import ROW_KEY, keyed_texts
+from gridmart.llm.corpus import keyed_texts
 from gridmart.llm.files import create_file, new_folder, open_file
 from gridmart.llm.scratch import scratch_tables, settle
 from gridmart.llm.tokens import Vocabulary
@@ -97,7 +97,8 @@ def write_training_order(
     """
     spark = docs.sparkSession
     folder = new_folder(spark, out_dir, FOLDER)
-    ordered = keyed_texts(docs).orderBy(*ROW_KEY).select(F.spark_partition_id().alias("part"), "text")
+    texts = keyed_texts(docs).select("doc_id", "text")
+    ordered = texts.orderBy("doc_id", F.xxhash64("text")).select(F.spark_partition_id().alias("part"), "text")
     with scratch_tables(spark) as store:
         runs = store(map_batches(ordered, partial(_tokenize, vocabulary), "part int, end bigint, ids binary"))
         # One row per partition, however many tokens the partitions hold.
