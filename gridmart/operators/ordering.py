@@ -3,7 +3,8 @@
 A window over a whole table, or over a group that holds a third of it, runs in a single task.
 These operators cut the order into sampled ranges of similar size, work within each range, and add
 what the earlier ranges hold. The ranges are checkpointed first: sampling again after the loss of
-an executor could cut them differently.
+an executor could cut them differently. Rows that tie are told apart by the partition they come
+from, so a cut can fall between them however many they are.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,9 +21,9 @@ RangeFilter = Callable[[Column, Column, Column], Column]
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Put a first column `name` that counts the rows from `start`, in `order`, without gaps."""
-    placed = materialize(
-        df.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    )
+    ordered = df.orderBy(*order, F.spark_partition_id())
+    places = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(places))
     # One row per partition, however many rows the partitions hold.
     ranges = placed.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect()
     shifts = []
@@ -38,14 +39,15 @@ class Ranges:
 
     def __init__(self, df: DataFrame, by: Sequence[str], order: str):
         self.by, self.order = list(by), order
-        self._ranged = materialize(df.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
+        ranged = df.repartitionByRange(*by, order, F.spark_partition_id())
+        self._ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
         self.count = self._ranged.rdd.getNumPartitions()
         self.rows = self._ranged.drop("_range")
 
     def running_totals(self, amounts: Sequence[str], needed: RangeFilter | None = None) -> DataFrame:
         """Add `<amount>_before`, the sum over the group's earlier rows, and `<amount>_total`.
 
-        The order is unique within a group, and amounts are not null. Of a group that spans several
+        Rows that tie come in any order, and amounts are not null. Of a group that spans several
         ranges, `needed` may pick some, from the first amount's sum before the range, up to its end
         and in the whole group. The others' rows are left out before they are sorted.
         """

@@ -36,6 +36,16 @@ def test_running_totals_carry_across_ranges(frame):
     )
 
 
+def test_rows_that_tie_spread_over_ranges(spark):
+    ties = spark.range(800, numPartitions=8).selectExpr("id div 800 AS g", "id div 800 AS at", "1 AS x")
+    numbered = number_rows(ties, ["at"], "before", start=0)
+    summed = Ranges(ties, ["g"], "at").running_totals(["x"]).withColumnRenamed("x_before", "before")
+    for result in (numbered, summed):
+        rows = result.select("before", F.spark_partition_id().alias("task")).collect()
+        assert sorted(row.before for row in rows) == list(range(800))
+        assert len({row.task for row in rows}) >= 4
+
+
 def test_quartiles_match_numpy(frame):
     rng = random.Random(3)
     groups = {f"n{size}": [float(rng.randrange(9)) for _ in range(size)] for size in range(1, 12)}
