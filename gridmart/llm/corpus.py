@@ -6,9 +6,15 @@ are interchangeable. Other columns are never looked at, whatever their names. A
 whole, however long it is, and an empty table gives an empty result with the usual columns.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmart.llm.scratch import settle
+from gridmart.operators.joins import attach_summary
+from gridmart.operators.ordering import number_rows
+
 ROW_KEY = ("doc_id", "digest")
 
 
@@ -42,15 +48,21 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), F.struct("*").alias("row"))
 
 
-def repeat_rows(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
+def repeat_rows(docs: DataFrame, decisions: DataFrame, copies: Column, by: Sequence[str] = ()) -> DataFrame:
     """The rows of `docs`, as often as the aggregate `copies` says of their `decisions`; zero drops a row.
 
-    Interchangeable rows share their copies evenly.
+    `decisions` has a row for every row, and the columns `by` if they bore on it beside id and text.
+    Interchangeable rows share their copies evenly, without being brought together.
     """
-    wanted = decisions.groupBy(*ROW_KEY).agg(copies.cast("bigint").alias("copies")).where(F.col("copies") > 0)
-    key = F.struct(*ROW_KEY).alias("key")
-    rows = keyed_rows(docs).select(key, "row").join(wanted.select(key, "copies"), "key")
-    alike = Window.partitionBy("key")
-    rows = rows.withColumns({"alike": F.count("*").over(alike), "turn": F.row_number().over(alike.orderBy("key"))})
-    own = F.expr("int((copies + alike - turn) div alike)")
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), own))).select("row.*")
+    keys = [*ROW_KEY, *by]
+    rows = keyed_rows(docs).withColumns({name: F.col("row")[name] for name in by})
+    wanted = decisions.groupBy(*keys).agg(copies.cast("bigint").alias("copies"), F.count("*").alias("alike"))
+    wanted = settle(wanted.where(F.col("copies") > 0))
+    is_even = F.col("copies") % F.col("alike") == 0
+    dealt = attach_summary(rows, wanted.where(is_even), keys, "alike").withColumn("turn", F.lit(0))
+    if not wanted.where(~is_even).isEmpty():
+        # Interchangeable rows get consecutive turns, so each has another remainder.
+        uneven = attach_summary(rows, wanted.where(~is_even), keys, "alike")
+        dealt = dealt.unionByName(number_rows(settle(uneven), [*keys, F.xxhash64(F.to_json("row"))], "turn"))
+    own = F.expr("int((copies + turn % alike) div alike)")
+    return dealt.select("row", F.explode(F.array_repeat(F.lit(0), own))).select("row.*")

@@ -80,7 +80,7 @@ def link_similar_texts(
             partial(_gram_sets, n),
             "node bigint, copies bigint, labels array<bigint>, grams array<bigint>",
         )
-        tiles = links.by_tile(needed.join(store(sets), "node"), _BUCKET)
+        tiles = links.by_tile(needed.join(links.without_repeats(store(sets)), "node"), _BUCKET)
         found = store(map_batches(tiles, partial(_verify_similarity, depths, threshold), links.LINKS))
         return settle(links.classify(worded, rows.where(F.col("n_grams") == 0), nodes, found, "doc_id"))
 
@@ -196,16 +196,13 @@ def _gram_sets(n: int, batches: Batches):
 
 def _verify_similarity(depths: np.ndarray, threshold: float, batches: Batches):
     for batch, tiles in links.whole_tiles(batches, _BUCKET):
-        (grams, offsets), nodes = flat_lists(batch["grams"]), batch["node"].to_numpy()
+        grams, offsets = flat_lists(batch["grams"])
         similar = []
         for tile, pairs in _candidates(batch, tiles, depths):
             sizes = np.diff(offsets[tile.start : tile.stop + 1])
             common = _intersections(grams[offsets[tile.start] : offsets[tile.stop]], sizes)
             pairs &= common / (sizes[:, None] + sizes - common) >= threshold
-            # A repeated row brings its text's n-grams once more.
-            is_first = np.zeros(len(sizes), bool)
-            is_first[np.unique(nodes[tile], return_index=True)[1]] = True
-            similar.append(tile.start + np.argwhere(pairs & is_first & is_first[:, None]))
+            similar.append(tile.start + np.argwhere(pairs))
         yield links.summarize_links(batch, similar)
 
 

@@ -34,6 +34,11 @@ def collapse_copies(rows: DataFrame, id_column: str, *carried: str) -> DataFrame
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
+def without_repeats(stored: DataFrame) -> DataFrame:
+    """Keep once what was computed from each of a node's repeated rows. Only nodes with `copies` are shuffled."""
+    return stored.where(F.col("copies") == 1).unionByName(stored.where(F.col("copies") > 1).distinct())
+
+
 def into_tiles(members: DataFrame, buckets: DataFrame, keys: Sequence[str], block_load: int) -> DataFrame:
     """Cut the listed buckets into blocks, and repeat each `node` for every pair of blocks that it is in.
 

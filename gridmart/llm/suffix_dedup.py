@@ -33,7 +33,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from gridmart.llm.batches import Batches, expand, flat_bytes, list_column, map_batches, mix, run_bounds, slices
 from gridmart.llm.corpus import ROW_KEY, keyed_rows, row_key
-from gridmart.llm.links import collapse_copies
+from gridmart.llm.links import collapse_copies, without_repeats
 from gridmart.llm.scratch import scratch_tables, settle
 from gridmart.operators.joins import attach_summary, join_groups
 
@@ -41,7 +41,7 @@ _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _SCAN_BYTES = 1 << 18
 _FRAME_WINDOWS = 4096
 _FRAMES_PER_BATCH = 10_000
-_FRAME = "node bigint, start bigint, windows int, before binary, phrases binary, after binary"
+_FRAME = "node bigint, copies bigint, start bigint, windows int, before binary, phrases binary, after binary"
 _FINDING = "node bigint, start bigint, end bigint, window binary"
 
 
@@ -151,12 +151,12 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         )
         once = dictionary.where(F.col("occurrences") == 1)
         unique = once.groupBy("node").agg(F.collect_list("place").alias("unique"))
-        pruned = store(nodes.select(*ROW_KEY, "node").join(unique, "node", "left"))
+        pruned = store(nodes.select(*ROW_KEY, "node", "copies").join(unique, "node", "left"))
         places = F.coalesce("unique", F.array()).alias("unique")
-        marked = join_groups(texts, pruned, ROW_KEY).select("node", "text", places)
+        marked = join_groups(texts, pruned, ROW_KEY).select("node", "copies", "text", places)
         frames = store(map_batches(marked, partial(_cut_frames, parser), _FRAME))
 
-        parse_order = frames.orderBy("phrases", "node", "start")
+        parse_order = without_repeats(frames).drop("copies").orderBy("phrases", "node", "start")
         findings = store(map_batches(parse_order, partial(_compare_neighbours, min_bytes), _FINDING))
         within, named = findings.where(F.isnull("window")), findings.where(F.isnotnull("window"))
         in_several = named.groupBy("window").count().where(F.col("count") > 1)
@@ -257,9 +257,10 @@ def _parse_texts(parser: Parser, batches: Batches):
 
 def _cut_frames(parser: Parser, batches: Batches):
     for batch in slices(batches, "text"):
+        columns = batch.drop_columns("unique").to_pydict().values()
         frames = (
-            (node, *frame)
-            for node, text, unique in zip(batch["node"].to_pylist(), batch["text"].to_pylist(), batch["unique"])
+            (node, copies, *frame)
+            for node, copies, text, unique in zip(*columns, batch["unique"])
             for frame in parser.frames(text, np.sort(unique.values.to_numpy()))
         )
         while some := list(islice(frames, _FRAMES_PER_BATCH)):

@@ -98,9 +98,11 @@ def write_training_order(
     spark = docs.sparkSession
     folder = new_folder(spark, out_dir, FOLDER)
     texts = keyed_texts(docs).select("doc_id", "text")
-    ordered = texts.orderBy("doc_id", F.xxhash64("text")).select(F.spark_partition_id().alias("part"), "text")
+    # The last key lets the repeats of one row spread over several ranges; their order changes no token.
+    ordered = texts.orderBy("doc_id", F.xxhash64("text"), F.spark_partition_id())
+    parts = ordered.select(F.spark_partition_id().alias("part"), "text")
     with scratch_tables(spark) as store:
-        runs = store(map_batches(ordered, partial(_tokenize, vocabulary), "part int, end bigint, ids binary"))
+        runs = store(map_batches(parts, partial(_tokenize, vocabulary), "part int, end bigint, ids binary"))
         # One row per partition, however many tokens the partitions hold.
         totals = dict(runs.groupBy("part").agg(F.max("end")).collect())
         starts = np.cumsum([0, *(totals.get(part, 0) for part in range(max(totals, default=0) + 1))])

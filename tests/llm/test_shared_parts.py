@@ -67,6 +67,12 @@ def test_interchangeable_rows_share_their_copies(spark):
     assert_rows(repeated.select("doc_id", "text"), [(1, "a")] * 3 + [(1, "bb"), (None, None)])
 
 
+def test_rows_that_differ_in_a_deciding_column_keep_their_own_copies(spark):
+    docs = documents(spark, [(1, "a", "web"), (1, "a", None)], "doc_id bigint, text string, source string")
+    decisions = docs.select(*row_key(), "source", F.when(F.isnull("source"), 3).otherwise(0).alias("copies"))
+    assert_rows(repeat_rows(docs, decisions, F.sum("copies"), by=["source"]).select("source"), [(None,)] * 3)
+
+
 def test_a_file_appears_whole_or_not_at_all(spark, tmp_path):
     folder = new_folder(spark, str(tmp_path / "with space%20"), "files")
     with pytest.raises(RuntimeError), create_file(f"{folder}/lost.bin") as file:
