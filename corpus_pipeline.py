@@ -48,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, under its own id, so that the sources reach their weights."""
-    return repeat_rows(docs, mix_sources(docs), F.sum("copies"))
+    return repeat_rows(docs, mix_sources(docs), F.sum("copies"), by=["source"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
