@@ -45,11 +45,13 @@ def link_similar_texts(
     """Link the documents whose sets of `n` consecutive words have a Jaccard similarity of at least `threshold`.
 
     Returns a row for every row: `doc_id`, `n_links` (other rows linked directly), `component_id` (the
-    smallest id that links reach), `kept` (whether that is its own) and `digest`. Words lie between ASCII
-    white space and are compared in lower case; n-grams are compared by 64-bit hashes. A text of fewer
-    than `n` words has one n-gram, and a null text or one without words links with nothing. Repeated rows
-    are copies of each other, and a null id is never the smallest beside another. Long texts are taken
-    whole, other columns are ignored, and an empty table gives an empty result.
+    smallest id that links reach), `kept` (whether that is its own), `digest` and `component_digest`, which
+    singles out one text of the component even if several have that id.
+
+    Words lie between ASCII white space and are compared in lower case; n-grams are compared by 64-bit
+    hashes. A text of fewer than `n` words has one n-gram, and a null text or one without words links with
+    nothing. Repeated rows are copies of each other, and a null id is never the smallest beside another.
+    Long texts are taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or (1 - threshold) ** trees > 1 - recall:
         raise ValueError(f"{trees} trees cannot reach a recall of {recall} at a threshold of {threshold}")

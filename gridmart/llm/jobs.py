@@ -7,6 +7,7 @@ from gridmart.llm.corpus import read_corpus_table
 from gridmart.llm.importance import resample_by_importance
 from gridmart.llm.jaccard_forest import link_similar_texts
 from gridmart.llm.lattice_dedup import link_embeddings
+from gridmart.llm.links import DIGESTS
 from gridmart.llm.mixing import mix_sources
 from gridmart.llm.packing import cut_pieces, pack_pieces
 from gridmart.llm.suffix_dedup import cut_repeats
@@ -39,7 +40,7 @@ def training_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
-    return link_similar_texts(read_corpus_table(spark, data_dir, "documents")).drop("digest")
+    return link_similar_texts(read_corpus_table(spark, data_dir, "documents")).drop(*DIGESTS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

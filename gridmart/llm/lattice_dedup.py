@@ -147,7 +147,8 @@ def link_embeddings(
         tiled = links.into_tiles(members.drop("place"), shared, ["cell"], block_load)
         tiles = links.by_tile(tiled.join(vectors.join(hashed, "node"), "node"), ["cell"])
         found = store(map_batches(tiles, partial(_verify_cosines, tables, threshold), links.LINKS))
-        return settle(links.classify(usable, rows.where(F.isnull("vector")), nodes, found, "vec_id").drop("digest"))
+        classes = links.classify(usable, rows.where(F.isnull("vector")), nodes, found, "vec_id")
+        return settle(classes.drop(*links.DIGESTS))
 
 
 def _rescaled(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ from gridmart.runtime import shuffle_partitions
 BLOCK_LOAD = 256
 TILE = ("first_block", "second_block")
 LINKS = "node bigint, n_links bigint, root bigint"
+DIGESTS = ("digest", "component_digest")
 
 
 def collapse_copies(rows: DataFrame, id_column: str, *carried: str) -> DataFrame:
@@ -141,7 +142,10 @@ def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFra
 
 
 def classify(rows: DataFrame, loners: DataFrame, nodes: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
-    """The id, `n_links`, `component_id`, `kept` and `digest` of the `rows` behind `nodes` and of the `loners`."""
+    """The id, `n_links`, `component_id`, `kept` and the `DIGESTS` of the `rows` behind `nodes` and of the `loners`.
+
+    A component goes by the id and the digest of its first row: by id, null last, and then by digest.
+    """
     n_links = F.zeroifnull("n_links") + F.col("copies") - 1
     linked = settle(
         nodes.select("node", "digest", id_column, "copies")
@@ -149,9 +153,13 @@ def classify(rows: DataFrame, loners: DataFrame, nodes: DataFrame, links: DataFr
         .join(connected_components(links.select("node", "root")), "node", "left")
         .withColumns({"n_links": n_links, "root": F.coalesce("root", "node")})
     )
-    components = linked.groupBy("root").agg(F.min(id_column).alias("component_id"), F.count("*").alias("nodes"))
-    named = attach_summary(linked, components, ["root"], "nodes").select("digest", "copies", "n_links", "component_id")
+    first = F.min(F.struct(F.isnull(id_column), id_column, "digest"))
+    components = linked.groupBy("root").agg(
+        first[id_column].alias("component_id"), first["digest"].alias("component_digest"), F.count("*").alias("nodes")
+    )
+    named = attach_summary(linked, components, ["root"], "nodes").select(*DIGESTS, "copies", "n_links", "component_id")
     members = attach_summary(rows.select(id_column, "digest"), named, ["digest"], "copies").drop("copies")
-    alone = loners.select(id_column, "digest", F.lit(0).alias("n_links"), F.col(id_column).alias("component_id"))
+    itself = {"n_links": F.lit(0), "component_id": F.col(id_column), "component_digest": F.col("digest")}
+    alone = loners.select(id_column, "digest").withColumns(itself)
     kept = F.col(id_column).eqNullSafe(F.col("component_id")).alias("kept")
-    return members.unionByName(alone).select(id_column, "n_links", "component_id", kept, "digest")
+    return members.unionByName(alone).select(id_column, "n_links", "component_id", kept, *DIGESTS)

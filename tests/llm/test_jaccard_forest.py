@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from gridmart.llm.jaccard_forest import DEPTH, link_similar_texts, shorten_prefixes
+from gridmart.llm.links import DIGESTS
 from tests.llm.corpora import classes_of, documents, edited, prose
 from tests.support import assert_rows, settings
 
@@ -30,12 +31,12 @@ def test_links_and_components_equal_those_of_all_pairs(spark, many_partitions):
     rows = [*enumerate(texts), (1, texts[1]), (None, texts[2]), (None, "alone"), (5, "another text of id five")]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
         linked = link_similar_texts(documents(spark, rows), block_load=16)
-    assert_rows(linked.drop("digest"), _by_all_pairs(rows))
+    assert_rows(linked.drop(*DIGESTS), _by_all_pairs(rows))
 
 
 def test_the_sample_loses_no_link(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text")
-    assert_rows(link_similar_texts(docs).drop("digest"), _by_all_pairs(docs.collect()))
+    assert_rows(link_similar_texts(docs).drop(*DIGESTS), _by_all_pairs(docs.collect()))
 
 
 @pytest.mark.parametrize("recall", [0.9, 0.9999, 0.999999])

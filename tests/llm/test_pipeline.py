@@ -5,7 +5,7 @@ from collections import Counter
 
 import corpus_pipeline
 from gridmart.runtime import literal_rows
-from tests.llm.corpora import documents, edited
+from tests.llm.corpora import documents, edited, prose
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -52,6 +52,18 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir, tmp_p
     assert 1 < max(copies.values()) <= 3 and Counter(row.doc_id for row in packed if row.piece == 0) == copies
 
 
+def test_one_near_copy_stays_even_if_ids_are_null_or_shared(spark, sample_dir):
+    groups = {"null ids": [None, None, None], "one id": [4, 4, 4], "mixed": [None, 6, 6, 7]}
+    rows = [
+        (doc_id, edited(prose(seed, 300), turn, 1), group)
+        for seed, (group, ids) in enumerate(groups.items())
+        for turn, doc_id in enumerate(ids)
+    ]
+    docs = documents(spark, rows * 2, "doc_id bigint, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sample_dir).collect()
+    assert sorted((row.source, row.doc_id or 0) for row in kept) == [("mixed", 6), ("null ids", 0), ("one id", 4)]
+
+
 def test_every_stage_takes_an_empty_table(spark, sample_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, literal_rows(spark, [], DOCUMENTS), sample_dir).collect() == []

@@ -34,7 +34,7 @@ def _watch(monkeypatch, module, name, measure):
 
 def test_it_enters_a_tile_once_and_all_its_links_count(spark, monkeypatch):
     tiles = _watch(monkeypatch, links, "by_tile", lambda tiled: _largest(tiled, "tree", "prefix", *links.TILE))
-    linked = Counter(map(tuple, link_similar_texts(documents(spark, ROWS)).drop("digest").collect()))
+    linked = Counter(map(tuple, link_similar_texts(documents(spark, ROWS)).drop(*links.DIGESTS).collect()))
     assert linked == {(7, REPEATS, 7, True): REPEATS, (8, REPEATS, 7, False): 1, (9, 0, 9, True): 1}
     assert max(tiles) == 2
 
