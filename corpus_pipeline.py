@@ -30,8 +30,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, from each group of similar documents. Texts without words form no groups."""
-    return repeat_rows(docs, link_similar_texts(docs), F.bool_or("kept"))
+    """Keep one row, of the smallest id, from each group of similar documents, even if its ids are null or repeat.
+
+    Texts without words form no groups.
+    """
+    stands_for_group = F.col("kept") & (F.col("digest") == F.col("component_digest"))
+    return repeat_rows(docs, link_similar_texts(docs), F.bool_or(stands_for_group))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
