@@ -10,14 +10,14 @@ from gridmart.functions.periods import Calendar
 from gridmart.functions.text import as_number
 from gridmart.model import CALENDAR
 from gridmart.operators.dedup import keep_first
-from gridmart.runtime import literal_rows, materialize, shuffle_partitions
+from gridmart.runtime import materialize
 from gridmart.schema import ECONOMIES, WORKBOOK_FILES
-from gridmart.sources import storage
 from gridmart.sources.csv_zone import report_rejects, stage
 from gridmart.sources.grids import listed_columns, melt_rows, row_label, with_header
 from gridmart.sources.tables import read_table
+from gridmart.sources.text_files import read_text_files, write_text_files
 from gridmart.sources.workbooks import FILE_ROW, sheet_rows
-from gridmart.sources.zones import claim_zone, overwriting
+from gridmart.sources.zones import claim_zone
 
 PERIOD_ROWS, COUNTRY_ROWS = "period_rows", "country_rows"
 # The sheet to read in each layout; the first one stands in where it is absent or not named.
@@ -117,12 +117,9 @@ def extract_country_row_workbooks(
 
 
 def converted_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    """`file_id`, `indicator` and `content` of the CSV files that `convert_workbooks_to_csv` wrote."""
-    schema = "content string, indicator string, file_id bigint"
+    """`file_id`, `indicator` and `content` of the CSV files that `convert_workbooks_to_csv` wrote, read once."""
     folder = f"{claim_zone(spark, out_dir, 'converted')}/workbooks"
-    if not any(name.startswith("indicator=") for name in storage.list_names(spark, folder)):
-        return literal_rows(spark, [], schema)
-    return spark.read.schema(schema).text(folder, wholetext=True)
+    return materialize(read_text_files(spark, folder, "indicator string, file_id bigint"))
 
 
 def _wide_line(label: Column, field: Callable[[Column], Column]) -> Column:
@@ -156,11 +153,8 @@ def convert_workbooks_to_csv(
     lines = body.join(files.hint("merge"), "file_id").select(
         *place, "sheet_row", _wide_line(F.col("period_raw"), lambda kept: F.get("cells", kept["position"]))
     )
-    # Opening a file costs more than its few lines suggest, so the writers are not merged by size.
-    writers = shuffle_partitions(spark)
-    in_order = headers.unionByName(lines).repartition(writers, "file_id").sortWithinPartitions(*place, "sheet_row")
     converted = claim_zone(spark, out_dir, "converted")
-    overwriting(in_order.drop("sheet_row")).partitionBy(*place).text(f"{converted}/workbooks")
+    write_text_files(headers.unionByName(lines), f"{converted}/workbooks", place, "sheet_row")
     report_rejects(unreadable_files(rows), f"{converted}/unreadable_workbooks", "workbooks are unreadable")
 
     extents = body.groupBy("file_id").agg(
