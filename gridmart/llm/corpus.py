@@ -7,6 +7,7 @@ whole, however long it is, and an empty table gives an empty result with the usu
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from gridmart.operators.joins import attach_summary
 from gridmart.operators.ordering import number_rows
 
 ROW_KEY = ("doc_id", "digest")
+# Of other rows, a filter of this many 64-bit words lets one in a hundred through at two million keys.
+FILTER_WORDS = 1 << 19
+_BITS_PER_KEY = 4
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,21 +52,57 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), F.struct("*").alias("row"))
 
 
+class KeyFilter:
+    """A Bloom filter of a table's `ROW_KEY`s, which keeps the texts that a join has no use for out of its shuffle.
+
+    It never has more than `FILTER_WORDS` rows, so it is broadcast however many keys there are. More keys
+    only let more of the other rows through, and the join that follows stays exact.
+    """
+
+    def __init__(self, keyed: DataFrame):
+        self._words = self._hashed(keyed).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
+
+    def hits(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and a few others. Rows with equal keys fare alike."""
+        return self._tested(rows).where(F.expr("(_bits & _mask) = _mask")).select(*rows.columns)
+
+    def misses(self, rows: DataFrame) -> DataFrame:
+        """The rows that `hits` leaves out."""
+        return self._tested(rows).where(~F.expr("(_bits & _mask) <=> _mask")).select(*rows.columns)
+
+    def _tested(self, rows: DataFrame) -> DataFrame:
+        return self._hashed(rows).join(F.broadcast(self._words), "_word", "left")
+
+    @staticmethod
+    def _hashed(keyed: DataFrame) -> DataFrame:
+        bits = (F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * turn}) & 63))") for turn in range(_BITS_PER_KEY))
+        word = F.shiftrightunsigned("_hash", 6 * _BITS_PER_KEY) % FILTER_WORDS
+        mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+        return keyed.withColumn("_hash", F.xxhash64(*ROW_KEY)).withColumns({"_word": word, "_mask": mask})
+
+
 def repeat_rows(docs: DataFrame, decisions: DataFrame, copies: Column, by: Sequence[str] = ()) -> DataFrame:
     """The rows of `docs`, as often as the aggregate `copies` says of their `decisions`; zero drops a row.
 
     `decisions` has a row for every row, and the columns `by` if they bore on it beside id and text.
-    Interchangeable rows share their copies evenly, without being brought together.
+    Interchangeable rows share their copies evenly, without being brought together. Rows that are kept once
+    or dropped are told apart where they are read, so hardly any but the repeated ones take part in a join.
     """
     keys = [*ROW_KEY, *by]
     rows = keyed_rows(docs).withColumns({name: F.col("row")[name] for name in by})
-    wanted = decisions.groupBy(*keys).agg(copies.cast("bigint").alias("copies"), F.count("*").alias("alike"))
-    wanted = settle(wanted.where(F.col("copies") > 0))
-    is_even = F.col("copies") % F.col("alike") == 0
-    dealt = attach_summary(rows, wanted.where(is_even), keys, "alike").withColumn("turn", F.lit(0))
+    totals = F.zeroifnull(copies.cast("bigint")).alias("copies"), F.count("*").alias("alike")
+    decided = settle(decisions.groupBy(*keys).agg(*totals))
+    changed = KeyFilter(decided.where(F.col("copies") != F.col("alike")))
+
+    def rows_of(groups: DataFrame) -> DataFrame:
+        return attach_summary(KeyFilter(groups).hits(rows), groups, keys, "alike")
+
+    wanted, is_even = decided.where(F.col("copies") > 0), F.col("copies") % F.col("alike") == 0
+    dealt = rows_of(changed.hits(wanted.where(is_even))).withColumn("turn", F.lit(0))
     if not wanted.where(~is_even).isEmpty():
         # Interchangeable rows get consecutive turns, so each has another remainder.
-        uneven = attach_summary(rows, wanted.where(~is_even), keys, "alike")
+        uneven = rows_of(wanted.where(~is_even))
         dealt = dealt.unionByName(number_rows(settle(uneven), [*keys, F.xxhash64(F.to_json("row"))], "turn"))
     own = F.expr("int((copies + turn % alike) div alike)")
-    return dealt.select("row", F.explode(F.array_repeat(F.lit(0), own))).select("row.*")
+    repeated = dealt.select("row", F.explode(F.array_repeat(F.lit(0), own)))
+    return changed.misses(rows).select("row.*").union(repeated.select("row.*"))

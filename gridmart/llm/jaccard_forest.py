@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm import links
 from gridmart.llm.batches import Batches, flat_lists, list_column, map_batches, offsets_of, run_bounds, slices
-from gridmart.llm.corpus import ROW_KEY, keyed_texts
+from gridmart.llm.corpus import ROW_KEY, KeyFilter, keyed_texts
 from gridmart.llm.scratch import scratch_tables, settle
 from gridmart.llm.words import BETWEEN_SPACES, hash_ngrams, hash_words
 from gridmart.operators.joins import join_groups
@@ -77,8 +77,9 @@ def link_similar_texts(
         narrow = tiled.drop("labels").schema.toDDL()
         needed = store(map_batches(links.by_tile(tiled, _BUCKET), partial(_needed_members, depths), narrow))
         wanted = nodes.join(needed.select("node").distinct(), "node").select(*ROW_KEY, "node", "copies", "labels")
+        wanted = store(wanted)
         sets = map_batches(
-            join_groups(texts, wanted, ROW_KEY).drop(*ROW_KEY),
+            join_groups(KeyFilter(wanted).hits(texts), wanted, ROW_KEY).drop(*ROW_KEY),
             partial(_gram_sets, n),
             "node bigint, copies bigint, labels array<bigint>, grams array<bigint>",
         )
