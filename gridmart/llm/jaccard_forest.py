@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridmart.llm import links
 from gridmart.llm.batches import Batches, flat_lists, list_column, map_batches, offsets_of, run_bounds, slices
 from gridmart.llm.corpus import ROW_KEY, KeyFilter, keyed_texts
-from gridmart.llm.scratch import scratch_tables, settle
+from gridmart.llm.scratch import Store, scratch_tables, settle
 from gridmart.llm.words import BETWEEN_SPACES, hash_ngrams, hash_words
 from gridmart.operators.joins import join_groups
 
@@ -67,24 +67,18 @@ def link_similar_texts(
         depths = shorten_prefixes(_matching_pairs(tries, trees), nodes.count(), threshold, recall)
 
         matched = map_batches(tries, partial(_matched_leaves, depths), "tree int, prefix bigint, node bigint")
-        members = store(matched.join(nodes.select("node", "n_grams", "labels"), "node"))
+        members = store(matched.join(nodes.select("node", "n_grams"), "node"))
         load = F.sum(1 + F.floor(F.col("n_grams") / _GRAMS_PER_LOAD))
         buckets = members.groupBy(*_BUCKET).agg(F.count("*").alias("members"), load.alias("load"))
         tiled = links.into_tiles(members.drop("n_grams"), buckets.where(F.col("members") > 1), _BUCKET, block_load)
 
         # Near copies match in most trees, but only the first has to verify them. Labels alone tell
-        # which members a tile needs, so each text's n-grams travel to a few tiles instead of to all.
-        narrow = tiled.drop("labels").schema.toDDL()
-        needed = store(map_batches(links.by_tile(tiled, _BUCKET), partial(_needed_members, depths), narrow))
-        wanted = nodes.join(needed.select("node").distinct(), "node").select(*ROW_KEY, "node", "copies", "labels")
-        wanted = store(wanted)
-        sets = map_batches(
-            join_groups(KeyFilter(wanted).hits(texts), wanted, ROW_KEY).drop(*ROW_KEY),
-            partial(_gram_sets, n),
-            "node bigint, copies bigint, labels array<bigint>, grams array<bigint>",
-        )
-        tiles = links.by_tile(needed.join(links.without_repeats(store(sets)), "node"), _BUCKET)
-        found = store(map_batches(tiles, partial(_verify_similarity, depths, threshold), links.LINKS))
+        # which members a tile needs, so each text travels to a few tiles instead of to all.
+        earlier = F.slice("labels", 1, F.col("tree")).alias("earlier_labels")
+        tiled = tiled.join(nodes.select("node", "labels"), "node").select(*tiled.columns, earlier)
+        needed = map_batches(links.by_tile(tiled, _BUCKET), partial(_needed_members, depths), tiled.schema.toDDL())
+        tiles = links.by_tile(_with_texts(store(needed), nodes, texts, store), _BUCKET)
+        found = store(map_batches(tiles, partial(_verify_similarity, n, depths, threshold), links.LINKS))
         return settle(links.classify(worded, rows.where(F.col("n_grams") == 0), nodes, found, "doc_id"))
 
 
@@ -173,10 +167,11 @@ def _matched_leaves(depths: np.ndarray, batches: Batches):
 
 def _candidates(batch: pa.RecordBatch, tiles: list[slice], depths: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """For each tile that has any, the mask of its pairs that match in no earlier tree."""
-    prefixes = _prefixes(flat_lists(batch["labels"])[0].reshape(batch.num_rows, -1), depths)
+    labels, offsets = flat_lists(batch["earlier_labels"])
     trees = batch["tree"].to_numpy()
     for tile, pairs in links.tile_pairs(batch, tiles):
-        earlier = prefixes[tile, : trees[tile.start]]
+        tree = trees[tile.start]
+        earlier = _prefixes(labels[offsets[tile.start] : offsets[tile.stop]].reshape(len(pairs), tree), depths[:tree])
         pairs &= (earlier[:, None] != earlier[None]).all(2)
         if pairs.any():
             yield tile, pairs
@@ -187,18 +182,27 @@ def _needed_members(depths: np.ndarray, batches: Batches):
         needed = np.zeros(batch.num_rows, bool)
         for tile, pairs in _candidates(batch, tiles, depths):
             needed[tile] = pairs.any(0) | pairs.any(1)
-        yield batch.drop_columns("labels").filter(needed).columns
+        yield batch.filter(needed).columns
 
 
-def _gram_sets(n: int, batches: Batches):
+def _with_texts(tiled: DataFrame, nodes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """Give the members of tiles their `copies` and `text`. A text meets the list of all its tiles in a single join."""
+    tiles = tiled.groupBy("node").agg(F.collect_list(F.struct(*tiled.drop("node").columns)).alias("tiles"))
+    wanted = store(nodes.select(*ROW_KEY, "node", "copies").join(tiles, "node"))
+    fetched = store(join_groups(KeyFilter(wanted).hits(texts), wanted, ROW_KEY).drop(*ROW_KEY))
+    return links.without_repeats(fetched).select("node", "copies", "text", F.inline("tiles"))
+
+
+def _gram_sets(n: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Replace `text` by its distinct `grams`. They take about twice its space, so they are made where they are used."""
     for batch in slices(batches, "text"):
         grams, counts = _grams_of(batch["text"], n)
         sets = [np.unique(own) for own in np.split(grams.view(np.int64), np.cumsum(counts)[:-1])]
-        yield batch["node"], batch["copies"], batch["labels"], list_column(np.concatenate(sets), list(map(len, sets)))
+        yield batch.drop_columns("text").append_column("grams", list_column(np.concatenate(sets), list(map(len, sets))))
 
 
-def _verify_similarity(depths: np.ndarray, threshold: float, batches: Batches):
-    for batch, tiles in links.whole_tiles(batches, _BUCKET):
+def _verify_similarity(n: int, depths: np.ndarray, threshold: float, batches: Batches):
+    for batch, tiles in links.whole_tiles(_gram_sets(n, batches), _BUCKET):
         grams, offsets = flat_lists(batch["grams"])
         similar = []
         for tile, pairs in _candidates(batch, tiles, depths):
