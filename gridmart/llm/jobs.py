@@ -15,6 +15,7 @@ from gridmart.llm.tokens import Vocabulary
 from gridmart.llm.training_order import write_training_order
 
 PACKING_END_ID = 2
+REPORTED_PASSAGE_WORDS = 51
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +45,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the bytes in repeated 400-byte strings, their spans, and a digest of what is left."""
-    cut = cut_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Per document: the bytes in repeated 400-byte strings, their spans, and a digest of what is left.
+
+    A repeated passage of over fifty words is often too short to be removed, so the words in all such passages
+    are counted too.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = cut_repeats(docs, min_words=REPORTED_PASSAGE_WORDS)
     return cut.select(
         "doc_id",
         "n_bytes",
@@ -53,6 +59,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         "spans",
+        "n_repeated_words",
     )
 
 

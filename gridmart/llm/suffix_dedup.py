@@ -16,7 +16,8 @@ Only the first `min_bytes` of a suffix, its window, decide whether it repeats. T
 5. A run of equal parse suffixes may cross slices, and be of any length. Each slice names its distinct
    windows of such runs once, and an aggregate finds those that several slices have.
 
-Phrases are identified by 64-bit hashes, and the windows of the last step by 128-bit ones.
+Phrases are identified by 64-bit hashes, and the windows of the last step by 128-bit ones. Repeated runs of
+words are found by the same steps, in texts that are spelled with a 32-bit hash for each word.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,10 +36,12 @@ from gridmart.llm.batches import Batches, expand, flat_bytes, list_column, map_b
 from gridmart.llm.corpus import ROW_KEY, keyed_rows, row_key
 from gridmart.llm.links import collapse_copies, without_repeats
 from gridmart.llm.scratch import scratch_tables, settle
+from gridmart.llm.words import BETWEEN_SPACES, hash_words
 from gridmart.operators.joins import attach_summary, join_groups
 
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _SCAN_BYTES = 1 << 18
+_WORD_BYTES = 4
 _FRAME_WINDOWS = 4096
 _FRAMES_PER_BATCH = 10_000
 _FRAME = "node bigint, copies bigint, start bigint, windows int, before binary, phrases binary, after binary"
@@ -100,6 +103,12 @@ class Parser:
         hashes = [xxh3_64_intdigest(text[start : end + width]) for start, end in pairwise(triggers.tolist())]
         return np.array(hashes, np.uint64).view(np.int64)
 
+    def has_gaps(self, text: bytes, triggers: np.ndarray) -> bool:
+        """Whether some window holds no whole phrase, and so may repeat even if no phrase does."""
+        beyond = len(text) + 1 - self.trigger_bytes
+        places = np.concatenate([[-1], triggers, [beyond, beyond]])
+        return bool((places[2:] - places[:-2]).max() + self.trigger_bytes - 1 > self.min_bytes)
+
     def frames(self, text: bytes, unique: np.ndarray) -> Iterator[tuple[int, int, bytes, bytes, bytes]]:
         """The runs of windows that hold the same triggers, and none of the phrases at the places `unique`.
 
@@ -130,20 +139,21 @@ class Parser:
             yield start, windows, text[start:opening], phrases, text[closing:end]
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def find_repeats(docs: DataFrame, min_bytes: int = 400, symbol_bytes: int = 1) -> DataFrame:
     """`doc_id`, `digest` and the sorted `spans` (`start`, `end`) of the documents that have repeated bytes.
 
     A byte of a text's UTF-8 is repeated if a string of `min_bytes` covers it that also starts anywhere
     else, in any row or in the same one. Spans are maximal, and every occurrence counts, the first too.
+    In texts of wider symbols, only the strings that start at a multiple of `symbol_bytes` are compared.
     """
     if min_bytes < 2:
         raise ValueError("a repeat must have at least 2 bytes")
     parser = Parser(min_bytes)
     texts = docs.select(*row_key(), _utf8(F.col("text")).alias("text")).where(F.length("text") >= min_bytes)
     with scratch_tables(docs.sparkSession) as store:
-        parsed = "doc_id bigint, digest binary, n_bytes bigint, parse array<bigint>"
+        parsed = "doc_id bigint, digest binary, n_bytes bigint, parse array<bigint>, has_gaps boolean"
         rows = store(map_batches(texts, partial(_parse_texts, parser), parsed))
-        nodes = store(collapse_copies(rows, "doc_id", "parse"))
+        nodes = store(collapse_copies(rows, "doc_id", "parse", "has_gaps"))
 
         occurrences = nodes.select("node", F.posexplode("parse").alias("place", "phrase"))
         dictionary = occurrences.groupBy("phrase").agg(
@@ -151,13 +161,14 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         )
         once = dictionary.where(F.col("occurrences") == 1)
         unique = once.groupBy("node").agg(F.collect_list("place").alias("unique"))
-        pruned = store(nodes.select(*ROW_KEY, "node", "copies").join(unique, "node", "left"))
-        places = F.coalesce("unique", F.array()).alias("unique")
-        marked = join_groups(texts, pruned, ROW_KEY).select("node", "copies", "text", places)
+        sized = nodes.select(*ROW_KEY, "node", "copies", "has_gaps", F.size("parse").alias("n_phrases"))
+        pruned, places = store(sized.join(unique, "node", "left")), F.coalesce("unique", F.array())
+        may_repeat = pruned.where(F.col("has_gaps") | (F.size(places) < F.col("n_phrases")))
+        marked = join_groups(texts, may_repeat, ROW_KEY).select("node", "copies", "text", places.alias("unique"))
         frames = store(map_batches(marked, partial(_cut_frames, parser), _FRAME))
 
         parse_order = without_repeats(frames).drop("copies").orderBy("phrases", "node", "start")
-        findings = store(map_batches(parse_order, partial(_compare_neighbours, min_bytes), _FINDING))
+        findings = store(map_batches(parse_order, partial(_compare_neighbours, min_bytes, symbol_bytes), _FINDING))
         within, named = findings.where(F.isnull("window")), findings.where(F.isnotnull("window"))
         in_several = named.groupBy("window").count().where(F.col("count") > 1)
         across = named.where(F.isnotnull("node")).join(in_several, "window", "left_semi")
@@ -165,19 +176,42 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
         copied = nodes.where(F.col("copies") > 1).select("digest", "copies")
         everything = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.col("n_bytes").alias("end")))
-        copies = attach_summary(rows.drop("parse"), copied, ["digest"], "copies")
+        copies = attach_summary(rows.drop("parse", "has_gaps"), copied, ["digest"], "copies")
         wholly = copies.distinct().withColumn("spans", everything)
         return settle(partly.select(*ROW_KEY, "spans").unionByName(wholly.select(*ROW_KEY, "spans")))
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def count_repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
+    """`doc_id`, `digest` and `n_repeated_words` of the documents that have repeated words.
+
+    A word is repeated if a run of `min_words` covers it that also starts anywhere else, however few bytes
+    the run has. Words lie between ASCII white space, whose kind and amount play no part.
+    """
+    if min_words < 1:
+        raise ValueError("a repeat must have at least 1 word")
+    texts = docs.select(*row_key(), _utf8(F.col("text")).alias("text"))
+    with scratch_tables(docs.sparkSession) as store:
+        spelled = store(map_batches(texts, _spell_words, "doc_id bigint, original binary, text binary"))
+        found = find_repeats(spelled, min_words * _WORD_BYTES, _WORD_BYTES)
+        covered = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+        counts = found.select(*ROW_KEY, (covered / _WORD_BYTES).cast("bigint").alias("n_repeated_words"))
+        named = join_groups(spelled.select(*row_key(), "original").distinct(), counts, ROW_KEY)
+        return settle(named.select("doc_id", F.col("original").alias("digest"), "n_repeated_words"))
+
+
+def cut_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """For every row: `doc_id`, `n_bytes`, the `spans` of `find_repeats` and the `kept` bytes.
 
     A null text is empty, and texts shorter than `min_bytes` keep everything. Repeated rows repeat each other.
     Long texts are taken whole, other columns are ignored, and an empty table gives an empty result.
+    With `min_words`, the column of `count_repeated_words` follows; it has no bearing on what is kept.
     """
     n_bytes, kept = F.length("text").cast("bigint"), _outside(F.col("spans.start"), F.col("spans.end")).cast("binary")
-    return _with_spans(docs, min_bytes).select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
+    rows, columns = _with_spans(docs, min_bytes), ["doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept")]
+    if min_words is not None:
+        rows = join_groups(rows, count_repeated_words(docs, min_words), ROW_KEY, "left")
+        columns.append(F.zeroifnull("n_repeated_words").alias("n_repeated_words"))
+    return rows.select(*columns)
 
 
 def remove_repeats(
@@ -248,11 +282,20 @@ def _utf8(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def _spell_words(batches: Batches):
+    for batch in slices(batches, "text"):
+        words, counts = hash_words(batch["text"], BETWEEN_SPACES)
+        texts = np.split(words.astype(f"<u{_WORD_BYTES}"), np.cumsum(counts)[:-1])
+        yield batch["doc_id"], batch["digest"], [text.tobytes() for text in texts]
+
+
 def _parse_texts(parser: Parser, batches: Batches):
     for batch in slices(batches, "text"):
-        parses = [parser.phrases(text, parser.triggers(text)) for text in batch["text"].to_pylist()]
+        texts = batch["text"].to_pylist()
+        triggers = list(map(parser.triggers, texts))
+        parses, gaps = list(map(parser.phrases, texts, triggers)), list(map(parser.has_gaps, texts, triggers))
         parse = list_column(np.concatenate(parses), list(map(len, parses)))
-        yield batch["doc_id"], batch["digest"], pc.binary_length(batch["text"]), parse
+        yield batch["doc_id"], batch["digest"], pc.binary_length(batch["text"]), parse, gaps
 
 
 def _cut_frames(parser: Parser, batches: Batches):
@@ -307,13 +350,17 @@ def _bytes_after(frames: pa.RecordBatch) -> np.ndarray:
     return pc.binary_length(frames["after"]).to_numpy() - frames["windows"].to_numpy() + 1
 
 
-def _compare_neighbours(min_bytes: int, batches: Batches):
+def _compare_neighbours(min_bytes: int, symbol_bytes: int, batches: Batches):
     """The spans that repeat within each slice, and the distinct windows of its first and last parse suffix.
 
     Such a window has a `node` only if it is not yet known to repeat.
     """
     for frames in slices(batches, "before", size=1 << 18):
-        frame, shift = expand(frames["windows"].to_numpy())
+        skipped = -frames["start"].to_numpy() % symbol_bytes
+        frame, symbol = expand((frames["windows"].to_numpy() - skipped + symbol_bytes - 1) // symbol_bytes)
+        if not len(frame):
+            continue
+        shift = skipped[frame] + symbol * symbol_bytes
         nodes, starts = frames["node"].to_numpy()[frame], frames["start"].to_numpy()[frame] + shift
         order, equals_previous = _corpus_order(frames, frame, shift, min_bytes)
         repeats = np.zeros(len(order), bool)

@@ -28,6 +28,14 @@ def _by_all_windows(rows, size):
         yield doc_id, len(text), [run.span() for run in re.finditer(b"\1+", covered)], kept
 
 
+def _repeated_words(rows, size):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    counts = Counter(hash(words[at : at + size]) for words in texts for at in range(len(words) - size + 1))
+    for words in texts:
+        starts = (at for at in range(len(words) - size + 1) if counts[hash(words[at : at + size])] > 1)
+        yield len({place for at in starts for place in range(at, at + size)})
+
+
 def _tricky_texts(size):
     chooser = random.Random(size)
 
@@ -62,12 +70,35 @@ def test_spans_equal_those_of_counting_every_window(spark, many_partitions, size
 def test_the_job_on_the_sample(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in _by_all_windows(rows, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words)
+        for (doc_id, size, spans, kept), words in zip(_by_all_windows(rows, 400), _repeated_words(rows, 51))
     ]
     assert_rows(repeated_passages(spark, sample_dir).drop("spans"), expected)
 
 
+def test_the_job_reports_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    fifty, longer = (" ".join(random.Random(words).choices("abcdefgh", k=words)) for words in (50, 51))
+    texts = [f"one {longer} two", f"{longer}\nthree", f"four {fifty} five", f"six {fifty} seven", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated_words")
+    assert_rows(found, [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)])
+
+
+@pytest.mark.parametrize(("size", "batch_rows"), [(51, 10_000), (51, 2), (5, 23)])
+def test_repeated_words_equal_those_of_counting_every_run(spark, many_partitions, size, batch_rows):
+    left, right, near = prose(1, size), prose(2, size), prose(3, 6 * size)
+    texts = [None, "", " \n" * 300, "a " * size, "b " * (size + 1), "c d " * size, left.replace(" ", "\t\n")]
+    texts += [f"{left} own{number} {right}" for number in range(40)]
+    texts += [edited(near, seed, 3) for seed in range(6)] + [near, near, f"{prose(4, size)} own {prose(4, size)}"]
+    for seed, extra in enumerate((-1, 0, 1, size), 5):
+        texts += [f"{side}{seed} {prose(seed, size + extra)} {side}{seed}" for side in "<>"]
+    rows = list(enumerate(texts))
+    rows += [rows[-3], (None, right), (0, f"{left} {prose(9, size)}")]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = cut_repeats(documents(spark, rows), min_words=size).select("doc_id", "n_repeated_words").collect()
+    assert_rows(found, [(doc_id, words) for (doc_id, _), words in zip(rows, _repeated_words(rows, size))])
+
+
 def test_removal_keeps_whole_characters_and_all_columns(spark):
     passage = prose(3, 40)
     # The accented letters share their last byte before the passage, and their first byte after it.
@@ -101,5 +132,15 @@ def test_every_window_of_ordinary_text_holds_a_whole_phrase():
     assert 50 < np.diff(triggers).mean() < 80
 
 
+def test_a_text_has_gaps_just_if_a_window_holds_no_whole_phrase():
+    parser, found = Parser(24), set()
+    for text in (text.encode() for text in _tricky_texts(24) if len(text or "") >= 24):
+        triggers, starts = parser.triggers(text), np.arange(len(text) - 23)
+        held = triggers.searchsorted(starts + 24 - parser.trigger_bytes, "right") - triggers.searchsorted(starts)
+        found.add((parser.has_gaps(text, triggers), held.min() < 2))
+    assert found == {(True, True), (False, False)}
+
+
 def test_an_empty_table(spark):
     assert cut_repeats(documents(spark, [])).collect() == []
+    assert cut_repeats(documents(spark, []), min_words=51).collect() == []
