Compare batches where they lie in preview_load_changes

Symptom: preview_load_changes shuffled 352 MB for 0.08 GB of input.
Evidence: Checkpoints made Spark forget how the batches and the monthly macro figures were partitioned, so the retail and generation batches (94 MB) and the macro figures (8 MB) were shuffled again; stored retail rows took 59 MB when scattered by their whole key.
Fix: Hold these results on the executors' disks for the length of the call, which keeps their partitioning, and send only the stored rows to them, by economy where the batch lies that way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 900 -> 887 s, shuffle 3.90 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 2.76 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 172 MB; at 6 GB of input CPU 3464 -> 3182 s, shuffle 23.45 -> 15.15 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 16.51 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 883 -> 914 s, shuffle 3.58 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 2.54 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 172 MB.

@@ -11,7 +11,7 @@ from gridmart.operators.constraints import TableSpec
 from gridmart.operators.merge import differences
 from gridmart.operators.reshape import stack_frames
 from gridmart.plans.transform.zones import Staged, star_schema
-from gridmart.runtime import materialize, run_together
+from gridmart.runtime import holding, joining_in_place, materialize, run_together
 from gridmart.schema import FACT_MACRO, FACTS
 from gridmart.sources.tables import read_table
 
@@ -20,15 +20,20 @@ def preview_load_changes(spark: SparkSession, data_dir: str, calendar: Calendar
     """List every fact row that loading the staged records would add, revise or remove. Nothing is changed.
 
     A load replaces whole months, so a thin batch shows here as many `removed` rows of other economies.
+    The comparison runs during the call, and the result is read from its checkpoint.
     """
-    batches = star_schema(Staged.from_records(spark, data_dir, calendar), calendar)
 
-    def changes(fact: TableSpec) -> DataFrame:
-        batch = materialize(batches[fact])
+    def changes(fact: TableSpec, batch: DataFrame) -> DataFrame:
         periods = [period for (period,) in batch.select("period").distinct().collect()]
         stored = read_table(spark, data_dir, fact).where(F.col("period").isin(periods))
         member = F.concat_ws("", *(name for name in fact.key if name not in FACT_MACRO.key)).alias("member")
-        found = differences(stored, batch, fact.key)
+        found = materialize(differences(stored, batch, fact.key))
         return found.select(F.lit(fact.name).alias("table_name"), *FACT_MACRO.key, member, "change", "changed_columns")
 
-    return stack_frames(run_together(spark, {fact: partial(changes, fact) for fact in FACTS}).values())
+    with holding() as hold:
+        tables = star_schema(Staged.from_records(spark, data_dir, calendar), calendar, hold)
+        batches = run_together(spark, {fact: partial(hold, tables[fact]) for fact in FACTS})
+        # The stored rows go to where the batch lies. It has one row per key, so no economy is hot.
+        with joining_in_place(spark):
+            compared = run_together(spark, {fact: partial(changes, fact, batches[fact]) for fact in FACTS})
+    return stack_frames(compared.values())

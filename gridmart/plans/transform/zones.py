@@ -28,7 +28,7 @@ from gridmart.plans.transform.facts import (
     with_macro_figures,
 )
 from gridmart.plans.transform.indicators import combine_indicators, dated_figures
-from gridmart.runtime import SideWork, literal_rows, materialize, run_together, side_work
+from gridmart.runtime import ComputeOnce, SideWork, literal_rows, materialize, run_together, side_work
 from gridmart.schema import (
     DIM_TIME,
     ECONOMIES,
@@ -79,12 +79,14 @@ class Staged:
         )
 
 
-def star_schema(staged: Staged, calendar: Calendar = CALENDAR) -> dict[TableSpec, DataFrame]:
+def star_schema(
+    staged: Staged, calendar: Calendar = CALENDAR, compute_once: ComputeOnce = materialize
+) -> dict[TableSpec, DataFrame]:
     """The members of the four dimensions and the rows of the three facts.
 
     Two facts need the monthly macro figures, so those are computed here, once.
     """
-    months = materialize(macro_months(staged.figures, staged.figure_order))
+    months = compute_once(macro_months(staged.figures, staged.figure_order))
     order = staged.record_order
     return {
         **dimension_members(staged.economies, staged.fuel_codes, calendar),

@@ -2,6 +2,7 @@
 
 import logging
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -9,16 +10,19 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_ALL_JOIN_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+_CHANGING_SETTING = threading.RLock()
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
+ComputeOnce = Callable[[DataFrame], DataFrame]
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -81,6 +85,43 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def holding() -> Iterator[ComputeOnce]:
+    """A block with a function that computes a frame once and holds it on the executors' disks until the end.
+
+    A checkpoint makes Spark forget how rows are partitioned; this does not, so grouping or joining them
+    by the same keys needs no shuffle. What a lost executor held is computed again, so the frame must
+    give the same rows every time.
+    """
+    held: list[DataFrame] = []
+
+    def hold(df: DataFrame) -> DataFrame:
+        held.append(df.persist(StorageLevel.DISK_ONLY))
+        df.count()
+        return df
+
+    try:
+        yield hold
+    finally:
+        for df in reversed(held):
+            df.unpersist()
+
+
+@contextmanager
+def joining_in_place(spark: SparkSession) -> Iterator[None]:
+    """A block in which a join does not move a side that is partitioned by only some of the join's keys.
+
+    By default Spark shuffles that side again for fear of skew, so none of those keys may be hot.
+    """
+    with _CHANGING_SETTING:
+        before = spark.conf.get(_ALL_JOIN_KEYS_SETTING)
+        spark.conf.set(_ALL_JOIN_KEYS_SETTING, False)
+        try:
+            yield
+        finally:
+            spark.conf.set(_ALL_JOIN_KEYS_SETTING, before)
+
+
 def run_together(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster.
 
