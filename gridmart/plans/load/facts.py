@@ -14,7 +14,7 @@ from gridmart.operators.reshape import stack_frames
 from gridmart.plans.load.loader import Load, adopt_stored_tables, load_tables, warehouse_in
 from gridmart.plans.transform.facts import build_fact_generation, build_fact_macro
 from gridmart.plans.transform.zones import Staged, star_schema
-from gridmart.runtime import literal_rows, materialize, run_together
+from gridmart.runtime import ComputeOnce, holding, literal_rows, materialize, run_together
 from gridmart.schema import FACT_GENERATION, FACT_MACRO, FUEL_ATTRIBUTES, STORED_AS
 from gridmart.sources.warehouse import Draft, Warehouse
 
@@ -28,13 +28,17 @@ class LoadStopped(RuntimeError):
 
 
 def _prepare(
-    warehouse: Warehouse, data_dir: str, stored: Iterable[TableSpec], build: Callable[[], Mapping[TableSpec, DataFrame]]
+    warehouse: Warehouse,
+    data_dir: str,
+    stored: Iterable[TableSpec],
+    build: Callable[[], Mapping[TableSpec, DataFrame]],
+    compute_once: ComputeOnce = materialize,
 ) -> dict[TableSpec, DataFrame]:
     """Compute the fact batches that `build` plans, while the warehouse adopts the stored tables."""
 
     def compute() -> dict[TableSpec, DataFrame]:
         batches = dict(build())
-        facts = {spec: partial(materialize, df) for spec, df in batches.items() if spec.by_period}
+        facts = {spec: partial(compute_once, df) for spec, df in batches.items() if spec.by_period}
         return batches | run_together(warehouse.spark, facts)
 
     steps = {"adopt": partial(adopt_stored_tables, warehouse, data_dir, stored), "batches": compute}
@@ -68,8 +72,10 @@ def load_warehouse(
     """
     warehouse = warehouse_in(spark, out_dir)
     staged = Staged.from_records(spark, data_dir, calendar)
-    batches = _prepare(warehouse, data_dir, STORED_AS, lambda: star_schema(staged, calendar))
-    return _tally(load_tables(warehouse, batches), batches)
+    # A held batch is known to have each key in one partition, so looking for repeated keys moves no rows.
+    with holding() as hold:
+        batches = _prepare(warehouse, data_dir, STORED_AS, lambda: star_schema(staged, calendar, hold), hold)
+        return materialize(_tally(load_tables(warehouse, batches), batches))
 
 
 def replace_generation_periods(

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from gridmart.operators import constraints
+from gridmart.operators.constraints import ConstraintViolation, count_violations
 from gridmart.operators.merge import differences
 from gridmart.plans.load import preview
+from gridmart.plans.load.facts import load_warehouse
+from gridmart.plans.load.loader import warehouse_in
 from gridmart.schema import FACT_GENERATION, FACT_RETAIL
 from tests.support import assert_rows, plan_of, settings, write_inputs
 
@@ -73,3 +77,33 @@ def test_a_preview_leaves_nothing_in_the_session(spark, tmp_path):
         data_dir = write_inputs(tmp_path, economies=ECONOMIES, retail_records=[_record(1, "5", sectorid=sector)])
         assert_rows(preview.preview_load_changes(spark, data_dir).select("member", "change"), [(sector, "added")])
     assert _held_ids(spark) <= before[0] and spark.conf.get(ALL_JOIN_KEYS) == before[1]
+
+
+def test_the_load_looks_for_repeated_keys_without_a_shuffle(spark, lists_of_any_size, tmp_path, monkeypatch):
+    shuffles = {}
+
+    def counted(df, spec):
+        violations = count_violations(df, spec)
+        shuffles[spec.name] = _shuffles_by_key(violations)
+        return violations
+
+    monkeypatch.setattr(constraints, "count_violations", counted)
+    records = [_record(1, "5"), _record(1, "5"), _record(2, "6"), _record(3, "7", stateid=None)]
+    records += [_record(4, None, sectorid="COM"), _record(5, "8", sectorid=None), _record(6, "9", period=None)]
+    generated = [{"record_id": 1, "period": "2022-01", "location": "A", "sectorid": "1", "fueltypeid": "NG"}] * 2
+    stored = [_stored(6.0), _stored(6.0), _stored(7.0, country_code=None), _stored(1.0, period="2022-02")]
+    data_dir = write_inputs(
+        tmp_path, economies=ECONOMIES, retail_records=records, generation_records=generated, stored_retail=stored
+    )
+    facts = load_warehouse(spark, data_dir).where("table_name LIKE 'fact%'")
+    assert_rows(facts, [("fact_retail", 4, 2, 3, 3), ("fact_generation", 0, 1, 0, 1), ("fact_macro", 0, 0, 0, 0)])
+    assert (shuffles[FACT_RETAIL.name], shuffles[FACT_GENERATION.name]) == (0, 0)
+
+
+def test_a_repeated_key_still_stops_the_load_and_nothing_stays_held(spark, tmp_path):
+    tables = {"economies": ECONOMIES * 2, "retail_records": [_record(1, "5")], "stored_retail": [_stored(6.0)]}
+    data_dir, out_dir, before = write_inputs(tmp_path / "in", **tables), str(tmp_path / "out"), _held_ids(spark)
+    with pytest.raises(ConstraintViolation, match="fact_retail: duplicate_key in 1 rows"):
+        load_warehouse(spark, data_dir, out_dir)
+    assert_rows(warehouse_in(spark, out_dir).current().read(FACT_RETAIL).select("price_cents_kwh"), [(6.0,)])
+    assert _held_ids(spark) <= before
