Count rows while writing them in build_clean_zone

Symptom: build_clean_zone read 10.11 M rows for an input of 4.66 M.
Evidence: Each of the seven CSV tables was parsed again right after it was written, only to count its rows for the manifest: 3.18 M rows in 14 stages.
Fix: Count the rows with an observation on the write itself; the manifest holds the same figures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 870 -> 848 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 1.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3533 -> 3462 s, shuffle 14.65 -> 14.65 GB, spill 3.18 -> 3.18 GB, read 22.89 -> 8.03 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 806 -> 830 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.36 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.periods import Calendar, as_month, label_month
@@ -182,8 +182,9 @@ def write_analysis_tables(
     written, sizes = {}, []
 
     def write(name: str, df: DataFrame) -> None:
-        written[name] = hand_over(df, f"{zone}/{name}")
-        sizes.append((name, written[name].count(), size_in_bytes(spark, f"{zone}/{name}")))
+        counted = Observation()
+        written[name] = hand_over(df.observe(counted, F.count("*").alias("rows")), f"{zone}/{name}")
+        sizes.append((name, counted.get["rows"], size_in_bytes(spark, f"{zone}/{name}")))
 
     def write_dimension(spec: TableSpec) -> None:
         write(spec.name, with_ids(spec, members[spec]))
